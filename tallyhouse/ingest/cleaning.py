@@ -48,6 +48,7 @@ def clean_records(arrivals: DataFrame, feed: Feed, rules: LoadRules) -> DataFram
     )
 
     raw = {name: F.col(f"raw.{name}") for name in spec.data_columns}
+    is_record = F.col("record_no").isNotNull()
     failed, cut = {}, {}
     for field in spec.data_fields:
         cell, value = raw[field.name], F.col(field.name)
@@ -57,7 +58,9 @@ def clean_records(arrivals: DataFrame, feed: Feed, rules: LoadRules) -> DataFram
             cut[field.name], fault = F.length(cell) > field.width, F.lit(False)
         else:
             fault = F.length(cell) > field.width
-        failed[field.name] = fault | value.isNull() if field.name in spec.key else fault
+        if field.name in spec.key:
+            fault = fault | (is_record & value.isNull())
+        failed[field.name] = fault
 
     if feed.keyless:
         # Visits are hashed as they were sent, after a null in the place of the id to come.
@@ -67,7 +70,7 @@ def clean_records(arrivals: DataFrame, feed: Feed, rules: LoadRules) -> DataFram
     checked = typed.withColumns(
         {"failed_columns": names_where(failed), "cut_columns": names_where(cut)}
     )
-    rejected = (F.size("failed_columns") > 0) | F.col("record_no").isNull()
+    rejected = (F.size("failed_columns") > 0) | ~is_record
     raw_key = F.array(*(raw[name] for name in spec.key if name in raw)).cast("array<string>")
     return checked.select(
         *kept,

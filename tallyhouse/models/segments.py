@@ -34,7 +34,8 @@ class Segments:
             *(F.array(*map(statistic, BROWSING_MEASURES)) for statistic in (F.avg, _inverse_spread))
         )
         means, scales = summary.first()
-        if None in means:
+        if not any(scales):
+            # No measure varies, so there is one segment, at the origin.
             return cls(means=scales, scales=scales, centres=[scales])
         points = measures.select(array_to_vector(_point(means, scales)).alias("features"))
         fits = in_parallel(

@@ -82,7 +82,8 @@ def heavy_hitters(items: DataFrame) -> DataFrame:
             for kind, column in kinds.items()
         ),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row, rather than an unusable sketch, if there are no lines.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("total_lines").alias("total_lines"),
         *(
             F.call_function("approx_top_k_combine", F.col(kind), tracked).alias(kind)

@@ -88,7 +88,7 @@ class Landing:
             headers, lines = assemble_csv(self._scan(CSV, landed[CSV], "", lineSep="\n"))
         if landed[JSON]:
             files = self._scan(JSON, landed[JSON], ", payload_id bigint", wholetext=True)
-            payloads = files.withColumnRenamed("value", "body")
+            payloads = files.withColumn("body", F.regexp_replace("value", r"\n\z", "")).drop("value")
         return Inbox(loads, headers, lines, payloads)
 
     def _scan(self, channel: str, load_ids: list[int], more_columns: str, **options) -> DataFrame:

@@ -6,14 +6,20 @@ use the definitions in ``sql/shared.sql``. No job runs this SQL.
 
 from importlib.resources import files
 
+_PACKAGE = files("tallyhouse")
+
+
+def with_shared_definitions(query: str) -> str:
+    """A query made complete with the shared definitions."""
+    shared = (_PACKAGE / "sql" / "shared.sql").read_text("utf-8")
+    return f"{shared}SELECT * FROM (\n{query})"
+
 
 def statements() -> dict[str, str]:
     """A complete SQL query for each job that has one, by the job's name."""
-    package = files("tallyhouse")
-    shared = (package / "sql" / "shared.sql").read_text(encoding="utf-8")
     return {
-        script.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{script.read_text('utf-8')})"
-        for part in package.iterdir()
+        script.name.removesuffix(".sql"): with_shared_definitions(script.read_text("utf-8"))
+        for part in _PACKAGE.iterdir()
         if (part / "sql").is_dir()
         for script in (part / "sql").iterdir()
     }
