@@ -4,36 +4,42 @@ Staged rows keep their fingerprint for good, so the text that is hashed must nev
 what Python's ``json.dumps`` writes: ``["S\\u00e3o Paulo", 4, null]``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import TableSpec
 
+_PRINTABLE = r"^[ -~]*+\z"
 # The control characters that JSON escapes with one letter, and their letters.
 _SHORT_ESCAPED, _SHORT_LETTERS = "\b\f\n\r\t", "bfnrt"
 
 
-def json_string(value: Column | str) -> Column:
-    """Text as a list item for :func:`fingerprint`, which escapes the unprintable characters."""
-    escaped = F.replace(F.replace(value, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
-    return F.concat(F.lit('"'), escaped, F.lit('"'))
+def fingerprint(items: Sequence[tuple[Column, bool]]) -> Column:
+    """Hash a list of values, each paired with whether it is text rather than an integer or null.
 
+    Most rows hold nothing to escape. One check of all their text lets them skip that work.
+    """
+    quote, backslash, null = F.lit('"'), F.lit("\\"), F.lit("null")
 
-def fingerprint(items: Iterable[Column]) -> Column:
-    """Hash items that are integers, :func:`json_string` values or null."""
-    written = [F.coalesce(item.cast("string"), F.lit("null")) for item in items]
-    listing = F.concat(F.lit("["), F.concat_ws(", ", *written), F.lit("]"))
-    return F.md5(F.when(listing.rlike("[^ -~]"), _escape_unprintable(listing)).otherwise(listing))
+    def listing(written: Callable[[Column], Column]) -> Column:
+        parts = (
+            F.concat(quote, written(value), quote) if is_text else value.cast("string")
+            for value, is_text in items
+        )
+        joined = F.concat_ws(", ", *(F.coalesce(part, null) for part in parts))
+        return F.concat(F.lit("["), joined, F.lit("]"))
+
+    all_text = F.concat_ws("", *(value for value, is_text in items if is_text))
+    is_plain = ~all_text.contains(quote) & ~all_text.contains(backslash) & all_text.rlike(_PRINTABLE)
+    escaped = _escape_unprintable(listing(lambda text: F.regexp_replace(text, r'["\\]', r"\\$0")))
+    return F.md5(F.when(is_plain, listing(lambda text: text)).otherwise(escaped))
 
 
 def row_fingerprint(spec: TableSpec) -> Column:
     """The fingerprint of a table's typed data columns."""
-    return fingerprint(
-        json_string(field.name) if field.type == "string" else F.col(field.name)
-        for field in spec.data_fields
-    )
+    return fingerprint([(F.col(field.name), field.type == "string") for field in spec.data_fields])
 
 
 def _escape_unprintable(listing: Column) -> Column:

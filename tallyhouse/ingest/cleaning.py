@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fingerprint import fingerprint, json_string, row_fingerprint
+from tallyhouse.functions.fingerprint import fingerprint, row_fingerprint
 from tallyhouse.functions.numbers import finite_double, means_null
 from tallyhouse.functions.text import names_where
 from tallyhouse.ingest.feeds import POSITION, Feed, LoadRules
@@ -25,7 +25,7 @@ def unconvertible(cell: Column, value: Column, rules: LoadRules) -> Column:
     return lost & ~means_null(cell) if rules.blank_is_null else lost
 
 
-def clean_records(arrivals: DataFrame, feed: Feed, rules: LoadRules) -> DataFrame:
+def clean_records(arrivals: DataFrame, feed: Feed, channel: str) -> DataFrame:
     """Clean one channel's arrivals, row by row and without a shuffle.
 
     The result has the position, the typed data columns and their ``md5_hash``, and also:
@@ -35,7 +35,7 @@ def clean_records(arrivals: DataFrame, feed: Feed, rules: LoadRules) -> DataFram
     * ``raw_key``, the key cells as they were sent;
     * ``original``, the text as it was sent, if anything was wrong with it.
     """
-    spec = feed.staging
+    spec, rules = feed.staging, feed.rules[channel]
     kept = [*POSITION, "channel", "dv_load_timestamp"]
     typed = arrivals.select(
         *kept,
@@ -64,7 +64,7 @@ def clean_records(arrivals: DataFrame, feed: Feed, rules: LoadRules) -> DataFram
 
     if feed.keyless:
         # Visits are hashed as they were sent, after a null in the place of the id to come.
-        md5_hash = fingerprint([F.lit(None), *map(json_string, raw.values())])
+        md5_hash = fingerprint([(F.lit(None), False), *((cell, True) for cell in raw.values())])
     else:
         md5_hash = row_fingerprint(spec)
     checked = typed.withColumns(

@@ -14,7 +14,7 @@ from tallyhouse.ingest.feeds import Feed
 from tallyhouse.operators.frames import union_all
 from tallyhouse.schema import TableSpec
 from tallyhouse.sources.inbox import Inbox
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Tables, staging_store
 
 logger = logging.getLogger(__name__)
@@ -93,25 +93,28 @@ class FeedLoader:
             waiting = waiting.where(F.col("load_id") > loads[-1].load_id)
         return results
 
-    def _commit(self, inbox: Inbox, loads: Sequence[Row]) -> list[LoadResult]:
+    def _route_and_write(self, inbox: Inbox, channels: Sequence[str]) -> dict[str, str]:
+        """Write each record once, and return the folder of each destination that got any."""
         feed = self.feed
-        inbox = inbox.of_loads([load.load_id for load in loads])
-        channels = sorted({load.channel for load in loads})
-        records = materialize(
-            union_all(
-                clean_records(
-                    inbox.arrivals(channel, feed.staging.data_columns), feed, feed.rules[channel]
-                )
-                for channel in channels
-            )
+        records = union_all(
+            clean_records(inbox.arrivals(channel, feed.staging.data_columns), feed, channel)
+            for channel in channels
         )
-        routed = routing.route_records(records, self.read(feed.staging), feed, channels)
         destination = F.coalesce(
             *(F.when(F.col("route").isin(*routes), name) for name, routes in _DESTINATIONS.items())
         )
-        # Each record is written once. The four tables are different sets of the same folders.
-        folders = self.store.write_split(
-            feed.record_log, routed.withColumn("destination", destination), "destination"
+        with Scratch(self.store.spark) as scratch:
+            staged = self.read(feed.staging)
+            routed = routing.route_records(records, staged, feed, channels, scratch)
+            return self.store.write_split(
+                feed.record_log, routed.withColumn("destination", destination), "destination"
+            )
+
+    def _commit(self, inbox: Inbox, loads: Sequence[Row]) -> list[LoadResult]:
+        feed = self.feed
+        folders = self._route_and_write(
+            inbox.of_loads([load.load_id for load in loads]),
+            sorted({load.channel for load in loads}),
         )
         written = list(folders.values())
         results = self._count(loads, self.store.read(feed.record_log, written))

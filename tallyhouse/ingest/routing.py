@@ -5,7 +5,7 @@ by one would scan the staging table once per load. Instead all are routed togeth
 depends on the staged row of its key, on earlier records of that key, and on which loads fail.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,44 +14,30 @@ from tallyhouse.functions.fingerprint import name_based_uuid
 from tallyhouse.ingest.feeds import POSITION, Feed, LoadRules
 from tallyhouse.operators.joins import lookup, narrowed_to
 from tallyhouse.operators.selection import first_per_key
-from tallyhouse.schema import TableSpec
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
 
-NEW = "new"
-DUPLICATE = "duplicate"
-COLLISION = "collision"
-BATCH_DUPLICATE = "batch_duplicate"
-REJECTED = "rejected"
-CONFLICT = "conflict"
-ROLLED_BACK = "rolled_back"
-UNREADABLE = "unreadable"
-
-ChannelRules = Mapping[str, LoadRules]
+NEW = "new"  # Goes to staging.
+DUPLICATE = "duplicate"  # Equals a staged row; archived.
+COLLISION = "collision"  # Differs from the staged row of its key; archived.
+BATCH_DUPLICATE = "batch_duplicate"  # Repeats a key within its load; dropped.
+REJECTED = "rejected"  # Has a value that does not fit its column; quarantined.
+CONFLICT = "conflict"  # Repeats or changes a key where the rules forbid that; fails its load.
+ROLLED_BACK = "rolled_back"  # Is sound, but belongs to a failed load.
+UNREADABLE = "unreadable"  # Is a payload whose records cannot be read; quarantined.
 
 
 def route_records(
-    records: DataFrame, staged: DataFrame, feed: Feed, channels: Collection[str]
+    records: DataFrame, staged: DataFrame, feed: Feed, channels: Collection[str], scratch: Scratch
 ) -> DataFrame:
     """Give every cleaned record of ``channels`` its route, as rows of the feed's record log.
 
-    ================= ==========================================================================
-    ``new``           goes to staging
-    ``duplicate``     equals a staged row, and is archived
-    ``collision``     differs from the staged row of its key, and is archived
-    ``batch_duplicate`` repeats a key within its load, and is dropped
-    ``rejected``      has a value that does not fit its column, and is quarantined
-    ``conflict``      would break the staging key where the rules forbid that, and fails its load
-    ``rolled_back``   is sound, but belongs to a failed load
-    ``unreadable``    is a payload without readable records, and is quarantined
-    ================= ==========================================================================
-
-    ``records`` is read several times and should be materialized.
+    The result reads tables in ``scratch``, so it must be written before that is closed.
     """
+    records = scratch.materialize(records)
     if feed.keyless:
         routed = _route_keyless(records, staged)
     else:
-        rules = {channel: feed.rules[channel] for channel in channels}
-        routed = _route_keyed(records, staged, feed.staging, rules)
+        routed = _KeyedRouter(feed, channels).route(records, staged, scratch)
     has_values = ~F.col("route").isin(BATCH_DUPLICATE, REJECTED, UNREADABLE)
     values = {
         name: F.when(has_values, F.col(name))
@@ -63,12 +49,12 @@ def route_records(
 
 def _route_keyless(records: DataFrame, staged: DataFrame) -> DataFrame:
     """A visit is new in the first load that brings its hash, however often that load repeats it."""
-    staged_hashes = narrowed_to(staged, records, ["md5_hash"], records.count())
+    staged_hashes = narrowed_to(staged, records, ["md5_hash"], records.count()).select("md5_hash")
     first_loads = (
         records.where(~F.col("rejected"))
         .groupBy("md5_hash")
         .agg(F.min("load_id").alias("first_load"))
-        .join(staged_hashes, "md5_hash", "left_anti")
+        .join(staged_hashes.distinct(), "md5_hash", "left_anti")
     )
     route = (
         F.when(F.col("rejected"), REJECTED)
@@ -81,139 +67,140 @@ def _route_keyless(records: DataFrame, staged: DataFrame) -> DataFrame:
     return routed.withColumn("event_id", event_id)
 
 
-def _route_keyed(
-    records: DataFrame, staged: DataFrame, spec: TableSpec, rules: ChannelRules
-) -> DataFrame:
-    """Route on keys and hashes alone, then join the verdicts to the full records by position."""
-    keeps_first = _applies(rules, lambda rule: rule.keep_first)
-    rejected = F.col("rejected")
-    claimants, contenders = _claim_keys(records, spec, rules)
-    contenders = _with_staged_state(contenders, records, staged, spec, rules)
-    failed = set()
-    if not all(rule.archive_changes and rule.keep_first for rule in rules.values()):
-        contenders = materialize(contenders)
-        failed = _failed_loads(contenders, spec, rules)
-    verdicts = (
-        _judge(contenders, spec, rules, failed)
-        .select(*POSITION, "verdict")
-        .union(claimants.where(rejected).select(*POSITION, F.lit(REJECTED)))
-    )
-    without_verdict = (
-        F.when(F.col("record_no").isNull(), UNREADABLE)
-        .when(keeps_first, BATCH_DUPLICATE)
-        .when(rejected, REJECTED)
-        .otherwise(CONFLICT)
-    )
-    judged = records.join(verdicts, list(POSITION), "left")
-    return judged.withColumn("route", F.coalesce("verdict", without_verdict))
-
-
-def _applies(rules: ChannelRules, test: Callable[[LoadRules], bool]) -> Column:
-    """Whether the rules of a record's channel pass a test."""
-    return F.col("channel").isin([channel for channel, rule in rules.items() if test(rule)])
-
+class _KeyedRouter:
+    """Routes on keys and hashes alone, then joins the verdicts to the full records by position.
 
-def _claim_keys(
-    records: DataFrame, spec: TableSpec, rules: ChannelRules
-) -> tuple[DataFrame, DataFrame]:
-    """The first record of each key in each load, and of those the ones that may be staged.
-
-    Where the first record counts, it claims its key even if it is rejected. A key with a number in
-    it is claimed as it is spelled, so ``1`` and ``1.0`` only meet in a second step. ``copies``
-    counts the records that share a key.
+    The records of a key within a load are first reduced to one *contender* by an aggregate. From
+    there on a key has at most one row per load, so no join or window meets a hot key.
     """
-    order = ["source_id", "record_no"]
-    keeps_first = _applies(rules, lambda rule: rule.keep_first)
-    claiming = records.where(F.col("record_no").isNotNull() & (keeps_first | ~F.col("rejected")))
-    narrow = [*POSITION, "channel", *spec.key, "md5_hash", "rejected"]
-    by_key = ["load_id", *spec.key]
-    has_spellings = any(spec.field(name).type != "string" for name in spec.key)
-    if not (has_spellings and any(rule.keep_first for rule in rules.values())):
-        claimants = first_per_key(claiming.select(*narrow), by_key, order, copies=F.count("*"))
-        return claimants, claimants.where(~F.col("rejected"))
-    claimants = first_per_key(
-        claiming.select(*narrow, "raw_key"), ["load_id", "raw_key"], order, copies=F.count("*")
-    )
-    sound = claimants.where(~F.col("rejected")).drop("raw_key")
-    return claimants, first_per_key(sound, by_key, order, copies=F.sum("copies"))
-
 
-def _with_staged_state(
-    contenders: DataFrame,
-    records: DataFrame,
-    staged: DataFrame,
-    spec: TableSpec,
-    rules: ChannelRules,
-) -> DataFrame:
-    """Add ``staged_hash``, the hash staged for the key, and ``hash_staged``.
-
-    Rules that forbid changes know a duplicate by its hash alone, under whichever key it is staged.
-    """
-    key, record_count = list(spec.key), records.count()
-    by_key = narrowed_to(staged, records, key, record_count).select(*key, "md5_hash")
-    contenders = contenders.join(by_key.withColumnRenamed("md5_hash", "staged_hash"), key, "left")
-    if all(rule.archive_changes for rule in rules.values()):
-        return contenders.withColumn("hash_staged", F.lit(False))
-    hashes = narrowed_to(staged, records, ["md5_hash"], record_count).select("md5_hash").distinct()
-    found = contenders.join(hashes.withColumn("hash_staged", F.lit(True)), "md5_hash", "left")
-    goes_by_hash = _applies(rules, lambda rule: not rule.archive_changes)
-    return found.withColumn("hash_staged", F.col("hash_staged").isNotNull() & goes_by_hash)
-
-
-def _judge(
-    contenders: DataFrame, spec: TableSpec, rules: ChannelRules, failed: Collection[int]
-) -> DataFrame:
-    """Add each contender's ``verdict``, supposing that exactly the loads in ``failed`` fail.
+    def __init__(self, feed: Feed, channels: Collection[str]):
+        def channels_where(test: Callable[[LoadRules], bool]) -> list[str]:
+            return [channel for channel in channels if test(feed.rules[channel])]
+
+        self._key = list(feed.staging.key)
+        self._keeping_first = channels_where(lambda rules: rules.keep_first)
+        self._refusing_repeats = channels_where(lambda rules: not rules.keep_first)
+        self._refusing_changes = channels_where(lambda rules: not rules.archive_changes)
+        has_number = any(feed.staging.field(name).type != "string" for name in self._key)
+        self._claims_by_spelling = has_number and bool(self._keeping_first)
+
+    def route(self, records: DataFrame, staged: DataFrame, scratch: Scratch) -> DataFrame:
+        contenders = self._with_rivals(self._contenders(records), records, staged)
+        failed = set()
+        if self._refusing_repeats or self._refusing_changes:
+            contenders = scratch.materialize(contenders)
+            failed = self._failed_loads(contenders)
+        verdicts = contenders.select(*POSITION, self._verdict(failed).alias("verdict"))
+        beaten = (
+            F.when(F.col("record_no").isNull(), UNREADABLE)
+            .when(F.col("channel").isin(self._keeping_first), BATCH_DUPLICATE)
+            .when(F.col("rejected"), REJECTED)
+            .otherwise(CONFLICT)
+        )
+        judged = records.join(verdicts, list(POSITION), "left")
+        return judged.withColumn("route", F.coalesce("verdict", beaten))
+
+    def _contenders(self, records: DataFrame) -> DataFrame:
+        """The first record of each key in each load, with the number of ``copies`` of that key.
+
+        Where the first record counts, it claims its key even if it is rejected. A key with a number
+        in it is claimed as it is spelled, so ``1`` and ``1.0`` meet only in a second step.
+        """
+        rejected, order = F.col("rejected"), ["source_id", "record_no"]
+        claims = F.col("channel").isin(self._keeping_first) | ~rejected
+        rows = records.where(claims & F.col("record_no").isNotNull()).select(
+            *POSITION, "channel", *self._key, "raw_key", "md5_hash", "rejected"
+        )
+        copies = F.count("*")
+        if self._claims_by_spelling:
+            rows = first_per_key(rows, ["raw_key", "load_id"], order, copies=copies)
+            # A rejected record has no cleaned key to claim, so its line stands in for one.
+            own_key = F.when(rejected, F.col("source_id").cast("string"))
+            rows = rows.withColumn(self._key[0], F.coalesce(own_key, self._key[0]))
+            claim, copies = [*self._key, "load_id", "rejected"], F.sum("copies")
+        else:
+            claim = [*self._key, "load_id"]
+        return first_per_key(rows.drop("raw_key"), claim, order, copies=copies)
+
+    def _with_rivals(
+        self, contenders: DataFrame, records: DataFrame, staged: DataFrame
+    ) -> DataFrame:
+        """Add what each contender is compared with.
+
+        * ``staged_hash`` is the hash that is staged for its key.
+        * ``hash_staged`` says whether its own hash is staged under any key, which is how rules that
+          refuse changes know a duplicate.
+        * ``offers`` lists the versions that earlier loads stage for its key unless they fail.
+        """
+        record_count = records.count()
+        hash_staged = F.lit(False)
+        if self._refusing_changes:
+            hashes = narrowed_to(staged, records, ["md5_hash"], record_count).select("md5_hash")
+            found = hashes.distinct().withColumn("found", F.lit(True))
+            contenders = contenders.join(found, "md5_hash", "left")
+            hash_staged = F.col("found").isNotNull() & F.col("channel").isin(self._refusing_changes)
+        by_key = narrowed_to(staged, records, self._key, record_count).select(
+            *self._key, F.col("md5_hash").alias("staged_hash")
+        )
+        would_stage = F.col("staged_hash").isNull() & ~hash_staged & ~F.col("rejected")
+        offers = F.collect_list(F.when(would_stage, F.struct("load_id", "md5_hash")))
+        by_load = Window.partitionBy(*self._key).orderBy("load_id")
+        return contenders.join(by_key, self._key, "left").select(
+            *(*POSITION, "channel", "rejected", "copies", "md5_hash", "staged_hash"),
+            hash_staged.alias("hash_staged"),
+            offers.over(by_load.rowsBetween(Window.unboundedPreceding, -1)).alias("offers"),
+        )
 
-    ``certain`` marks the conflicts that stand whatever becomes of the other loads.
-    """
-    md5_hash, staged_hash = F.col("md5_hash"), F.col("staged_hash")
-    in_failed_load = F.col("load_id").isin(sorted(failed))
-    # A key has at most one contender per load, so this window is small however hot the key is.
-    earlier = (
-        Window.partitionBy(*spec.key).orderBy("load_id").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offered = F.when(~in_failed_load & ~F.col("hash_staged"), md5_hash)
-    held = F.coalesce(staged_hash, F.first(offered, ignorenulls=True).over(earlier))
-
-    known = F.col("hash_staged") | F.col("held_hash").eqNullSafe(md5_hash)
-    changed = F.col("held_hash").isNotNull() & ~known
-    repeated = (F.col("copies") > 1) & _applies(rules, lambda rule: not rule.keep_first)
-    forbidden = changed & _applies(rules, lambda rule: not rule.archive_changes)
-    verdict = (
-        F.when(repeated | forbidden, CONFLICT)
-        .when(in_failed_load, ROLLED_BACK)
-        .when(known, DUPLICATE)
-        .when(changed, COLLISION)
-        .otherwise(NEW)
-    )
-    return contenders.withColumn("held_hash", held).withColumns(
-        {"verdict": verdict, "certain": repeated | staged_hash.isNotNull()}
-    )
+    def _verdict(self, failed: Collection[int]) -> Column:
+        """A contender's route, supposing that exactly the loads in ``failed`` fail."""
+        failed = sorted(failed)
+        standing = F.col("offers")
+        if failed:
+            standing = F.filter(standing, lambda offer: ~offer["load_id"].isin(failed))
+        held = F.coalesce("staged_hash", F.get(standing, 0)["md5_hash"])
+        is_known = F.col("hash_staged") | held.eqNullSafe(F.col("md5_hash"))
+        is_change = held.isNotNull() & ~is_known
+        return (
+            F.when(F.col("rejected"), REJECTED)
+            .when(self._is_refused_repeat(), CONFLICT)
+            .when(is_change & F.col("channel").isin(self._refusing_changes), CONFLICT)
+            .when(F.col("load_id").isin(failed), ROLLED_BACK)
+            .when(is_known, DUPLICATE)
+            .when(is_change, COLLISION)
+            .otherwise(NEW)
+        )
 
+    def _is_refused_repeat(self) -> Column:
+        return (F.col("copies") > 1) & F.col("channel").isin(self._refusing_repeats)
 
-def _failed_loads(contenders: DataFrame, spec: TableSpec, rules: ChannelRules) -> set[int]:
-    """The loads that have a conflict once all earlier loads have been settled.
+    def _failed_loads(self, contenders: DataFrame) -> set[int]:
+        """The loads that have a conflict once all earlier loads are settled.
 
-    A conflict with an earlier waiting load vanishes if that load fails itself. So each pass accepts
-    the certain conflicts and the earliest of the others, and looks again if a later load is left.
-    """
-    failed: set[int] = set()
-    conflict = F.col("verdict") == CONFLICT
-    while True:
-        loads = (
-            _judge(contenders, spec, rules, failed)
-            .where(~F.col("load_id").isin(sorted(failed)))
-            .groupBy("load_id")
-            .agg(
-                F.bool_or(conflict).alias("conflict"),
-                F.bool_or(conflict & F.col("certain")).alias("certain"),
-            )
-            .collect()
+        A conflict with an earlier load's offer vanishes if that load fails itself. So each pass
+        accepts the certain conflicts and the earliest of the others. Another pass is needed only if
+        a later load differs from some offer, since its fate may have changed.
+        """
+        is_certain = self._is_refused_repeat() | F.col("staged_hash").isNotNull()
+        is_at_risk = F.col("channel").isin(self._refusing_changes) & F.exists(
+            "offers", lambda offer: offer["md5_hash"] != F.col("md5_hash")
         )
-        earliest = min((load.load_id for load in loads if load.conflict), default=None)
-        if earliest is None:
-            return failed
-        failed |= {earliest, *(load.load_id for load in loads if load.certain)}
-        if all(load.load_id < earliest or load.load_id in failed for load in loads):
-            return failed
+        failed: set[int] = set()
+        while True:
+            conflicts = self._verdict(failed) == CONFLICT
+            loads = (
+                contenders.where(~F.col("rejected") & ~F.col("load_id").isin(sorted(failed)))
+                .groupBy("load_id")
+                .agg(
+                    F.bool_or(conflicts).alias("conflicts"),
+                    F.bool_or(conflicts & is_certain).alias("certain"),
+                    F.bool_or(is_at_risk).alias("at_risk"),
+                )
+                .collect()
+            )
+            earliest = min((load.load_id for load in loads if load.conflicts), default=None)
+            if earliest is None:
+                return failed
+            failed |= {earliest, *(load.load_id for load in loads if load.certain)}
+            if not any(load.at_risk and not load.certain and load.load_id > earliest for load in loads):
+                return failed

@@ -42,14 +42,19 @@ class SortSlices:
         """The key at which a slice begins; null for slice 0 and beyond the last."""
         return F.get(self._cuts, number - 1)
 
-    def number(self) -> Column:
-        """A row's slice, counted from 0 and found by binary search."""
+    def assign(self, frame: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice, counted from 0.
 
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(self.first_key(found + step) <= self._key, found + step).otherwise(found)
-
-        steps = [1 << bit for bit in reversed(range(self.count.bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        This is a binary search with one projection per step, which Spark compiles. As a loop in a
+        lambda it would be interpreted, at many times the cost.
+        """
+        found = F.col(name)
+        frame = frame.withColumns({"_key": self._key, name: F.lit(0)})
+        for bit in reversed(range(self.count.bit_length())):
+            further = found + (1 << bit)
+            is_reached = self.first_key(further) <= F.col("_key")
+            frame = frame.withColumn(name, F.when(is_reached, further).otherwise(found))
+        return with_required(frame.drop("_key"), name, found)
 
 
 def number_rows(
@@ -82,7 +87,7 @@ def scan_in_order(
     keyed = frame.withColumn("_group", F.struct(F.lit(0).alias("_all"), *group))
     key = F.struct("_group", *order)
     slices = SortSlices(keyed, key)
-    sliced = with_required(keyed, "_slice", slices.number())
+    sliced = slices.assign(keyed, "_slice")
 
     starts, ends = (slices.first_key(F.col("_slice") + side)["_group"] for side in (0, 1))
     at_a_cut = (starts == F.col("_group")) | (ends == F.col("_group"))
@@ -99,7 +104,7 @@ def scan_in_order(
         .agg(F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carried"))
     )
 
-    within = Window.partitionBy("_group", "_slice").orderBy(*order)
+    within = Window.partitionBy(*group, "_slice").orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carry = F.col("_carried")
     columns = {

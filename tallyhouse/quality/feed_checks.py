@@ -66,7 +66,7 @@ def _csv_shapes(inbox: Inbox) -> DataFrame:
         .groupBy("load_id", F.size(split_cells(line)).alias("cells"))
         .agg(F.count("*").alias("lines"))
     )
-    headers = inbox.csv_headers().select("load_id", header_names(F.col("header_line")).alias("sent"))
+    headers = inbox.headers.select("load_id", header_names(F.col("header_line")).alias("sent"))
     return (
         headers.join(widths, "load_id", "left")
         .groupBy("load_id", F.col("sent").alias("always_sent"), F.col("sent").alias("ever_sent"))

@@ -33,7 +33,7 @@ def load_hash_summary(spark: SparkSession, root: str) -> BloomTable:
 def screen_orders(inbox: Inbox, summary: BloomTable) -> DataFrame:
     """Each waiting order line with its fingerprint, and whether that may be staged already."""
     arrivals = inbox.of_feeds(ORDERS.name).records(CSV, ORDERS.staging.data_columns)
-    hashes = clean_records(arrivals, ORDERS, ORDERS.rules[CSV]).select(
+    hashes = clean_records(arrivals, ORDERS, CSV).select(
         F.col("source_id").alias("line_id"), "md5_hash"
     )
     return summary.probe(hashes, "md5_hash", "maybe_staged")

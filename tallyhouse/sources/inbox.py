@@ -21,8 +21,9 @@ class Inbox:
 
     Attributes:
         loads: ``load_id``, ``feed``, ``channel`` and ``dv_load_timestamp``.
-        headers: ``load_id`` and ``header_line``, plus a file id if headers vary within a load.
-        lines: ``load_id``, ``line_id`` and ``line_text``, plus the same file id.
+        headers: for each CSV load, the same columns and ``header_line``. If its files have headers
+            of their own, one row per file with a column that names it.
+        lines: ``load_id``, ``line_id`` and ``line_text``, and that column if there is one.
         payloads: ``load_id``, ``payload_id`` and ``body``.
     """
 
@@ -37,23 +38,23 @@ class Inbox:
         loads = tables.read(FEED_LOADS).where(F.col("channel").isin(*channels))
         return cls(
             loads=loads.drop("header_line"),
-            headers=loads.select("load_id", "header_line"),
+            headers=loads.where(F.col("channel") == CSV),
             lines=tables.read(CSV_LINES) if CSV in channels else None,
             payloads=tables.read(JSON_PAYLOADS) if JSON in channels else None,
         )
 
     def of_feeds(self, *feeds: str) -> "Inbox":
-        return replace(self, loads=self.loads.where(F.col("feed").isin(*feeds)))
+        return self._where(F.col("feed").isin(*feeds), "loads", "headers")
 
     def of_loads(self, load_ids: Sequence[int]) -> "Inbox":
         """Narrow to some loads, with a filter that reaches the scans of their content."""
         chosen = F.col("load_id").isin(*load_ids)
-        frames = (self.loads, self.headers, self.lines, self.payloads)
-        return Inbox(*(None if frame is None else frame.where(chosen) for frame in frames))
+        return self._where(chosen, "loads", "headers", "lines", "payloads")
 
-    def csv_headers(self) -> DataFrame:
-        """The headers of the CSV loads, with their loads' columns."""
-        return self.headers.join(self.loads.where(F.col("channel") == CSV), "load_id")
+    def _where(self, condition: Column, *parts: str) -> "Inbox":
+        frames = ((part, getattr(self, part)) for part in parts)
+        narrowed = {part: frame.where(condition) for part, frame in frames if frame is not None}
+        return replace(self, **narrowed)
 
     def json_payloads(self) -> DataFrame:
         """The payloads of the JSON loads, with their loads' columns."""
@@ -69,7 +70,7 @@ class Inbox:
         for an unreadable payload. ``wanted`` optionally gives the columns' names in each load.
         """
         if channel == CSV:
-            rows = csv_records(self.lines, self.csv_headers(), columns, wanted)
+            rows = csv_records(self.lines, self.headers, columns, wanted)
             cells = list(columns)
             source_id, record_no, original = F.col("line_id"), F.lit(0), F.col("line_text")
         else:

@@ -28,10 +28,10 @@ class Landing:
 
     def write_csv(self, inbox: Inbox) -> None:
         """Land the feed's CSV loads, each as files of consecutive lines under the load's header."""
-        headers = inbox.of_feeds(self.feed).csv_headers().select("load_id", "header_line")
+        headers = inbox.of_feeds(self.feed).headers.select("load_id", "header_line")
         lines = inbox.lines.join(headers, "load_id", "left_semi")
         slices = SortSlices(lines, F.struct("load_id", "line_id"))
-        lines = lines.withColumn("part", slices.number())
+        lines = slices.assign(lines, "part")
         first_lines = (
             headers.join(lines.select("load_id", "part").distinct(), "load_id", "left")
             .withColumnRenamed("header_line", "line_text")
@@ -86,6 +86,7 @@ class Landing:
         headers = lines = payloads = None
         if landed[CSV]:
             headers, lines = assemble_csv(self._scan(CSV, landed[CSV], "", lineSep="\n"))
+            headers = headers.join(loads, "load_id")
         if landed[JSON]:
             files = self._scan(JSON, landed[JSON], ", payload_id bigint", wholetext=True)
             payloads = files.withColumn("body", F.regexp_replace("value", r"\n\z", "")).drop("value")

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -44,6 +46,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Later steps read only the columns
     they need and plan their joins from the table's real size.
     """
-    path = fresh_dir(frame.sparkSession, "step")
+    return _write_and_read(frame, fresh_dir(frame.sparkSession, "step"))
+
+
+class Scratch:
+    """A fresh folder for the steps of a job whose result does not read them.
+
+    Use it in a ``with`` block, at the end of which it removes that folder again.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._own_folder = Location(spark, fresh_dir(spark, "scratch"))
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._own_folder.remove()
+
+    def materialize(self, frame: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but readable only until the block ends."""
+        return _write_and_read(frame, posixpath.join(self._own_folder.path, uuid4().hex))
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

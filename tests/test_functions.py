@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates, numbers, text, times
-from tallyhouse.functions.fingerprint import fingerprint, json_string, name_based_uuid
+from tallyhouse.functions.fingerprint import fingerprint, name_based_uuid
 from tests.support.odd_tables import ODD_NUMBER_CELLS
 from tests.support.plain_loader import md5_of, read_number
 
@@ -120,8 +120,8 @@ def test_labels(check):
 def test_fingerprint_is_the_md5_of_the_json_list(evaluate):
     source = random.Random(1)
     alphabet = [*map(chr, range(0x100)), *'\\"u/%+$\u2028\ufeff\uffff📦\U0010ffff' * 8]
-    texts = [None, "", *("".join(source.choices(alphabet, k=size)) for size in range(300))]
-    hashed = fingerprint([json_string(F.col("value")), F.lit(-4), F.lit(None)])
+    texts = [None, *alphabet, *("".join(source.choices(alphabet, k=size)) for size in range(300))]
+    hashed = fingerprint([(F.col("value"), True), (F.lit(-4), False), (F.lit(None), False)])
     assert evaluate(hashed, texts) == [md5_of([value, -4, None]) for value in texts]
 
 

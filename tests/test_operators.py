@@ -58,7 +58,7 @@ def test_an_ordered_scan_equals_a_window(skewed, group):
 def test_slices_split_a_hot_group_evenly(skewed):
     slices = SortSlices(skewed, F.struct("group", "label"))
 
-    sizes = [size for _, size in tuples_of(skewed.groupBy(slices.number().alias("slice")).count())]
+    sizes = [size for _, size in tuples_of(slices.assign(skewed, "slice").groupBy("slice").count())]
 
     assert max(sizes) < 2.5 * statistics.mean(sizes) < 30_000 / 8
 
