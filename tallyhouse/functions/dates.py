@@ -35,8 +35,8 @@ def season_number(month: Column) -> Column:
 
 
 def season(month: Column) -> Column:
-    """The name of a month number's season."""
-    return label_at(SEASONS, season_number(month))
+    """The name of a month number's season. Fall takes whatever is in no other, even null."""
+    return F.coalesce(label_at(SEASONS, season_number(month)), F.lit(SEASONS[-1]))
 
 
 def month_name(month: Column) -> Column:

@@ -39,7 +39,8 @@ def clean_records(arrivals: DataFrame, feed: Feed, channel: str) -> DataFrame:
     kept = [*POSITION, "channel", "dv_load_timestamp"]
     typed = arrivals.select(
         *kept,
-        "original",
+        "sent_text",
+        "sent_object",
         F.struct(*spec.data_columns).alias("raw"),
         *(
             cleaned_value(F.col(field.name), field, rules).alias(field.name)
@@ -72,6 +73,7 @@ def clean_records(arrivals: DataFrame, feed: Feed, channel: str) -> DataFrame:
     )
     rejected = (F.size("failed_columns") > 0) | ~is_record
     raw_key = F.array(*(raw[name] for name in spec.key if name in raw)).cast("array<string>")
+    original = F.coalesce("sent_text", F.to_json("sent_object"))
     return checked.select(
         *kept,
         *spec.data_columns,
@@ -80,5 +82,5 @@ def clean_records(arrivals: DataFrame, feed: Feed, channel: str) -> DataFrame:
         "cut_columns",
         rejected.alias("rejected"),
         raw_key.alias("raw_key"),
-        F.when(rejected | (F.size("cut_columns") > 0), F.col("original")).alias("original"),
+        F.when(rejected | (F.size("cut_columns") > 0), original).alias("original"),
     )

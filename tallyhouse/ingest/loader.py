@@ -20,7 +20,7 @@ from tallyhouse.sources.tables import Tables, staging_store
 logger = logging.getLogger(__name__)
 
 # Loads that are routed and committed together. A longer backlog takes several commits.
-LOADS_PER_COMMIT = 100
+LOADS_PER_COMMIT = 32
 
 _DESTINATIONS = {
     "staging": (routing.NEW,),
@@ -65,6 +65,8 @@ class FeedLoader:
             (feed.staging, feed.archive),
             lambda spec: opening.existing_paths(spec) if opening else (),
         )
+        noted = (load for note in self.store.notes() for load in note.get("loads", ()))
+        self._finished = [LoadResult(**load) for load in noted]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The feed's staging table, archive, quarantine or record log."""
@@ -72,8 +74,7 @@ class FeedLoader:
 
     def history(self) -> list[LoadResult]:
         """Every finished load, failed and empty ones included, by ``load_id``."""
-        loads = (load for note in self.store.notes() for load in note.get("loads", ()))
-        return sorted((LoadResult(**load) for load in loads), key=lambda load: load.load_id)
+        return sorted(self._finished, key=lambda load: load.load_id)
 
     def load(self, inbox: Inbox, loads_per_commit: int = LOADS_PER_COMMIT) -> list[LoadResult]:
         """Apply the feed's unfinished loads in ``load_id`` order and return their results.
@@ -124,6 +125,7 @@ class FeedLoader:
             append={**appended, feed.record_log: written},
             note={"loads": [asdict(result) for result in results]},
         )
+        self._finished += results
         for result in results:
             _report(result)
         return results

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyhouse.models import delivery_time, demand, purchase_intent, recommendations, segments
-from tallyhouse.plans import builds, daily, exports, landed, loads, order_changes
+from tallyhouse.plans import builds, daily, exports, landed, load_findings, loads, order_changes
 from tallyhouse.quality import feed_checks, screening, staging_checks
 from tallyhouse.reports import (
     affinity,
@@ -39,11 +39,14 @@ _ALL = (
     loads.load_payments_json,
     loads.load_feedback_json,
     loads.load_all_feeds,
+    load_findings.load_conflicts,
+    load_findings.load_faults_by_column,
     landed.load_landed_feeds,
     landed.read_landed_csv,
     landed.read_landed_json,
     builds.create_warehouse_tables,
     builds.rebuild_warehouse,
+    builds.query_warehouse,
     builds.build_dim_user,
     builds.build_dim_seller,
     builds.build_dim_product,
@@ -72,6 +75,7 @@ _ALL = (
     staging_checks.rebuild_dropped_rows,
     staging_checks.fingerprint_audit,
     staging_checks.staging_profile,
+    staging_checks.late_arriving_rows,
     key_questions.peak_season,
     key_questions.peak_month,
     key_questions.payment_mix,

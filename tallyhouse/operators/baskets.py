@@ -14,14 +14,14 @@ from tallyhouse.sources.scratch import materialize
 # A basket's possible partners are spread over tasks in chunks of about this many.
 PARTNERS_PER_CHUNK = 256
 # Iterations between two cuts of the lineage.
-ITERATIONS_PER_STEP = 2
+ITERATIONS_PER_STEP = 4
 
 
 def memberships(contents: DataFrame) -> DataFrame:
     """The distinct ``(basket, item)`` rows, materialized with what the other functions need.
 
-    That is the basket's ``size``, the item's number of ``baskets``, and the ``largest`` of them as
-    a struct of size and id.
+    That is the basket's ``size``, the item's number of ``baskets``, the ``largest`` of them as a
+    struct of size and id, and a unique ``row_id``.
     """
     members = contents.select("basket", "item").distinct()
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
@@ -29,7 +29,8 @@ def memberships(contents: DataFrame) -> DataFrame:
     per_item = sized.groupBy("item").agg(
         F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest")
     )
-    return materialize(lookup(sized, per_item, "item", "inner"))
+    described = lookup(sized, per_item, "item", "inner")
+    return materialize(described.withColumn("row_id", F.monotonically_increasing_id()))
 
 
 def repeated_pairs(members: DataFrame) -> DataFrame:
@@ -90,34 +91,40 @@ def page_rank(members: DataFrame, iterations: int, damping: float = 0.85) -> Dat
     Score flows through the baskets rather than along edges: a basket adds up what its items send,
     and each item receives that less its own part. An iteration is linear in the memberships.
     """
+    # Items and baskets go by the id of their first row, which is far cheaper to shuffle than text.
     shared = members.where(F.col("size") > 1)
-    nodes = shared.groupBy("item").agg(
-        F.count("*").alias("degree"), F.sum(F.col("size") - 1).alias("strength")
+    hubs = shared.groupBy("basket").agg(F.min("row_id").alias("hub"))
+    nodes = materialize(
+        shared.groupBy("item").agg(
+            F.min("row_id").alias("node"),
+            F.count("*").alias("degree"),
+            F.sum(F.col("size") - 1).alias("strength"),
+        )
     )
+    to_baskets = lookup(lookup(shared, hubs, "basket", "inner"), nodes, "item", "inner")
     # A private hub per item takes its own part back, so an iteration reads the scores only once.
+    to_self = nodes.select("node", "strength", -1 - F.col("node"), -F.col("degree"))
     spokes = materialize(
-        lookup(shared, nodes, "item", "inner")
-        .select("item", "strength", F.concat(F.lit("+"), "basket").alias("hub"), F.lit(1).alias("gain"))
-        .union(nodes.select("item", "strength", F.concat(F.lit("-"), "item"), -F.col("degree")))
+        to_baskets.select("node", "strength", "hub", F.lit(1).alias("gain")).union(to_self)
     )
-    starts = spokes.where(F.col("gain") < 0)
-    even_share = 1 / max(starts.count(), 1)
-    scores = starts.select("item", F.lit(even_share).alias("score"))
+
+    even_share = 1 / max(nodes.count(), 1)
+    scores = nodes.select("node", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
         pooled = (
-            lookup(spokes, scores, "item", "inner")
+            lookup(spokes, scores, "node", "inner")
             .groupBy("hub")
             .agg(F.sum(F.col("score") / F.col("strength")).alias("pooled"))
         )
         received = F.sum(F.col("pooled") * F.col("gain"))
         scores = (
             lookup(spokes, pooled, "hub", "inner")
-            .groupBy("item")
+            .groupBy("node")
             .agg(((1 - damping) * even_share + damping * received).alias("score"))
         )
         if iteration % ITERATIONS_PER_STEP == 0:
             scores = materialize(scores)
-    return scores
+    return nodes.join(scores, "node").select("item", "score")
 
 
 def _outside_largest(members: DataFrame) -> DataFrame:

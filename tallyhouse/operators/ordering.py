@@ -6,10 +6,11 @@ groups that cross a cut carries their totals and edge rows from one slice to the
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallyhouse.operators.frames import with_required
 
@@ -34,8 +35,10 @@ class SortSlices:
         in_order = F.sort_array(F.collect_list("key"))
         cuts = F.filter(in_order, lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
         as_json, cut_count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-        self._key = key
-        self._cuts = F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType))
+        # With both sides of one type, down to nullability, no comparison has to copy the key.
+        key_type = keys.schema["key"].dataType.simpleString()
+        self._key = key.cast(key_type)
+        self._cuts = F.from_json(F.lit(as_json), f"array<{key_type}>")
         self.count = cut_count + 1
 
     def first_key(self, number: Column) -> Column:
@@ -76,21 +79,22 @@ def scan_in_order(
 
     Args:
         frame: shuffled once but scanned four times, so materialize it if it is costly to compute.
-        order: text or integer columns that sort a group's rows ascending, without ties.
+        order: text or number columns that sort a group's rows ascending, without ties.
         group: text or integer columns; none for one group of all rows.
         running: names for the sums of non-null integers up to and including each row.
         previous: names for values of the row before, null in a group's first row.
         following: names for values of the row after, null in a group's last row.
     """
     running, previous, following = running or {}, previous or {}, following or {}
-    # The constant keeps the group a valid struct when there are no group columns.
-    keyed = frame.withColumn("_group", F.struct(F.lit(0).alias("_all"), *group))
-    key = F.struct("_group", *order)
-    slices = SortSlices(keyed, key)
-    sliced = slices.assign(keyed, "_slice")
-
-    starts, ends = (slices.first_key(F.col("_slice") + side)["_group"] for side in (0, 1))
-    at_a_cut = (starts == F.col("_group")) | (ends == F.col("_group"))
+    key = F.struct(*group, *order)
+    slices = SortSlices(frame, key)
+    # Inside a struct nulls join like any value. The constant lets it stand for no columns too.
+    sliced = slices.assign(frame, "_slice").withColumn("_group", F.struct(F.lit(0), *group))
+
+    def shares_group_with(cut: Column) -> Column:
+        return reduce(and_, (cut[name].eqNullSafe(F.col(name)) for name in group), F.lit(True))
+
+    start, end = (slices.first_key(F.col("_slice") + side) for side in (0, 1))
     across = Window.partitionBy("_group").orderBy("_slice")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = {
@@ -99,7 +103,7 @@ def scan_in_order(
         **{name: F.lead(F.min_by(value, key)).over(across) for name, value in following.items()},
     }
     seams = (
-        sliced.where(at_a_cut if group else F.lit(True))
+        sliced.where(shares_group_with(start) | shares_group_with(end))
         .groupBy("_group", "_slice")
         .agg(F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carried"))
     )

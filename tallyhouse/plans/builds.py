@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schema
 from tallyhouse.ingest.cleaning import cleaned_value
 from tallyhouse.ingest.feeds import FEEDS, ORDERS, Feed
-from tallyhouse.operators.frames import small_frame, union_all
+from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.joins import absent_rows
 from tallyhouse.operators.parallel import in_parallel
 from tallyhouse.schema import DIM_TIME, TableSpec
@@ -93,6 +93,12 @@ def rebuild_warehouse(
     )
 
 
+def query_warehouse(spark: SparkSession, output_dir: str, sql: str) -> DataFrame:
+    """Run Spark SQL on a rebuilt warehouse, whose tables go by their names."""
+    Warehouse(spark, output_dir).register_views()
+    return spark.sql(sql)
+
+
 def build_table(
     spark: SparkSession, data_dir: str, output_dir: str | None, spec: TableSpec
 ) -> DataFrame:

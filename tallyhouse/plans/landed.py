@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 
 UNREADABLE_FILES = TableSpec(
     "unreadable_files",
-    (*fields_of("bigint", "load_id", "payload_id"), text("original")),
+    (*fields_of("bigint", "load_id", "payload_id"), text("sent_text")),
     key=("load_id", "payload_id"),
 )
 

@@ -77,13 +77,22 @@ def load_all_feeds(
     return load_report(spark, results)
 
 
+def finish_loads(
+    spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed, channels: Sequence[str]
+) -> FeedLoader:
+    """Run one feed's waiting loads of the given channels, and return its loader."""
+    tables = Tables(spark, data_dir)
+    loader = FeedLoader(spark, output_root(spark, output_dir), feed, tables)
+    loader.load(Inbox.from_tables(tables, channels))
+    return loader
+
+
 def load_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None, feed_name: str, channel: str
 ) -> DataFrame:
     """Run the waiting loads of one feed and channel, and return every record with its route."""
-    tables, feed = Tables(spark, data_dir), FEEDS[feed_name]
-    loader = FeedLoader(spark, output_root(spark, output_dir), feed, tables)
-    loader.load(Inbox.from_tables(tables, [channel]))
+    feed = FEEDS[feed_name]
+    loader = finish_loads(spark, data_dir, output_dir, feed, [channel])
     if channel == CSV:
         position = [F.col("source_id").alias("line_id")]
     else:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schema
 from tallyhouse.functions.fingerprint import row_fingerprint
+from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import is_blank
 from tallyhouse.functions.times import iso_time_fault, us_time, us_time_fault
 from tallyhouse.operators.constraints import foreign_key_violations
@@ -15,11 +16,21 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Tables
 from tallyhouse.warehouse.star import derive_table
 
+# Each staging table that names rows of another by that table's key.
+STAGING_LINKS = (
+    (schema.STAGE_ORDERS, schema.STAGE_USERS),
+    (schema.STAGE_ORDER_ITEMS, schema.STAGE_ORDERS),
+    (schema.STAGE_ORDER_ITEMS, schema.STAGE_PRODUCTS),
+    (schema.STAGE_ORDER_ITEMS, schema.STAGE_SELLERS),
+    (schema.STAGE_PAYMENTS, schema.STAGE_ORDERS),
+    (schema.STAGE_FEEDBACK, schema.STAGE_ORDERS),
+)
+
 
 def stale_fingerprints(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows of a staging table whose stored hash is not the fingerprint of their values."""
     row_id, *sequence = spec.key
-    hashed = with_required(rows, "computed_hash", row_fingerprint(spec))
+    hashed = rows.withColumn("computed_hash", row_fingerprint(spec))
     return hashed.where(~F.col("md5_hash").eqNullSafe(F.col("computed_hash"))).select(
         F.lit(spec.name).alias("table_name"),
         F.col(row_id).alias("row_id"),
@@ -99,6 +110,50 @@ def dropped_rows(orders: DataFrame, items: DataFrame, feedback: DataFrame) -> Da
     )
 
 
+def arrival_lags(tables: Tables) -> DataFrame:
+    """For each link between two staging tables, how long rows waited for the row they refer to.
+
+    Waits are in days between load stamps. Rows are counted per id and stamp before the lookup.
+    """
+    stamp, rows, wait = "dv_load_timestamp", F.col("rows"), F.col("wait_days")
+
+    def load_day(name: str) -> Column:
+        return F.substring(name, 1, 10).try_cast("date")
+
+    def waits(child: TableSpec, parent: TableSpec) -> DataFrame:
+        (key,) = parent.key
+        referring = tables.read(child).dropna(subset=key).groupBy(key, stamp).count()
+        parents = tables.read(parent).select(key, F.col(stamp).alias("parent_stamp"))
+        return lookup(referring, parents, key).select(
+            F.lit(child.name).alias("table_name"),
+            F.lit(parent.name).alias("parent_table"),
+            F.col("count").alias("rows"),
+            F.col("parent_stamp").isNull().alias("is_waiting"),
+            F.datediff(load_day("parent_stamp"), load_day(stamp)).alias("wait_days"),
+        )
+
+    waited = total(F.when(wait > 0, rows))
+    return (
+        union_all(waits(child, parent) for child, parent in STAGING_LINKS)
+        .groupBy("table_name", "parent_table")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            total(F.when(F.col("is_waiting"), rows)).alias("still_waiting"),
+            waited.alias("waited"),
+            F.try_divide(F.sum(F.when(wait > 0, wait * rows)), waited).alias("mean_wait_days"),
+            F.max(F.when(wait > 0, wait)).alias("max_wait_days"),
+        )
+    )
+
+
+def late_arriving_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often and how long staged rows wait for the order, product or party they name.
+
+    This tells the orphans that a later load will heal from those that stay.
+    """
+    return arrival_lags(Tables(spark, data_dir))
+
+
 def fingerprint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find staged rows with a stale hash, whose unchanged copies would be taken for changes."""
     tables = Tables(spark, data_dir)

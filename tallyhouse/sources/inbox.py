@@ -13,6 +13,7 @@ from tallyhouse.sources.tables import Tables
 
 CSV, JSON = "csv", "json"
 CHANNELS = (CSV, JSON)
+_LOAD_COLUMNS = ("load_id", "feed", "channel", "dv_load_timestamp")
 
 
 @dataclass(frozen=True)
@@ -65,29 +66,22 @@ class Inbox:
     ) -> DataFrame:
         """One channel's records and unreadable payloads, with ``columns`` as raw text.
 
-        Rows also have their load's columns, their ``original`` text and their position:
-        ``source_id`` is the line or payload and ``record_no`` the place within it, which is null
-        for an unreadable payload. ``wanted`` optionally gives the columns' names in each load.
+        Rows also have their load's columns and their position: ``source_id`` is the line or payload
+        and ``record_no`` the place within it, which is null for an unreadable payload. What was
+        sent is kept in ``sent_text`` for a line or such a payload, and else in ``sent_object``.
+        ``wanted`` optionally gives the columns' names in each load, as an array.
         """
         if channel == CSV:
             rows = csv_records(self.lines, self.headers, columns, wanted)
             cells = list(columns)
-            source_id, record_no, original = F.col("line_id"), F.lit(0), F.col("line_text")
+            origin = ["line_id", F.lit(0), "line_text", F.lit(None).cast("map<string,string>")]
         else:
             rows = json_records(self.json_payloads())
             names = F.lit(list(columns)) if wanted is None else wanted
-            cells = [
-                F.col("record")[F.get(names, place)].alias(name)
-                for place, name in enumerate(columns)
-            ]
-            source_id, record_no = F.col("payload_id"), F.col("record_no")
-            original = F.coalesce("unreadable_body", F.to_json("record"))
-        return rows.select(
-            *self.loads.columns,
-            source_id.alias("source_id"),
-            record_no.alias("record_no"),
-            original.alias("original"),
-            *cells,
+            cells = [F.col("record")[F.get(names, place)] for place in range(len(columns))]
+            origin = ["payload_id", "record_no", "unreadable_body", "record"]
+        return rows.select(*_LOAD_COLUMNS, *origin, *cells).toDF(
+            *_LOAD_COLUMNS, "source_id", "record_no", "sent_text", "sent_object", *columns
         )
 
     def records(

@@ -48,6 +48,10 @@ class TableStore:
         for version in range(self.version, 0, -1):
             yield self.note if version == self.version else self._load(version)["note"]
 
+    def last_noted(self, name: str, default: Any = None) -> Any:
+        """The value that was last recorded under a name, by whichever commit."""
+        return next((note[name] for note in self.notes() if name in note), default)
+
     def definition(self, spec: TableSpec) -> dict[str, Any]:
         """The columns, widths and keys that the table was created with."""
         return self._manifest["tables"][spec.name]["definition"]
@@ -116,15 +120,21 @@ class TableStore:
         self.commit(replace={spec: [self.write(spec, rows)]}, note=note)
         return self.read(spec)
 
+    def compact(self, spec: TableSpec) -> None:
+        """Rewrite a table that many appends have spread over folders as one of well-sized files."""
+        self.replace(spec, self.read(spec).hint("rebalance"))
+
     def unused_folders(self) -> list[str]:
         """Paths of replaced or never published data. They are listed for cleanup, not removed."""
-        used = {
-            "/".join(folder.split("/")[:2])
-            for table in self._manifest["tables"].values()
-            for folder in table["folders"]
+        used = {name for table in self._manifest["tables"].values() for name in table["folders"]}
+        parents = {"data"} | {posixpath.dirname(name) for name in used if name.startswith("data/")}
+        written = {
+            f"{parent}/{name}"
+            for parent in parents
+            for name in Location(self.spark, self.root, parent).names()
+            if not name.startswith("_")
         }
-        written = (f"data/{name}" for name in Location(self.spark, self.root, "data").names())
-        return [self.path(folder) for folder in written if folder not in used]
+        return sorted(map(self.path, written - used - parents))
 
     def _manifest_file(self, version: int) -> Location:
         return self._commits / f"{version:010d}.json"

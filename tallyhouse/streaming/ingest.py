@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.ingest.feeds import ORDERS, Feed
 from tallyhouse.ingest.loader import FeedLoader
@@ -23,9 +24,14 @@ def ingest_stream(tables: Tables, root: str, feed: Feed, pace: Pace = CATCH_UP)
     loader = FeedLoader(tables.spark, root, feed, tables)
 
     def load(lines: DataFrame, _: int) -> None:
-        inbox = Inbox.from_tables(tables, [CSV])
-        arrived = inbox.loads.join(lines.select("load_id").distinct(), "load_id", "left_semi")
-        loader.load(replace(inbox, loads=arrived, lines=lines))
+        inbox = replace(Inbox.from_tables(tables, [CSV]).of_feeds(feed.name), lines=lines)
+        per_load = lines.where(F.col("line_text") != "").groupBy("load_id").count()
+        arrived = dict(per_load.join(inbox.loads, "load_id", "left_semi").collect())
+        for finished in loader.history():
+            if arrived.pop(finished.load_id, finished.records) != finished.records:
+                raise ValueError(f"load {finished.load_id} got more lines after it was finished")
+        if arrived:
+            loader.load(inbox.of_loads(list(arrived)))
 
     run_batches(tables.stream(CSV_LINES, pace.files_per_batch), loader.store.root, load, pace)
     return loader

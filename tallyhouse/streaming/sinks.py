@@ -67,7 +67,7 @@ def run_into_store(
     """Commit the tables that ``apply`` makes of each batch, together with the batch's number."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.note.get("batch_id", -1):
+        if batch_id > store.last_noted("batch_id", -1):
             store.commit(replace=apply(batch, batch_id), note={"batch_id": batch_id})
         else:
             # The tables have this batch already, but the stream's state advances only if it runs.

@@ -1,36 +1,40 @@
 """The sales fact stored by order month, so that late rows rewrite only the months they touch."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import absent_rows
 from tallyhouse.schema import FACT_SALES
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import TableStore
 from tallyhouse.warehouse.facts import fact_sales
 
+_STAMP = "dv_load_timestamp"
+
 
 def year_month() -> Column:
     """A sales row's month as the integer YYYYMM."""
     return (F.col("TimeKey") / 100).cast("int")
 
 
-def sales_staged_between(
-    items: DataFrame, orders: DataFrame, since: str | None, before: str | None
-) -> DataFrame:
-    """The sales rows that became complete in a range of load stamps, by their item or their order.
+def sales_staged_after(items: DataFrame, orders: DataFrame, seen: Mapping[str, str]) -> DataFrame:
+    """The sales rows whose item or order was loaded after the last stamp ``seen`` of its table.
 
     Both joins have one side cut down to the new loads by a filter that reaches its scan.
     """
-    stamp = F.col("dv_load_timestamp")
-    if before is not None:
-        items, orders = items.where(stamp < before), orders.where(stamp < before)
-    if since is None:
+    if seen.keys() != {"items", "orders"}:
         return fact_sales(items, orders)
-    new_items = fact_sales(items.where(stamp >= since), orders)
-    late_orders = fact_sales(items.where(stamp < since), orders.where(stamp >= since))
-    return union_all([new_items, late_orders])
+    is_new_item, is_new_order = (F.col(_STAMP) > seen[name] for name in ("items", "orders"))
+    new_items = fact_sales(items.where(is_new_item), orders)
+    return new_items.union(fact_sales(items.where(~is_new_item), orders.where(is_new_order)))
+
+
+def _last_stamps(**tables: DataFrame) -> dict[str, str]:
+    stamps = union_all(rows.withColumn("table", F.lit(name)) for name, rows in tables.items())
+    return dict(stamps.groupBy("table").agg(F.max(_STAMP)).collect())
 
 
 class MonthlySales:
@@ -43,25 +47,26 @@ class MonthlySales:
         return self.store.read(FACT_SALES)
 
     def refresh(self, items: DataFrame, orders: DataFrame, before: str | None = None) -> None:
-        """Merge in what was staged since the last refresh, up to the load stamp ``before``.
+        """Merge in the loads since the last refresh, or those of them stamped before ``before``.
 
-        The next refresh starts at ``before``. Without one it takes everything, and the next goes
-        over the same loads again, which is harmless because rows are merged by key.
+        Each table's last stamp is committed with the rows, so later loads must have later stamps.
         """
-        since = self.store.note.get("complete_before")
-        if since is not None and before is not None and before <= since:
+        if before is not None:
+            items, orders = (rows.where(F.col(_STAMP) < before) for rows in (items, orders))
+        seen, staged = self.store.last_noted("seen", {}), _last_stamps(items=items, orders=orders)
+        reached = seen | {name: max(last, seen.get(name, last)) for name, last in staged.items()}
+        if reached == seen:
             return
-        rows = sales_staged_between(items, orders, since, before)
+        rows = sales_staged_after(items, orders, seen)
         months = {folder.rpartition("=")[2]: folder for folder in self.store.folders(FACT_SALES)}
-        if months:
-            rows = materialize(rows)
-            touched = {str(month) for (month,) in rows.select(year_month()).distinct().collect()}
-            stored = self.store.read(FACT_SALES, [months[name] for name in touched & months.keys()])
-            rows = union_all([absent_rows(stored, rows, FACT_SALES.key), rows])
-        # Rebalancing gathers each month into few files, yet splits a month that is too large.
-        by_month = rows.withColumn("year_month", year_month()).hint("rebalance", "year_month")
-        months |= self.store.write_split(FACT_SALES, by_month, "year_month")
-        self.store.commit(
-            replace={FACT_SALES: list(months.values())},
-            note={"complete_before": since if before is None else before},
-        )
+        with Scratch(self.store.spark) as scratch:
+            if months:
+                rows = scratch.materialize(rows)
+                touched = {str(row[0]) for row in rows.select(year_month()).distinct().collect()}
+                folders = [folder for month, folder in months.items() if month in touched]
+                stored = self.store.read(FACT_SALES, folders)
+                rows = absent_rows(stored, rows, FACT_SALES.key).unionByName(rows)
+            # Rebalancing gathers each month into few files, yet splits a month that is too large.
+            by_month = rows.withColumn("year_month", year_month()).hint("rebalance", "year_month")
+            months |= self.store.write_split(FACT_SALES, by_month, "year_month")
+        self.store.commit(replace={FACT_SALES: list(months.values())}, note={"seen": reached})

@@ -72,6 +72,46 @@ def load_all_feeds(folder):
         )
 
 
+def _position(row: dict) -> tuple[int, int]:
+    return row.get("line_id", row.get("payload_id")), row.get("record_no", 0)
+
+
+@returns("load_id source_id record_no record_key cause changed_columns")
+def load_conflicts(folder):
+    spec, loader = SPECS["payments"], loaded(folder, "csv", "json")
+    staged = {tuple(map(row.get, spec.key)): row for row in loader.staged["payments"]}
+    for load, rows in loader.log:
+        keys = [tuple(map(row.get, spec.key)) for row in rows]
+        for key, row in zip(keys, rows, strict=True):
+            if (load["feed"], row["route"]) == ("payments", "conflict"):
+                held = staged.get(key, row)
+                changed = [name for name in spec.data_columns if held[name] != row[name]]
+                cause = "changed_row" if changed else "stale_hash"
+                cause = "repeated_key" if keys.count(key) > 1 else cause
+                yield load["load_id"], *_position(row), list(map(str, key)), cause, changed
+
+
+@returns("load_id channel column_name rejected cut")
+def load_faults_by_column(folder):
+    spec = SPECS["order_items"]
+    routed = {load["load_id"]: rows for load, rows in loaded(folder, "csv", "json").log}
+    for channel, style in (("csv", "lenient"), ("json", "rounded")):
+        for load, records in _records(folder, "order_items", channel):
+            paired = zip(records, routed[load["load_id"]], strict=True)
+            examined = [sent["cells"] for sent, row in paired if row["route"] != "batch_duplicate"]
+            for field in spec.data_fields:
+                values = [cells.get(field.name) for cells in examined]
+                if field.width:
+                    faulty = sum(len(value or "") > field.width for value in values)
+                else:
+                    values = [_as_number(value, style) for value in values]
+                    faulty = sum(isinstance(value, str) for value in values)
+                cut = faulty if field.width and channel == "csv" else 0
+                rejected = faulty - cut + (values.count(None) if field.name in spec.key else 0)
+                if rejected or cut:
+                    yield load["load_id"], channel, field.name, rejected, cut
+
+
 @returns("section label total")
 def feeds_to_answers(folder):
     with TemporaryDirectory() as staging:

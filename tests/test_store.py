@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import TableSpec, fields_of
-from tallyhouse.sources.scratch import materialize, shared_dir
+from tallyhouse.sources.files import Location
+from tallyhouse.sources.scratch import Scratch, materialize, shared_dir
 from tallyhouse.sources.store import TableStore
 from tests.support.tables import tuples_of
 
@@ -38,6 +39,19 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path)
     assert list(store.notes()) == [{"run": "second"}, {"run": "first"}]
 
 
+def test_compacting_keeps_rows_and_notes_and_frees_the_old_folders(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    parts = store.write_split(PAIRS, pairs(spark, 3).withColumn("part", F.col("id")), "part")
+    store.commit(append={PAIRS: [parts["0"], parts["1"]]}, note={"batch_id": 7})
+    assert store.unused_folders() == [store.path(parts["2"])]
+
+    store.compact(PAIRS)
+
+    assert tuples_of(store.read(PAIRS)) == [(0, 0), (1, 2)]
+    assert len(store.folders(PAIRS)) == len(store.unused_folders()) == 1
+    assert store.last_noted("batch_id") == 7
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.commit(note={"by": "first"})
@@ -52,6 +66,15 @@ def test_steps_are_materialized_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(pairs(spark, 2)).inputFiles())
 
 
+def test_scratch_removes_its_own_steps_and_no_others(spark):
+    kept = materialize(pairs(spark, 2))
+    with Scratch(spark) as scratch:
+        (step_file,) = scratch.materialize(kept).inputFiles()
+
+    assert not Location(spark, step_file).exists()
+    assert kept.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

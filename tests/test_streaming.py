@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyhouse import schema
 from tallyhouse.ingest.feeds import ORDERS
@@ -85,3 +86,16 @@ def test_streamed_loads_equal_batch_loads_across_a_stop(spark, odd_dir, tmp_path
     archived = expected.routed("orders", "duplicate", "collision")
     archived = [{name: row[name] for name in ORDERS.archive.columns} for row in archived]
     assert_same_rows(Tables(spark, root).order_archive, archived)
+
+
+def test_lines_that_follow_a_finished_load_stop_the_stream(spark, tmp_path):
+    data, root = str(tmp_path / "data"), str(tmp_path / "store")
+    load = {"load_id": 1, "feed": "orders", "channel": "csv", "header_line": "order_id"}
+    lines = [{"load_id": 1, "line_id": number, "line_text": f"o{number}"} for number in range(3)]
+    add_rows(data, schema.FEED_LOADS, [load])
+    add_rows(data, schema.CSV_LINES, lines[:2])
+    assert stream_ingest_orders(spark, data, root).count() == 2
+    add_rows(data, schema.CSV_LINES, lines[2:])
+
+    with pytest.raises(StreamingQueryException, match="load 1 got more lines"):
+        stream_ingest_orders(spark, data, root)

@@ -82,9 +82,9 @@ def test_a_rebuild_is_published_whole_and_answers_sql(spark, odd_dir, tmp_path):
     assert not any(spec in Warehouse(spark, str(tmp_path)).store for spec in schema.STAR_TABLES)
     builds.rebuild_warehouse(spark, odd_dir, str(tmp_path))
 
-    Warehouse(spark, str(tmp_path)).register_views()
+    query = "SELECT s.* FROM Fact_SalesLineItem s JOIN Dim_Time t ON s.TimeKey = t.TimeKey"
+    sold = builds.query_warehouse(spark, str(tmp_path), query)
 
-    sold = spark.sql("SELECT s.* FROM Fact_SalesLineItem s JOIN Dim_Time t ON s.TimeKey = t.TimeKey")
     assert_same_rows(sold, run_sql(odd_dir, statements()["build_fact_sales"]))
     violations = spark.sql("SELECT * FROM Key_Violations")
     assert_same_rows(violations, run_sql(odd_dir, statements()["check_foreign_keys"]))
@@ -115,6 +115,7 @@ def test_a_refresh_rewrites_only_the_months_with_late_rows(spark, tmp_path):
     for _ in range(2):
         sales.refresh(tables.items, tables.orders)
 
+    assert sales.store.version == 2
     (untouched,) = first_folders & set(sales.store.folders(FACT_SALES))
     assert untouched.endswith("year_month=202401")
     assert_same_rows(sales.read(), run_sql(tmp_path, statements()["build_fact_sales"]))
