@@ -32,7 +32,8 @@ def fingerprint(items: Sequence[tuple[Column, bool]]) -> Column:
         return F.concat(F.lit("["), joined, F.lit("]"))
 
     all_text = F.concat_ws("", *(value for value, is_text in items if is_text))
-    is_plain = ~all_text.contains(quote) & ~all_text.contains(backslash) & all_text.rlike(_PRINTABLE)
+    has_marks = all_text.contains(quote) | all_text.contains(backslash)
+    is_plain = ~has_marks & all_text.rlike(_PRINTABLE)
     escaped = _escape_unprintable(listing(lambda text: F.regexp_replace(text, r'["\\]', r"\\$0")))
     return F.md5(F.when(is_plain, listing(lambda text: text)).otherwise(escaped))
 

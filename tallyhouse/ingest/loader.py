@@ -133,7 +133,9 @@ class FeedLoader:
     def _count(self, loads: Sequence[Row], written: DataFrame) -> list[LoadResult]:
         routes = {load.load_id: {} for load in loads}
         cut_values = Counter()
-        tallies = written.groupBy("load_id", "route").agg(F.count("*"), F.sum(F.size("cut_columns")))
+        tallies = written.groupBy("load_id", "route").agg(
+            F.count("*"), F.sum(F.size("cut_columns"))
+        )
         for load_id, route, rows, cuts in tallies.collect():
             routes[load_id][route] = rows
             cut_values[load_id] += 0 if route == routing.BATCH_DUPLICATE else cuts

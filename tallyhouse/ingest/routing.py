@@ -202,5 +202,6 @@ class _KeyedRouter:
             if earliest is None:
                 return failed
             failed |= {earliest, *(load.load_id for load in loads if load.certain)}
-            if not any(load.at_risk and not load.certain and load.load_id > earliest for load in loads):
+            unsettled = (load for load in loads if load.load_id > earliest and not load.certain)
+            if not any(load.at_risk for load in unsettled):
                 return failed

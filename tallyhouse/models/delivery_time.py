@@ -83,10 +83,14 @@ def delivery_time_model(
         _split(test_from).alias("split"),
         (F.col("delivery_minutes") / MINUTES_PER_DAY).alias("actual_days"),
     )
-    examples = materialize(known_at_ordering(deliveries, tables.items, tables.users, tables.sellers))
+    examples = materialize(
+        known_at_ordering(deliveries, tables.items, tables.users, tables.sellers)
+    )
     models = ModelStore(spark, output_root(spark, output_dir), MODEL_NAME)
     model = models.save(train(examples.where(F.col("split") == "train")))
-    predictions = score(model, examples).select("order_id", "split", "actual_days", "predicted_days")
+    predictions = score(model, examples).select(
+        "order_id", "split", "actual_days", "predicted_days"
+    )
 
     error = F.col("predicted_days") - F.col("actual_days")
     quality = predictions.where(F.col("split") == "test").agg(

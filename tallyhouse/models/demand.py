@@ -47,12 +47,13 @@ def forecast_demand(lines: DataFrame, products: DataFrame, horizon: int = 6) ->
     spread = sum((month - middle[_season_of(month)]) ** 2 for month in history)
 
     season, sold = season_number(F.col("month") % 12 + 1) - 1, F.col("lines")
+    from_middle = F.col("month") - F.get(F.lit(middle), season)
     levels = [total(F.when(season == number, sold)) / len(months_of[number]) for number in seasons]
     fits = counts.groupBy("category").agg(
-        (F.sum((F.col("month") - F.get(F.lit(middle), season)) * sold) / spread).alias("slope"),
+        (F.sum(from_middle * sold) / spread).alias("slope"),
         F.array(*levels).alias("levels"),
     )
-    fitted = F.get("levels", season) + F.col("slope") * (F.col("month") - F.get(F.lit(middle), season))
+    fitted = F.get("levels", season) + F.col("slope") * from_middle
     ahead = F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon)))
     return fits.withColumn("month", ahead).select(
         "category",

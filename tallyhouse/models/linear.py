@@ -24,7 +24,7 @@ Fitted = TypeVar("Fitted", bound=Model)
 
 
 def with_features(rows: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:
-    """Add the vector ``features``. Text inputs are labels, numbers are amounts, nulls add nothing."""
+    """Add the vector ``features``. Text inputs are labels and numbers amounts; nulls count 0."""
     named = {f"input_{name}": value for name, value in inputs.items()}
     hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=list(named), outputCol="features")
     return hasher.transform(rows.withColumns(named)).drop(*named)

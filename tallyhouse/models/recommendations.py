@@ -123,9 +123,12 @@ def product_recommendations(
 
     store = TableStore(spark, output_root(spark, output_dir), SUGGESTIONS.name)
     written = [store.write(SUGGESTIONS, suggest(owned, rules))]
-    by_popularity = suggest(owned, rules.where(F.col("antecedent") == ANYTHING))
+    of_returning = lookup(owned, later.select("user_name").distinct(), "user_name", "left_semi")
+    by_popularity = suggest(of_returning, rules.where(F.col("antecedent") == ANYTHING))
     hits, popularity_hits = in_parallel(
-        spark, lambda made: count_hits(made, later), [store.read(SUGGESTIONS, written), by_popularity]
+        spark,
+        lambda suggestions: count_hits(suggestions, later),
+        [store.read(SUGGESTIONS, written), by_popularity],
     )
     quality = {"hits": hits, "popularity_hits": popularity_hits}
     store.commit(replace={SUGGESTIONS: written}, note=quality)

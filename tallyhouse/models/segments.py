@@ -8,16 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models.purchase_intent import BROWSING_MEASURES, log_measure
-from tallyhouse.operators.parallel import in_parallel
 from tallyhouse.sources.scratch import materialize, output_root
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import Tables
 
 MODEL_NAME = "session_segments"
 
-# k-means can settle in a poor optimum, so it starts once from each seed and the best fit is kept.
-SEEDS = (1, 2, 3)
-
 
 @dataclass(frozen=True)
 class Segments:
@@ -28,7 +24,7 @@ class Segments:
     centres: list[list[float]]
 
     @classmethod
-    def learn(cls, measures: DataFrame, count: int = 4) -> "Segments":
+    def learn(cls, measures: DataFrame, count: int = 4, seed: int = 1) -> "Segments":
         """Fit up to ``count`` segments to rows of :func:`log_measures`."""
         summary = measures.agg(
             *(F.array(*map(statistic, BROWSING_MEASURES)) for statistic in (F.avg, _inverse_spread))
@@ -38,13 +34,8 @@ class Segments:
             # No measure varies, so there is one segment, at the origin.
             return cls(means=scales, scales=scales, centres=[scales])
         points = measures.select(array_to_vector(_point(means, scales)).alias("features"))
-        fits = in_parallel(
-            measures.sparkSession,
-            lambda seed: KMeans(k=count, seed=seed, maxIter=50, tol=0.005).fit(points),
-            SEEDS,
-        )
-        best = min(fits, key=lambda model: model.summary.trainingCost)
-        return cls(means, scales, sorted(centre.tolist() for centre in best.clusterCenters()))
+        model = KMeans(k=count, seed=seed, maxIter=50, tol=0.005).fit(points)
+        return cls(means, scales, sorted(centre.tolist() for centre in model.clusterCenters()))
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Segments":

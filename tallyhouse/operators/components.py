@@ -26,8 +26,8 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
     smallest = links.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    moved = lookup(links, smallest, "low").select("high", F.coalesce("smallest", "low").alias("low"))
-    return moved.distinct()
+    around = lookup(links, smallest, "low")
+    return around.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -41,5 +41,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a link to a smaller node has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    per_node = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
+    per_node = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("links")
+    )
     return per_node.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()

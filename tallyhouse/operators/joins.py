@@ -31,7 +31,9 @@ def absent_rows(candidates: DataFrame, existing: DataFrame, key: Sequence[str])
     return candidates.join(existing.select(*key), list(key), "left_anti")
 
 
-def narrowed_to(table: DataFrame, sought: DataFrame, on: Sequence[str], sought_rows: int) -> DataFrame:
+def narrowed_to(
+    table: DataFrame, sought: DataFrame, on: Sequence[str], sought_rows: int
+) -> DataFrame:
     """A large table without most rows that match nothing in ``sought``, ahead of an exact join.
 
     Up to ``BROADCAST_KEYS`` rows, the 8-byte hashes of their keys filter the table as it is

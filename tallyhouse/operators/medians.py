@@ -14,7 +14,7 @@ def with_exact_median(
 ) -> DataFrame:
     """Add to a ``summary`` of groups the exact median of each; null if it has no value.
 
-    ``histogram`` has the group columns, an integer ``value`` and its number of ``rows``. Spark's own
+    ``histogram`` has the group columns, an integer ``value`` and its number of ``rows``. Spark's
     ``median`` gathers a group's distinct values in one task's memory. This first finds the band of
     values that holds the middle, from one count per band, and then walks through that band alone.
     """
@@ -26,14 +26,18 @@ def with_exact_median(
     )
     # Of n rows counted from 0, the middle ones are (n - 1) // 2 and n // 2.
     size, reached, rows = F.col("size"), F.col("reached"), F.col("rows")
-    holds_a_middle = (reached > F.shiftright(size - 1, 1)) & (reached - rows <= F.shiftright(size, 1))
+    lower_middle, upper_middle = F.shiftright(size - 1, 1), F.shiftright(size, 1)
+    holds_a_middle = (reached > lower_middle) & (reached - rows <= upper_middle)
 
     in_group = Window.partitionBy("_group")
     middle_bands = (
         counted.groupBy("_group", "band")
         .agg(F.sum(rows).alias("rows"))
         .withColumns(
-            {"size": F.sum(rows).over(in_group), "reached": F.sum(rows).over(in_group.orderBy("band"))}
+            {
+                "size": F.sum(rows).over(in_group),
+                "reached": F.sum(rows).over(in_group.orderBy("band")),
+            }
         )
         .where(holds_a_middle)
         .select("_group", "band", "size", (reached - rows).alias("before_band"))
@@ -46,4 +50,5 @@ def with_exact_median(
         .groupBy("_group")
         .agg(F.avg("value").alias(name))
     )
-    return summary.withColumn("_group", F.struct(*group)).join(medians, "_group", "left").drop("_group")
+    keyed = summary.withColumn("_group", F.struct(*group))
+    return keyed.join(medians, "_group", "left").drop("_group")

@@ -26,12 +26,13 @@ class SortSlices:
     ``repartitionByRange`` they are constants, so a row falls into the same slice in every scan.
     """
 
-    def __init__(self, frame: DataFrame, key: Column):
+    def __init__(self, frame: DataFrame, key: Column, min_rows: int = SAMPLES_PER_SLICE):
         partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sample_size = min(partitions * SLICES_PER_PARTITION, MAX_SLICES - 1) * SAMPLES_PER_SLICE
         keys = frame.select(key.alias("key"))
-        fraction = min(1.0, sample_size / max(keys.count(), 1))
-        sample = keys.sample(fraction, seed=0).limit(sample_size)
+        row_count = keys.count()
+        wanted_cuts = min(partitions * SLICES_PER_PARTITION, row_count // min_rows, MAX_SLICES - 1)
+        sample_size = wanted_cuts * SAMPLES_PER_SLICE
+        sample = keys.sample(min(1.0, sample_size / max(row_count, 1)), seed=0).limit(sample_size)
         in_order = F.sort_array(F.collect_list("key"))
         cuts = F.filter(in_order, lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
         as_json, cut_count = sample.agg(F.to_json(cuts), F.size(cuts)).first()

@@ -4,6 +4,8 @@ Every job writes under ``output_dir``, or into a fresh folder if there is none,
 reads back from there.
 """
 
+from operator import attrgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +90,7 @@ def rebuild_warehouse(
     checks = warehouse.rebuild(Tables(spark, data_dir), publish_orphans=publish_orphans)
     return small_frame(
         spark,
-        [(table.table_name, table.row_count, table.orphan_rows, table.keys_valid) for table in checks],
+        map(attrgetter("table_name", "row_count", "orphan_rows", "keys_valid"), checks),
         "table_name string, row_count bigint, orphan_rows bigint, keys_valid boolean",
     )
 

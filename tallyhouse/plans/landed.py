@@ -73,7 +73,11 @@ def read_landed_json(
     columns, inbox = FEEDS[feed].staging.data_columns, landing.inbox()
     if inbox.payloads is None:
         return _no_records(spark, "payload_id bigint, record_no int, load_id bigint", columns)
-    arrivals = materialize(inbox.arrivals(JSON, columns).withColumnRenamed("source_id", "payload_id"))
+    arrivals = materialize(
+        inbox.arrivals(JSON, columns)
+        .withColumnRenamed("source_id", "payload_id")
+        .drop("sent_object")
+    )
     is_record = F.col("record_no").isNotNull()
     if unreadable := publish(UNREADABLE_FILES, arrivals.where(~is_record), root).count():
         logger.warning("%d landed %s files are unreadable", unreadable, feed)

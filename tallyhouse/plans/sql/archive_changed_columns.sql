@@ -15,7 +15,6 @@ WITH compared AS (
     FROM order_archive AS a LEFT JOIN stage_orders AS s ON a.order_id = s.order_id
 )
 SELECT order_id, dv_load_timestamp,
-    CASE WHEN unstaged THEN 'unstaged' WHEN changed_columns = [] THEN 'duplicate' ELSE 'collision' END
-        AS kind,
+    if(unstaged, 'unstaged', if(changed_columns = [], 'duplicate', 'collision')) AS kind,
     changed_columns, staged_status, archived_status
 FROM compared

@@ -147,7 +147,8 @@ def conversion_failures(inbox: Inbox, chosen: Sequence[Feed]) -> DataFrame:
                 for cell in [F.col(field.name)]
             }
         )
-        details = F.struct(failed.alias("failed_columns"), F.col("sent_text").alias("original_line"))
+        line = F.col("sent_text").alias("original_line")
+        details = F.struct(failed.alias("failed_columns"), line)
         return F.when(F.size(failed) > 0, details)
 
     found = _first_findings(inbox, [(feed, finding(feed)) for feed in chosen])

@@ -9,7 +9,7 @@ from tallyhouse.operators.frames import grand_total
 from tallyhouse.operators.selection import top_per_group
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Tables
-from tallyhouse.warehouse.views import sales_lines, with_category, with_user_state
+from tallyhouse.warehouse.views import sales_lines, with_category
 
 _MONTH_NUMBERS = range(1, 13)
 
@@ -94,14 +94,12 @@ def _co_moment(left: Column, right: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
 
 
-def fall_shortfalls(
-    lines: DataFrame, products: DataFrame, users: DataFrame, count: int = 3
-) -> DataFrame:
-    """Per buyer state, the categories whose fall revenue lags their other seasons' mean most."""
+def fall_shortfalls(lines: DataFrame, products: DataFrame, count: int = 3) -> DataFrame:
+    """Per ``user_state``, the categories whose fall revenue lags their other seasons' mean most."""
     in_fall, price = season(F.month("ordered_at")) == "Fall", F.col("price")
     lag = F.col("other_revenue") - 3 * F.col("fall_revenue")
     lagging = (
-        with_user_state(with_category(lines, products), users)
+        with_category(lines, products)
         .groupBy("user_state", "category")
         .agg(
             total(F.when(in_fall, price)).alias("fall_revenue"),
@@ -136,4 +134,4 @@ def category_shape_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def fall_growth_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where fall sales could grow: three categories for each buyer state."""
     tables = Tables(spark, data_dir)
-    return fall_shortfalls(sales_lines(tables.items, tables.orders), tables.products, tables.users)
+    return fall_shortfalls(sales_lines(tables.items, tables.orders, tables.users), tables.products)

@@ -97,7 +97,7 @@ def open_orders(orders: DataFrame) -> DataFrame:
         .select(F.posexplode(F.array(*events.values())).alias("event", "day"))
         .where(F.col("day").isNotNull())
         .groupBy("day")
-        .agg(*(F.count_if(F.col("event") == place).alias(name) for place, name in enumerate(events)))
+        .agg(*(F.count_if(F.col("event") == n).alias(name) for n, name in enumerate(events)))
     )
 
     def balance(arrivals: str, departures: str) -> Column:
@@ -112,14 +112,11 @@ def open_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def route_traffic(
-    lines: DataFrame, products: DataFrame, users: DataFrame, sellers: DataFrame
-) -> DataFrame:
-    """Lines, orders, shipping cost and weight from each seller state to each buyer state."""
+def route_traffic(lines: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Lines, orders, shipping cost and weight from each seller state to each ``user_state``."""
     weights = products.select("product_id", "product_weight_g")
-    routed = with_seller_state(with_user_state(lines, users), sellers)
     routes = materialize(
-        lookup(routed, weights, "product_id")
+        with_seller_state(lookup(lines, weights, "product_id"), sellers)
         .groupBy("seller_state", "user_state")
         .agg(
             F.count("*").alias("line_count"),
@@ -165,8 +162,8 @@ def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipping_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the traffic on each route from seller state to buyer state."""
     tables = Tables(spark, data_dir)
-    lines = sales_lines(tables.items, tables.orders)
-    return route_traffic(lines, tables.products, tables.users, tables.sellers)
+    lines = sales_lines(tables.items, tables.orders, tables.users)
+    return route_traffic(lines, tables.products, tables.sellers)
 
 
 def feedback_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:

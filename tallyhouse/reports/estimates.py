@@ -1,6 +1,6 @@
-"""Estimates from small mergeable summaries, for questions whose exact answer needs a big shuffle."""
+"""Estimates from small mergeable summaries, where the exact answer needs a large shuffle."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import has_text
@@ -74,25 +74,22 @@ def delivery_quantiles(orders: DataFrame, users: DataFrame) -> DataFrame:
 def heavy_hitters(items: DataFrame) -> DataFrame:
     """Every seller and product on at least 0.5% of all lines, in one scan and no shuffle by id."""
     kinds = {"seller": "seller_id", "product": "product_id"}
-    tracked = F.lit(TRACKED_IDS)
+
+    def sketch(step: str, column: str) -> Column:
+        return F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(TRACKED_IDS))
+
     partial = items.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")).agg(
         F.count("*").alias("total_lines"),
-        *(
-            F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias(kind)
-            for kind, column in kinds.items()
-        ),
+        *(sketch("accumulate", column).alias(kind) for kind, column in kinds.items()),
     )
     # Grouping by a constant gives no row, rather than an unusable sketch, if there are no lines.
     merged = partial.groupBy(F.lit("all")).agg(
         F.sum("total_lines").alias("total_lines"),
-        *(
-            F.call_function("approx_top_k_combine", F.col(kind), tracked).alias(kind)
-            for kind in kinds
-        ),
+        *(sketch("combine", kind).alias(kind) for kind in kinds),
     )
     leaders = F.map_from_arrays(
         F.lit(list(kinds)),
-        F.array(*(F.call_function("approx_top_k_estimate", F.col(kind), tracked) for kind in kinds)),
+        F.array(*(sketch("estimate", kind) for kind in kinds)),
     )
     return (
         merged.select(F.explode(leaders).alias("kind", "leaders"), "total_lines")

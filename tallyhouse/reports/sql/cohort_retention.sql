@@ -6,6 +6,7 @@ WITH cohorts AS (
     GROUP BY user_name
 )
 SELECT cohort_month, date_diff('month', cohort_month, order_month)::INT AS months_since,
-    count(DISTINCT user_name) AS active_buyers, cohort_size, active_buyers / cohort_size AS retention
+    count(DISTINCT user_name) AS active_buyers, cohort_size,
+    active_buyers / cohort_size AS retention
 FROM dated_orders JOIN cohorts USING (user_name)
 GROUP BY 1, 2, cohort_size

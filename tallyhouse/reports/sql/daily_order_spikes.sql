@@ -1,5 +1,5 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(ordered_at)::DATE, max(ordered_at)::DATE, INTERVAL 1 DAY))::DATE
+    SELECT unnest(generate_series(min(ordered_at)::DATE, max(ordered_at), INTERVAL 1 DAY))::DATE
         AS order_day
     FROM dated_orders
 ), counted AS (

@@ -5,6 +5,7 @@ WITH timed AS (
 SELECT user_state, count(*) AS deliveries,
     avg(date_diff('minute', ordered_at, delivered_at)) / 1440 AS mean_days,
     count(promised_at) AS estimated, count(*) FILTER (days_late > 0) AS late,
-    late / nullif(estimated, 0) AS late_share, avg(days_late) FILTER (days_late > 0) AS mean_days_late
+    late / nullif(estimated, 0) AS late_share,
+    avg(days_late) FILTER (days_late > 0) AS mean_days_late
 FROM timed
 GROUP BY user_state

@@ -9,7 +9,8 @@ WITH months AS (
     GROUP BY order_month
 )
 SELECT *,
-    (sum(revenue) OVER (PARTITION BY year(order_month) ORDER BY order_month))::BIGINT AS revenue_ytd,
+    (sum(revenue) OVER (PARTITION BY year(order_month) ORDER BY order_month))::BIGINT
+        AS revenue_ytd,
     revenue / nullif(lag(revenue, 1) OVER (ORDER BY order_month), 0) - 1 AS month_growth,
     revenue / nullif(lag(revenue, 12) OVER (ORDER BY order_month), 0) - 1 AS year_growth
 FROM totals

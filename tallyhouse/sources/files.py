@@ -35,10 +35,6 @@ class Location:
         entries = self._system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def remove(self) -> None:
-        """Remove this folder with all it holds. Only for a folder that the caller made itself."""
-        self._system.delete(self._hadoop_path, True)
-
     def read_text(self) -> str:
         stream = self._system.open(self._hadoop_path)
         try:

@@ -23,15 +23,17 @@ class Inbox:
     Attributes:
         loads: ``load_id``, ``feed``, ``channel`` and ``dv_load_timestamp``.
         headers: for each CSV load, the same columns and ``header_line``. If its files have headers
-            of their own, one row per file with a column that names it.
-        lines: ``load_id``, ``line_id`` and ``line_text``, and that column if there is one.
+            of their own, one row per ``file``.
+        lines: ``load_id``, ``line_id`` and ``line_text``, and ``file`` if the headers have it.
         payloads: ``load_id``, ``payload_id`` and ``body``.
+        is_listed: whether the loads were picked from a list of ids, which bounds their number.
     """
 
     loads: DataFrame
     headers: DataFrame | None = None
     lines: DataFrame | None = None
     payloads: DataFrame | None = None
+    is_listed: bool = False
 
     @classmethod
     def from_tables(cls, tables: Tables, channels: Sequence[str] = CHANNELS) -> "Inbox":
@@ -50,16 +52,22 @@ class Inbox:
     def of_loads(self, load_ids: Sequence[int]) -> "Inbox":
         """Narrow to some loads, with a filter that reaches the scans of their content."""
         chosen = F.col("load_id").isin(*load_ids)
-        return self._where(chosen, "loads", "headers", "lines", "payloads")
+        return replace(self._where(chosen, "loads", "headers", "lines", "payloads"), is_listed=True)
 
     def _where(self, condition: Column, *parts: str) -> "Inbox":
         frames = ((part, getattr(self, part)) for part in parts)
         narrowed = {part: frame.where(condition) for part, frame in frames if frame is not None}
         return replace(self, **narrowed)
 
+    def _to_join(self, per_load: DataFrame) -> DataFrame:
+        """Listed loads are broadcast. Spark decides by size for others, and for rows per file."""
+        is_bounded = self.is_listed and "file" not in per_load.columns
+        return F.broadcast(per_load) if is_bounded else per_load
+
     def json_payloads(self) -> DataFrame:
         """The payloads of the JSON loads, with their loads' columns."""
-        return self.payloads.join(self.loads.where(F.col("channel") == JSON), "load_id")
+        loads = self.loads.where(F.col("channel") == JSON)
+        return self.payloads.join(self._to_join(loads), "load_id")
 
     def arrivals(
         self, channel: str, columns: Sequence[str], wanted: Column | None = None
@@ -72,7 +80,7 @@ class Inbox:
         ``wanted`` optionally gives the columns' names in each load, as an array.
         """
         if channel == CSV:
-            rows = csv_records(self.lines, self.headers, columns, wanted)
+            rows = csv_records(self.lines, self._to_join(self.headers), columns, wanted)
             cells = list(columns)
             origin = ["line_id", F.lit(0), "line_text", F.lit(None).cast("map<string,string>")]
         else:

@@ -55,10 +55,10 @@ def json_records(payloads: DataFrame) -> DataFrame:
 
     An unreadable payload gives one row with neither, and with its text in ``unreadable_body``.
     """
-    kept = [name for name in payloads.columns if name != "body"]
+    kept = [name for name in payloads.columns if name != "body"] + ["unreadable_body"]
     return (
         with_objects(payloads)
-        .select(*kept, "objects", F.when(F.col("unreadable"), F.col("body")).alias("unreadable_body"))
-        .select(*kept, "unreadable_body", F.posexplode_outer("objects").alias("record_no", "record"))
+        .withColumn("unreadable_body", F.when(F.col("unreadable"), F.col("body")))
+        .select(*kept, F.posexplode_outer("objects").alias("record_no", "record"))
         .where(F.col("record_no").isNotNull() | F.col("unreadable_body").isNotNull())
     )

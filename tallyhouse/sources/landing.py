@@ -2,13 +2,16 @@
 
     <landing>/<feed>/csv/load_id=<n>/<files in name order, each with its own header>
     <landing>/<feed>/json/load_id=<n>/payload_id=<m>/<one file>
+
+Load ids give the order of loading. A load's folder must be moved into place once it is complete.
+Payloads may also lie directly in that folder, and are then known by a hash of their path.
 """
 
 import posixpath
 from collections.abc import Collection
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import small_frame, union_all
@@ -26,11 +29,11 @@ class Landing:
         self.feed = feed
         self.root = posixpath.join(landing_dir, feed)
 
-    def write_csv(self, inbox: Inbox) -> None:
+    def write_csv(self, inbox: Inbox, min_lines_per_task: int = 200) -> None:
         """Land the feed's CSV loads, each as files of consecutive lines under the load's header."""
         headers = inbox.of_feeds(self.feed).headers.select("load_id", "header_line")
         lines = inbox.lines.join(headers, "load_id", "left_semi")
-        slices = SortSlices(lines, F.struct("load_id", "line_id"))
+        slices = SortSlices(lines, F.struct("load_id", "line_id"), min_lines_per_task)
         lines = slices.assign(lines, "part")
         first_lines = (
             headers.join(lines.select("load_id", "part").distinct(), "load_id", "left")
@@ -85,20 +88,33 @@ class Landing:
         )
         headers = lines = payloads = None
         if landed[CSV]:
-            headers, lines = assemble_csv(self._scan(CSV, landed[CSV], "", lineSep="\n"))
+            headers, lines = assemble_csv(self._physical_lines(landed[CSV]))
             headers = headers.join(loads, "load_id")
         if landed[JSON]:
-            files = self._scan(JSON, landed[JSON], ", payload_id bigint", wholetext=True)
-            payloads = files.withColumn("body", F.regexp_replace("value", r"\n\z", "")).drop("value")
+            payloads = self._payloads(landed[JSON])
         return Inbox(loads, headers, lines, payloads)
 
-    def _scan(self, channel: str, load_ids: list[int], more_columns: str, **options) -> DataFrame:
-        folder = self._folder(channel)
+    def _physical_lines(self, load_ids: list[int]) -> DataFrame:
         return (
-            self.spark.read.schema(f"value string, load_id bigint{more_columns}")
-            .option("basePath", folder)
-            .text([f"{folder}/load_id={load_id}" for load_id in load_ids], **options)
+            self.spark.read.schema("value string, load_id bigint")
+            .option("basePath", self._folder(CSV))
+            .text(self._load_folders(CSV, load_ids), lineSep="\n")
         )
 
+    def _payloads(self, load_ids: list[int]) -> DataFrame:
+        def id_in_path(pattern: str) -> Column:
+            return F.regexp_extract("_metadata.file_path", pattern, 1).try_cast("bigint")
+
+        folders = self._load_folders(JSON, load_ids)
+        own_id = id_in_path(r"/payload_id=(-?\d+)/[^/]*\z")
+        return self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True).select(
+            id_in_path(r".*/load_id=(-?\d+)/").alias("load_id"),
+            F.coalesce(own_id, F.xxhash64("_metadata.file_path")).alias("payload_id"),
+            F.regexp_replace("value", r"\n\z", "").alias("body"),
+        )
+
+    def _load_folders(self, channel: str, load_ids: list[int]) -> list[str]:
+        return [f"{self._folder(channel)}/load_id={load_id}" for load_id in load_ids]
+
     def _folder(self, channel: str) -> str:
         return posixpath.join(self.root, channel)

@@ -49,24 +49,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _write_and_read(frame, fresh_dir(frame.sparkSession, "step"))
 
 
-class Scratch:
+class Scratch(Location):
     """A fresh folder for the steps of a job whose result does not read them.
 
     Use it in a ``with`` block, at the end of which it removes that folder again.
     """
 
     def __init__(self, spark: SparkSession):
-        self._own_folder = Location(spark, fresh_dir(spark, "scratch"))
+        super().__init__(spark, fresh_dir(spark, "scratch"))
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._own_folder.remove()
+        self._system.delete(self._hadoop_path, True)
 
     def materialize(self, frame: DataFrame) -> DataFrame:
         """Like :func:`materialize`, but readable only until the block ends."""
-        return _write_and_read(frame, posixpath.join(self._own_folder.path, uuid4().hex))
+        return _write_and_read(frame, posixpath.join(self.path, uuid4().hex))
 
 
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:

@@ -2,7 +2,8 @@ WITH order_times AS (
     SELECT *, list_transform(
         [order_date, order_approved_date, pickup_date, delivered_date, estimated_time_delivery],
         lambda t: CASE
-            WHEN regexp_full_match(t, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}') AND t NOT LIKE '%/0000 %'
+            WHEN regexp_full_match(t, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}')
+                AND t NOT LIKE '%/0000 %'
             THEN try_strptime(t, '%m/%d/%Y %H:%M')
         END
     ) AS times

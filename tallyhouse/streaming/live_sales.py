@@ -29,8 +29,9 @@ _FROM_ORDER = ["UserID", "TimeKey"]
 
 def half_rows(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Items and orders as one stream of half-filled sales rows. Orders have no line number."""
-    headers = orders.select("order_id", "user_name", us_time("order_date").cast("date").alias("day"))
-    return as_sales_rows(union_all([items, headers.withColumn("time_key", time_key(F.col("day")))]))
+    placed_on = time_key(us_time("order_date").cast("date"))
+    headers = orders.select("order_id", "user_name", placed_on.alias("time_key"))
+    return as_sales_rows(union_all([items, headers]))
 
 
 def complete_sales(store: TableStore, halves: DataFrame) -> Folders:
@@ -69,5 +70,5 @@ def stream_sales_lines(
         tables.stream(STAGE_ORDERS, pace.files_per_batch),
     )
     store = TableStore(spark, output_root(spark, output_dir), "live_sales")
-    run_into_store(halves, store, lambda batch, _: complete_sales(store, batch), pace)
+    run_into_store(halves, store, lambda batch: complete_sales(store, batch), pace)
     return store.read(FACT_SALES)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
-from tallyhouse.functions.text import has_text, spaced
+from tallyhouse.functions.text import spaced
+from tallyhouse.operators.selection import last_per_key
 from tallyhouse.reports.key_questions import with_payment_percentage
 from tallyhouse.schema import (
     ORDER_ARCHIVE,
@@ -23,7 +24,7 @@ from tallyhouse.schema import (
 from tallyhouse.sources.scratch import materialize, output_root
 from tallyhouse.sources.store import Folders, TableStore
 from tallyhouse.sources.tables import Tables
-from tallyhouse.streaming.sinks import CATCH_UP, Pace, run_into_store, upsert_stream
+from tallyhouse.streaming.sinks import CATCH_UP, Pace, merge_stream, run_into_store
 from tallyhouse.warehouse.views import dated_orders
 
 HOURLY_ORDERS = TableSpec(
@@ -51,23 +52,35 @@ ORDER_STATUS = TableSpec(
 )
 
 
-def hourly_counts(orders: DataFrame) -> DataFrame:
-    """Orders and exact distinct buyers per clock hour.
+def hourly_changes(orders: DataFrame) -> DataFrame:
+    """Updates that give an hour's ``order_count`` so far, or add one to its ``buyers``.
 
-    Streams cannot count distinct values, and a set of buyers per hour would grow in one state row.
-    So each buyer is let through once per hour, and then counted like the orders.
+    Streams cannot count distinct values, and a set of buyers would grow in one state row. So there
+    is a state row per hour and one per hour and buyer. A buyer is new to an hour if first and last
+    seen in the same batch, which the batch's fixed ``current_timestamp`` tells.
     """
     minutes_past = F.make_dt_interval(mins=F.minute("ordered_at"))
-    placed = dated_orders(orders).select(
-        (F.col("ordered_at") - minutes_past).alias("hour_start"), "user_name"
-    )
-    new_buyers = placed.where(has_text("user_name")).dropDuplicates()
-    is_order = F.col("is_order")
+    anyone, buyer = F.lit(""), F.col("buyer")
+    is_new = F.min("seen_at") == F.max("seen_at")
     return (
-        placed.select("hour_start", F.lit(True).alias("is_order"))
-        .union(new_buyers.select("hour_start", F.lit(False)))
-        .groupBy("hour_start")
-        .agg(F.count_if(is_order).alias("order_count"), F.count_if(~is_order).alias("buyers"))
+        dated_orders(orders)
+        .select(
+            (F.col("ordered_at") - minutes_past).alias("hour_start"),
+            F.explode(F.array_distinct(F.array(anyone, F.nvl("user_name", anyone)))).alias("buyer"),
+            F.current_timestamp().alias("seen_at"),
+        )
+        .groupBy("hour_start", "buyer")
+        .agg(
+            F.count_if(buyer == anyone).alias("order_count"),
+            ((buyer != anyone) & is_new).cast("bigint").alias("buyers"),
+        )
+    )
+
+
+def merge_hours(changes: DataFrame) -> DataFrame:
+    """One row per hour, from :func:`hourly_changes` or from rows that were merged before."""
+    return changes.groupBy("hour_start").agg(
+        F.max("order_count").alias("order_count"), F.sum("buyers").alias("buyers")
     )
 
 
@@ -90,13 +103,18 @@ def latest_status(copies: DataFrame) -> DataFrame:
     )
 
 
+def merge_statuses(versions: DataFrame) -> DataFrame:
+    """Of each order's rows from :func:`latest_status`, the one that has seen the most copies."""
+    return last_per_key(versions, ORDER_STATUS.key, ["copies"])
+
+
 def stream_hourly_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep counts of orders and buyers per hour for staffing, corrected as late orders arrive."""
     orders = Tables(spark, data_dir).stream(STAGE_ORDERS, pace.files_per_batch)
     store = TableStore(spark, output_root(spark, output_dir), HOURLY_ORDERS.name)
-    return upsert_stream(hourly_counts(orders), store, HOURLY_ORDERS, pace)
+    return merge_stream(hourly_changes(orders), store, HOURLY_ORDERS, merge_hours, pace)
 
 
 def stream_order_status(
@@ -105,7 +123,7 @@ def stream_order_status(
     """Track the latest status of re-sent orders, whose archived copies arrive out of order."""
     copies = Tables(spark, data_dir).stream(ORDER_ARCHIVE, pace.files_per_batch)
     store = TableStore(spark, output_root(spark, output_dir), ORDER_STATUS.name)
-    return upsert_stream(latest_status(copies), store, ORDER_STATUS, pace)
+    return merge_stream(latest_status(copies), store, ORDER_STATUS, merge_statuses, pace)
 
 
 def stream_payment_mix(
@@ -115,7 +133,7 @@ def stream_payment_mix(
     payments = Tables(spark, data_dir).stream(STAGE_PAYMENTS, pace.files_per_batch)
     store = TableStore(spark, output_root(spark, output_dir), LIVE_PAYMENT_MIX.name)
 
-    def apply(totals: DataFrame, _: int) -> Folders:
+    def apply(totals: DataFrame) -> Folders:
         mix = with_payment_percentage(materialize(totals))
         return {LIVE_PAYMENT_MIX: [store.write(LIVE_PAYMENT_MIX, mix)]}
 

@@ -2,16 +2,14 @@
 
 import posixpath
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.selection import last_per_key
-from tallyhouse.schema import Field, TableSpec
+from tallyhouse.schema import TableSpec
 from tallyhouse.sources.store import Folders, TableStore
 
-# An upserted table is rewritten as one folder once it has more than this many.
+# A merged table is rewritten as one folder once it has more than this many.
 MAX_CHANGE_FOLDERS = 16
 
 
@@ -60,7 +58,7 @@ def run_batches(
 def run_into_store(
     stream: DataFrame,
     store: TableStore,
-    apply: Callable[[DataFrame, int], Folders],
+    apply: Callable[[DataFrame], Folders],
     pace: Pace,
     output_mode: str = "append",
 ) -> None:
@@ -68,7 +66,7 @@ def run_into_store(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.last_noted("batch_id", -1):
-            store.commit(replace=apply(batch, batch_id), note={"batch_id": batch_id})
+            store.commit(replace=apply(batch), note={"batch_id": batch_id})
         else:
             # The tables have this batch already, but the stream's state advances only if it runs.
             batch.write.format("noop").mode("append").save()
@@ -76,24 +74,24 @@ def run_into_store(
     run_batches(stream, store.root, handle, pace, output_mode)
 
 
-def upsert_stream(updates: DataFrame, store: TableStore, spec: TableSpec, pace: Pace) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into a table, and return the table.
+def merge_stream(
+    updates: DataFrame,
+    store: TableStore,
+    spec: TableSpec,
+    merge: Callable[[DataFrame], DataFrame],
+    pace: Pace,
+) -> DataFrame:
+    """Merge the changed rows of a streaming aggregate into a table, and return the table.
 
-    A batch writes only its own rows, and readers take the latest row of each key. So the table is
-    not rewritten for every batch, but only when the changes have piled up.
+    ``merge`` reduces any rows of the table to one per key. A batch writes only its own rows and
+    readers merge them, so the table is rewritten only when many batches have piled up.
     """
-    versioned = replace(spec, fields=(*spec.fields, Field("batch_id", "bigint")))
-
-    def latest(folders: list[str]) -> DataFrame:
-        rows = store.read(versioned, folders)
-        return last_per_key(rows, spec.key, ["batch_id"]) if len(folders) > 1 else rows
 
-    def apply(batch: DataFrame, batch_id: int) -> Folders:
-        changes = store.write(versioned, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        folders = [*store.folders(versioned), changes]
+    def apply(batch: DataFrame) -> Folders:
+        folders = [*store.folders(spec), store.write(spec, merge(batch))]
         if len(folders) > MAX_CHANGE_FOLDERS:
-            folders = [store.write(versioned, latest(folders))]
-        return {versioned: folders}
+            folders = [store.write(spec, merge(store.read(spec, folders)))]
+        return {spec: folders}
 
     run_into_store(updates, store, apply, pace, "update")
-    return latest(store.folders(versioned)).select(*spec.columns)
+    return merge(store.read(spec))

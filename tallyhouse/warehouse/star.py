@@ -11,7 +11,7 @@ from tallyhouse import schema
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.constraints import foreign_key_violations, key_counts
 from tallyhouse.operators.parallel import in_parallel
-from tallyhouse.schema import FACT_SALES, Field, TableSpec, text
+from tallyhouse.schema import FACT_SALES, TableSpec, text
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import Tables
 from tallyhouse.warehouse import dimensions, facts
@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 
 KEY_VIOLATIONS = TableSpec(
     "Key_Violations",
-    (text("constraint_name"), text("OrderID"), Field("LineItemNumber", "int"), text("missing_value")),
+    (text("constraint_name"), *map(FACT_SALES.field, FACT_SALES.key), text("missing_value")),
     key=("constraint_name", "OrderID", "LineItemNumber"),
 )
 

@@ -36,9 +36,15 @@ def delivered_orders(orders: DataFrame) -> DataFrame:
     return timed.where(F.col("delivery_minutes") >= 0)
 
 
-def sales_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The items of dated orders, each with its order's columns."""
-    return lookup(items, dated_orders(orders), "order_id", "inner")
+def sales_lines(items: DataFrame, orders: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """The items of dated orders, each with its order's columns.
+
+    Given ``users``, lines also get ``user_state``, which is looked up per order and not per line.
+    """
+    dated = dated_orders(orders)
+    if users is not None:
+        dated = with_user_state(dated, users)
+    return lookup(items, dated, "order_id", "inner")
 
 
 def answered_forms(feedback: DataFrame) -> DataFrame:

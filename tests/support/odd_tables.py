@@ -36,8 +36,9 @@ ODD_ISO_TIMES = [
 ]
 ODD_NUMBER_CELLS = [
     *("", " ", "\t", "NULL", " null ", "abc", "1,5", "nan", "inf", "Infinity", "3e10", "1e999"),
-    *("1d", "1f", "0x1p3", "1_000", "٣", "--1", ".", "e3", "58.9", "-2.7", "2.5", "-2.5", "1e3", "-0"),
-    *(" 7 ", "\v7\f", "04", "+4", "4.0", "7.", ".5", "2147483647.4", "2147483647.9", "-2147483648.5"),
+    *("1d", "1f", "0x1p3", "1_000", "٣", "--1", ".", "e3", "58.9", "-2.7", "2.5", "-2.5", "1e3"),
+    *("-0", " 7 ", "\v7\f", "04", "+4", "4.0", "7.", ".5"),
+    *("2147483647.4", "2147483647.9", "-2147483648.5"),
     *("2147483648", "0.49999999999999994", "1.0", "01", "000000000000000000001"),
 ]
 # Deliberately corrupted API responses.
@@ -56,7 +57,7 @@ _LABELS = {
     "weekend": ["TRUE", "FALSE", "true"],
     "revenue": ["TRUE", "FALSE", "FALSE", "False", "TRUE "],
 }
-_ID_COUNTS = {"user_name": 25, "seller_id": 10, "product_id": 30, "order_id": 120, "feedback_id": 99}
+_ID_COUNTS = dict(user_name=25, seller_id=10, product_id=30, order_id=120, feedback_id=99)
 _STAMPS = [f"2024-{month:02d}-01T02:00:00.000000" for month in range(1, 13)]
 
 
@@ -104,7 +105,8 @@ class _Maker:
             largest = 300 if field.name in ("price", "payment_value") else 5
             return pick([None, 0, -3, 10, 2**31 - 1]) if odd else self.random.randint(1, largest)
         if field.type == "double":
-            return pick([None, -1.0, math.inf, math.nan]) if self.chance(0.03) else pick(range(40)) / 4
+            unsound = [None, -1.0, math.inf, math.nan]
+            return pick(unsound) if self.chance(0.03) else pick(range(40)) / 4
         if field.width == 26:
             return pick(ODD_ISO_TIMES) if odd else f"{moment:%Y-%m}-01 10:00:30"
         if field.width == 16 and "zip" not in field.name:

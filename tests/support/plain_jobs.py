@@ -204,7 +204,8 @@ def feed_schema_drift(folder):
             sent, malformed = [set(row["cells"]) for row in records], unreadable[load["load_id"]]
         missing = sorted({name for names in sent for name in declared - names})
         extra = sorted({name for names in sent for name in names - declared})
-        yield load["load_id"], load["feed"], load["channel"], len(records), malformed, missing, extra
+        about = load["load_id"], load["feed"], load["channel"]
+        yield *about, len(records), malformed, missing, extra
 
 
 @returns("load_id feed key_1 key_2 problem records")
@@ -224,7 +225,8 @@ def reconcile_feedback_channels(folder):
         for _, records in _records(folder, "feedback", channel):
             for cells in (record["cells"] for record in records):
                 score = _as_number(cells.get("feedback_score"), "strict")
-                forms[cells.get("feedback_id")].setdefault(channel, cells | {"feedback_score": score})
+                form = cells | {"feedback_score": score}
+                forms[cells.get("feedback_id")].setdefault(channel, form)
     forms.pop(None, None)
     for feedback_id, sent in forms.items():
         if len(sent) == 1:
@@ -321,14 +323,16 @@ def product_centrality(folder):
 
 @returns("category forecast_month forecast_lines")
 def category_demand_forecast(folder):
-    lines = "SELECT category, year(ordered_at) * 12 + month(ordered_at) - 1 AS m FROM category_lines"
+    lines = "SELECT category, year(ordered_at) * 12 + month(ordered_at) - 1 FROM category_lines"
     sold = Counter(tuple(row.values()) for row in run_sql(folder, with_shared_definitions(lines)))
     seen = [month for _, month in sold]
     if not seen or max(seen) - min(seen) < 11:
         return
     months = range(min(seen), max(seen) + 7)
     seasons = [(12, 1, 2), (3, 4, 5), (6, 7, 8), (9, 10, 11)]
-    design = np.array([[m - months[0], *(m % 12 + 1 in season for season in seasons)] for m in months])
+    design = np.array(
+        [[step, *(m % 12 + 1 in season for season in seasons)] for step, m in enumerate(months)]
+    )
     for category in {category for category, _ in sold}:
         fit = np.linalg.lstsq(design[:-6], [sold[category, month] for month in months[:-6]])[0]
         for month, value in zip(months[-6:], design[-6:] @ fit, strict=True):

@@ -43,7 +43,7 @@ def parse_body(body: str | None) -> list[dict] | None:
     if not isinstance(objects, list) or not all(isinstance(item, dict) for item in objects):
         return None
     return [
-        {name: json.dumps(value) if isinstance(value, bool) else value for name, value in item.items()}
+        {name: json.dumps(cell) if isinstance(cell, bool) else cell for name, cell in item.items()}
         for item in objects
     ]
 
@@ -85,10 +85,10 @@ def waiting_loads(folder: str) -> Iterator[tuple[dict, list[dict]]]:
             ]
         elif load["feed"] in SPECS and load["channel"] == "json":
             yield load, [
-                {"position": {"payload_id": payload["payload_id"], "record_no": number}, "cells": item}
+                {"position": {"payload_id": payload["payload_id"], "record_no": n}, "cells": item}
                 for payload in payloads
                 if payload["load_id"] == load["load_id"]
-                for number, item in enumerate(parse_body(payload["body"]) or [])
+                for n, item in enumerate(parse_body(payload["body"]) or [])
             ]
 
 
@@ -100,7 +100,8 @@ class PlainLoader:
         self.log = [
             (load, self._apply(load, records))
             for load, records in waiting_loads(folder)
-            if load["channel"] in channels and (load["feed"], load["channel"]) != ("sessions", "json")
+            if load["channel"] in channels
+            and (load["feed"], load["channel"]) != ("sessions", "json")
         ]
 
     def routed(self, feed: str, *routes: str) -> list[dict]:
@@ -123,9 +124,10 @@ class PlainLoader:
                 clean_keys[key] += 1
             raw_keys.add(raw_key)
             stamp = {"dv_load_timestamp": load["dv_load_timestamp"]}
-            rows.append(record["position"] | dict.fromkeys(["route", *spec.columns]) | values | stamp)
+            blank = dict.fromkeys(["route", *spec.columns])
+            rows.append(record["position"] | blank | values | stamp)
 
-        by_key = {tuple(row[name] for name in spec.key): row["md5_hash"] for row in self.staged[feed]}
+        by_key = {tuple(map(row.get, spec.key)): row["md5_hash"] for row in self.staged[feed]}
         hashes = {row["md5_hash"] for row in self.staged[feed]}
         sound = [row for row in rows if row["route"] is None]
         for row in sound:

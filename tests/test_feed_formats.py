@@ -49,7 +49,9 @@ def test_cells_bind_by_header_name(spark):
 
 def test_damaged_payloads_are_read_exactly_as_python_reads_them(spark):
     source = random.Random(2)
-    sound = '[{"a": 1.50, "bb": "x\\"1,\\\\\\u00e9", "ccc": null}, {"a": -0, "dd": true, "eee": 1E+3}]'
+    sound = (
+        '[{"a": 1.50, "bb": "x\\"1,\\\\\\u00e9", "ccc": null}, {"a": -0, "dd": true, "eee": 1E+3}]'
+    )
     bodies = [*ODD_BODIES, sound, json.dumps([{"a": "1," * 50_000}] + [{"b": 0.5}] * 3000)]
     for _ in range(3000):
         place = source.randrange(len(sound) + 1)
@@ -64,7 +66,8 @@ def test_damaged_payloads_are_read_exactly_as_python_reads_them(spark):
 @pytest.mark.parametrize(("block_bytes", "line_end"), [(37, "\n"), (200, "\r\n")])
 def test_records_survive_being_split_over_blocks(spark, configure, tmp_path, block_bytes, line_end):
     source = random.Random(block_bytes)
-    cells = ["é", "", '5" disk', '"a\nb"', '"\n\n,\n"', '"a""\n""b"', '"x,y"', '"' + "z\n" * 40 + '"']
+    many_lines = '"' + "z\n" * 40 + '"'
+    cells = ["é", "", '5" disk', '"a\nb"', '"\n\n,\n"', '"a""\n""b"', '"x,y"', many_lines]
     lines = [",".join(source.choices(cells, k=source.choice([0, 2, 2, 2]))) for _ in range(80)]
     content = line_end.join(["a,b", *lines])
     land(tmp_path, "users/csv/load_id=1/all.csv", content)
@@ -99,7 +102,8 @@ def test_landed_csv_files_hold_the_lines_in_order(spark, sample_dir, tmp_path):
     for load, records in waiting_loads(sample_dir):
         if (load["feed"], load["channel"]) == ("orders", "csv"):
             paths = sorted(tmp_path.glob(f"orders/csv/load_id={load['load_id']}/part-*"))
-            files = [list(csv.reader(io.StringIO(path.read_bytes().decode(), ""))) for path in paths]
+            texts = [io.StringIO(path.read_bytes().decode(), newline="") for path in paths]
+            files = [list(csv.reader(text)) for text in texts]
             assert {",".join(rows[0]) for rows in files} == {load["header_line"]}
             landed = [row for rows in files for row in rows[1:] if row]
             assert landed == [split_line(record["text"]) for record in records]
@@ -108,7 +112,9 @@ def test_landed_csv_files_hold_the_lines_in_order(spark, sample_dir, tmp_path):
 def test_unreadable_landed_files_are_reported(spark, odd_dir, tmp_path):
     read_landed_json(spark, odd_dir, str(tmp_path), feed="orders")
 
-    loads = {row["load_id"]: (row["feed"], row["channel"]) for row in read_rows(odd_dir, FEED_LOADS)}
+    loads = {
+        row["load_id"]: (row["feed"], row["channel"]) for row in read_rows(odd_dir, FEED_LOADS)
+    }
     expected = sorted(
         (row["payload_id"],)
         for row in read_rows(odd_dir, JSON_PAYLOADS)
@@ -123,8 +129,8 @@ def test_landed_files_of_both_channels_reach_staging_once(spark, tmp_path):
     landing, root = tmp_path / "landing", str(tmp_path / "store")
     land(landing, "users/csv/load_id=1/a.csv", "customer_city,user_name\nNorth,u1\nSouth,u1\n")
     load_landed_feeds(spark, str(landing), root, feeds=["users", "sellers"])
-    body = '[{"user_name": "u1", "customer_city": "North"}, {"user_name": "u2"}]'
-    land(landing, "users/json/load_id=2/payload_id=1/response.json", body)
+    land(landing, "users/json/load_id=2/a.json", '[{"user_name": "u1", "customer_city": "North"}]')
+    land(landing, "users/json/load_id=2/b.json", '[{"user_name": "u2"}]')
 
     report = load_landed_feeds(spark, str(landing), root, feeds=["users"])
 

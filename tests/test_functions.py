@@ -55,12 +55,12 @@ def test_number_readers_agree_with_python(check, configure, reader, type_name, s
 
 
 def test_cents_are_cut_from_files_and_rounded_from_the_api(check):
-    check(numbers.truncated_integer(F.col("value")), {"58.9": 58, "-2.7": -2, "1e3": 1000, " 7 ": 7})
+    check(numbers.truncated_integer(F.col("value")), {"58.9": 58, "-2.7": -2, " 1e3 ": 1000})
     check(numbers.rounded_integer(F.col("value")), {"58.9": 59, "2.5": 3, "-2.5": -3, "2.49": 2})
 
 
 def test_percentages_round_half_up_at_any_size(check):
-    check(numbers.percentage(F.col("value"), F.lit(32)), {1: Decimal("3.13"), 32: Decimal("100.00")})
+    check(numbers.percentage(F.col("value"), F.lit(32)), {1: Decimal("3.13"), 32: Decimal(100)})
     huge = 10**17
     cases = {huge: Decimal("3.13"), huge - 1: Decimal("3.12")}
     check(numbers.percentage(F.col("value"), F.lit(32 * huge)), cases)
@@ -106,8 +106,10 @@ def test_calendar_labels(check):
     sunday = date(2018, 1, 7)
     check(dates.day_of_week(F.col("value")), {sunday: 0, date(2018, 1, 6): 6})
     check(dates.time_key(F.col("value")), {sunday: 20180107})
-    check(dates.month_start(dates.month_index(F.col("value"))), {date(2018, 12, 31): date(2018, 12, 1)})
-    check(dates.season(F.col("value")), {12: "Winter", 2: "Winter", 3: "Spring", 8: "Summer", 11: "Fall"})
+    first_day = dates.month_start(dates.month_index(F.col("value")))
+    check(first_day, {date(2018, 12, 31): date(2018, 12, 1)})
+    seasons = {12: "Winter", 2: "Winter", 3: "Spring", 8: "Summer", 11: "Fall", None: "Fall"}
+    check(dates.season(F.col("value")), seasons)
 
 
 def test_labels(check):

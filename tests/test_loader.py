@@ -33,7 +33,8 @@ def load(spark, tmp_path):
                 loads.append(about | {"channel": "csv", "header_line": content[0]})
                 for text in content[1:]:
                     lines.append(about | {"line_id": len(lines), "line_text": text})
-        tables = {FEED_LOADS: loads, CSV_LINES: lines, JSON_PAYLOADS: payloads, feed.staging: staged}
+        tables = {FEED_LOADS: loads, CSV_LINES: lines, JSON_PAYLOADS: payloads}
+        tables[feed.staging] = staged
         for spec, rows in tables.items():
             add_rows(tmp_path / "data", spec, rows)
         waiting = Tables(spark, tmp_path / "data")
@@ -96,7 +97,8 @@ def test_quarantine_and_log_explain_what_was_wrong(load, caplog):
     lines = ["order_id,order_item_id,price,seller_id", "a,,1d,s", f"b,1,5,{'s' * 33}"]
     loader = load(ORDER_ITEMS, lines, '[{"order_id": "c", "price": 1.50}]', '[{"order_id": ')
 
-    assert tuples_of(loader.read(ORDER_ITEMS.quarantine), "route", "failed_columns", "original") == [
+    quarantine = loader.read(ORDER_ITEMS.quarantine)
+    assert tuples_of(quarantine, "route", "failed_columns", "original") == [
         ("rejected", ["order_item_id"], '{"order_id":"c","price":"1.50"}'),
         ("rejected", ["order_item_id", "price"], lines[1]),
         ("unreadable", [], '[{"order_id": '),
@@ -150,7 +152,8 @@ def test_visits_get_unique_ids_that_survive_a_restart(spark, data_dir, tmp_path)
     expected = loaded(data_dir, "csv").routed("sessions")
     assert_same_rows([row | {"event_id": None} for row in rows], expected)
     assert all((row["event_id"] is None) == (row["route"] == "rejected") for row in rows)
-    ids = [row["event_id"] for row in rows + read_rows(data_dir, SESSIONS.staging) if row["event_id"]]
+    staged = read_rows(data_dir, SESSIONS.staging)
+    ids = [row["event_id"] for row in rows + staged if row["event_id"]]
     assert sorted(ids) == sorted({str(uuid.UUID(event_id)) for event_id in ids})
     assert_same_rows(load_sessions_csv(spark, data_dir, str(tmp_path)), rows)
 

@@ -46,7 +46,9 @@ def test_the_choice_of_loads_reaches_the_scan_of_their_lines(spark, sample_dir):
     assert "PushedFilters: [In(load_id, [7,8])" in plan_of(inbox.lines)
 
 
-@pytest.mark.parametrize("by", [["seller_state", "order_year", "category"], ["order_year"], ["category"]])
+@pytest.mark.parametrize(
+    "by", [["seller_state", "order_year", "category"], ["order_year"], ["category"]]
+)
 def test_sales_can_be_sliced_by_other_columns(spark, odd_dir, by):
     columns = ", ".join(by)
     expected = f"""

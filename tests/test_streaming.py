@@ -54,7 +54,7 @@ def test_a_stream_survives_stops_and_late_files(
 
 def test_items_wait_only_until_their_order_arrives(spark, tmp_path):
     data, root = str(tmp_path / "data"), str(tmp_path / "store")
-    items = [{"order_id": order_id, "order_item_id": 1} for order_id in ("late", "undated", "never")]
+    items = [{"order_id": name, "order_item_id": 1} for name in ("late", "undated", "never")]
     add_rows(data, schema.STAGE_ORDER_ITEMS, items)
     add_rows(data, schema.STAGE_ORDERS, [])
     assert stream_sales_lines(spark, data, root).isEmpty()
