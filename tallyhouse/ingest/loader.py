@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.ingest import routing
 from tallyhouse.ingest.cleaning import clean_records
-from tallyhouse.ingest.feeds import Feed
+from tallyhouse.ingest.feeds import POSITION, Feed
 from tallyhouse.operators.frames import union_all
 from tallyhouse.schema import TableSpec
 from tallyhouse.sources.inbox import Inbox
@@ -72,6 +72,14 @@ class FeedLoader:
         """The feed's staging table, archive, quarantine or record log."""
         return self.store.read(spec)
 
+    def cut_warnings(self) -> DataFrame:
+        """One row for each value that was cut: its position, its column and the line as sent."""
+        return (
+            self.read(self.feed.record_log)
+            .where(F.col("route") != routing.BATCH_DUPLICATE)
+            .select(*POSITION, F.explode("cut_columns").alias("column_name"), "original")
+        )
+
     def history(self) -> list[LoadResult]:
         """Every finished load, failed and empty ones included, by ``load_id``."""
         return sorted(self._finished, key=lambda load: load.load_id)
@@ -131,6 +139,7 @@ class FeedLoader:
         return results
 
     def _count(self, loads: Sequence[Row], written: DataFrame) -> list[LoadResult]:
+        """The loads' results, from one collected row per load and route."""
         routes = {load.load_id: {} for load in loads}
         cut_values = Counter()
         tallies = written.groupBy("load_id", "route").agg(
@@ -150,4 +159,4 @@ def _report(result: LoadResult) -> None:
     level = logging.WARNING if result.outcome == "failed" else logging.INFO
     logger.log(level, "%s %s: %s", label, result.outcome, result.routes)
     if result.cut_values:
-        logger.warning("%s cut %d values; the record log names each", label, result.cut_values)
+        logger.warning("%s cut %d values; cut_warnings() lists them", label, result.cut_values)

@@ -46,7 +46,9 @@ def foreign_key_violations(
     known = union_all(
         parents[key.parent].select(*link(key.name, key.column)) for key in spec.foreign_keys
     )
-    missing = materialize(used.select(*on).distinct().join(known, on, "left_anti"))
+    values = union_all([used.select(*on), known.withColumn("is_known", F.lit(True))])
+    tallied = values.groupBy(*on).agg(F.count("is_known").alias("parent_rows"))
+    missing = materialize(tallied.where(F.col("parent_rows") == 0).select(*on))
     broken = lookup(used, missing, on, "left_semi")
     return broken.select("constraint_name", *spec.key, "missing_value")
 

@@ -16,13 +16,13 @@ from tallyhouse.operators.frames import with_required
 
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 20
-MAX_SLICES = 20_000
+MAX_SLICES = 50_000
 
 
 class SortSlices:
     """Cuts the order of a struct ``key`` into about even slices, at most ``MAX_SLICES`` of them.
 
-    The cuts come from a sample of fixed size and only balance the work. Unlike the bounds of
+    The cuts come from a bounded sample and only balance the work. Unlike the bounds of
     ``repartitionByRange`` they are constants, so a row falls into the same slice in every scan.
     """
 
@@ -30,9 +30,10 @@ class SortSlices:
         partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         keys = frame.select(key.alias("key"))
         row_count = keys.count()
-        wanted_cuts = min(partitions * SLICES_PER_PARTITION, row_count // min_rows, MAX_SLICES - 1)
-        sample_size = wanted_cuts * SAMPLES_PER_SLICE
-        sample = keys.sample(min(1.0, sample_size / max(row_count, 1)), seed=0).limit(sample_size)
+        wanted = min(partitions * SLICES_PER_PARTITION, row_count // min_rows, MAX_SLICES // 2)
+        fraction = min(1.0, wanted * SAMPLES_PER_SLICE / max(row_count, 1))
+        # The limit is a hard bound on the sample, at twice the most that is ever aimed for.
+        sample = keys.sample(fraction, seed=0).limit((MAX_SLICES - 1) * SAMPLES_PER_SLICE)
         in_order = F.sort_array(F.collect_list("key"))
         cuts = F.filter(in_order, lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
         as_json, cut_count = sample.agg(F.to_json(cuts), F.size(cuts)).first()

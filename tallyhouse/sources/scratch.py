@@ -22,11 +22,12 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local session may do without the setting: there a temporary folder is seen by all tasks.
     """
     context = spark.sparkContext
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None):
+        return posixpath.join(folder, f"tallyhouse-{context.applicationId}")
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not is_local(spark):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyhouse-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
 
 
@@ -46,7 +47,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Later steps read only the columns
     they need and plan their joins from the table's real size.
     """
-    return _write_and_read(frame, fresh_dir(frame.sparkSession, "step"))
+    spark = frame.sparkSession
+    return _write_and_read(spark, frame, fresh_dir(spark, "step"))
 
 
 class Scratch(Location):
@@ -66,9 +68,9 @@ class Scratch(Location):
 
     def materialize(self, frame: DataFrame) -> DataFrame:
         """Like :func:`materialize`, but readable only until the block ends."""
-        return _write_and_read(frame, posixpath.join(self.path, uuid4().hex))
+        return _write_and_read(self._spark, frame, posixpath.join(self.path, uuid4().hex))
 
 
-def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+def _write_and_read(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

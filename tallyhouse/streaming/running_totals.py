@@ -21,7 +21,7 @@ from tallyhouse.schema import (
     fields_of,
     text,
 )
-from tallyhouse.sources.scratch import materialize, output_root
+from tallyhouse.sources.scratch import Scratch, output_root
 from tallyhouse.sources.store import Folders, TableStore
 from tallyhouse.sources.tables import Tables
 from tallyhouse.streaming.sinks import CATCH_UP, Pace, merge_stream, run_into_store
@@ -134,8 +134,9 @@ def stream_payment_mix(
     store = TableStore(spark, output_root(spark, output_dir), LIVE_PAYMENT_MIX.name)
 
     def apply(totals: DataFrame) -> Folders:
-        mix = with_payment_percentage(materialize(totals))
-        return {LIVE_PAYMENT_MIX: [store.write(LIVE_PAYMENT_MIX, mix)]}
+        with Scratch(spark) as scratch:
+            mix = with_payment_percentage(scratch.materialize(totals))
+            return {LIVE_PAYMENT_MIX: [store.write(LIVE_PAYMENT_MIX, mix)]}
 
     run_into_store(payment_totals(payments), store, apply, pace, "complete")
     return store.read(LIVE_PAYMENT_MIX)

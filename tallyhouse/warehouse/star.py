@@ -11,15 +11,20 @@ from tallyhouse import schema
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.constraints import foreign_key_violations, key_counts
 from tallyhouse.operators.parallel import in_parallel
-from tallyhouse.schema import FACT_SALES, TableSpec, text
-from tallyhouse.sources.store import TableStore
+from tallyhouse.schema import FACT_SALES, Field, TableSpec, text
+from tallyhouse.sources.store import Folders, TableStore
 from tallyhouse.sources.tables import Tables
 from tallyhouse.warehouse import dimensions, facts
 
 logger = logging.getLogger(__name__)
 
-KEY_VIOLATIONS = TableSpec(
-    "Key_Violations",
+PRIMARY_KEY_VIOLATIONS = TableSpec(
+    "Primary_Key_Violations",
+    (text("table_name"), Field("key", "array<string>"), text("problem"), Field("rows", "bigint")),
+    key=("table_name", "key"),
+)
+FOREIGN_KEY_VIOLATIONS = TableSpec(
+    "Foreign_Key_Violations",
     (text("constraint_name"), *map(FACT_SALES.field, FACT_SALES.key), text("missing_value")),
     key=("constraint_name", "OrderID", "LineItemNumber"),
 )
@@ -72,7 +77,7 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Let ``spark.sql`` query the stored tables by their names."""
-        for spec in (*schema.WAREHOUSE_TABLES, KEY_VIOLATIONS):
+        for spec in (*schema.WAREHOUSE_TABLES, PRIMARY_KEY_VIOLATIONS, FOREIGN_KEY_VIOLATIONS):
             if spec in self.store:
                 self.read(spec).createOrReplaceTempView(spec.name)
 
@@ -84,18 +89,24 @@ class Warehouse:
     ) -> list[TableCheck]:
         """Build tables side by side, validate what was written, and publish them together.
 
-        A broken primary key raises :class:`KeyViolationError` and keeps the previous tables.
-        Foreign keys are checked when the sales fact is rebuilt with its dimensions. Orphans are
-        listed in ``Key_Violations`` and mark the run as failed, but since rows are often staged
-        before those they refer to, they only hold back the tables if ``publish_orphans`` is off.
+        Any broken key marks the run as failed and is listed in ``Primary_Key_Violations`` or
+        ``Foreign_Key_Violations``. Foreign keys are checked when the sales fact is rebuilt with its
+        dimensions.
+
+        A broken primary key also keeps the previous tables and raises :class:`KeyViolationError`.
+        Orphans do so only if ``publish_orphans`` is off, since rows are often staged before those
+        that they refer to.
         """
         built = in_parallel(self.store.spark, lambda spec: self._build(spec, staging), specs)
         folders = {spec: [folder] for spec, (folder, _) in zip(specs, built, strict=True)}
         checks = {spec: check for spec, (_, check) in zip(specs, built, strict=True)}
-        findings = {}
+        with_bad_keys = [spec for spec in specs if checks[spec].bad_primary_keys]
+        findings = {
+            PRIMARY_KEY_VIOLATIONS: [self._list_bad_keys(spec, folders) for spec in with_bad_keys]
+        }
         needed = {FACT_SALES.name, *(key.parent for key in FACT_SALES.foreign_keys)}
         if needed <= {spec.name for spec in specs}:
-            findings[KEY_VIOLATIONS], orphan_rows = self._find_orphans(folders)
+            findings[FOREIGN_KEY_VIOLATIONS], orphan_rows = self._list_orphans(folders)
             checks[FACT_SALES] = replace(checks[FACT_SALES], orphan_rows=orphan_rows)
 
         broken = [check for check in checks.values() if not check.keys_valid]
@@ -121,9 +132,15 @@ class Warehouse:
         counts = keys.agg(total("rows"), F.count("problem"), total("over_wide_rows")).first()
         return folder, TableCheck(spec.name, *counts)
 
-    def _find_orphans(self, folders: dict[TableSpec, list[str]]) -> tuple[list[str], int]:
+    def _list_bad_keys(self, spec: TableSpec, folders: Folders) -> str:
+        key = F.array(*(F.col(name).cast("string") for name in spec.key))
+        bad_keys = key_counts(self.store.read(spec, folders[spec]), spec).dropna(subset="problem")
+        listed = bad_keys.withColumns({"table_name": F.lit(spec.name), "key": key})
+        return self.store.write(PRIMARY_KEY_VIOLATIONS, listed)
+
+    def _list_orphans(self, folders: Folders) -> tuple[list[str], int]:
         written = {spec.name: self.store.read(spec, paths) for spec, paths in folders.items()}
         violations = foreign_key_violations(written[FACT_SALES.name], FACT_SALES, written)
-        listed = [self.store.write(KEY_VIOLATIONS, violations)]
-        orphans = self.store.read(KEY_VIOLATIONS, listed).select(*FACT_SALES.key).distinct()
+        listed = [self.store.write(FOREIGN_KEY_VIOLATIONS, violations)]
+        orphans = self.store.read(FOREIGN_KEY_VIOLATIONS, listed).select(*FACT_SALES.key).distinct()
         return listed, orphans.count()

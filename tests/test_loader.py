@@ -103,8 +103,7 @@ def test_quarantine_and_log_explain_what_was_wrong(load, caplog):
         ("rejected", ["order_item_id", "price"], lines[1]),
         ("unreadable", [], '[{"order_id": '),
     ]
-    cut = loader.read(ORDER_ITEMS.record_log).where("size(cut_columns) > 0")
-    assert tuples_of(cut, "cut_columns", "original") == [(["seller_id"], lines[2])]
+    assert tuples_of(loader.cut_warnings(), "column_name", "original") == [("seller_id", lines[2])]
     assert "load 1 (order_items, csv) cut 1 values" in caplog.text
 
 

@@ -9,7 +9,12 @@ from tallyhouse.schema import DIM_USER, FACT_SALES, STAGE_ORDER_ITEMS, STAGE_ORD
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sql_statements import statements
 from tallyhouse.warehouse.monthly_sales import MonthlySales
-from tallyhouse.warehouse.star import KEY_VIOLATIONS, KeyViolationError, Warehouse
+from tallyhouse.warehouse.star import (
+    FOREIGN_KEY_VIOLATIONS,
+    PRIMARY_KEY_VIOLATIONS,
+    KeyViolationError,
+    Warehouse,
+)
 from tests.support.odd_tables import write_empty_tables
 from tests.support.stops import stopped_at_commit
 from tests.support.tables import add_rows, assert_same_rows, read_rows, rows_of, run_sql, tuples_of
@@ -36,8 +41,11 @@ def test_setup_creates_25_tables_and_then_leaves_them_alone(spark, odd_dir, tmp_
     assert set(tmp_path.rglob("*")) == files
 
 
-@pytest.mark.parametrize("bad_row", [{"user_name": "a", "customer_city": "two"}, {}])
-def test_a_broken_primary_key_keeps_the_previous_table(spark, tmp_path, bad_row):
+@pytest.mark.parametrize(
+    ("bad_row", "violation"),
+    [({"user_name": "a"}, (["a"], "repeated", 2)), ({}, ([None], "null_key", 1))],
+)
+def test_a_broken_primary_key_keeps_the_previous_table(spark, tmp_path, bad_row, violation):
     data, root = str(tmp_path / "data"), str(tmp_path / "store")
     add_rows(data, STAGE_USERS, [{"user_name": "a", "customer_city": "straße"}])
     builds.build_dim_user(spark, data, root)
@@ -49,6 +57,7 @@ def test_a_broken_primary_key_keeps_the_previous_table(spark, tmp_path, bad_row)
     warehouse = Warehouse(spark, root)
     assert warehouse.store.note["status"] == "failed"
     assert tuples_of(warehouse.read(DIM_USER), "UserID", "UserCity") == [("a", "STRASSE")]
+    assert tuples_of(warehouse.read(PRIMARY_KEY_VIOLATIONS)) == [(DIM_USER.name, *violation)]
 
 
 def test_text_that_outgrows_its_column_is_kept_and_counted(spark, tmp_path):
@@ -73,7 +82,7 @@ def test_orphans_fail_the_run_and_can_hold_back_the_tables(spark, tmp_path):
     warehouse = Warehouse(spark, root)
     assert warehouse.store.note["status"] == "failed"
     assert warehouse.read(FACT_SALES).count() == 1
-    assert tuples_of(warehouse.read(KEY_VIOLATIONS)) == [("fk_product", "a", 2, "")]
+    assert tuples_of(warehouse.read(FOREIGN_KEY_VIOLATIONS)) == [("fk_product", "a", 2, "")]
 
 
 def test_a_rebuild_is_published_whole_and_answers_sql(spark, odd_dir, tmp_path):
@@ -86,7 +95,7 @@ def test_a_rebuild_is_published_whole_and_answers_sql(spark, odd_dir, tmp_path):
     sold = builds.query_warehouse(spark, str(tmp_path), query)
 
     assert_same_rows(sold, run_sql(odd_dir, statements()["build_fact_sales"]))
-    violations = spark.sql("SELECT * FROM Key_Violations")
+    violations = spark.sql("SELECT * FROM Foreign_Key_Violations")
     assert_same_rows(violations, run_sql(odd_dir, statements()["check_foreign_keys"]))
 
 
