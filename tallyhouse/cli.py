@@ -53,6 +53,12 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
         parser.add_argument(flag, **_OPTIONS[parameter.name])
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     parser.add_argument("--save", default=None, metavar="DIR", help="write the result as Parquet")
+    parser.add_argument(
+        "--fail-if",
+        default=None,
+        metavar="CONDITION",
+        help="exit with an error if a result row meets this SQL condition, as in 'NOT keys_valid'",
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -70,11 +76,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
     options = vars(build_parser().parse_args(arguments))
-    job, show, save = JOBS[options.pop("job")], options.pop("show"), options.pop("save")
+    name, show, save, fail_if = map(options.pop, ("job", "show", "save", "fail_if"))
     logging.basicConfig(stream=sys.stderr, format="%(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = JOBS[name](build_session(), **options)
     if save:
         result.write.parquet(save)
     else:
         result.show(show, truncate=False)
+    if fail_if and not result.where(fail_if).isEmpty():
+        sys.exit(f"{name} has rows where {fail_if}")

@@ -17,7 +17,7 @@ _SHORT_ESCAPED, _SHORT_LETTERS = "\b\f\n\r\t", "bfnrt"
 
 
 def fingerprint(items: Sequence[tuple[Column, bool]]) -> Column:
-    """Hash a list of values, each paired with whether it is text rather than an integer or null.
+    """Hash a list of values, each paired with whether it is text rather than a number or null.
 
     Most rows hold nothing to escape. One check of all their text lets them skip that work.
     """

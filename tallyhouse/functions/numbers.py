@@ -29,6 +29,11 @@ def finite_double(cell: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def exact_decimal(cell: Column, decimal_type: str) -> Column:
+    """A decimal of the given type, rounded to its scale, for money that must keep its cents."""
+    return F.when(cell.rlike(_NUMBER), cell.try_cast(decimal_type))
+
+
 def truncated_integer(cell: Column) -> Column:
     """A 32-bit integer, cut toward zero: ``58.9`` gives 58 and ``1e3`` gives 1000."""
     return _number(cell).try_cast("int")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fingerprint import fingerprint, row_fingerprint
-from tallyhouse.functions.numbers import finite_double, means_null
+from tallyhouse.functions.numbers import exact_decimal, finite_double, means_null
 from tallyhouse.functions.text import names_where
 from tallyhouse.ingest.feeds import POSITION, Feed, LoadRules
 from tallyhouse.schema import Field
@@ -16,6 +16,8 @@ def cleaned_value(cell: Column, field: Field, rules: LoadRules) -> Column:
         return rules.read_integer(cell)
     if field.type == "double":
         return finite_double(cell)
+    if field.type.startswith("decimal"):
+        return exact_decimal(cell, field.type)
     return F.substring(cell, 1, field.width) if rules.cut_text else cell
 
 

@@ -3,6 +3,9 @@
 One order can hold a large part of the catalogue, and its pairs would outnumber all other data. So
 each item's largest basket is never expanded: whatever depends on it is counted or looked up. This
 is the prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006).
+
+Of the items that remain in a basket, any two with the same largest basket share both, and so are a
+result. The larger a basket, the fewer larger ones there are, and the less of its work is wasted.
 """
 
 from pyspark.sql import DataFrame

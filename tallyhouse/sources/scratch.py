@@ -1,5 +1,6 @@
 """Working space in the cluster's shared checkpoint folder."""
 
+import logging
 import posixpath
 import tempfile
 from uuid import uuid4
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import Location
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,23 +41,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job keeps its tables: the caller's folder, or a fresh one for a one-off run."""
-    return output_dir or fresh_dir(spark, "output")
-
-
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, into a Parquet table in the shared folder.
-
-    This cuts the lineage in a way that survives lost executors. Later steps read only the columns
-    they need and plan their joins from the table's real size.
-    """
-    spark = frame.sparkSession
-    return _write_and_read(spark, frame, fresh_dir(spark, "step"))
+    root = output_dir or fresh_dir(spark, "output")
+    logger.info("writing under %s", root)
+    return root
 
 
 class Scratch(Location):
-    """A fresh folder for the steps of a job whose result does not read them.
+    """A fresh folder in the shared one, for the intermediate steps of a job.
 
-    Use it in a ``with`` block, at the end of which it removes that folder again.
+    As the subject of a ``with`` block, it removes that folder at the end of the block.
     """
 
     def __init__(self, spark: SparkSession):
@@ -66,11 +61,24 @@ class Scratch(Location):
     def __exit__(self, *_: object) -> None:
         self._system.delete(self._hadoop_path, True)
 
+    def keep_until_exit(self) -> None:
+        """Have the folder removed when the application ends, with the frames that can read it."""
+        self._system.deleteOnExit(self._hadoop_path)
+
     def materialize(self, frame: DataFrame) -> DataFrame:
-        """Like :func:`materialize`, but readable only until the block ends."""
-        return _write_and_read(self._spark, frame, posixpath.join(self.path, uuid4().hex))
+        """Compute a frame once, into a Parquet table in this folder.
 
+        This cuts the lineage in a way that survives lost executors. Later steps read only the
+        columns they need, and plan their joins from the table's real size.
+        """
+        path = posixpath.join(self.path, uuid4().hex)
+        frame.write.parquet(path)
+        return self._spark.read.schema(frame.schema).parquet(path)
 
-def _write_and_read(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, into a :class:`Scratch` table that lasts as long as the application."""
+    scratch = Scratch(frame.sparkSession)
+    table = scratch.materialize(frame)
+    scratch.keep_until_exit()
+    return table

@@ -36,3 +36,11 @@ def test_a_result_is_printed_or_saved(sample_dir, tmp_path, capsys):
     assert "Fall" in printed and "Winter" not in printed
     saved = pq.read_table(tmp_path / "answer").to_pylist()
     assert_same_rows(saved, run_sql(sample_dir, statements()["peak_month"]))
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_finding_can_fail_the_command(sample_dir):
+    main(["peak_season", sample_dir, "--fail-if", "TotalOrders = 0"])
+
+    with pytest.raises(SystemExit, match="TotalOrders > 0"):
+        main(["peak_season", sample_dir, "--fail-if", "TotalOrders > 0"])

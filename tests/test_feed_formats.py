@@ -84,7 +84,7 @@ def test_each_landed_file_has_its_own_header(spark, tmp_path):
     land(tmp_path, "users/csv/load_id=1/1.csv", "\ufeffa,b\n1,2\n3\n")
     land(tmp_path, "users/csv/load_id=1/2.csv", "a,b\n")
     land(tmp_path, "users/csv/load_id=1/3.csv", '"two\nlines",b,a\n0,4,5')
-    land(tmp_path, "users/csv/load_id=2/1.csv", "b\n6\n")
+    land(tmp_path, "users/csv/load_id=2/1.csv", "b\n6" + ',"x""y"' * 50_000 + "\n")
 
     records = Landing(spark, str(tmp_path), "users").inbox().records(CSV, ["a", "b"])
 

@@ -1,6 +1,7 @@
 """What loads leave in the stored tables. All feed text is made up for the tests."""
 
 import uuid
+from decimal import Decimal
 
 import pytest
 
@@ -9,7 +10,7 @@ from tallyhouse.ingest.loader import FeedLoader
 from tallyhouse.operators import joins
 from tallyhouse.plans.daily import feeds_to_answers
 from tallyhouse.plans.loads import load_sessions_csv
-from tallyhouse.schema import CSV_LINES, FEED_LOADS, JSON_PAYLOADS
+from tallyhouse.schema import AUDIT_FIELDS, CSV_LINES, FEED_LOADS, JSON_PAYLOADS, Field, TableSpec
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.tables import Tables
 from tests.support.plain_jobs import PLAIN_JOBS, loaded
@@ -34,7 +35,8 @@ def load(spark, tmp_path):
                 for text in content[1:]:
                     lines.append(about | {"line_id": len(lines), "line_text": text})
         tables = {FEED_LOADS: loads, CSV_LINES: lines, JSON_PAYLOADS: payloads}
-        tables[feed.staging] = staged
+        if staged:
+            tables[feed.staging] = staged
         for spec, rows in tables.items():
             add_rows(tmp_path / "data", spec, rows)
         waiting = Tables(spark, tmp_path / "data")
@@ -107,6 +109,16 @@ def test_quarantine_and_log_explain_what_was_wrong(load, caplog):
     assert "load 1 (order_items, csv) cut 1 values" in caplog.text
 
 
+def test_a_feed_can_declare_decimals_to_keep_cents(load):
+    fields = (Field("id", "string", 8), Field("amount", "decimal(6,2)"), *AUDIT_FIELDS)
+    refunds = Feed("refunds", TableSpec("stage_refunds", fields, ("id",)), PAYMENTS.rules)
+
+    loader = load(refunds, ["id,amount", "a, 58.9", "b,1e4"], '[{"id": "a", "amount": 58.90}]')
+
+    assert routes(loader) == ["new", "rejected", "duplicate"]
+    assert tuples_of(loader.read(refunds.staging), "amount") == [(Decimal("58.90"),)]
+
+
 def test_empty_loads_are_finished_without_writing_rows(load, tmp_path):
     loader = load(USERS, ["user_name"], ["user_name", ""], "[]")
 
@@ -145,6 +157,23 @@ def test_a_batch_too_large_to_broadcast_is_routed_alike(
     assert_same_rows(Tables(spark, tmp_path).users, loaded(odd_dir, "csv", "json").staged["users"])
 
 
+def test_one_key_in_many_spellings_holds_a_third_of_a_load(spark, tmp_path):
+    header = "order_id,payment_sequential"
+    waiting = {"load_id": 1, "feed": "payments", "channel": "csv", "header_line": header}
+    texts = [f"o{n},1" if n % 3 else f"hot,1.{n % 1000}" for n in range(30_000)]
+    add_rows(tmp_path, FEED_LOADS, [waiting])
+    add_rows(
+        tmp_path,
+        CSV_LINES,
+        [{"load_id": 1, "line_id": n, "line_text": text} for n, text in enumerate(texts)],
+    )
+    inbox = Inbox.from_tables(Tables(spark, tmp_path), ["csv"])
+
+    (result,) = FeedLoader(spark, str(tmp_path / "store"), PAYMENTS).load(inbox)
+
+    assert result.routes == {"new": 20_001, "batch_duplicate": 9_999}
+
+
 def test_visits_get_unique_ids_that_survive_a_restart(spark, data_dir, tmp_path):
     rows = rows_of(load_sessions_csv(spark, data_dir, str(tmp_path)))
 
