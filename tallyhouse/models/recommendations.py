@@ -15,7 +15,7 @@ from tallyhouse.functions.text import has_text
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.baskets import repeated_pairs
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import absent_rows, join_leading, lookup
+from tallyhouse.operators.joins import join_leading, lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.parallel import in_parallel
 from tallyhouse.operators.selection import top_per_group
@@ -34,6 +34,8 @@ TEST_FROM = date(2024, 7, 1)
 SHRINKAGE = 10
 # The antecedent of the popularity rules. No product has an empty id.
 ANYTHING = ""
+# This many popularity rules are broadcast. Buyers who need more get them by a shuffle.
+POPULAR_HEAD = 10_000
 
 SUGGESTIONS = TableSpec(
     "product_suggestions",
@@ -77,22 +79,27 @@ def suggest(owned: DataFrame, rules: DataFrame, count: int = 5) -> DataFrame:
     antecedent. Weaker rules cannot change the result, so they are not read.
     """
     depths = owned.groupBy("user_name").agg((F.count("*") + count).alias("depth"))
-    starts = union_all(
-        [
-            lookup(owned, depths, "user_name").withColumnRenamed("product_id", "antecedent"),
-            depths.withColumn("antecedent", F.lit(ANYTHING)),
-        ]
-    )
+    from_owned = lookup(owned, depths, "user_name").withColumnRenamed("product_id", "antecedent")
+    from_anything = depths.withColumn("antecedent", F.lit(ANYTHING))
+
+    # Every buyer reads the head of the popularity rules, so it goes to them and not they to it.
+    head = rules.where((F.col("antecedent") == ANYTHING) & (F.col("rank") <= POPULAR_HEAD))
+    within_head = F.col("depth") <= POPULAR_HEAD
     lengths = rules.groupBy("antecedent").agg(F.max("rank").alias("length"))
-    starts = lookup(starts, lengths, "antecedent", "inner").withColumn(
-        "depth", F.least("depth", "length")
-    )
-    scored = (
-        join_leading(starts, rules, "antecedent", depth="depth", rank="rank")
+    other_starts = lookup(
+        from_owned.unionByName(from_anything.where(~within_head)), lengths, "antecedent", "inner"
+    ).withColumn("depth", F.least("depth", "length"))
+    met = [
+        join_leading(from_anything.where(within_head), F.broadcast(head), "antecedent"),
+        join_leading(other_starts, rules, "antecedent"),
+    ]
+
+    unowned = (
+        union_all([*met, owned.withColumn("is_owned", F.lit(True))])
         .groupBy(*_PURCHASE)
-        .agg(F.max("strength").alias("strength"))
+        .agg(F.max("strength").alias("strength"), F.count("is_owned").alias("times_owned"))
+        .where(F.col("times_owned") == 0)
     )
-    unowned = absent_rows(scored, owned, _PURCHASE)
     best = top_per_group(unowned, ["user_name"], [F.desc("strength"), "product_id"], count)
     return best.select(*SUGGESTIONS.columns)
 

@@ -45,17 +45,17 @@ def narrowed_to(
     return table.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_sought"), "left_semi")
 
 
-def join_leading(rows: DataFrame, lists: DataFrame, on: str, depth: str, rank: str) -> DataFrame:
-    """Join each row to the first ``depth`` entries of its list, whose ``rank`` counts from 1.
+def join_leading(rows: DataFrame, lists: DataFrame, on: str) -> DataFrame:
+    """Join each row to the entries of its list whose ``rank``, from 1, is within its ``depth``.
 
     Lists are cut into blocks at the square numbers and rows ask only for the blocks they need. No
     row reads much past its depth, and neither a long list nor a deep row falls to a single task.
     """
-    blocks_needed = F.sequence(F.lit(1), F.floor(F.sqrt(depth)))
+    blocks_needed = F.sequence(F.lit(1), F.floor(F.sqrt("depth")))
     joined = lookup(
         rows.withColumn("_block", F.explode(blocks_needed)),
-        lists.withColumn("_block", F.floor(F.sqrt(rank))),
+        lists.withColumn("_block", F.floor(F.sqrt("rank"))),
         [on, "_block"],
         "inner",
     )
-    return joined.where(F.col(rank) <= F.col(depth)).drop("_block")
+    return joined.where(F.col("rank") <= F.col("depth")).drop("_block")

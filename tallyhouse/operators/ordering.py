@@ -2,14 +2,18 @@
 
 A window sorts each group in one task, which fails for a whole table or a hot key. Here the sort
 order is cut into slices of about equal size. Windows run within slices, and a summary of the few
-groups that cross a cut carries their totals and edge rows from one slice to the next.
+groups that cross a cut carries their totals and edge rows from one slice to the next. If
+no group turns out to be hot, plain windows do the work.
 """
 
+import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import with_required
@@ -36,12 +40,18 @@ class SortSlices:
         sample = keys.sample(fraction, seed=0).limit((MAX_SLICES - 1) * SAMPLES_PER_SLICE)
         in_order = F.sort_array(F.collect_list("key"))
         cuts = F.filter(in_order, lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
-        as_json, cut_count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
+        (as_json,) = sample.agg(F.to_json(cuts)).first()
+        self._cut_values = json.loads(as_json)
         # With both sides of one type, down to nullability, no comparison has to copy the key.
         key_type = keys.schema["key"].dataType.simpleString()
         self._key = key.cast(key_type)
         self._cuts = F.from_json(F.lit(as_json), f"array<{key_type}>")
-        self.count = cut_count + 1
+        self.count = len(self._cut_values) + 1
+
+    def has_hot_group(self, group: Sequence[str]) -> bool:
+        """Whether rows that are equal in these leading fields of the key fill a whole slice."""
+        groups = ([cut.get(name) for name in group] for cut in self._cut_values)
+        return any(first == second for first, second in pairwise(groups))
 
     def first_key(self, number: Column) -> Column:
         """The key at which a slice begins; null for slice 0 and beyond the last."""
@@ -80,47 +90,76 @@ def scan_in_order(
     """Add columns that depend on a row's place in its group, as windows would.
 
     Args:
-        frame: shuffled once but scanned four times, so materialize it if it is costly to compute.
+        frame: shuffled once but scanned up to four times, so materialize it if it is costly.
         order: text or number columns that sort a group's rows ascending, without ties.
         group: text or integer columns; none for one group of all rows.
         running: names for the sums of non-null integers up to and including each row.
         previous: names for values of the row before, null in a group's first row.
         following: names for values of the row after, null in a group's last row.
     """
-    running, previous, following = running or {}, previous or {}, following or {}
-    key = F.struct(*group, *order)
-    slices = SortSlices(frame, key)
-    # Inside a struct nulls join like any value. The constant lets it stand for no columns too.
-    sliced = slices.assign(frame, "_slice").withColumn("_group", F.struct(F.lit(0), *group))
-
-    def shares_group_with(cut: Column) -> Column:
-        return reduce(and_, (cut[name].eqNullSafe(F.col(name)) for name in group), F.lit(True))
-
-    start, end = (slices.first_key(F.col("_slice") + side) for side in (0, 1))
-    across = Window.partitionBy("_group").orderBy("_slice")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = {
-        **{name: F.sum(F.sum(value)).over(earlier) for name, value in running.items()},
-        **{name: F.lag(F.max_by(value, key)).over(across) for name, value in previous.items()},
-        **{name: F.lead(F.min_by(value, key)).over(across) for name, value in following.items()},
-    }
-    seams = (
-        sliced.where(shares_group_with(start) | shares_group_with(end))
-        .groupBy("_group", "_slice")
-        .agg(F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carried"))
-    )
-
-    within = Window.partitionBy(*group, "_slice").orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carry = F.col("_carried")
-    columns = {
-        name: F.sum(value).over(so_far) + F.coalesce(carry[name], F.lit(0))
-        for name, value in running.items()
-    }
-    for shift, values in ((F.lag, previous), (F.lead, following)):
-        for name, value in values.items():
+    scan = _Scan(order, group, running or {}, previous or {}, following or {})
+    slices = SortSlices(frame, F.struct(*group, *order))
+    if group and not slices.has_hot_group(group):
+        return scan.by_group(frame)
+    return scan.by_slice(frame, slices)
+
+
+@dataclass(frozen=True)
+class _Scan:
+    order: Sequence[str]
+    group: Sequence[str]
+    running: Mapping[str, Column]
+    previous: Mapping[str, Column]
+    following: Mapping[str, Column]
+
+    def by_group(self, frame: DataFrame) -> DataFrame:
+        return frame.withColumns(self._over(Window.partitionBy(*self.group).orderBy(*self.order)))
+
+    def by_slice(self, frame: DataFrame, slices: SortSlices) -> DataFrame:
+        within = Window.partitionBy(*self.group, "_slice").orderBy(*self.order)
+        columns, carried = self._over(within), F.col("_carried")
+        for name in self.running:
+            columns[name] += F.coalesce(carried[name], F.lit(0))
+        for shift, names in ((F.lag, self.previous), (F.lead, self.following)):
             at_edge = shift("_slice").over(within).isNull()
-            columns[name] = F.when(at_edge, carry[name]).otherwise(shift(value).over(within))
-    # At most two groups touch the cuts of a slice, so there are at most 2 * MAX_SLICES seams.
-    joined = sliced.join(F.broadcast(seams), ["_group", "_slice"], "left")
-    return joined.select(*frame.columns, *(value.alias(name) for name, value in columns.items()))
+            for name in names:
+                columns[name] = F.when(at_edge, carried[name]).otherwise(columns[name])
+
+        # Inside a struct nulls join like any value. The constant lets it stand for no columns too.
+        group_key = F.struct(F.lit(0), *self.group)
+        sliced = slices.assign(frame, "_slice").withColumn("_group", group_key)
+        # At most two groups touch the cuts of a slice, so there are at most 2 * MAX_SLICES seams.
+        seams = F.broadcast(self._seams(sliced, slices))
+        scanned = sliced.join(seams, ["_group", "_slice"], "left").withColumns(columns)
+        return scanned.select(*frame.columns, *columns)
+
+    def _over(self, window: WindowSpec) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {
+            **{name: F.sum(value).over(so_far) for name, value in self.running.items()},
+            **{name: F.lag(value).over(window) for name, value in self.previous.items()},
+            **{name: F.lead(value).over(window) for name, value in self.following.items()},
+        }
+
+    def _seams(self, sliced: DataFrame, slices: SortSlices) -> DataFrame:
+        """For each slice of a group that touches a cut, what the group's other slices carry in."""
+
+        def shares_group_with(cut: Column) -> Column:
+            matches = (cut[name].eqNullSafe(F.col(name)) for name in self.group)
+            return reduce(and_, matches, F.lit(True))
+
+        start, end = (slices.first_key(F.col("_slice") + side) for side in (0, 1))
+        across, place = Window.partitionBy("_group").orderBy("_slice"), F.struct(*self.order)
+        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+        carried = []
+        for name, value in self.running.items():
+            carried.append(F.sum(F.sum(value)).over(earlier).alias(name))
+        for name, value in self.previous.items():
+            carried.append(F.lag(F.max_by(value, place)).over(across).alias(name))
+        for name, value in self.following.items():
+            carried.append(F.lead(F.min_by(value, place)).over(across).alias(name))
+        return (
+            sliced.where(shares_group_with(start) | shares_group_with(end))
+            .groupBy("_group", "_slice")
+            .agg(F.struct(*carried).alias("_carried"))
+        )

@@ -1,5 +1,6 @@
 """Checks that read the waiting feeds and change nothing, to see trouble before loading."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from tallyhouse.functions.numbers import whole_integer
 from tallyhouse.functions.text import names_where
 from tallyhouse.ingest import feeds
 from tallyhouse.ingest.cleaning import cleaned_value, unconvertible
-from tallyhouse.ingest.feeds import FEEDS, KEYED_FEEDS, POSITION, Feed
+from tallyhouse.ingest.feeds import FEEDS, KEYED_FEEDS, POSITION, Feed, LoadRules
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.selection import first_per_key
 from tallyhouse.schema import Field, TableSpec, fields_of, text
@@ -33,19 +34,18 @@ CONVERSION_QUARANTINE = TableSpec(
 
 def _of_feed(names_of: Callable[[Feed], Sequence[str]]) -> Column:
     """A list of names that depends on the row's ``feed``, so that one scan serves all feeds."""
-    lists = F.array(*(F.lit(",".join(names_of(feed))) for feed in FEEDS.values()))
-    by_feed = F.map_from_arrays(F.lit(list(FEEDS)), lists)
-    return F.split(by_feed[F.col("feed")], ",")
+    by_feed = json.dumps({name: names_of(feed) for name, feed in FEEDS.items()})
+    return F.from_json(F.lit(by_feed), "map<string,array<string>>")[F.col("feed")]
 
 
 def schema_drift(inbox: Inbox) -> DataFrame:
     """Per load: its records, how much is malformed, and the columns it lacks or adds.
 
     A CSV record is malformed if it has more or fewer cells than its header, a payload if it is not
-    an array of objects. A JSON load lacks a column if any of its records does.
+    an array of objects. A load lacks a column if any of its headers or objects does.
     """
     inbox = inbox.of_feeds(*FEEDS)
-    shapes = union_all([_csv_shapes(inbox), _json_shapes(inbox)])
+    shapes = _merge_layouts(union_all([_csv_layouts(inbox), _json_layouts(inbox)]))
     declared = _of_feed(lambda feed: feed.staging.data_columns)
     always, ever = (F.coalesce(name, declared) for name in ("always_sent", "ever_sent"))
     return (
@@ -59,45 +59,60 @@ def schema_drift(inbox: Inbox) -> DataFrame:
     )
 
 
-def _csv_shapes(inbox: Inbox) -> DataFrame:
-    line = F.col("line_text")
+def _csv_layouts(inbox: Inbox) -> DataFrame:
+    """Each header's ``names``, with its number of ``records`` and of ``malformed`` ones."""
+    line, lines = F.col("line_text"), F.col("lines")
+    source = [name for name in inbox.headers.columns if name in inbox.lines.columns]
     widths = (
         inbox.lines.where(line != "")
-        .groupBy("load_id", F.size(split_cells(line)).alias("cells"))
+        .groupBy(*source, F.size(split_cells(line)).alias("cells"))
         .agg(F.count("*").alias("lines"))
     )
-    headers = inbox.headers.select("load_id", header_names(F.col("header_line")).alias("sent"))
     return (
-        headers.join(widths, "load_id", "left")
-        .groupBy("load_id", F.col("sent").alias("always_sent"), F.col("sent").alias("ever_sent"))
+        inbox.headers.select(*source, header_names(F.col("header_line")).alias("names"))
+        .join(widths, source, "left")
+        .groupBy(*source, "names")
         .agg(
-            F.sum("lines").alias("records"),
-            F.sum(F.when(F.col("cells") != F.size("sent"), F.col("lines"))).alias("malformed"),
+            F.sum(lines).alias("records"),
+            F.sum(F.when(F.col("cells") != F.size("names"), lines)).alias("malformed"),
         )
     )
 
 
-def _json_shapes(inbox: Inbox) -> DataFrame:
-    """Counts each field name per load. The null name counts the records themselves."""
-    name, records = F.col("name"), F.col("records")
-    names = F.array_append(F.array_distinct(F.map_keys("record")), F.lit(None).cast("string"))
-    per_name = (
+def _json_layouts(inbox: Inbox) -> DataFrame:
+    """The same for each list of field names. Payloads without records come under null names."""
+    return (
         with_objects(inbox.json_payloads())
         .select("load_id", "unreadable", F.explode_outer("objects").alias("record"))
-        .withColumn("name", F.explode_outer(names))
-        .groupBy("load_id", "name")
+        .groupBy("load_id", F.map_keys("record").alias("names"))
         .agg(F.count("record").alias("records"), F.count_if("unreadable").alias("malformed"))
     )
+
+
+def _merge_layouts(layouts: DataFrame) -> DataFrame:
+    """Per load: its totals, the names in every one of its layouts, and the names in any."""
+    # Every layout also counts under the null name, whose row therefore has the load's totals.
+    names = F.array_append(F.array_distinct("names"), F.lit(None).cast("string"))
+    per_name = (
+        layouts.withColumn("name", F.explode_outer(names))
+        .groupBy("load_id", "name")
+        .agg(
+            F.count("names").alias("layouts"),
+            F.sum("records").alias("records"),
+            F.sum("malformed").alias("malformed"),
+        )
+    )
+    named = F.when(F.col("name").isNotNull(), F.struct("name", "layouts"))
     per_load = per_name.groupBy("load_id").agg(
-        F.max(records).alias("records"),
-        F.sum("malformed").alias("malformed"),
-        F.collect_list(F.when(name.isNotNull(), F.struct(name, records))).alias("fields"),
+        *(F.max(total).alias(total) for total in ("layouts", "records", "malformed")),
+        F.collect_list(named).alias("sent"),
     )
-    in_every_record = F.filter("fields", lambda field: field["records"] == records)
-    return per_load.select(
-        *("load_id", "records", "malformed"),
-        F.when(records > 0, in_every_record["name"]).alias("always_sent"),
-        F.col("fields.name").alias("ever_sent"),
+    everywhere = F.filter("sent", lambda sent: sent["layouts"] == F.col("layouts"))
+    return per_load.withColumns(
+        {
+            "always_sent": F.when(F.col("layouts") > 0, everywhere["name"]),
+            "ever_sent": F.col("sent.name"),
+        }
     )
 
 
@@ -137,16 +152,13 @@ def _first_findings(inbox: Inbox, findings: Sequence[tuple[Feed, Column]]) -> Da
 def conversion_failures(inbox: Inbox, chosen: Sequence[Feed]) -> DataFrame:
     """The CSV records with number cells that cannot be read, as quarantine rows."""
 
+    def fails(field: Field, rules: LoadRules) -> Column:
+        cell = F.col(field.name)
+        return unconvertible(cell, cleaned_value(cell, field, rules), rules)
+
     def finding(feed: Feed) -> Column:
-        rules = feed.rules[CSV]
-        failed = names_where(
-            {
-                field.name: unconvertible(cell, cleaned_value(cell, field, rules), rules)
-                for field in feed.staging.data_fields
-                if field.type != "string"
-                for cell in [F.col(field.name)]
-            }
-        )
+        numbers = [field for field in feed.staging.data_fields if field.type != "string"]
+        failed = names_where({field.name: fails(field, feed.rules[CSV]) for field in numbers})
         line = F.col("sent_text").alias("original_line")
         details = F.struct(failed.alias("failed_columns"), line)
         return F.when(F.size(failed) > 0, details)

@@ -120,7 +120,9 @@ class Purchases:
         self.buyers = Counter(product for products in self.owned.values() for product in products)
 
 
-def test_suggestions_equal_scoring_every_product(spark, odd_dir):
+def test_suggestions_equal_scoring_every_product(spark, odd_dir, monkeypatch):
+    # A short head, so that some buyers stay within it and some read past it.
+    monkeypatch.setattr(recommendations, "POPULAR_HEAD", 10)
     past = Purchases(odd_dir)
     orders = Counter(product for basket in past.baskets.values() for product in basket)
     shared = Counter(pair for basket in past.baskets.values() for pair in permutations(basket, 2))

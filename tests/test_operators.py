@@ -32,8 +32,9 @@ def skewed(spark):
     )
 
 
-@pytest.mark.parametrize("group", [[], ["group"]])
-def test_an_ordered_scan_equals_a_window(skewed, group):
+@pytest.mark.parametrize(("group", "is_sliced"), [([], True), (["group"], True), (["cold"], False)])
+def test_an_ordered_scan_equals_a_window(skewed, group, is_sliced):
+    skewed = skewed.withColumn("cold", F.substring("label", 5, 2))
     value, amount = F.col("value"), F.coalesce("value", F.lit(0))
     window = Window.partitionBy(*group).orderBy("label")
     expected = skewed.select(
@@ -53,6 +54,7 @@ def test_an_ordered_scan_equals_a_window(skewed, group):
     )
 
     assert tuples_of(scanned) == tuples_of(expected)
+    assert ("_slice" in plan_of(scanned)) == is_sliced
 
 
 def test_slices_split_a_hot_group_evenly(skewed):
@@ -120,7 +122,7 @@ def test_rows_meet_exactly_the_leading_entries_of_their_list(spark):
     rows = spark.range(1, 40).select(F.lit("a").alias("list"), F.col("id").alias("depth"))
     entries = spark.range(1, 31).select(F.lit("a").alias("list"), F.col("id").alias("rank"))
 
-    met = tuples_of(join_leading(rows, entries, "list", "depth", "rank"), "depth", "rank")
+    met = tuples_of(join_leading(rows, entries, "list"), "depth", "rank")
 
     assert met == [(depth, rank) for depth in range(1, 40) for rank in range(1, min(depth, 30) + 1)]
 
