@@ -30,6 +30,7 @@ _OPTIONS = {
     "data_dir": {"help": "the folder with the input tables, or the output folder of a load"},
     "landing_dir": {"help": "the folder with the landed files"},
     "output_dir": {"help": "the folder to keep tables in; by default a fresh one"},
+    "store_dir": {"help": "the output folder of a rebuild"},
     "sql": {"help": "a Spark SQL query"},
     "feeds": {"nargs": "+", "choices": list(FEEDS)},
     "feed": {"choices": list(FEEDS)},

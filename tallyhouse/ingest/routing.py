@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.fingerprint import name_based_uuid
 from tallyhouse.ingest.feeds import POSITION, Feed, LoadRules
-from tallyhouse.operators.joins import lookup, narrowed_to
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.narrowing import narrowed_to
 from tallyhouse.operators.selection import first_per_key
 from tallyhouse.sources.scratch import Scratch
 

@@ -27,9 +27,9 @@ class BloomTable:
     block_count: int
 
     @classmethod
-    def build(cls, rows: DataFrame, column: str) -> "BloomTable":
-        """A filter of a column's values, sized for the number of rows."""
-        block_count = rows.count() // VALUES_PER_BLOCK + 1
+    def build(cls, rows: DataFrame, column: str, row_count: int | None = None) -> "BloomTable":
+        """A filter of a column's values, sized for the rows, which it counts unless told."""
+        block_count = (rows.count() if row_count is None else row_count) // VALUES_PER_BLOCK + 1
         words = [F.bit_or(bit).alias(word) for word, bit in _bits(column).items()]
         return cls(rows.groupBy(_block(column, block_count)).agg(*words), block_count)
 

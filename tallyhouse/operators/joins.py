@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_KEYS = 1_000_000
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -31,20 +29,6 @@ def absent_rows(candidates: DataFrame, existing: DataFrame, key: Sequence[str])
     return candidates.join(existing.select(*key), list(key), "left_anti")
 
 
-def narrowed_to(
-    table: DataFrame, sought: DataFrame, on: Sequence[str], sought_rows: int
-) -> DataFrame:
-    """A large table without most rows that match nothing in ``sought``, ahead of an exact join.
-
-    Up to ``BROADCAST_KEYS`` rows, the 8-byte hashes of their keys filter the table as it is
-    scanned, so a small batch does not shuffle all of it. Beyond that the table is left whole.
-    """
-    if sought_rows > BROADCAST_KEYS:
-        return table
-    hashes = sought.select(F.xxhash64(*on).alias("_sought"))
-    return table.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_sought"), "left_semi")
-
-
 def join_leading(rows: DataFrame, lists: DataFrame, on: str) -> DataFrame:
     """Join each row to the entries of its list whose ``rank``, from 1, is within its ``depth``.
 

@@ -95,9 +95,9 @@ def rebuild_warehouse(
     )
 
 
-def query_warehouse(spark: SparkSession, output_dir: str, sql: str) -> DataFrame:
+def query_warehouse(spark: SparkSession, store_dir: str, sql: str) -> DataFrame:
     """Run Spark SQL on a rebuilt warehouse, whose tables go by their names."""
-    Warehouse(spark, output_dir).register_views()
+    Warehouse(spark, store_dir).register_views()
     return spark.sql(sql)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import time_key
 from tallyhouse.functions.times import us_time
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import lookup, narrowed_to
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.narrowing import narrowed_to
 from tallyhouse.schema import FACT_SALES, STAGE_ORDER_ITEMS, STAGE_ORDERS
 from tallyhouse.sources.scratch import output_root
 from tallyhouse.sources.store import Folders, TableStore

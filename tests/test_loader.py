@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.ingest.feeds import ORDER_ITEMS, ORDERS, PAYMENTS, SESSIONS, USERS, Feed
 from tallyhouse.ingest.loader import FeedLoader
-from tallyhouse.operators import joins
+from tallyhouse.operators import narrowing
 from tallyhouse.plans.daily import feeds_to_answers
 from tallyhouse.plans.loads import load_sessions_csv
 from tallyhouse.schema import AUDIT_FIELDS, CSV_LINES, FEED_LOADS, JSON_PAYLOADS, Field, TableSpec
@@ -145,10 +145,12 @@ def test_a_stopped_backlog_resumes_to_the_same_tables(spark, odd_dir, tmp_path):
     assert_same_rows(stored.read(feed.archive), archived)
 
 
-def test_a_batch_too_large_to_broadcast_is_routed_alike(
-    spark, odd_dir, tmp_path, configure, monkeypatch
-):
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
+@pytest.mark.parametrize(
+    "exceeded", [["MAX_HASHED_KEYS"], ["MAX_HASHED_KEYS", "MAX_FILTERED_KEYS"]]
+)
+def test_a_large_batch_is_routed_alike(spark, odd_dir, tmp_path, configure, monkeypatch, exceeded):
+    for bound in exceeded:
+        monkeypatch.setattr(narrowing, bound, 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     tables = Tables(spark, odd_dir)
 
