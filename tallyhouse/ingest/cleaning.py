@@ -7,18 +7,20 @@ from tallyhouse.functions.fingerprint import fingerprint, row_fingerprint
 from tallyhouse.functions.numbers import exact_decimal, finite_double, means_null
 from tallyhouse.functions.text import names_where
 from tallyhouse.ingest.feeds import POSITION, Feed, LoadRules
-from tallyhouse.schema import Field
+from tallyhouse.schema import Field, TableSpec
 
 
 def cleaned_value(cell: Column, field: Field, rules: LoadRules) -> Column:
     """A cell as its column's type; null if it is a number that cannot be read."""
+    if field.type == "string":
+        return F.substring(cell, 1, field.width) if rules.cut_text else cell
     if field.type == "int":
         return rules.read_integer(cell)
     if field.type == "double":
         return finite_double(cell)
     if field.type.startswith("decimal"):
         return exact_decimal(cell, field.type)
-    return F.substring(cell, 1, field.width) if rules.cut_text else cell
+    raise ValueError(f"feeds cannot deliver {field.name} as {field.type}")
 
 
 def unconvertible(cell: Column, value: Column, rules: LoadRules) -> Column:
@@ -50,39 +52,49 @@ def clean_records(arrivals: DataFrame, feed: Feed, channel: str) -> DataFrame:
         ),
     )
 
-    raw = {name: F.col(f"raw.{name}") for name in spec.data_columns}
     is_record = F.col("record_no").isNotNull()
-    failed, cut = {}, {}
-    for field in spec.data_fields:
-        cell, value = raw[field.name], F.col(field.name)
-        if field.type != "string":
-            fault = unconvertible(cell, value, rules)
-        elif rules.cut_text:
-            cut[field.name], fault = F.length(cell) > field.width, F.lit(False)
-        else:
-            fault = F.length(cell) > field.width
-        if field.name in spec.key:
-            fault = fault | (is_record & value.isNull())
-        failed[field.name] = fault
-
-    if feed.keyless:
-        # Visits are hashed as they were sent, after a null in the place of the id to come.
-        md5_hash = fingerprint([(F.lit(None), False), *((cell, True) for cell in raw.values())])
-    else:
-        md5_hash = row_fingerprint(spec)
+    failed = {field.name: is_record & _fails(field, spec, rules) for field in spec.data_fields}
+    cuttable = [field for field in spec.data_fields if field.width and rules.cut_text]
+    cut = {field.name: _is_over_wide(field) for field in cuttable}
     checked = typed.withColumns(
         {"failed_columns": names_where(failed), "cut_columns": names_where(cut)}
     )
+
     rejected = (F.size("failed_columns") > 0) | ~is_record
-    raw_key = F.array(*(raw[name] for name in spec.key if name in raw)).cast("array<string>")
+    key_cells = [] if feed.keyless else [_raw(name) for name in spec.key]
     original = F.coalesce("sent_text", F.to_json("sent_object"))
     return checked.select(
         *kept,
         *spec.data_columns,
-        md5_hash.alias("md5_hash"),
+        _hash(feed).alias("md5_hash"),
         "failed_columns",
         "cut_columns",
         rejected.alias("rejected"),
-        raw_key.alias("raw_key"),
+        F.array(*key_cells).cast("array<string>").alias("raw_key"),
         F.when(rejected | (F.size("cut_columns") > 0), original).alias("original"),
     )
+
+
+def _raw(name: str) -> Column:
+    return F.col(f"raw.{name}")
+
+
+def _is_over_wide(field: Field) -> Column:
+    return F.length(_raw(field.name)) > field.width
+
+
+def _fails(field: Field, spec: TableSpec, rules: LoadRules) -> Column:
+    value = F.col(field.name)
+    if field.type == "string":
+        unfit = F.lit(False) if rules.cut_text else _is_over_wide(field)
+    else:
+        unfit = unconvertible(_raw(field.name), value, rules)
+    return unfit | value.isNull() if field.name in spec.key else unfit
+
+
+def _hash(feed: Feed) -> Column:
+    if not feed.keyless:
+        return row_fingerprint(feed.staging)
+    # Visits are hashed as they were sent, after a null in the place of the id to come.
+    cells = [(_raw(name), True) for name in feed.staging.data_columns]
+    return fingerprint([(F.lit(None), False), *cells])

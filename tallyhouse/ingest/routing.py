@@ -50,7 +50,7 @@ def route_records(
 
 def _route_keyless(records: DataFrame, staged: DataFrame) -> DataFrame:
     """A visit is new in the first load that brings its hash, however often that load repeats it."""
-    staged_hashes = narrowed_to(staged, records, ["md5_hash"], records.count()).select("md5_hash")
+    staged_hashes = narrowed_to(staged, records, ["md5_hash"]).select("md5_hash")
     first_loads = (
         records.where(~F.col("rejected"))
         .groupBy("md5_hash")

@@ -14,13 +14,14 @@ MAX_FILTERED_KEYS = 50_000_000
 
 
 def narrowed_to(
-    table: DataFrame, batch: DataFrame, on: Sequence[str], batch_rows: int
+    table: DataFrame, batch: DataFrame, on: Sequence[str], batch_rows: int | None = None
 ) -> DataFrame:
     """The table without most of the rows that match nothing in a batch, ahead of an exact join.
 
-    A summary of the batch's keys filters the table as it is scanned. Its size follows from
-    ``batch_rows`` alone, however wide the keys are. For a larger batch the table is left whole.
+    A summary of the batch's keys filters the table as it is scanned. Its size follows from the
+    batch's rows alone, which are counted unless given. For a larger batch the table is left whole.
     """
+    batch_rows = batch.count() if batch_rows is None else batch_rows
     key_hash = F.xxhash64(*on).alias("_sought")
     hashed, sought = table.select("*", key_hash), batch.select(key_hash)
     if batch_rows <= MAX_HASHED_KEYS:

@@ -45,7 +45,7 @@ def complete_sales(store: TableStore, halves: DataFrame) -> Folders:
     order_folders = [*store.folders(SEEN_ORDERS), *_only(arrived, "order")]
     items = store.read(WAITING_ITEMS, [*store.folders(WAITING_ITEMS), *_only(arrived, "item")])
 
-    orders = narrowed_to(store.read(SEEN_ORDERS, order_folders), items, ["OrderID"], items.count())
+    orders = narrowed_to(store.read(SEEN_ORDERS, order_folders), items, ["OrderID"])
     seen = orders.select("OrderID", *_FROM_ORDER, F.lit("complete").alias("state"))
     lines = lookup(items.drop(*_FROM_ORDER), seen, "OrderID").fillna({"state": "waiting"})
     kept = lines.where((F.col("state") == "waiting") | F.col("TimeKey").isNotNull())

@@ -94,4 +94,5 @@ def merge_stream(
         return {spec: folders}
 
     run_into_store(updates, store, apply, pace, "update")
-    return merge(store.read(spec))
+    stored = store.read(spec)
+    return merge(stored) if len(store.folders(spec)) > 1 else stored

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import absent_rows
+from tallyhouse.operators.narrowing import narrowed_to
 from tallyhouse.schema import FACT_SALES
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import TableStore
@@ -23,13 +24,16 @@ def year_month() -> Column:
 def sales_staged_after(items: DataFrame, orders: DataFrame, seen: Mapping[str, str]) -> DataFrame:
     """The sales rows whose item or order was loaded after the last stamp ``seen`` of its table.
 
-    Both joins have one side cut down to the new loads by a filter that reaches its scan.
+    Both joins have one side cut down to the new loads by a filter that reaches its scan. That side
+    in turn filters the other, so that the whole history is not shuffled for every refresh.
     """
     if seen.keys() != {"items", "orders"}:
         return fact_sales(items, orders)
     is_new_item, is_new_order = (F.col(_STAMP) > seen[name] for name in ("items", "orders"))
-    new_items = fact_sales(items.where(is_new_item), orders)
-    return new_items.union(fact_sales(items.where(~is_new_item), orders.where(is_new_order)))
+    new_items, new_orders = items.where(is_new_item), orders.where(is_new_order)
+    their_orders = narrowed_to(orders, new_items, ["order_id"])
+    early_items = narrowed_to(items.where(~is_new_item), new_orders, ["order_id"])
+    return fact_sales(new_items, their_orders).union(fact_sales(early_items, new_orders))
 
 
 def _last_stamps(**tables: DataFrame) -> dict[str, str]:
