@@ -65,8 +65,6 @@ class FeedLoader:
             (feed.staging, feed.archive),
             lambda spec: opening.existing_paths(spec) if opening else (),
         )
-        noted = (load for note in self.store.notes() for load in note.get("loads", ()))
-        self._finished = [LoadResult(**load) for load in noted]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The feed's staging table, archive, quarantine or record log."""
@@ -82,7 +80,8 @@ class FeedLoader:
 
     def history(self) -> list[LoadResult]:
         """Every finished load, failed and empty ones included, by ``load_id``."""
-        return sorted(self._finished, key=lambda load: load.load_id)
+        finished = (LoadResult(**load) for load in self.store.last_noted("loads", []))
+        return sorted(finished, key=lambda load: load.load_id)
 
     def load(self, inbox: Inbox, loads_per_commit: int = LOADS_PER_COMMIT) -> list[LoadResult]:
         """Apply the feed's unfinished loads in ``load_id`` order and return their results.
@@ -129,11 +128,11 @@ class FeedLoader:
         results = self._count(loads, self.store.read(feed.record_log, written))
         tables = {"staging": feed.staging, "archive": feed.archive, "quarantine": feed.quarantine}
         appended = {spec: [folders[name]] for name, spec in tables.items() if name in folders}
+        # Every commit repeats the whole history, so that a run has only the last one to read.
         self.store.commit(
             append={**appended, feed.record_log: written},
-            note={"loads": [asdict(result) for result in results]},
+            note={"loads": [asdict(result) for result in (*self.history(), *results)]},
         )
-        self._finished += results
         for result in results:
             _report(result)
         return results

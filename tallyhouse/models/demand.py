@@ -14,9 +14,10 @@ from tallyhouse.functions.dates import SEASONS, month_index, month_start, season
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.frames import small_frame
+from tallyhouse.reports.categories import category_totals
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Tables
-from tallyhouse.warehouse.views import sales_lines, with_category
+from tallyhouse.warehouse.views import sales_lines
 
 MIN_HISTORY_MONTHS = 12
 # A fitted value below this is negative or rounding noise, and is reported as 0.
@@ -30,11 +31,7 @@ def _season_of(month: int) -> int:
 
 def forecast_demand(lines: DataFrame, products: DataFrame, horizon: int = 6) -> DataFrame:
     """Each category's expected lines in the ``horizon`` months after the last sale."""
-    counts = materialize(
-        with_category(lines, products)
-        .groupBy("category", month_index(day_of("ordered_at")).alias("month"))
-        .agg(F.count("*").alias("lines"))
-    )
+    counts = materialize(category_totals(lines, products, month=month_index(day_of("ordered_at"))))
     first, last = counts.agg(F.min("month"), F.max("month")).first()
     history = range(0) if first is None else range(first, last + 1)
     if len(history) < MIN_HISTORY_MONTHS:
@@ -46,7 +43,7 @@ def forecast_demand(lines: DataFrame, products: DataFrame, horizon: int = 6) ->
     middle = [fmean(months) for months in months_of]
     spread = sum((month - middle[_season_of(month)]) ** 2 for month in history)
 
-    season, sold = season_number(F.col("month") % 12 + 1) - 1, F.col("lines")
+    season, sold = season_number(F.col("month") % 12 + 1) - 1, F.col("line_count")
     from_middle = F.col("month") - F.get(F.lit(middle), season)
     levels = [total(F.when(season == number, sold)) / len(months_of[number]) for number in seasons]
     fits = counts.groupBy("category").agg(

@@ -14,35 +14,40 @@ from tallyhouse.warehouse.views import sales_lines, with_category
 _MONTH_NUMBERS = range(1, 13)
 
 
+def category_totals(lines: DataFrame, products: DataFrame, **by: Column) -> DataFrame:
+    """The ``line_count`` and ``revenue`` of each category, split by any further named columns.
+
+    Lines are added up per product before the catalogue is joined, so a best seller is no hot key.
+    """
+    per_product = (
+        lines.withColumns(by)
+        .groupBy("product_id", *by)
+        .agg(F.count("*").alias("line_count"), total("price").alias("revenue"))
+    )
+    return (
+        with_category(per_product, products)
+        .groupBy("category", *by)
+        .agg(F.sum("line_count").alias("line_count"), F.sum("revenue").alias("revenue"))
+    )
+
+
 def monthly_category_shares(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines and revenue per category and month of the year, with the month's share of revenue."""
     revenue = F.col("revenue")
     category_revenue = F.sum(revenue).over(Window.partitionBy("category"))
-    return (
-        with_category(lines, products)
-        .groupBy("category", F.month("ordered_at").alias("month_number"))
-        .agg(F.count("*").alias("line_count"), total("price").alias("revenue"))
-        .select(
-            "category",
-            "month_number",
-            season(F.col("month_number")).alias("season"),
-            "line_count",
-            revenue,
-            F.try_divide(revenue, category_revenue).alias("category_share"),
-        )
+    return category_totals(lines, products, month_number=F.month("ordered_at")).select(
+        "category",
+        "month_number",
+        season(F.col("month_number")).alias("season"),
+        "line_count",
+        revenue,
+        F.try_divide(revenue, category_revenue).alias("category_share"),
     )
 
 
 def leading_categories(lines: DataFrame, products: DataFrame, count: int = 3) -> DataFrame:
     """The categories with the highest revenue, and their share of all revenue."""
-    per_product = lines.groupBy("product_id").agg(
-        F.count("*").alias("line_count"), total("price").alias("revenue")
-    )
-    per_category = materialize(
-        with_category(per_product, products)
-        .groupBy("category")
-        .agg(F.sum("line_count").alias("line_count"), F.sum("revenue").alias("revenue"))
-    )
+    per_category = materialize(category_totals(lines, products))
     best_first = [F.desc("revenue"), "category"]
     share = F.try_divide("revenue", grand_total(per_category, "revenue"))
     return (
@@ -58,14 +63,12 @@ def leading_categories(lines: DataFrame, products: DataFrame, count: int = 3) ->
 
 def seasonal_shapes(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's peak month, and how its twelve monthly counts correlate with all others'."""
-    month = F.month("ordered_at")
+    line_count = F.col("line_count")
+    per_month = [total(F.when(F.col("month") == number, line_count)) for number in _MONTH_NUMBERS]
     shapes = materialize(
-        with_category(lines, products)
+        category_totals(lines, products, month=F.month("ordered_at"))
         .groupBy("category")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.array(*(F.count_if(month == number) for number in _MONTH_NUMBERS)).alias("own"),
-        )
+        .agg(F.sum(line_count).alias("line_count"), F.array(*per_month).alias("own"))
     )
     own, others = F.col("own"), F.col("others")
     overall = shapes.agg(F.array(*(F.sum(own[number - 1]) for number in _MONTH_NUMBERS))).scalar()
@@ -96,14 +99,15 @@ def _co_moment(left: Column, right: Column) -> Column:
 
 def fall_shortfalls(lines: DataFrame, products: DataFrame, count: int = 3) -> DataFrame:
     """Per ``user_state``, the categories whose fall revenue lags their other seasons' mean most."""
-    in_fall, price = season(F.month("ordered_at")) == "Fall", F.col("price")
+    by = {"user_state": F.col("user_state"), "in_fall": season(F.month("ordered_at")) == "Fall"}
+    in_fall, revenue = F.col("in_fall"), F.col("revenue")
     lag = F.col("other_revenue") - 3 * F.col("fall_revenue")
     lagging = (
-        with_category(lines, products)
+        category_totals(lines, products, **by)
         .groupBy("user_state", "category")
         .agg(
-            total(F.when(in_fall, price)).alias("fall_revenue"),
-            total(F.when(~in_fall, price)).alias("other_revenue"),
+            total(F.when(in_fall, revenue)).alias("fall_revenue"),
+            total(F.when(~in_fall, revenue)).alias("other_revenue"),
         )
         .where(lag > 0)
     )

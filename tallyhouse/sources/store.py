@@ -32,7 +32,9 @@ class TableStore:
         self.spark = spark
         self.root = posixpath.join(*root)
         self._commits = Location(spark, self.root, "_commits")
-        self.version = sum(name.endswith(".json") for name in self._commits.names())
+        names = self._commits.names()
+        kept = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        self._oldest, self.version = min(kept, default=1), max(kept, default=0)
         self._manifest = self._load(self.version) if self.version else {"tables": {}, "note": {}}
 
     def __contains__(self, spec: TableSpec) -> bool:
@@ -44,8 +46,8 @@ class TableStore:
         return self._manifest["note"]
 
     def notes(self) -> Iterator[dict[str, Any]]:
-        """The notes of all commits, latest first."""
-        for version in range(self.version, 0, -1):
+        """The notes of the commits whose manifests have been kept, latest first."""
+        for version in range(self.version, self._oldest - 1, -1):
             yield self.note if version == self.version else self._load(version)["note"]
 
     def last_noted(self, name: str, default: Any = None) -> Any:

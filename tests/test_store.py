@@ -52,6 +52,17 @@ def test_compacting_keeps_rows_and_notes_and_frees_the_old_folders(spark, tmp_pa
     assert store.last_noted("batch_id") == 7
 
 
+def test_old_manifests_can_be_expired(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for run in (1, 2):
+        store.commit(note={"run": run})
+    min(tmp_path.glob("_commits/*.json")).unlink()
+
+    TableStore(spark, str(tmp_path)).commit(note={"run": 3})
+
+    assert list(TableStore(spark, str(tmp_path)).notes()) == [{"run": 3}, {"run": 2}]
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.commit(note={"by": "first"})
