@@ -1,7 +1,5 @@
 """How likely a web visit is to end in a purchase: a logistic regression."""
 
-import math
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -9,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import flag_value
+from tallyhouse.models.browsing import BROWSING_MEASURES, log_measure
 from tallyhouse.models.linear import ModelStore, fit, with_features
 from tallyhouse.sources.scratch import materialize, output_root
 from tallyhouse.sources.tables import Tables
@@ -18,17 +17,6 @@ MODEL_NAME = "purchase_intent_model"
 # Visits whose id starts with one of these digits, about a quarter, are held out for testing.
 TEST_DIGITS = ("0", "1", "2", "3")
 
-BROWSING_MEASURES = (
-    "administrative",
-    "administrative_duration",
-    "informational",
-    "informational_duration",
-    "product_related",
-    "product_related_duration",
-    "bounce_rates",
-    "exit_rates",
-    "page_values",
-)
 _LABELS = (
     "visit_month",
     "operating_systems",
@@ -40,12 +28,6 @@ _LABELS = (
 )
 
 
-def log_measure(name: str) -> Column:
-    """``ln(1 + x)``, which tames long tails; null unless the measure is finite and not negative."""
-    value = F.col(name)
-    return F.when((value >= 0) & (value < math.inf), F.log1p(value))
-
-
 def _with_visit_features(sessions: DataFrame) -> DataFrame:
     inputs = {name: log_measure(name) for name in (*BROWSING_MEASURES, "special_day")}
     inputs |= {name: F.upper(F.col(name).cast("string")) for name in _LABELS}

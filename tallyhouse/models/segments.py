@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.models.purchase_intent import BROWSING_MEASURES, log_measure
+from tallyhouse.models.browsing import BROWSING_MEASURES, log_measure
 from tallyhouse.sources.scratch import materialize, output_root
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import Tables
@@ -33,7 +33,8 @@ class Segments:
         if not any(scales):
             # No measure varies, so there is one segment, at the origin.
             return cls(means=scales, scales=scales, centres=[scales])
-        points = measures.select(array_to_vector(_point(means, scales)).alias("features"))
+        features = array_to_vector(F.array(*BROWSING_MEASURES)).alias("features")
+        points = _standardised(measures, means, scales).select(features)
         model = KMeans(k=count, seed=seed, maxIter=50, tol=0.005).fit(points)
         return cls(means, scales, sorted(centre.tolist() for centre in model.clusterCenters()))
 
@@ -47,15 +48,16 @@ class Segments:
 
     def assign(self, measures: DataFrame) -> DataFrame:
         """The ``segment`` with the nearest centre, for each row of :func:`log_measures`."""
+        point = [F.col(name) for name in BROWSING_MEASURES]
 
-        def squared_distance(centre: Column) -> Column:
-            squares = F.zip_with("point", centre, lambda a, b: (a - b) * (a - b))
-            return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+        def squared_distance(centre: list[float]) -> Column:
+            offsets = [own - other for own, other in zip(point, centre, strict=True)]
+            return sum(offset * offset for offset in offsets)
 
         nearest = F.array_position("distances", F.array_min("distances")) - 1
         return (
-            measures.withColumn("point", _point(self.means, self.scales))
-            .withColumn("distances", F.transform(F.lit(self.centres), squared_distance))
+            _standardised(measures, self.means, self.scales)
+            .withColumn("distances", F.array(*map(squared_distance, self.centres)))
             .select("event_id", nearest.cast("int").alias("segment"))
         )
 
@@ -70,9 +72,9 @@ def _inverse_spread(name: str) -> Column:
     return F.when(F.min(name) < F.max(name), 1 / F.stddev_pop(name)).otherwise(0.0)
 
 
-def _point(means: list[float], scales: list[float]) -> Column:
-    measures = zip(BROWSING_MEASURES, means, scales, strict=True)
-    return F.array(*((F.col(name) - mean) * scale for name, mean, scale in measures))
+def _standardised(measures: DataFrame, means: list[float], scales: list[float]) -> DataFrame:
+    steps = zip(BROWSING_MEASURES, means, scales, strict=True)
+    return measures.withColumns({name: (F.col(name) - mean) * scale for name, mean, scale in steps})
 
 
 def session_segments(

@@ -10,6 +10,7 @@ import pytest
 from tallyhouse import schema
 from tallyhouse.jobs import JOBS
 from tallyhouse.models import delivery_time, purchase_intent, recommendations
+from tallyhouse.models.browsing import BROWSING_MEASURES
 from tallyhouse.models.linear import ModelStore
 from tallyhouse.models.segments import Segments, log_measures, session_segments
 from tallyhouse.sources.store import TableStore
@@ -77,7 +78,7 @@ def test_segments_are_tight_and_can_be_assigned_again(spark, sample_dir, tmp_pat
     measures = {
         row["event_id"]: values
         for row in read_rows(sample_dir, schema.STAGE_SESSIONS)
-        if None not in (values := [row[name] for name in purchase_intent.BROWSING_MEASURES])
+        if None not in (values := [row[name] for name in BROWSING_MEASURES])
         and min(values) >= 0
     }
     ids, segments, sizes = map(np.array, zip(*tuples_of(result), strict=True))
@@ -95,7 +96,7 @@ def test_segments_are_tight_and_can_be_assigned_again(spark, sample_dir, tmp_pat
 
 
 def test_equal_visits_form_one_segment_and_unsound_ones_none(spark, tmp_path):
-    visit = dict.fromkeys(purchase_intent.BROWSING_MEASURES, 1)
+    visit = dict.fromkeys(BROWSING_MEASURES, 1)
     changes = [{}, {}, *({"exit_rates": odd} for odd in (None, -1, math.nan, math.inf))]
     visits = [visit | change | {"event_id": str(number)} for number, change in enumerate(changes)]
     add_rows(tmp_path, schema.STAGE_SESSIONS, visits)
