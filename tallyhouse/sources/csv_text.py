@@ -16,21 +16,20 @@ _CELL = rf'((?:"{QUOTED_TEXT}")?+[^,]*+),'
 
 
 def split_cells(line: Column) -> Column:
-    """The cells of a line, with their quotes still on."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", -1))
+    """The values of a line's cells. Most lines hold no quote, and are simply split at commas."""
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
+    values = F.transform(cells, _unquote)
+    return F.when(line.contains('"'), values).otherwise(F.split(line, ",", -1))
 
 
-def unquote(cell: Column) -> Column:
-    """A cell's value: without its enclosing quotes, and with doubled quotes made single."""
+def _unquote(cell: Column) -> Column:
     inside = F.regexp_replace(cell, rf'^"({QUOTED_TEXT})"?', "$1")
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
 def header_names(header: Column) -> Column:
     """The names in a header line. A null or empty header has none."""
-    names = F.transform(split_cells(header), lambda cell: unquote(cell))
-    return F.when(header != "", names).otherwise(F.array().cast("array<string>"))
+    return F.when(header != "", split_cells(header)).otherwise(F.array().cast("array<string>"))
 
 
 def csv_records(
@@ -60,7 +59,5 @@ def csv_records(
         .join(layouts, [name for name in headers.columns if name in lines.columns])
         .withColumn("_cells", split_cells(F.col("line_text")))
     )
-    cells = {
-        name: unquote(F.get("_cells", F.get("_slots", place))) for place, name in enumerate(columns)
-    }
+    cells = {name: F.get("_cells", F.get("_slots", place)) for place, name in enumerate(columns)}
     return bound.withColumns(cells).drop("_cells", "_slots")
