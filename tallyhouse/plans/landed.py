@@ -3,6 +3,7 @@
 import logging
 import posixpath
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def read_landed_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: str = "users"
 ) -> DataFrame:
     """Land a feed's waiting CSV loads as files, and read their raw records back in file order."""
-    landing = Landing(spark, posixpath.join(output_root(spark, output_dir), "landing"), feed)
+    landing = _fresh_landing(spark, output_root(spark, output_dir), feed)
     landing.write_csv(Inbox.from_tables(Tables(spark, data_dir), [CSV]))
     columns, inbox = FEEDS[feed].staging.data_columns, landing.inbox()
     if inbox.lines is None:
@@ -68,7 +69,7 @@ def read_landed_json(
     Files that are not wholly an array of objects are published as ``unreadable_files``.
     """
     root = output_root(spark, output_dir)
-    landing = Landing(spark, posixpath.join(root, "landing"), feed)
+    landing = _fresh_landing(spark, root, feed)
     landing.write_json(Inbox.from_tables(Tables(spark, data_dir), [JSON]))
     columns, inbox = FEEDS[feed].staging.data_columns, landing.inbox()
     if inbox.payloads is None:
@@ -84,5 +85,12 @@ def read_landed_json(
     return arrivals.where(is_record).select("payload_id", "record_no", "load_id", *columns)
 
 
+def _fresh_landing(spark: SparkSession, root: str, feed: str) -> Landing:
+    """A landing folder for this run alone, so that the files of a stopped run are never read."""
+    landing_dir = posixpath.join(root, f"landing-{uuid4().hex}")
+    logger.info("landing %s in %s", feed, landing_dir)
+    return Landing(spark, landing_dir, feed)
+
+
 def _no_records(spark: SparkSession, position: str, columns: Sequence[str]) -> DataFrame:
     return small_frame(spark, [], ", ".join([position, *(f"{name} string" for name in columns)]))

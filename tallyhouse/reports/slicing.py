@@ -80,7 +80,8 @@ def _filtered_lines(tables: Tables, needed: set[str], filters: Filters) -> DataF
     def keep(rows: DataFrame, slicers: Sequence[str]) -> DataFrame:
         for name in slicers:
             if name in filters:
-                rows = rows.where(F.col(name).isin(list(filters[name])))
+                column, values = F.col(name), list(filters[name])
+                rows = rows.where(column.isin(values) | (column.isNull() & (None in values)))
         return rows
 
     month = F.month("ordered_at")

@@ -46,6 +46,9 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self.path(spec)
+        if self._paths(spec) != [path]:
+            # A file stream over a store would also read the folders that were never committed.
+            raise ValueError(f"cannot stream {spec.name} from a store; name a plain data folder")
         if Location(self.spark, path).is_file():
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             folder, name = posixpath.split(path)

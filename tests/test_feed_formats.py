@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.plans.landed import UNREADABLE_FILES, load_landed_feeds, read_landed_json
+from tallyhouse.quality.feed_checks import schema_drift
 from tallyhouse.schema import FEED_LOADS, JSON_PAYLOADS
 from tallyhouse.sources.csv_text import csv_records
 from tallyhouse.sources.inbox import CSV, Inbox
@@ -96,6 +97,19 @@ def test_each_landed_file_has_its_own_header(spark, tmp_path):
     ]
 
 
+def test_drift_is_judged_across_the_headers_of_a_landed_load(spark, tmp_path):
+    land(tmp_path, "users/csv/load_id=1/1.csv", "user_name,customer_city,customer_state\na,b,c\n")
+    land(tmp_path, "users/csv/load_id=1/2.csv", "user_name,customer_city,note\nd,e\n")
+    land(tmp_path, "users/json/load_id=2/1.json", "[]")
+
+    drift = schema_drift(Landing(spark, str(tmp_path), "users").inbox())
+
+    assert tuples_of(drift) == [
+        (1, "users", "csv", 2, 1, ["customer_state", "customer_zip_code"], ["note"]),
+        (2, "users", "json", 0, 0, [], []),
+    ]
+
+
 def test_landed_csv_files_hold_the_lines_in_order(spark, sample_dir, tmp_path):
     Landing(spark, str(tmp_path), "orders").write_csv(Inbox.from_tables(Tables(spark, sample_dir)))
 

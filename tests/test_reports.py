@@ -71,6 +71,12 @@ def test_sales_can_be_sliced_by_other_columns(spark, odd_dir, by):
     assert_same_rows(sliced, run_sql(odd_dir, with_shared_definitions(expected)))
 
 
+def test_a_filter_can_keep_the_unknown_state(spark, odd_dir):
+    sliced = slice_sales(spark, odd_dir, ["user_state"], {"user_state": [None, "SUL"]})
+
+    assert tuples_of(sliced, "rolled_up", "user_state") == [(0, None), (0, "SUL"), (1, None)]
+
+
 def test_an_unknown_slicer_is_refused(spark, odd_dir):
     with pytest.raises(ValueError, match="payment_type"):
         slice_sales(spark, odd_dir, ["payment_type"])

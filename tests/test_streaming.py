@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse import schema
 from tallyhouse.ingest.feeds import ORDERS
+from tallyhouse.ingest.loader import FeedLoader
 from tallyhouse.jobs import JOBS
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import Tables
@@ -99,3 +100,10 @@ def test_lines_that_follow_a_finished_load_stop_the_stream(spark, tmp_path):
 
     with pytest.raises(StreamingQueryException, match="load 1 got more lines"):
         stream_ingest_orders(spark, data, root)
+
+
+def test_a_store_is_refused_as_the_source_of_a_stream(spark, tmp_path):
+    FeedLoader(spark, str(tmp_path), ORDERS)
+
+    with pytest.raises(ValueError, match="from a store"):
+        Tables(spark, tmp_path).stream(ORDERS.staging)
