@@ -35,6 +35,12 @@ class Location:
         entries = self._system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def rename(self, name: str) -> None:
+        """Give this file another name in its folder. That name must be free."""
+        target = Location(self._spark, posixpath.dirname(self.path), name)
+        if target.exists() or not self._system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(target.path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._hadoop_path)
         try:
@@ -50,5 +56,4 @@ class Location:
             stream.write(bytearray(content.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft._hadoop_path, self._hadoop_path):
-            raise FileExistsError(self.path)
+        draft.rename(posixpath.basename(self.path))
