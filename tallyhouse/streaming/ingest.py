@@ -1,7 +1,5 @@
 """Loading CSV feeds continuously, by the same rules and into the same tables as the batch loads."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,19 +15,27 @@ from tallyhouse.streaming.sinks import CATCH_UP, Pace, run_batches
 def ingest_stream(tables: Tables, root: str, feed: Feed, pace: Pace = CATCH_UP) -> FeedLoader:
     """Load a feed's CSV loads as their lines appear, and return its loader.
 
-    A load must be listed in ``feed_loads`` before its lines land, and they must land together. The
-    staging table is the stream's only state. A batch that comes again after a stop changes nothing,
-    because the loader skips finished loads.
+    A load must be listed in ``feed_loads`` before its lines land, and they must land together. A
+    batch only tells how far loads have arrived. Each of them is then read whole from the table, so
+    no pace can cut one. The staging table is the stream's only state, and a batch that comes again
+    after a stop changes nothing, because the loader skips finished loads.
     """
     loader = FeedLoader(tables.spark, root, feed, tables)
 
-    def load(lines: DataFrame, _: int) -> None:
-        inbox = replace(Inbox.from_tables(tables, [CSV]).of_feeds(feed.name), lines=lines)
-        per_load = lines.where(F.col("line_text") != "").groupBy("load_id").count()
-        arrived = dict(per_load.join(inbox.loads, "load_id", "left_semi").collect())
-        for finished in loader.history():
-            if arrived.pop(finished.load_id, finished.records) != finished.records:
-                raise ValueError(f"load {finished.load_id} got more lines after it was finished")
+    def load(batch: DataFrame, _: int) -> None:
+        inbox, load_id = Inbox.from_tables(tables, [CSV]).of_feeds(feed.name), F.col("load_id")
+        seen = batch.select(load_id).distinct().join(inbox.loads, "load_id", "left_semi").collect()
+        if not seen:
+            return
+        finished = {load.load_id: load.records for load in loader.history()}
+        settled = finished.keys() - {row.load_id for row in seen}
+        # Files come in any order, so earlier loads that no batch has shown yet are due as well.
+        due = inbox.loads.where((load_id <= max(seen).load_id) & ~load_id.isin(settled))
+        lines = inbox.of_loads([row.load_id for row in due.select(load_id).collect()]).lines
+        arrived = dict(lines.where(F.col("line_text") != "").groupBy(load_id).count().collect())
+        for each in arrived.keys() & finished.keys():
+            if arrived.pop(each) != finished[each]:
+                raise ValueError(f"load {each} got more lines after it was finished")
         if arrived:
             loader.load(inbox.of_loads(list(arrived)))
 
