@@ -6,13 +6,16 @@ from pyspark.sql import SparkSession
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
+# Streaming keys never expire, so their state belongs on disk rather than on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 RECOMMENDED_SETTINGS = {
     # Joins on hot keys rely on adaptive execution to split their oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streaming keys never expire, so their state belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
     # Feeds and tables are processed side by side, with more compiled code than the default holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes wide plans slow to build.

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.schema import TableSpec
+from tallyhouse.session import STATE_ON_DISK
 from tallyhouse.sources.store import Folders, TableStore
 
 # A merged table is rewritten as one folder once it has more than this many.
@@ -93,6 +94,9 @@ def merge_stream(
             folders = [store.write(spec, merge(store.read(spec, folders)))]
         return {spec: folders}
 
+    # These aggregates have a key per order or buyer. A session's own choice of store stands.
+    for name, value in STATE_ON_DISK.items():
+        store.spark.conf.set(name, store.spark.conf.get(name, value))
     run_into_store(updates, store, apply, pace, "update")
     stored = store.read(spec)
     return merge(stored) if len(store.folders(spec)) > 1 else stored
