@@ -35,6 +35,10 @@ class Location:
         entries = self._system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
+
     def rename(self, name: str) -> None:
         """Give this file another name in its folder. That name must be free."""
         target = Location(self._spark, posixpath.dirname(self.path), name)

@@ -126,6 +126,17 @@ class TableStore:
         """Rewrite a table that many appends have spread over folders as one of well-sized files."""
         self.replace(spec, self.read(spec).hint("rebalance"))
 
+    def split_by_age(self, folders: Sequence[str]) -> tuple[list[str], list[str]]:
+        """Of folders from old to new, those to leave alone and the newest, which are due to merge.
+
+        A folder is due once those after it are half its size. Merging whatever is due keeps both
+        the folders, and the times that a row is rewritten, logarithmic in the size of the table.
+        """
+        sizes = [Location(self.spark, self.path(folder)).size() for folder in folders]
+        due = (place for place, size in enumerate(sizes) if size <= 2 * sum(sizes[place + 1 :]))
+        first = next(due, len(folders))
+        return list(folders[:first]), list(folders[first:])
+
     def unused_folders(self) -> list[str]:
         """Paths of replaced or never published data. They are listed for cleanup, not removed."""
         used = {name for table in self._manifest["tables"].values() for name in table["folders"]}

@@ -3,35 +3,41 @@
 Without a watermark, a stream-to-stream join would keep every item in its state for ever, and all
 items of one order in one partition. Here only the items that still wait for their order are kept,
 in a table, and each batch is an ordinary join that Spark can split.
+
+Seen orders and waiting items are stored by a hash bucket of the order id. A batch reads seen orders
+only in the buckets of items that its own orders leave unmatched, and rewrites waiting items only in
+the buckets that it touches. Small folders are merged as it goes.
 """
 
+from collections.abc import Collection
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import time_key
-from tallyhouse.functions.times import us_time
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.narrowing import narrowed_to
-from tallyhouse.schema import FACT_SALES, STAGE_ORDER_ITEMS, STAGE_ORDERS
-from tallyhouse.sources.scratch import output_root
+from tallyhouse.schema import FACT_SALES, STAGE_ORDER_ITEMS, STAGE_ORDERS, TableSpec
+from tallyhouse.sources.scratch import Scratch, output_root
 from tallyhouse.sources.store import Folders, TableStore
 from tallyhouse.sources.tables import Tables
 from tallyhouse.streaming.sinks import CATCH_UP, Pace, run_into_store
-from tallyhouse.warehouse.facts import as_sales_rows
+from tallyhouse.warehouse.facts import as_sales_rows, order_time_key
+
+# Part of the stored layout, so it must not change while a store is in use.
+BUCKETS = 32
 
-# Both halves of a sales row are kept in the fact's own columns, with the other half null.
-SEEN_ORDERS = replace(FACT_SALES, name="seen_orders", key=("OrderID",), foreign_keys=())
-WAITING_ITEMS = replace(FACT_SALES, name="waiting_items", foreign_keys=())
 _FROM_ORDER = ["UserID", "TimeKey"]
+SEEN_ORDERS = TableSpec(
+    "seen_orders", tuple(map(FACT_SALES.field, ["OrderID", *_FROM_ORDER])), key=("OrderID",)
+)
+WAITING_ITEMS = replace(FACT_SALES, name="waiting_items", foreign_keys=())
 
 
 def half_rows(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Items and orders as one stream of half-filled sales rows. Orders have no line number."""
-    placed_on = time_key(us_time("order_date").cast("date"))
-    headers = orders.select("order_id", "user_name", placed_on.alias("time_key"))
+    headers = orders.select("order_id", "user_name", order_time_key().alias("time_key"))
     return as_sales_rows(union_all([items, headers]))
 
 
@@ -40,25 +46,58 @@ def complete_sales(store: TableStore, halves: DataFrame) -> Folders:
 
     The items of an order without a readable time can never be completed, and stop waiting.
     """
-    half = F.when(F.col("LineItemNumber").isNull(), "order").otherwise("item")
-    arrived = store.write_split(FACT_SALES, halves.withColumn("half", half), "half")
-    order_folders = [*store.folders(SEEN_ORDERS), *_only(arrived, "order")]
-    items = store.read(WAITING_ITEMS, [*store.folders(WAITING_ITEMS), *_only(arrived, "item")])
-
-    orders = narrowed_to(store.read(SEEN_ORDERS, order_folders), items, ["OrderID"])
-    seen = orders.select("OrderID", *_FROM_ORDER, F.lit("complete").alias("state"))
-    lines = lookup(items.drop(*_FROM_ORDER), seen, "OrderID").fillna({"state": "waiting"})
-    kept = lines.where((F.col("state") == "waiting") | F.col("TimeKey").isNotNull())
-    written = store.write_split(FACT_SALES, kept, "state")
-    return {
-        SEEN_ORDERS: order_folders,
-        WAITING_ITEMS: _only(written, "waiting"),
-        FACT_SALES: [*store.folders(FACT_SALES), *_only(written, "complete")],
-    }
-
-
-def _only(folders: dict[str, str], name: str) -> list[str]:
-    return [folders[name]] if name in folders else []
+    is_order, has_order = F.isnull("LineItemNumber"), F.col("has_order")
+    with Scratch(store.spark) as scratch:
+        halves = scratch.materialize(halves)
+        orders = halves.where(is_order).select(*SEEN_ORDERS.columns)
+        items = scratch.materialize(_with_orders(halves.where(~is_order), orders))
+        unmatched = items.where(~has_order)
+        of_orders, of_unmatched = _rows_per_bucket(orders), _rows_per_bucket(unmatched)
+
+        earlier = store.read(SEEN_ORDERS, _folders(store, SEEN_ORDERS, of_unmatched))
+        earlier = narrowed_to(earlier, unmatched, ["OrderID"], sum(of_unmatched.values()))
+        woken = _folders(store, WAITING_ITEMS, of_orders | of_unmatched)
+        late = _with_orders(store.read(WAITING_ITEMS, woken), orders)
+        late = scratch.materialize(late.union(_with_orders(unmatched, earlier)))
+
+        settled, due = store.split_by_age(store.folders(FACT_SALES))
+        complete = items.union(late).where(F.isnotnull("TimeKey")).drop("has_order")
+        sales = store.read(FACT_SALES, due).unionByName(complete)
+        asleep = [folder for folder in store.folders(WAITING_ITEMS) if folder not in woken]
+        return {
+            FACT_SALES: [*settled, store.write(FACT_SALES, sales)],
+            WAITING_ITEMS: asleep + _write_buckets(store, WAITING_ITEMS, late.where(~has_order)),
+            SEEN_ORDERS: _add_orders(store, orders, of_orders),
+        }
+
+
+def _with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+    lines = lookup(items.drop(*_FROM_ORDER), orders.withColumn("found", F.lit(True)), "OrderID")
+    return lines.select(*FACT_SALES.columns, F.isnotnull("found").alias("has_order"))
+
+
+def _add_orders(store: TableStore, orders: DataFrame, buckets: Collection[int]) -> list[str]:
+    of_buckets = (_folders(store, SEEN_ORDERS, [bucket]) for bucket in buckets)
+    due = [folder for folders in of_buckets for folder in store.split_by_age(folders)[1]]
+    settled = [folder for folder in store.folders(SEEN_ORDERS) if folder not in due]
+    return settled + _write_buckets(store, SEEN_ORDERS, orders.union(store.read(SEEN_ORDERS, due)))
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("OrderID"), F.lit(BUCKETS)).alias("bucket")
+
+
+def _rows_per_bucket(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy(_bucket()).count().collect())
+
+
+def _folders(store: TableStore, spec: TableSpec, buckets: Collection[int]) -> list[str]:
+    return [folder for folder in store.folders(spec) if int(folder.rpartition("=")[2]) in buckets]
+
+
+def _write_buckets(store: TableStore, spec: TableSpec, rows: DataFrame) -> list[str]:
+    by_bucket = rows.select("*", _bucket()).hint("rebalance", "bucket")
+    return list(store.write_split(spec, by_bucket, "bucket").values())
 
 
 def stream_sales_lines(

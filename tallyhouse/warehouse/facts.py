@@ -1,11 +1,11 @@
 """The facts. They read staging only, so they can be built alongside the dimensions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tallyhouse import schema
 from tallyhouse.functions.dates import time_key
 from tallyhouse.functions.text import spaced
-from tallyhouse.functions.times import day_of
+from tallyhouse.functions.times import day_of, us_time
 from tallyhouse.operators.frames import conform
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
@@ -49,8 +49,15 @@ def order_headers(orders: DataFrame) -> DataFrame:
     return dated_orders(orders).select("order_id", "user_name", placed_on.alias("time_key"))
 
 
-def as_sales_rows(lines: DataFrame) -> DataFrame:
-    """Items that were joined to their :func:`order_headers`, as rows of the sales fact."""
+def order_time_key() -> Column:
+    """The day of a staged order as the fact keys it; null if its time cannot be read."""
+    return time_key(us_time("order_date").cast("date"))
+
+
+def as_sales_rows(
+    lines: DataFrame, spec: schema.TableSpec = schema.FACT_SALES, **more: Column
+) -> DataFrame:
+    """Items that were joined to their :func:`order_headers`, as rows of a sales fact."""
     values = {
         "OrderID": "order_id",
         "ProductID": "product_id",
@@ -61,4 +68,4 @@ def as_sales_rows(lines: DataFrame) -> DataFrame:
         "Price": "price",
         "ShippingCost": "shipping_cost",
     }
-    return conform(lines, schema.FACT_SALES, values)
+    return conform(lines, spec, values | more)

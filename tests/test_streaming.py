@@ -9,12 +9,19 @@ from tallyhouse import schema
 from tallyhouse.ingest.feeds import ORDERS
 from tallyhouse.ingest.loader import FeedLoader
 from tallyhouse.jobs import JOBS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sql_statements import statements
-from tallyhouse.streaming import sinks
+from tallyhouse.streaming import live_sales, sinks
 from tallyhouse.streaming.ingest import stream_ingest_orders
-from tallyhouse.streaming.live_sales import WAITING_ITEMS, stream_sales_lines
+from tallyhouse.streaming.live_sales import (
+    SEEN_ORDERS,
+    WAITING_ITEMS,
+    complete_sales,
+    half_rows,
+    stream_sales_lines,
+)
 from tallyhouse.streaming.sinks import Pace
 from tests.support.plain_jobs import loaded
 from tests.support.stops import stopped_at_commit
@@ -89,6 +96,35 @@ def test_streamed_loads_equal_batch_loads_across_a_stop(spark, odd_dir, tmp_path
     assert_same_rows(Tables(spark, root).order_archive, archived)
 
 
+def test_a_pace_of_single_files_cuts_no_load(spark, odd_dir, tmp_path):
+    data, root = str(tmp_path / "data"), str(tmp_path / "store")
+    for spec in (schema.FEED_LOADS, schema.STAGE_ORDERS):
+        add_rows(data, spec, read_rows(odd_dir, spec))
+    for part in range(3):
+        add_rows(data, schema.CSV_LINES, read_rows(odd_dir, schema.CSV_LINES)[part::3])
+    with stopped_at_commit(lambda store: store.version == 1, after=True):
+        stream_ingest_orders(spark, data, root, FILE_BY_FILE)
+
+    staged = stream_ingest_orders(spark, data, root, FILE_BY_FILE)
+
+    assert_same_rows(staged, loaded(odd_dir, "csv").staged["orders"])
+
+
+def test_live_sales_keep_few_folders_over_many_batches(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_sales, "BUCKETS", 2)
+    tables, store = Tables(spark, sample_dir), TableStore(spark, str(tmp_path))
+    halves = materialize(half_rows(tables.items, tables.orders))
+
+    for number in range(40):
+        batch = halves.where(f"pmod(hash(OrderID, LineItemNumber), 40) = {number}")
+        store.commit(replace=complete_sales(store, batch))
+
+        assert len(store.folders(schema.FACT_SALES)) <= 6
+        assert len(store.folders(SEEN_ORDERS)) <= 12 and len(store.folders(WAITING_ITEMS)) <= 2
+    expected = run_sql(sample_dir, statements()["build_fact_sales"])
+    assert_same_rows(store.read(schema.FACT_SALES), expected)
+
+
 def test_lines_that_follow_a_finished_load_stop_the_stream(spark, tmp_path):
     data, root = str(tmp_path / "data"), str(tmp_path / "store")
     load = {"load_id": 1, "feed": "orders", "channel": "csv", "header_line": "order_id"}
