@@ -4,23 +4,31 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014. The nu
 grows, and a chain of any length takes only a logarithmic number of steps in practice.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
 
 
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each ``node`` with the smallest node of its component as ``root``. Roots are not listed."""
-    links = materialize(
-        edges.where(F.col(one_end) != F.col(other_end)).select(
-            F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
-        )
+    links = edges.where(F.col(one_end) != F.col(other_end)).select(
+        F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.toDF("node", "root")
+    # Each step's table is removed as soon as the next one is written.
+    with ExitStack() as previous_step:
+        while True:
+            scratch = Scratch(edges.sparkSession)
+            links = scratch.materialize(links)
+            previous_step.close()
+            if _are_stars(links):
+                scratch.keep_until_exit()
+                return links.toDF("node", "root")
+            previous_step.enter_context(scratch)
+            links = _small_star(_large_star(links))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
