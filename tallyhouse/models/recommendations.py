@@ -1,8 +1,10 @@
 """Products to suggest to each buyer, from association rules.
 
-A rule says how strongly owning one product points to another: the share of the first one's orders
-that held both. Popularity is a rule too, with an empty antecedent that every buyer owns. A product
-scores as its strongest rule for the buyer.
+Every purchase votes for the *leaders* of its order: the few products in it that sell most often. A
+rule says how strongly owning one product points to another, as the share of the first one's orders
+in which it voted so. A product keeps its strongest rules, which makes both learning and suggesting
+linear in the purchases. Popularity is a rule too, with an empty antecedent that every buyer owns.
+A product scores as its strongest rule for the buyer.
 """
 
 import logging
@@ -13,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import has_text
 from tallyhouse.functions.times import day_of
-from tallyhouse.operators.baskets import repeated_pairs
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import join_leading, lookup
 from tallyhouse.operators.ordering import number_rows
@@ -32,6 +33,8 @@ logger = logging.getLogger(__name__)
 TEST_FROM = date(2024, 7, 1)
 # Orders added to the denominator of every rule, so that rarely sold products make weak rules.
 SHRINKAGE = 10
+LEADERS_PER_ORDER = 8
+RULES_PER_PRODUCT = 20
 # The antecedent of the popularity rules. No product has an empty id.
 ANYTHING = ""
 # This many popularity rules are broadcast. Buyers who need more get them by a shuffle.
@@ -47,51 +50,48 @@ _PURCHASE = ["user_name", "product_id"]
 
 def learn_rules(lines: DataFrame, owned: DataFrame) -> DataFrame:
     """Rules from ``antecedent`` to ``product_id``, with ``strength`` and ``rank`` by antecedent."""
-    directions = F.array(
-        *(
-            F.struct(
-                F.col(antecedent).alias("antecedent"),
-                F.col(product).alias("product_id"),
-                (F.col("shared") / (F.col(orders) + SHRINKAGE)).alias("strength"),
-            )
-            for antecedent, orders, product in (
-                ("item", "baskets", "partner"),
-                ("partner", "partner_baskets", "item"),
-            )
-        )
-    )
-    together = repeated_pairs(order_baskets(lines)).select(F.inline(directions))
-    all_buyers = owned.agg(F.count_distinct("user_name")).scalar()
-    popular = (
-        owned.groupBy("product_id")
+    members = order_baskets(lines).where((F.col("size") > 1) & (F.col("baskets") > 1))
+    leaders = top_per_group(members, ["basket"], [F.desc("baskets"), "item"], LEADERS_PER_ORDER)
+    leaders = leaders.select("basket", F.col("item").alias("product_id"))
+    together = (
+        lookup(members.withColumnRenamed("item", "antecedent"), leaders, "basket", "inner")
+        .where(F.col("antecedent") != F.col("product_id"))
+        .groupBy("antecedent", "product_id", "baskets")
         .count()
-        .select(F.lit(ANYTHING), "product_id", F.col("count") / all_buyers)
+        .where(F.col("count") > 1)
+        .withColumn("strength", F.col("count") / (F.col("baskets") + SHRINKAGE))
     )
-    rules = materialize(together.union(popular)).withColumn("descending", -F.col("strength"))
-    ranked = number_rows(rules, "rank", ["descending", "product_id"], ["antecedent"])
-    return materialize(ranked.drop("descending"))
+    strongest_first = [F.desc("strength"), "product_id"]
+    strongest = top_per_group(together, ["antecedent"], strongest_first, RULES_PER_PRODUCT)
+
+    all_buyers = owned.agg(F.count_distinct("user_name")).scalar()
+    popular = owned.groupBy("product_id").agg((-F.count("*")).alias("descending"))
+    popular = materialize(popular.withColumn("strength", -F.col("descending") / all_buyers))
+    popular = number_rows(popular, "rank", ["descending", "product_id"])
+    rules = [
+        strongest.withColumnRenamed("place", "rank"),
+        popular.withColumn("antecedent", F.lit(ANYTHING)),
+    ]
+    return materialize(union_all(rules).select("antecedent", "product_id", "strength", "rank"))
 
 
 def suggest(owned: DataFrame, rules: DataFrame, count: int = 5) -> DataFrame:
     """Each buyer's ``count`` best products among those that they do not own.
 
-    A buyer who owns n products finds ``count`` others in the first n + ``count`` rules of any
-    antecedent. Weaker rules cannot change the result, so they are not read.
+    A buyer who owns n products finds ``count`` others among the n + ``count`` most popular ones.
+    Less popular ones cannot change the result, so they are not read.
     """
     depths = owned.groupBy("user_name").agg((F.count("*") + count).alias("depth"))
-    from_owned = lookup(owned, depths, "user_name").withColumnRenamed("product_id", "antecedent")
-    from_anything = depths.withColumn("antecedent", F.lit(ANYTHING))
+    depths = depths.withColumn("antecedent", F.lit(ANYTHING))
+    popular = rules.where(F.col("antecedent") == ANYTHING)
 
     # Every buyer reads the head of the popularity rules, so it goes to them and not they to it.
-    head = rules.where((F.col("antecedent") == ANYTHING) & (F.col("rank") <= POPULAR_HEAD))
+    head = F.broadcast(popular.where(F.col("rank") <= POPULAR_HEAD))
     within_head = F.col("depth") <= POPULAR_HEAD
-    lengths = rules.groupBy("antecedent").agg(F.max("rank").alias("length"))
-    other_starts = lookup(
-        from_owned.unionByName(from_anything.where(~within_head)), lengths, "antecedent", "inner"
-    ).withColumn("depth", F.least("depth", "length"))
     met = [
-        join_leading(from_anything.where(within_head), F.broadcast(head), "antecedent"),
-        join_leading(other_starts, rules, "antecedent"),
+        join_leading(depths.where(within_head), head, "antecedent"),
+        join_leading(depths.where(~within_head), popular, "antecedent"),
+        lookup(owned.withColumnRenamed("product_id", "antecedent"), rules, "antecedent", "inner"),
     ]
 
     unowned = (

@@ -6,6 +6,7 @@ is the prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006
 
 Of the items that remain in a basket, any two with the same largest basket share both, and so are a
 result. The larger a basket, the fewer larger ones there are, and the less of its work is wasted.
+Only :func:`repeated_pairs` lists such pairs; the measures per item do without them.
 """
 
 from pyspark.sql import DataFrame
@@ -66,26 +67,62 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
     )
 
 
+def repeat_links(members: DataFrame) -> DataFrame:
+    """Few edges (``item``, ``partner``) that connect the same items as :func:`repeated_pairs`.
+
+    Two items in two baskets make a four-cycle in the graph of memberships. Each such cycle is found
+    from its corner of highest degree, as two paths to the opposite corner (Chiba and Nishizeki,
+    1985). A membership then costs the smaller degree of its two ends, however large the other is.
+    """
+    item, basket = (
+        F.struct(
+            F.col(degree).alias("degree"),
+            *(F.when(F.lit(name == kind), F.col(name)).alias(name) for name in ("item", "basket")),
+        )
+        for kind, degree in (("item", "baskets"), ("basket", "size"))
+    )
+    on_cycles = members.where((F.col("size") > 1) & (F.col("baskets") > 1))
+    down = on_cycles.select(F.greatest(item, basket), F.least(item, basket)).toDF("top", "middle")
+    onward = on_cycles.select(item, basket).union(on_cycles.select(basket, item))
+    paths = lookup(down, onward.toDF("middle", "end"), "middle", "inner")
+    paths = paths.where(F.col("end") < F.col("top"))
+    cycles = (
+        paths.groupBy("top", "end")
+        .agg(F.count("*").alias("paths"), F.min("middle.item").alias("least"))
+        .where(F.col("paths") > 1)
+    )
+    # If the corners are baskets, the items between them are linked; else the corners themselves.
+    ends = F.coalesce("middle.item", "top.item"), F.coalesce("least", "end.item")
+    links = lookup(paths, cycles, ["top", "end"], "inner").select(*ends)
+    return links.toDF("item", "partner").distinct()
+
+
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """For each item that shares a basket, the number of other items that it shares one with.
 
-    These are the rest of its largest basket, plus whatever its other baskets add to that.
+    These are the rest of its largest basket, plus whatever its other baskets add to that. Items
+    with the same baskets are twins, and one stands for them all. Items with the same largest
+    basket add nothing to each other, and are never paired.
     """
-    elsewhere = (
-        _meet(_outside_largest(members), members)
-        .where(F.col("largest") != F.col("partner_largest"))
-        .select("item", "partner", "largest.basket")
-        .distinct()
+    shared = members.where(F.col("size") > 1)
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2))
+    items = shared.groupBy("item", "largest").agg(F.array(*hashes).alias("basket_set"))
+    items = materialize(items)
+    twins = items.groupBy("basket_set").agg(
+        F.min("item").alias("item"), F.count("*").alias("twins")
     )
-    in_largest = members.select("basket", F.col("item").alias("partner"))
-    added = lookup(elsewhere, in_largest, ["basket", "partner"], "left_anti")
-    own = members.where((F.col("basket") == F.col("largest.basket")) & (F.col("size") > 1))
-    return (
-        own.select("item", (F.col("size") - 1).alias("neighbours"))
-        .union(added.select("item", F.lit(1)))
-        .groupBy("item")
-        .agg(F.sum("neighbours").alias("neighbours"))
+    delegates = materialize(lookup(shared, twins, "item", "inner"))
+
+    elsewhere = _meet_across_groups(delegates)
+    elsewhere = elsewhere.select("basket_set", "partner", "partner_twins", "largest.basket")
+    in_largest = delegates.select("basket", F.col("item").alias("partner"))
+    added = (
+        lookup(elsewhere.distinct(), in_largest, ["basket", "partner"], "left_anti")
+        .groupBy("basket_set")
+        .agg(F.sum("partner_twins").alias("added"))
     )
+    neighbours = F.col("largest.size") - 1 + F.coalesce("added", F.lit(0))
+    return lookup(items, added, "basket_set").select("item", neighbours.alias("neighbours"))
 
 
 def page_rank(members: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -146,3 +183,26 @@ def _meet(items: DataFrame, partners: DataFrame) -> DataFrame:
     )
     in_every_chunk = items.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
     return in_every_chunk.join(in_one_chunk, ["basket", "chunk"])
+
+
+def _meet_across_groups(members: DataFrame) -> DataFrame:
+    """Pair each item outside its largest basket with the items there that have another largest.
+
+    The items of a basket are grouped by their largest one. Groups are paired first, and a large
+    group of partners is split over many join keys.
+    """
+    group = ["basket", "largest"]
+    chunks = F.ceil(F.count("*") / PARTNERS_PER_CHUNK).alias("chunks")
+    groups = members.groupBy(*group).agg(chunks)
+    as_partner = {"largest": "partner_largest", "item": "partner", "twins": "partner_twins"}
+    visiting = groups.where(F.col("basket") != F.col("largest.basket")).select(*group)
+    visits = (
+        lookup(visiting, groups.withColumnsRenamed(as_partner), "basket", "inner")
+        .where(F.col("largest") != F.col("partner_largest"))
+        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    )
+    chunk = F.pmod(F.xxhash64("item"), "chunks").alias("chunk")
+    partners = lookup(members, groups, group, "inner").select(*group, "item", "twins", chunk)
+    visitors = lookup(members, visits, group, "inner")
+    on = ["basket", "partner_largest", "chunk"]
+    return lookup(visitors, partners.withColumnsRenamed(as_partner), on, "inner")

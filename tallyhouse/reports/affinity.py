@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import has_text
-from tallyhouse.operators.baskets import memberships, neighbour_counts, page_rank, repeated_pairs
+from tallyhouse.operators.baskets import (
+    memberships,
+    neighbour_counts,
+    page_rank,
+    repeat_links,
+    repeated_pairs,
+)
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.tables import Tables
@@ -34,7 +40,7 @@ def product_pairs(items: DataFrame) -> DataFrame:
 def families(items: DataFrame) -> DataFrame:
     """Each product with the smallest id and the size of its family of linked products."""
     members = order_baskets(items)
-    roots = component_roots(repeated_pairs(members), "item", "partner")
+    roots = component_roots(repeat_links(members), "item", "partner")
     labelled = (
         members.select(F.col("item").alias("node"))
         .distinct()

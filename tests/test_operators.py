@@ -140,6 +140,9 @@ def test_basket_measures_on_large_overlapping_baskets(spark, monkeypatch):
     assert tuples_of(baskets.repeated_pairs(members), "item", "partner", "shared") == repeated
     neighbours = Counter(item for pair in shared for item in pair)
     assert dict(tuples_of(baskets.neighbour_counts(members))) == neighbours
+    links, pairs = baskets.repeat_links(members), baskets.repeated_pairs(members)
+    families = [tuples_of(component_roots(edges, "item", "partner")) for edges in (links, pairs)]
+    assert families[0] == families[1]
 
 
 def test_a_giant_basket_is_never_expanded(spark):
@@ -155,6 +158,20 @@ def test_a_giant_basket_is_never_expanded(spark):
     assert tuples_of(counts) == [(199_999, 200_000)]
 
 
+@pytest.mark.parametrize("own", [0, 2_000])
+def test_two_giant_baskets_of_much_the_same_items_are_never_expanded(spark, own):
+    first = spark.range(200_000 + own).toDF("item").withColumn("basket", F.lit("first"))
+    second = spark.range(own, 200_000 + 2 * own).toDF("item").withColumn("basket", F.lit("second"))
+
+    members = baskets.memberships(first.union(second))
+
+    counts = baskets.neighbour_counts(members).groupBy("neighbours").count()
+    expected = [(199_999 + own, 2 * own), (199_999 + 2 * own, 200_000)]
+    assert tuples_of(counts) == [(neighbours, items) for neighbours, items in expected if items]
+    roots = component_roots(baskets.repeat_links(members), "item", "partner")
+    assert tuples_of(roots.groupBy("root").count()) == [(own, 199_999)]
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(5).sample(range(200), 200)
     star = [(599, leaf) for leaf in range(500, 599)]
