@@ -1,4 +1,4 @@
-"""How long a delivery will take, from what is known at ordering: a ridge regression."""
+"""How long a delivery will take, from what is known at ordering: a robust ridge regression."""
 
 from datetime import date
 
@@ -16,14 +16,26 @@ MODEL_NAME = "delivery_time_model"
 
 # Orders placed from this day on are held out for testing.
 TEST_FROM = date(2024, 7, 1)
-# A promise outside this range of days is taken for a typing error and treated as missing.
-PLAUSIBLE_PROMISE = (0, 365)
+MAX_PROMISE_DAYS = 365
+# Errors count squared up to this many interquartile ranges of the delivery times.
+TOLERATED_SPREADS = 3
+ROBUST_PASSES = 2
 
 
 def known_at_ordering(
-    orders: DataFrame, items: DataFrame, users: DataFrame, sellers: DataFrame
+    orders: DataFrame,
+    items: DataFrame,
+    users: DataFrame,
+    sellers: DataFrame,
+    max_promise_days: float = MAX_PROMISE_DAYS,
 ) -> DataFrame:
-    """Add to dated orders the buyer's state, and their lines' number, shipping and origin."""
+    """Add to dated orders the buyer's state, the days promised, and what their lines tell.
+
+    A promise before the order or beyond ``max_promise_days`` is taken for a typing error and
+    treated as missing.
+    """
+    days = minutes_between("ordered_at", "promised_at") / MINUTES_PER_DAY
+    orders = orders.withColumn("promised_days", F.when(days.between(0, max_promise_days), days))
     parcels = (
         with_seller_state(items, sellers)
         .groupBy("order_id")
@@ -37,8 +49,7 @@ def known_at_ordering(
 
 
 def _with_order_features(orders: DataFrame) -> DataFrame:
-    days = minutes_between("ordered_at", "promised_at") / MINUTES_PER_DAY
-    promised_days = F.when(days.between(*PLAUSIBLE_PROMISE), days)
+    promised_days = F.col("promised_days")
     inputs = {
         "promised_days": promised_days,
         "no_promise": promised_days.isNull().cast("double"),
@@ -54,9 +65,22 @@ def _with_order_features(orders: DataFrame) -> DataFrame:
 
 
 def train(orders: DataFrame) -> LinearRegressionModel:
-    """Learn ``actual_days`` from rows of :func:`known_at_ordering`, in one pass over them."""
-    estimator = LinearRegression(solver="normal", regParam=0.2)
-    return fit(estimator, _with_order_features(orders), "actual_days", prior=[0.0])
+    """Learn ``actual_days`` from rows of :func:`known_at_ordering`, under the Huber loss.
+
+    Every row counts, but beyond a tolerance its pull stops growing, so a mistyped year cannot bend
+    the model. From the median on, each pass fits the last prediction plus the error clipped to
+    that tolerance (Huber's method of modified residuals).
+    """
+    low, median, high = orders.approxQuantile("actual_days", [0.25, 0.5, 0.75], 0.001) or [0.0] * 3
+    tolerance = F.lit(max(TOLERATED_SPREADS * (high - low), 1.0))
+    examples, prediction = _with_order_features(orders), F.col("prediction")
+    error = F.greatest(-tolerance, F.least(F.col("actual_days") - prediction, tolerance))
+    predicted = examples.withColumn("prediction", F.lit(median))
+    for _ in range(ROBUST_PASSES):
+        estimator = LinearRegression(solver="normal", regParam=0.2)
+        model = fit(estimator, predicted.withColumn("aim", prediction + error), "aim", prior=[0.0])
+        predicted = model.transform(examples)
+    return model
 
 
 def score(model: LinearRegressionModel, orders: DataFrame) -> DataFrame:
@@ -71,7 +95,11 @@ def load(spark: SparkSession, root: str) -> LinearRegressionModel:
 
 
 def delivery_time_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_from: date = TEST_FROM,
+    max_promise_days: float = MAX_PROMISE_DAYS,
 ) -> DataFrame:
     """Train on the deliveries ordered before ``test_from``, and predict all deliveries.
 
@@ -84,7 +112,7 @@ def delivery_time_model(
         (F.col("delivery_minutes") / MINUTES_PER_DAY).alias("actual_days"),
     )
     examples = materialize(
-        known_at_ordering(deliveries, tables.items, tables.users, tables.sellers)
+        known_at_ordering(deliveries, tables.items, tables.users, tables.sellers, max_promise_days)
     )
     models = ModelStore(spark, output_root(spark, output_dir), MODEL_NAME)
     model = models.save(train(examples.where(F.col("split") == "train")))

@@ -1,8 +1,8 @@
 """Models are judged on rows that they did not learn from."""
 
 import math
+import re
 from collections import Counter, defaultdict
-from itertools import permutations
 
 import numpy as np
 import pytest
@@ -16,6 +16,7 @@ from tallyhouse.models.segments import Segments, log_measures, session_segments
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sql_statements import with_shared_definitions
+from tallyhouse.warehouse.views import dated_orders
 from tests.support.tables import add_rows, assert_same_rows, read_rows, rows_of, run_sql, tuples_of
 
 
@@ -49,16 +50,43 @@ def test_held_out_labels_do_not_influence_odd_visits(spark, odd_dir, tmp_path):
     assert scores[0] == pytest.approx(scores[1])
 
 
-def test_delivery_times_beat_the_mean_on_later_orders(spark, sample_dir, tmp_path):
-    result = delivery_time.delivery_time_model(spark, sample_dir, str(tmp_path)).toPandas()
+def predict_deliveries(spark, sample_dir: str, folder, mistype: dict[str, str]):
+    """Run the model with the delivery years of some orders replaced, by the year of the order."""
+    orders = read_rows(sample_dir, schema.STAGE_ORDERS)
+    for order in orders[::40]:
+        for ordered, wrong_year in mistype.items():
+            if re.match(ordered, order["order_date"] or ""):
+                order["delivered_date"] = f"1/1/{wrong_year} 0:00"
+    add_rows(folder, schema.STAGE_ORDERS, orders)
+    for spec in (schema.STAGE_ORDER_ITEMS, schema.STAGE_USERS, schema.STAGE_SELLERS):
+        add_rows(folder, spec, read_rows(sample_dir, spec))
+    return delivery_time.delivery_time_model(spark, str(folder), str(folder)).toPandas()
+
+
+@pytest.mark.parametrize("mistype", [{}, {".*/2022 ": "2032", ".*/2023 ": "9999"}])
+def test_delivery_times_beat_the_mean_on_later_orders(spark, sample_dir, tmp_path, mistype):
+    result = predict_deliveries(spark, sample_dir, tmp_path, mistype)
 
     train, test = result[result.split == "train"], result[result.split == "test"]
+    sound_mean = train.actual_days[train.actual_days < 1000].mean()
     error = math.sqrt(((test.predicted_days - test.actual_days) ** 2).mean())
-    assert error <= 0.92 * math.sqrt(((train.actual_days.mean() - test.actual_days) ** 2).mean())
+    assert error <= 0.92 * math.sqrt(((sound_mean - test.actual_days) ** 2).mean())
     quality = ModelStore(spark, str(tmp_path), delivery_time.MODEL_NAME).quality
     assert quality == {"test_rows": len(test), "rmse_days": pytest.approx(error)}
 
 
+def test_later_outcomes_change_no_prediction_of_the_saved_model(spark, sample_dir, tmp_path):
+    delivery_time.delivery_time_model(spark, sample_dir, str(tmp_path / "saved"))
+    tables, model = Tables(spark, sample_dir), delivery_time.load(spark, str(tmp_path / "saved"))
+    known = dated_orders(tables.orders), tables.items, tables.users, tables.sellers
+    scored = delivery_time.score(model, delivery_time.known_at_ordering(*known))
+    saved = dict(tuples_of(scored, "order_id", "predicted_days"))
+
+    changed = predict_deliveries(spark, sample_dir, tmp_path, {r"1\d/.*/2024 ": "2031"})
+
+    assert list(changed.predicted_days) == pytest.approx([saved[name] for name in changed.order_id])
+
+
 def test_every_odd_delivery_gets_a_prediction(spark, odd_dir):
     deliveries = """
         SELECT order_id, if(ordered_at < DATE '2024-07-01', 'train', 'test') AS split,
@@ -124,22 +152,42 @@ class Purchases:
 def test_suggestions_equal_scoring_every_product(spark, odd_dir, monkeypatch):
     # A short head, so that some buyers stay within it and some read past it.
     monkeypatch.setattr(recommendations, "POPULAR_HEAD", 10)
+    monkeypatch.setattr(recommendations, "LEADERS_PER_ORDER", 3)
+    monkeypatch.setattr(recommendations, "RULES_PER_PRODUCT", 2)
     past = Purchases(odd_dir)
     orders = Counter(product for basket in past.baskets.values() for product in basket)
-    shared = Counter(pair for basket in past.baskets.values() for pair in permutations(basket, 2))
+    votes = defaultdict(Counter)
+    for basket in past.baskets.values():
+        leaders = sorted(basket, key=lambda product: (-orders[product], product))[:3]
+        for product in basket:
+            votes[product].update(set(leaders) - {product})
     expected = []
     for user, owned in sorted(past.owned.items()):
         strength = {product: count / len(past.owned) for product, count in past.buyers.items()}
-        for (antecedent, product), count in shared.items():
-            if antecedent in owned and count > 1:
+        for antecedent in owned:
+            ranked = sorted(votes[antecedent].items(), key=lambda vote: (-vote[1], vote[0]))
+            for product, count in ranked[:2]:
                 rule = count / (orders[antecedent] + recommendations.SHRINKAGE)
-                strength[product] = max(strength[product], rule)
+                strength[product] = max(strength[product], rule if count > 1 else 0)
         best = sorted((-value, name) for name, value in strength.items() if name not in owned)
         expected += [(user, place, name) for place, (_, name) in enumerate(best[:5], start=1)]
 
     assert tuples_of(recommendations.product_recommendations(spark, odd_dir)) == expected
 
 
+def test_a_buyer_with_two_giant_orders_gets_suggestions(spark):
+    giants = spark.range(400_000).selectExpr("id % 2", "'giant'", "id div 2")
+    others = spark.range(20).selectExpr("id + 2", "'other'", "-1 - id")
+    lines = giants.union(others).toDF("order_id", "user_name", "product_id")
+    lines = lines.withColumn("product_id", lines.product_id.cast("string"))
+    owned = lines.select("user_name", "product_id").distinct()
+
+    suggested = recommendations.suggest(owned, recommendations.learn_rules(lines, owned))
+
+    to_giant = tuples_of(suggested.where("user_name = 'giant'"), "product_id")
+    assert to_giant == [("-1",), ("-10",), ("-11",), ("-12",), ("-13",)]
+
+
 def test_suggestions_beat_popularity_on_later_purchases(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.1")
     past = Purchases(folder)
