@@ -1,7 +1,7 @@
 """The eight feeds, and the rules by which each channel of a feed is loaded."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 
@@ -58,13 +58,21 @@ class Feed:
 
     @property
     def record_log(self) -> TableSpec:
-        """Every record that was ever loaded, with its route and what was wrong with it."""
+        """Every record that was ever loaded, with its route and what was wrong with it.
+
+        The first record of a key in a load also has the ``held_hash`` staged for it at the time.
+        """
         fields = (*_POSITION_FIELDS, text("route"), *self.staging.fields, *_FINDING_FIELDS)
-        return TableSpec(f"{self.staging.name}_record_log", fields, POSITION)
+        return TableSpec(f"{self.staging.name}_record_log", (*fields, text("held_hash")), POSITION)
+
+    @property
+    def retry_log(self) -> TableSpec:
+        """Every record of a failed load that was retried, with its route in that retry."""
+        return replace(self.record_log, name=f"{self.staging.name}_retry_log")
 
     @property
     def quarantine(self) -> TableSpec:
-        """Rejected records and unreadable payloads, with their original text."""
+        """Rejected records, unreadable payloads and what a retry left out, with their text."""
         fields = (*_POSITION_FIELDS, text("route"), *_FINDING_FIELDS)
         return TableSpec(f"{self.staging.name}_quarantine", fields, POSITION)
 

@@ -2,8 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.ingest import routing
 from tallyhouse.ingest.cleaning import clean_records
 from tallyhouse.ingest.feeds import POSITION, Feed
+from tallyhouse.ingest.history import LOAD_HISTORY, LoadHistory, LoadResult
 from tallyhouse.operators.frames import union_all
 from tallyhouse.schema import TableSpec
 from tallyhouse.sources.inbox import Inbox
@@ -22,33 +22,13 @@ logger = logging.getLogger(__name__)
 # Loads that are routed and committed together. A longer backlog takes several commits.
 LOADS_PER_COMMIT = 32
 
+# Where the records of each route go. All others are only logged.
 _DESTINATIONS = {
     "staging": (routing.NEW,),
     "archive": (routing.DUPLICATE, routing.COLLISION),
     "quarantine": (routing.REJECTED, routing.UNREADABLE),
-    "dropped": (routing.BATCH_DUPLICATE, routing.CONFLICT, routing.ROLLED_BACK),
 }
-
-
-@dataclass(frozen=True)
-class LoadResult:
-    """What became of one load: its rows on each route, and how many values were cut."""
-
-    load_id: int
-    feed: str
-    channel: str
-    routes: dict[str, int]
-    cut_values: int
-
-    @property
-    def records(self) -> int:
-        return sum(rows for route, rows in self.routes.items() if route != routing.UNREADABLE)
-
-    @property
-    def outcome(self) -> str:
-        if not self.records:
-            return "empty"
-        return "failed" if routing.CONFLICT in self.routes else "loaded"
+_RETRY_DESTINATIONS = _DESTINATIONS | {"quarantine": (routing.CONFLICT, routing.OVERTAKEN)}
 
 
 class FeedLoader:
@@ -61,13 +41,14 @@ class FeedLoader:
     def __init__(self, spark: SparkSession, root: str, feed: Feed, opening: Tables | None = None):
         self.feed = feed
         self.store = staging_store(spark, root, feed.staging)
+        self.finished = LoadHistory(self.store)
         self.store.create_missing(
             (feed.staging, feed.archive),
             lambda spec: opening.existing_paths(spec) if opening else (),
         )
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The feed's staging table, archive, quarantine or record log."""
+        """The feed's staging table, archive, quarantine, record log or retry log."""
         return self.store.read(spec)
 
     def cut_warnings(self) -> DataFrame:
@@ -80,8 +61,7 @@ class FeedLoader:
 
     def history(self) -> list[LoadResult]:
         """Every finished load, failed and empty ones included, by ``load_id``."""
-        finished = (LoadResult(**load) for load in self.store.last_noted("loads", []))
-        return sorted(finished, key=lambda load: load.load_id)
+        return self.finished.results()
 
     def load(self, inbox: Inbox, loads_per_commit: int = LOADS_PER_COMMIT) -> list[LoadResult]:
         """Apply the feed's unfinished loads in ``load_id`` order and return their results.
@@ -101,57 +81,64 @@ class FeedLoader:
             waiting = waiting.where(F.col("load_id") > loads[-1].load_id)
         return results
 
-    def _route_and_write(self, inbox: Inbox, channels: Sequence[str]) -> dict[str, str]:
+    def write_routed(self, log: TableSpec, routed: DataFrame) -> dict[str, str]:
         """Write each record once, and return the folder of each destination that got any."""
-        feed = self.feed
-        records = union_all(
-            clean_records(inbox.arrivals(channel, feed.staging.data_columns), feed, channel)
-            for channel in channels
-        )
+        places = _RETRY_DESTINATIONS if log == self.feed.retry_log else _DESTINATIONS
         destination = F.coalesce(
-            *(F.when(F.col("route").isin(*routes), name) for name, routes in _DESTINATIONS.items())
+            *(F.when(F.col("route").isin(*routes), name) for name, routes in places.items()),
+            F.lit("dropped"),
         )
-        with Scratch(self.store.spark) as scratch:
-            staged = self.read(feed.staging)
-            routed = routing.route_records(records, staged, feed, channels, scratch)
-            return self.store.write_split(
-                feed.record_log, routed.withColumn("destination", destination), "destination"
-            )
+        routed = routed.withColumn("destination", destination)
+        return self.store.write_split(log, routed, "destination")
 
-    def _commit(self, inbox: Inbox, loads: Sequence[Row]) -> list[LoadResult]:
-        feed = self.feed
-        folders = self._route_and_write(
-            inbox.of_loads([load.load_id for load in loads]),
-            sorted({load.channel for load in loads}),
+    def count_routes(
+        self, loads: Sequence[Row | LoadResult], folders: Mapping[str, str]
+    ) -> list[LoadResult]:
+        """The results of the loads in written folders, from one collected row per route of each."""
+        routes = {load.load_id: {} for load in loads}
+        cuts, written = Counter(), list(folders.values())
+        records = self.store.read(self.feed.record_log, written)
+        tallies = records.groupBy("load_id", "route").agg(
+            F.count("*"), F.sum(F.size("cut_columns"))
         )
-        written = list(folders.values())
-        results = self._count(loads, self.store.read(feed.record_log, written))
+        for load_id, route, rows, cut_values in tallies.collect():
+            routes[load_id][route] = rows
+            cuts[load_id] += 0 if route == routing.BATCH_DUPLICATE else cut_values
+        return [
+            LoadResult(load_id, self.feed.name, load.channel, counts, cuts[load_id], written)
+            for load, (load_id, counts) in zip(loads, routes.items(), strict=True)
+        ]
+
+    def publish(
+        self, log: TableSpec, folders: Mapping[str, str], results: Sequence[LoadResult]
+    ) -> None:
+        """Commit written records to their tables and their log, together with their results."""
+        feed = self.feed
         tables = {"staging": feed.staging, "archive": feed.archive, "quarantine": feed.quarantine}
         appended = {spec: [folders[name]] for name, spec in tables.items() if name in folders}
-        # Every commit repeats the whole history, so that a run has only the last one to read.
         self.store.commit(
-            append={**appended, feed.record_log: written},
-            note={"loads": [asdict(result) for result in (*self.history(), *results)]},
+            replace={LOAD_HISTORY: self.finished.extended(results)},
+            append={**appended, log: list(folders.values())},
+            note={"loads": [result.load_id for result in results]},
+        )
+
+    def _commit(self, inbox: Inbox, loads: Sequence[Row]) -> list[LoadResult]:
+        feed, channels = self.feed, sorted({load.channel for load in loads})
+        inbox = inbox.of_loads([load.load_id for load in loads])
+        records = union_all(
+            clean_records(inbox.arrivals(channel, feed.staging.data_columns), feed, channel)
+            for channel in channels
         )
+        with Scratch(self.store.spark) as scratch:
+            staged = self.read(feed.staging)
+            routed = routing.route_records(records, staged, feed, channels, scratch)
+            folders = self.write_routed(feed.record_log, routed)
+        results = self.count_routes(loads, folders)
+        self.publish(feed.record_log, folders, results)
         for result in results:
             _report(result)
         return results
 
-    def _count(self, loads: Sequence[Row], written: DataFrame) -> list[LoadResult]:
-        """The loads' results, from one collected row per load and route."""
-        routes = {load.load_id: {} for load in loads}
-        cut_values = Counter()
-        tallies = written.groupBy("load_id", "route").agg(
-            F.count("*"), F.sum(F.size("cut_columns"))
-        )
-        for load_id, route, rows, cuts in tallies.collect():
-            routes[load_id][route] = rows
-            cut_values[load_id] += 0 if route == routing.BATCH_DUPLICATE else cuts
-        return [
-            LoadResult(load_id, self.feed.name, channel, routes[load_id], cut_values[load_id])
-            for load_id, channel in loads
-        ]
-
 
 def _report(result: LoadResult) -> None:
     label = f"load {result.load_id} ({result.feed}, {result.channel})"

@@ -7,14 +7,15 @@ depends on the staged row of its key, on earlier records of that key, and on whi
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fingerprint import name_based_uuid
 from tallyhouse.ingest.feeds import POSITION, Feed, LoadRules
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.narrowing import narrowed_to
+from tallyhouse.operators.narrowing import narrowed_to, narrowed_to_any
 from tallyhouse.operators.selection import first_per_key
+from tallyhouse.sources.inbox import CSV
 from tallyhouse.sources.scratch import Scratch
 
 NEW = "new"  # Goes to staging.
@@ -25,6 +26,7 @@ REJECTED = "rejected"  # Has a value that does not fit its column; quarantined.
 CONFLICT = "conflict"  # Repeats or changes a key where the rules forbid that; fails its load.
 ROLLED_BACK = "rolled_back"  # Is sound, but belongs to a failed load.
 UNREADABLE = "unreadable"  # Is a payload whose records cannot be read; quarantined.
+OVERTAKEN = "overtaken"  # Is retried after its key was staged with other values; quarantined.
 
 
 def route_records(
@@ -34,11 +36,12 @@ def route_records(
 
     The result reads tables in ``scratch``, so it must be written before that is closed.
     """
-    records = scratch.materialize(records)
+    written = Observation()
+    records = scratch.materialize(records.observe(written, F.count("*").alias("rows")))
     if feed.keyless:
-        routed = _route_keyless(records, staged)
+        routed = _route_keyless(records, staged, written.get["rows"])
     else:
-        routed = _KeyedRouter(feed, channels).route(records, staged, scratch)
+        routed = _KeyedRouter(feed, channels).route(records, staged, written.get["rows"], scratch)
     has_values = ~F.col("route").isin(BATCH_DUPLICATE, REJECTED, UNREADABLE)
     values = {
         name: F.when(has_values, F.col(name))
@@ -48,9 +51,34 @@ def route_records(
     return routed.withColumns(values).select(*feed.record_log.columns)
 
 
-def _route_keyless(records: DataFrame, staged: DataFrame) -> DataFrame:
+def staged_matches(
+    staged: DataFrame, records: DataFrame, feed: Feed, by_hash: bool, rows: int, scratch: Scratch
+) -> DataFrame:
+    """In one scan, the staged keys and hashes that may match so many records by key or by hash."""
+    keys = [feed.staging.key, ["md5_hash"]] if by_hash else [feed.staging.key]
+    matches = narrowed_to_any(staged.select(*feed.staging.key, "md5_hash"), records, keys, rows)
+    return scratch.materialize(matches) if by_hash else matches
+
+
+def beside_staged(records: DataFrame, matches: DataFrame, feed: Feed, by_hash: bool) -> DataFrame:
+    """Compare records, at most one per key and load, with their :func:`staged_matches`.
+
+    * ``staged_hash`` is the hash that is staged for a record's key.
+    * ``hash_staged`` says whether its own hash is staged under any key; false unless ``by_hash``.
+    """
+    key, is_by_key = list(feed.staging.key), F.col("matched_by") == 0
+    hash_staged = F.lit(False)
+    if by_hash:
+        hashes = matches.where(~is_by_key).select("md5_hash", F.lit(True).alias("hash_staged"))
+        records = records.join(hashes.distinct(), "md5_hash", "left")
+        hash_staged = F.isnotnull("hash_staged")
+    held = matches.where(is_by_key).select(*key, F.col("md5_hash").alias("staged_hash"))
+    return records.withColumn("hash_staged", hash_staged).join(held, key, "left")
+
+
+def _route_keyless(records: DataFrame, staged: DataFrame, rows: int) -> DataFrame:
     """A visit is new in the first load that brings its hash, however often that load repeats it."""
-    staged_hashes = narrowed_to(staged, records, ["md5_hash"]).select("md5_hash")
+    staged_hashes = narrowed_to(staged, records, ["md5_hash"], rows).select("md5_hash")
     first_loads = (
         records.where(~F.col("rejected"))
         .groupBy("md5_hash")
@@ -65,7 +93,15 @@ def _route_keyless(records: DataFrame, staged: DataFrame) -> DataFrame:
     # Only new visits are staged, and their hashes were not, so this id cannot be a staged one.
     event_id = name_based_uuid(*POSITION, "dv_load_timestamp", "md5_hash", "route")
     routed = lookup(records, first_loads, "md5_hash").withColumn("route", route)
-    return routed.withColumn("event_id", event_id)
+    return routed.withColumns({"event_id": event_id, "held_hash": F.lit(None).cast("string")})
+
+
+def _held(failed: Collection[int]) -> Column:
+    """The hash staged for a contender's key when its load runs, if just these loads fail."""
+    standing = F.col("offers")
+    if failed:
+        standing = F.filter(standing, lambda offer: ~offer["load_id"].isin(sorted(failed)))
+    return F.coalesce("staged_hash", F.get(standing, 0)["md5_hash"])
 
 
 class _KeyedRouter:
@@ -79,22 +115,31 @@ class _KeyedRouter:
         def channels_where(test: Callable[[LoadRules], bool]) -> list[str]:
             return [channel for channel in channels if test(feed.rules[channel])]
 
-        self._key = list(feed.staging.key)
+        self._feed, self._key = feed, list(feed.staging.key)
         self._keeping_first = channels_where(lambda rules: rules.keep_first)
         self._refusing_repeats = channels_where(lambda rules: not rules.keep_first)
         self._refusing_changes = channels_where(lambda rules: not rules.archive_changes)
         has_number = any(feed.staging.field(name).type != "string" for name in self._key)
         self._claims_by_spelling = has_number and bool(self._keeping_first)
 
-    def route(self, records: DataFrame, staged: DataFrame, scratch: Scratch) -> DataFrame:
-        contenders = self._with_rivals(self._contenders(records), records, staged)
+    def route(
+        self, records: DataFrame, staged: DataFrame, rows: int, scratch: Scratch
+    ) -> DataFrame:
+        # Rules that refuse changes know a duplicate by its hash, under whichever key.
+        by_hash = bool(self._refusing_changes)
+        matches = staged_matches(staged, records, self._feed, by_hash, rows, scratch)
+        contenders = beside_staged(self._contenders(records), matches, self._feed, by_hash)
+        contenders = self._with_offers(contenders)
         failed = set()
         if self._refusing_repeats or self._refusing_changes:
             contenders = scratch.materialize(contenders)
             failed = self._failed_loads(contenders)
-        verdicts = contenders.select(*POSITION, self._verdict(failed).alias("verdict"))
+        verdicts = contenders.select(
+            *POSITION, self._verdict(failed).alias("verdict"), _held(failed).alias("held_hash")
+        )
+        unsplit = F.when(F.col("channel") == CSV, REJECTED).otherwise(UNREADABLE)
         beaten = (
-            F.when(F.col("record_no").isNull(), UNREADABLE)
+            F.when(F.col("record_no").isNull(), unsplit)
             .when(F.col("channel").isin(self._keeping_first), BATCH_DUPLICATE)
             .when(F.col("rejected"), REJECTED)
             .otherwise(CONFLICT)
@@ -124,30 +169,13 @@ class _KeyedRouter:
             claim = [*self._key, "load_id"]
         return first_per_key(rows.drop("raw_key"), claim, order, copies=copies)
 
-    def _with_rivals(
-        self, contenders: DataFrame, records: DataFrame, staged: DataFrame
-    ) -> DataFrame:
-        """Add what each contender is compared with.
-
-        * ``staged_hash`` is the hash that is staged for its key.
-        * ``hash_staged`` says whether its own hash is staged under any key, which is how rules that
-          refuse changes know a duplicate.
-        * ``offers`` lists the versions that earlier loads stage for its key unless they fail.
-        """
-        record_count = records.count()
-        hash_staged = F.lit(False)
-        if self._refusing_changes:
-            hashes = narrowed_to(staged, records, ["md5_hash"], record_count).select("md5_hash")
-            found = hashes.distinct().withColumn("found", F.lit(True))
-            contenders = contenders.join(found, "md5_hash", "left")
-            hash_staged = F.col("found").isNotNull() & F.col("channel").isin(self._refusing_changes)
-        by_key = narrowed_to(staged, records, self._key, record_count).select(
-            *self._key, F.col("md5_hash").alias("staged_hash")
-        )
+    def _with_offers(self, contenders: DataFrame) -> DataFrame:
+        """Add ``offers``: the versions that earlier loads stage for a key unless they fail."""
+        hash_staged = F.col("hash_staged") & F.col("channel").isin(self._refusing_changes)
         would_stage = F.col("staged_hash").isNull() & ~hash_staged & ~F.col("rejected")
         offers = F.collect_list(F.when(would_stage, F.struct("load_id", "md5_hash")))
         by_load = Window.partitionBy(*self._key).orderBy("load_id")
-        return contenders.join(by_key, self._key, "left").select(
+        return contenders.select(
             *(*POSITION, "channel", "rejected", "copies", "md5_hash", "staged_hash"),
             hash_staged.alias("hash_staged"),
             offers.over(by_load.rowsBetween(Window.unboundedPreceding, -1)).alias("offers"),
@@ -155,11 +183,7 @@ class _KeyedRouter:
 
     def _verdict(self, failed: Collection[int]) -> Column:
         """A contender's route, supposing that exactly the loads in ``failed`` fail."""
-        failed = sorted(failed)
-        standing = F.col("offers")
-        if failed:
-            standing = F.filter(standing, lambda offer: ~offer["load_id"].isin(failed))
-        held = F.coalesce("staged_hash", F.get(standing, 0)["md5_hash"])
+        failed, held = sorted(failed), _held(failed)
         is_known = F.col("hash_staged") | held.eqNullSafe(F.col("md5_hash"))
         is_change = held.isNotNull() & ~is_known
         return (

@@ -22,12 +22,23 @@ def narrowed_to(
     batch's rows alone, which are counted unless given. For a larger batch the table is left whole.
     """
     batch_rows = batch.count() if batch_rows is None else batch_rows
-    key_hash = F.xxhash64(*on).alias("_sought")
-    hashed, sought = table.select("*", key_hash), batch.select(key_hash)
-    if batch_rows <= MAX_HASHED_KEYS:
+    return narrowed_to_any(table, batch, [on], batch_rows).drop("matched_by")
+
+
+def narrowed_to_any(
+    table: DataFrame, batch: DataFrame, keys: Sequence[Sequence[str]], batch_rows: int
+) -> DataFrame:
+    """Like :func:`narrowed_to`, for several keys in one scan.
+
+    A row comes once for each key by which it may match, with that key's place as ``matched_by``.
+    """
+    hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in keys)))
+    hashes, hash_count = hashes.alias("matched_by", "_sought"), batch_rows * len(keys)
+    hashed, sought = table.select("*", hashes), batch.select(hashes).select("_sought")
+    if hash_count <= MAX_HASHED_KEYS:
         hashed = hashed.join(F.broadcast(sought), "_sought", "left_semi")
-    elif batch_rows <= MAX_FILTERED_KEYS:
-        summary = BloomTable.build(sought, "_sought", batch_rows)
+    elif hash_count <= MAX_FILTERED_KEYS:
+        summary = BloomTable.build(sought, "_sought", hash_count)
         summary = replace(summary, blocks=F.broadcast(summary.blocks))
         hashed = summary.probe(hashed, "_sought", "_maybe").where("_maybe")
-    return hashed.select(*table.columns)
+    return hashed.select(*table.columns, "matched_by")

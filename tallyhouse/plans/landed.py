@@ -12,7 +12,7 @@ from tallyhouse.ingest.feeds import FEEDS
 from tallyhouse.ingest.loader import FeedLoader
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans.loads import load_report, run_loaders
-from tallyhouse.schema import TableSpec, fields_of, text
+from tallyhouse.schema import FEED_LOADS, TableSpec, fields_of, text
 from tallyhouse.sources.inbox import CSV, JSON, Inbox
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.scratch import materialize, output_root
@@ -33,19 +33,28 @@ def load_landed_feeds(
     landing_dir: str,
     output_dir: str | None = None,
     feeds: Sequence[str] = tuple(FEEDS),
+    corrected: Sequence[int] = (),
+    announced_in: str | None = None,
 ) -> DataFrame:
     """Load the unfinished loads of a landing folder into staging, and report on each load.
 
-    The files of finished loads are not opened again.
+    The files of finished loads are not opened again, but for failed ones that ``corrected`` names.
+    Loads are stamped now, in UTC, unless ``announced_in`` is a data folder whose ``feed_loads``
+    lists them. Its loads keep their stamps, and count as empty if they have no files.
     """
     root = output_root(spark, output_dir)
 
     def unfinished(loader: FeedLoader) -> Inbox:
-        finished = {load.load_id for load in loader.history()}
-        return Landing(spark, landing_dir, loader.feed.name).inbox(skip=finished)
+        name, finished = loader.feed.name, [load.load_id for load in loader.history()]
+        announced = []
+        if announced_in:
+            listed = Tables(spark, announced_in).read(FEED_LOADS)
+            waiting = listed.where((F.col("feed") == name) & ~F.col("load_id").isin(finished))
+            announced = waiting.select("load_id", "channel", "dv_load_timestamp").collect()
+        return Landing(spark, landing_dir, name).inbox(set(finished), announced)
 
     chosen = [FEEDS[name] for name in feeds]
-    return load_report(spark, run_loaders(Tables(spark, root), root, chosen, unfinished))
+    return load_report(spark, run_loaders(Tables(spark, root), root, chosen, unfinished, corrected))
 
 
 def read_landed_csv(

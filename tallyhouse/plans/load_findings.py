@@ -1,37 +1,51 @@
-"""Jobs that explain what went wrong in a feed's loads, so that its sender can be told.
+"""Jobs that explain what went wrong in loads, so that senders can be told, and that retry them.
 
-Each first finishes the feed's waiting loads. On an ``output_dir`` that is up to date, it only reads
+Each first finishes the feeds' waiting loads. On an ``output_dir`` that is up to date, it only reads
 what those loads recorded.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import names_where
 from tallyhouse.ingest import routing
-from tallyhouse.ingest.feeds import FEEDS, POSITION
+from tallyhouse.ingest.feeds import FEEDS, KEYED_FEEDS, Feed
 from tallyhouse.ingest.loader import FeedLoader
+from tallyhouse.ingest.recovery import retry_loads
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.narrowing import narrowed_to
+from tallyhouse.operators.parallel import in_parallel
 from tallyhouse.plans.loads import finish_loads
 from tallyhouse.sources.inbox import CHANNELS
+from tallyhouse.sources.scratch import output_root
+
+# Only feeds with a key can have conflicts.
+_KEYED = tuple(feed.name for feed in KEYED_FEEDS)
 
 
 def explain_conflicts(loader: FeedLoader) -> DataFrame:
-    """Each record that failed a load, with its key and the columns that differ from staging.
+    """Each record that failed a load, and its columns that differ from the row that it met there.
 
     Its ``cause`` is ``repeated_key`` within its load, else ``changed_row``, else ``stale_hash``:
-    the record equals the staged row, whose stored hash is not its fingerprint.
+    the record equals the staged row, whose stored hash is not its fingerprint. A row that was
+    staged only after the load is no part of the comparison.
     """
     spec = loader.feed.staging
     key = list(spec.key)
     conflicts = loader.read(loader.feed.record_log).where(F.col("route") == routing.CONFLICT)
-    copies = conflicts.groupBy(*key, "load_id").agg(F.count("*").alias("copies"))
-    staged_rows = loader.read(spec).select(*key, F.struct(*spec.data_columns).alias("staged"))
-    compared = lookup(lookup(conflicts, copies, [*key, "load_id"]), staged_rows, key)
+    rows = sum(load.routes.get(routing.CONFLICT, 0) for load in loader.history())
+    per_key = conflicts.groupBy(*key, "load_id").agg(
+        F.count("*").alias("copies"), F.bool_or(F.isnotnull("held_hash")).alias("was_staged")
+    )
+    staged = narrowed_to(loader.read(spec), conflicts, key, rows)
+    staged = staged.select(*key, F.struct(*spec.data_columns).alias("staged"))
+    compared = lookup(conflicts, per_key.join(staged, key, "left"), [*key, "load_id"])
 
-    staged = F.col("staged")
     differences = {
-        name: staged.isNotNull() & ~staged[name].eqNullSafe(F.col(name))
+        name: F.col("was_staged") & ~F.col("staged")[name].eqNullSafe(F.col(name))
         for name in spec.data_columns
     }
     cause = (
@@ -39,12 +53,8 @@ def explain_conflicts(loader: FeedLoader) -> DataFrame:
         .when(F.size("changed_columns") > 0, "changed_row")
         .otherwise("stale_hash")
     )
-    return compared.withColumn("changed_columns", names_where(differences)).select(
-        *POSITION,
-        F.array(*(F.col(name).cast("string") for name in key)).alias("record_key"),
-        cause.alias("cause"),
-        "changed_columns",
-    )
+    compared = compared.withColumn("changed_columns", names_where(differences))
+    return compared.select(*_whereabouts(loader.feed), cause.alias("cause"), "changed_columns")
 
 
 def count_column_faults(loader: FeedLoader) -> DataFrame:
@@ -55,20 +65,73 @@ def count_column_faults(loader: FeedLoader) -> DataFrame:
         .where(F.col("route") != routing.BATCH_DUPLICATE)
         .select("load_id", "channel", F.explode(by_fault).alias("fault", "names"))
         .withColumn("column_name", F.explode("names"))
-        .groupBy("load_id", "channel", "column_name")
+        .groupBy("load_id", F.lit(loader.feed.name).alias("feed"), "channel", "column_name")
         .agg(*(F.count_if(F.col("fault") == fault).alias(fault) for fault in ("rejected", "cut")))
     )
 
 
+def retried_records(loader: FeedLoader) -> DataFrame:
+    """Each retried record with its route, its hash and the hash now staged under its key."""
+    key, retried = list(loader.feed.staging.key), loader.read(loader.feed.retry_log)
+    rows = sum(sum(load.retried.values()) for load in loader.history() if load.retried)
+    staged = narrowed_to(loader.read(loader.feed.staging), retried, key, rows)
+    found = lookup(retried, staged.select(*key, F.col("md5_hash").alias("staged_hash")), key)
+    return found.select(*_whereabouts(loader.feed), "route", "md5_hash", "staged_hash")
+
+
 def load_conflicts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: str = "payments"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feeds: Sequence[str] = _KEYED
 ) -> DataFrame:
-    """Name the records that made a feed's loads fail, and say why."""
-    return explain_conflicts(finish_loads(spark, data_dir, output_dir, FEEDS[feed], CHANNELS))
+    """Name the records that made loads fail, and say why."""
+    return _after_loading(spark, data_dir, output_dir, feeds, explain_conflicts)
 
 
 def load_faults_by_column(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: str = "order_items"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feeds: Sequence[str] = tuple(FEEDS),
+) -> DataFrame:
+    """Show which columns cost each feed records or text, load by load."""
+    return _after_loading(spark, data_dir, output_dir, feeds, count_column_faults)
+
+
+def retry_failed_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load_ids: Sequence[int] | None = None,
+    feeds: Sequence[str] = _KEYED,
 ) -> DataFrame:
-    """Show which columns cost a feed records or text, load by load."""
-    return count_column_faults(finish_loads(spark, data_dir, output_dir, FEEDS[feed], CHANNELS))
+    """Run all or some failed loads again without their conflicts, and list the retried records."""
+
+    def retry(loader: FeedLoader) -> DataFrame:
+        retry_loads(loader, load_ids)
+        return retried_records(loader)
+
+    return _after_loading(spark, data_dir, output_dir, feeds, retry)
+
+
+def _after_loading(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    feeds: Sequence[str],
+    report: Callable[[FeedLoader], DataFrame],
+) -> DataFrame:
+    root = output_root(spark, output_dir)
+
+    def run(name: str) -> DataFrame:
+        return report(finish_loads(spark, data_dir, root, FEEDS[name], CHANNELS))
+
+    return union_all(in_parallel(spark, run, feeds))
+
+
+def _whereabouts(feed: Feed) -> list[Column | str]:
+    """A record's load and position, and its key as an id and, if it has one, a sequence number."""
+    row_id, *sequence = map(F.col, feed.staging.key)
+    return [
+        *("load_id", F.lit(feed.name).alias("feed"), "channel", "source_id", "record_no"),
+        row_id.alias("row_id"),
+        F.coalesce(*sequence, F.lit(None)).cast("int").alias("row_sequence"),
+    ]

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.ingest import routing
 from tallyhouse.ingest.feeds import FEEDS, Feed
-from tallyhouse.ingest.loader import FeedLoader, LoadResult
+from tallyhouse.ingest.history import LoadResult
+from tallyhouse.ingest.loader import FeedLoader
+from tallyhouse.ingest.recovery import reopen_loads
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.parallel import in_parallel
 from tallyhouse.sources.inbox import CHANNELS, CSV, JSON, Inbox
@@ -28,16 +30,22 @@ _ROUTE_COLUMNS = {
     routing.REJECTED: "rejected",
     routing.CONFLICT: "conflicts",
     routing.ROLLED_BACK: "rolled_back",
+    routing.UNREADABLE: "unreadable_files",
 }
 
 
 def run_loaders(
-    opening: Tables, root: str, feeds: Sequence[Feed], inbox_for: Callable[[FeedLoader], Inbox]
+    opening: Tables,
+    root: str,
+    feeds: Sequence[Feed],
+    inbox_for: Callable[[FeedLoader], Inbox],
+    corrected: Sequence[int] = (),
 ) -> list[LoadResult]:
     """Load several feeds side by side, as they share no table, and list all finished loads."""
 
     def run(feed: Feed) -> list[LoadResult]:
         loader = FeedLoader(opening.spark, root, feed, opening)
+        reopen_loads(loader, corrected)
         loader.load(inbox_for(loader))
         return loader.history()
 
@@ -64,17 +72,19 @@ def load_all_feeds(
     output_dir: str | None = None,
     feeds: Sequence[str] = tuple(FEEDS),
     channels: Sequence[str] = CHANNELS,
+    corrected: Sequence[int] = (),
 ) -> DataFrame:
     """Run the waiting loads of all or some feeds and channels, and report on each load.
 
     Both channels of a feed fill the same staging table. A failed load changes nothing and does not
-    hold up the later ones.
+    hold up the later ones. It runs again, from the input as it is now, if ``corrected`` names it.
     """
     tables = Tables(spark, data_dir)
     inbox = Inbox.from_tables(tables, channels)
     chosen = [FEEDS[name] for name in feeds]
-    results = run_loaders(tables, output_root(spark, output_dir), chosen, lambda _: inbox)
-    return load_report(spark, results)
+    root = output_root(spark, output_dir)
+    results = run_loaders(tables, root, chosen, lambda _: inbox, corrected)
+    return load_report(spark, results).drop(_ROUTE_COLUMNS[routing.UNREADABLE])
 
 
 def finish_loads(

@@ -4,42 +4,51 @@ Spark's ``multiLine`` mode gives a whole file to one task. Here files are split
 text, and broken records are put back together afterwards. All that a line needs to know about the
 lines before it is one bit: whether they end inside a quoted cell. Each line says where it would end
 from either start, and these steps are chained within each block and then across a file's blocks.
+
+A stray quote would make one cell of all the lines after it. Such a cell gives itself away: its file
+ends first, or the next quote is followed by neither a comma nor a line end. Its lines are then
+records of their own, and only the line with the stray quote is marked as broken.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.csv_text import QUOTED_TEXT
 from tallyhouse.sources.scratch import materialize
 
 # Any number of complete cells, and then one whose opening quote is not closed.
 _ENDS_IN_QUOTES = rf'^(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+# The rest of a quoted cell, or more of it.
+_CONTINUES_CELL = rf'^{QUOTED_TEXT}(?:\z|",|"\r?\z)'
+
+_STEP = ["open_if_closed", "open_if_open"]
+_LINE = ["file", "block", "place", "text", "is_broken", "continues", *_STEP]
+_RECORD = ["file", "record_no"]
 
 
-def assemble_csv(text_scan: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The headers and records of a scan of text files, split at ``\\n``, with a ``load_id``.
+def assemble_csv(
+    text_scan: DataFrame, load_id_in: Callable[[Column], Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The headers and records of text files, each of the load that ``load_id_in`` its path gives.
 
-    Returns ``(load_id, file, header_line)`` and ``(load_id, file, line_id, line_text)``.
+    The scan has the ``value``, ``file_path`` and ``file_block_start`` of lines split at ``\\n``.
+    Returns ``(load_id, file, header_line)`` and ``(load_id, file, line_id, line_text, is_broken)``.
     ``line_id`` counts a load's records from 1 without gaps, through its files in name order.
     """
-    lines = materialize(_lines_within_blocks(text_scan))
-    block_is_open = F.col("block_is_open")
-    placed = lines.join(_blocks_within_files(lines), ["load_id", "file", "block"]).select(
-        "load_id",
-        "file",
-        "records_before_file",
-        (F.col("records_before_block") + _by_start(block_is_open, "records")).alias("record_no"),
-        F.struct("block", "place", "text").alias("piece"),
-        (_starts_open(block_is_open) | F.col("open_if_closed")).alias("is_piece"),
-    )
+    placed = _place(_physical_lines(text_scan), load_id_in)
+    unclosed = _unclosed_records(placed)
+    if not unclosed.isEmpty():
+        placed = _place(_set_apart(placed, unclosed), load_id_in)
 
-    record = ["load_id", "file", "records_before_file", "record_no"]
-    text = F.col("piece.text")
-    is_first_line = (F.col("piece.block") == 0) & (F.col("piece.place") == 1)
+    record, text = ["load_id", "records_before_file", *_RECORD], F.col("text")
+    is_first_line = (F.col("block") == 0) & (F.col("place") == 1)
     whole = placed.where(~F.col("is_piece") & (~_is_empty(text) | is_first_line))
-    joined_pieces = F.array_join(F.sort_array(F.collect_list("piece"))["text"], "\n")
-    mended = placed.where("is_piece").groupBy(*record).agg(joined_pieces)
-    logical = whole.select(*record, text).union(mended)
+    pieces = F.sort_array(F.collect_list(F.struct("block", "place", "text")))
+    mended = placed.where("is_piece").groupBy(*record).agg(F.array_join(pieces["text"], "\n"))
+    logical = whole.select(*record, text, "is_broken").union(mended.select("*", F.lit(False)))
 
     line = F.regexp_replace("text", r"\r\z", "")
     line_id = F.col("records_before_file") + F.col("record_no")
@@ -47,36 +56,65 @@ def assemble_csv(text_scan: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (
         logical.where(is_header).select("load_id", "file", line.alias("header_line")),
         logical.where(~is_header).select(
-            "load_id", "file", line_id.alias("line_id"), line.alias("line_text")
+            "load_id", "file", line_id.alias("line_id"), line.alias("line_text"), "is_broken"
         ),
     )
 
 
-def _lines_within_blocks(text_scan: DataFrame) -> DataFrame:
-    """Each line with its place in its block, and the records begun so far from either start."""
+def _physical_lines(text_scan: DataFrame) -> DataFrame:
+    """Where each line ends from either start. One that cannot continue a cell starts anew."""
     text = F.col("value")
     has_quote = text.contains('"')
-    lines = text_scan.select(
-        "load_id",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
-        text.alias("text"),
-        (has_quote & text.rlike(_ENDS_IN_QUOTES)).alias("open_if_closed"),
-        (~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES)).alias("open_if_open"),
+    continues = ~has_quote | text.rlike(_CONTINUES_CELL)
+    open_if_closed = has_quote & text.rlike(_ENDS_IN_QUOTES)
+    open_if_open = ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES)
+    return text_scan.select(
+        *("file_path", "file_block_start", F.monotonically_increasing_id(), text, F.lit(False)),
+        *(continues, open_if_closed, F.when(continues, open_if_open).otherwise(open_if_closed)),
+    ).toDF(*_LINE)
+
+
+def _place(lines: DataFrame, load_id_in: Callable[[Column], Column]) -> DataFrame:
+    """Each line with its record, whether it is only a piece of that, and whether it ends open."""
+    lines = materialize(_lines_within_blocks(lines))
+    block_is_open = F.col("block_is_open")
+    starts_open = _starts_open(block_is_open) & F.col("continues")
+    return lines.join(_blocks_within_files(lines, load_id_in), ["file", "block"]).select(
+        *(*_LINE, "load_id", "records_before_file"),
+        (F.col("records_before_block") + _by_start(block_is_open, "records")).alias("record_no"),
+        (starts_open | F.col("open_if_closed")).alias("is_piece"),
+        _by_start(starts_open, "open").alias("ends_open"),
     )
+
+
+def _unclosed_records(placed: DataFrame) -> DataFrame:
+    pieces = placed.where("is_piece").groupBy(*_RECORD)
+    return pieces.agg(F.bool_and("ends_open").alias("is_unclosed")).where("is_unclosed")
+
+
+def _set_apart(placed: DataFrame, unclosed: DataFrame) -> DataFrame:
+    """The lines again, with those of unclosed records opening no cell."""
+    is_apart = F.isnotnull("is_unclosed")
+    changes = {name: F.col(name) & ~is_apart for name in _STEP}
+    changes["is_broken"] = is_apart & F.col("open_if_closed")
+    return lookup(placed, unclosed, _RECORD).withColumns(changes).select(*_LINE)
+
+
+def _lines_within_blocks(lines: DataFrame) -> DataFrame:
+    """Each line with its place in its block, and the records begun so far from either start."""
     in_block = Window.partitionBy("file", "block").orderBy("read_order")
+    lines = lines.withColumnRenamed("place", "read_order")
     chained = _chain(lines, in_block).withColumn("place", F.row_number().over(in_block))
     may_begin = ~_is_empty(F.col("text")) & ((F.col("block") > 0) | (F.col("place") > 1))
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    begun = {
-        f"records_if_{start}": F.count_if(may_begin & ~_starts_open(F.lit(is_open))).over(so_far)
-        for start, is_open in (("closed", False), ("open", True))
-    }
+    begun = {}
+    for start, is_open in (("closed", False), ("open", True)):
+        is_inside = _starts_open(F.lit(is_open)) & F.col("continues")
+        begun[f"records_if_{start}"] = F.count_if(may_begin & ~is_inside).over(so_far)
     return chained.withColumns(begun).drop("read_order")
 
 
-def _blocks_within_files(lines: DataFrame) -> DataFrame:
+def _blocks_within_files(lines: DataFrame, load_id_in: Callable[[Column], Column]) -> DataFrame:
     """For each block, whether it starts inside quotes and how many records come before it."""
     at_line_end = {
         "open_if_closed": _by_start(_starts_open(F.lit(False)), "open"),
@@ -84,8 +122,9 @@ def _blocks_within_files(lines: DataFrame) -> DataFrame:
         "records_if_closed": F.col("records_if_closed"),
         "records_if_open": F.col("records_if_open"),
     }
-    blocks = lines.groupBy("load_id", "file", "block").agg(
-        *(F.max_by(value, "place").alias(name) for name, value in at_line_end.items())
+    blocks = lines.groupBy("file", "block").agg(
+        load_id_in(F.col("file")).alias("load_id"),
+        *(F.max_by(value, "place").alias(name) for name, value in at_line_end.items()),
     )
     # These windows hold one row per block, not per line.
     in_file = Window.partitionBy("load_id", "file").orderBy("block")

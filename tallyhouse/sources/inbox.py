@@ -1,7 +1,9 @@
 """The loads that wait for staging, and their records as raw text."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime, timedelta, timezone
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,12 @@ CHANNELS = (CSV, JSON)
 _LOAD_COLUMNS = ("load_id", "feed", "channel", "dv_load_timestamp")
 
 
+def load_stamps(now: datetime | None = None) -> Iterator[str]:
+    """Stamps a microsecond apart, as the archive is keyed by stamp; by default from now in UTC."""
+    now = now or datetime.now(timezone.utc).replace(tzinfo=None)
+    return ((now + timedelta(microseconds=n)).isoformat(timespec="microseconds") for n in count())
+
+
 @dataclass(frozen=True)
 class Inbox:
     """Waiting loads with their content, whether that comes from tables, files or a stream.
@@ -25,6 +33,7 @@ class Inbox:
         headers: for each CSV load, the same columns and ``header_line``. If its files have headers
             of their own, one row per ``file``.
         lines: ``load_id``, ``line_id`` and ``line_text``, and ``file`` if the headers have it.
+            Lines from files also say whether their quoting ``is_broken``.
         payloads: ``load_id``, ``payload_id`` and ``body``.
         is_listed: whether the loads were picked from a list of ids, which bounds their number.
     """
@@ -75,14 +84,16 @@ class Inbox:
         """One channel's records and unreadable payloads, with ``columns`` as raw text.
 
         Rows also have their load's columns and their position: ``source_id`` is the line or payload
-        and ``record_no`` the place within it, which is null for an unreadable payload. What was
-        sent is kept in ``sent_text`` for a line or such a payload, and else in ``sent_object``.
-        ``wanted`` optionally gives the columns' names in each load, as an array.
+        and ``record_no`` the place within it, which is null for a broken line or an unreadable
+        payload. What was sent is kept in ``sent_text`` for a line or such a payload, and else in
+        ``sent_object``. ``wanted`` optionally gives the columns' names in each load, as an array.
         """
         if channel == CSV:
             rows = csv_records(self.lines, self._to_join(self.headers), columns, wanted)
             cells = list(columns)
-            origin = ["line_id", F.lit(0), "line_text", F.lit(None).cast("map<string,string>")]
+            is_broken = F.col("is_broken") if "is_broken" in rows.columns else F.lit(False)
+            place = F.when(~is_broken, 0)
+            origin = ["line_id", place, "line_text", F.lit(None).cast("map<string,string>")]
         else:
             rows = json_records(self.json_payloads())
             names = F.lit(list(columns)) if wanted is None else wanted
@@ -95,5 +106,6 @@ class Inbox:
     def records(
         self, channel: str, columns: Sequence[str], wanted: Column | None = None
     ) -> DataFrame:
-        """The :meth:`arrivals` that are records."""
-        return self.arrivals(channel, columns, wanted).where(F.col("record_no").isNotNull())
+        """The :meth:`arrivals` that are records: all lines, and the objects of payloads."""
+        arrivals = self.arrivals(channel, columns, wanted)
+        return arrivals if channel == CSV else arrivals.where(F.col("record_no").isNotNull())

@@ -8,8 +8,7 @@ Payloads may also lie directly in that folder, and are then known by a hash of t
 """
 
 import posixpath
-from collections.abc import Collection
-from datetime import datetime, timedelta
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,10 @@ from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.operators.ordering import SortSlices
 from tallyhouse.sources.csv_files import assemble_csv
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.inbox import CHANNELS, CSV, JSON, Inbox
+from tallyhouse.sources.inbox import CHANNELS, CSV, JSON, Inbox, load_stamps
+
+# A load as its sender announces it: its id, its channel and its stamp.
+Announcement = tuple[int, str, str]
 
 
 class Landing:
@@ -64,10 +66,11 @@ class Landing:
         names = Location(self.spark, self._folder(channel)).names()
         return [int(name.removeprefix("load_id=")) for name in names if name.startswith("load_id=")]
 
-    def inbox(self, skip: Collection[int] = (), now: datetime | None = None) -> Inbox:
-        """The landed loads, but for those in ``skip``, read from the files alone.
+    def inbox(self, skip: Collection[int] = (), announced: Iterable[Announcement] = ()) -> Inbox:
+        """The landed loads, but for those in ``skip``, with content from the files alone.
 
-        Loads are stamped ``now``, a microsecond apart, since the archive is keyed by stamp.
+        A load that is ``announced`` keeps the stamp given there, and counts even without a folder.
+        The others are stamped now, in UTC.
         """
         landed = {
             channel: [load_id for load_id in self.load_ids(channel) if load_id not in skip]
@@ -75,41 +78,36 @@ class Landing:
         }
         if ambiguous := set(landed[CSV]) & set(landed[JSON]):
             raise ValueError(f"{self.feed} has loads on both channels: {sorted(ambiguous)}")
-        now = now or datetime.now()
         in_order = sorted((load_id, channel) for channel in landed for load_id in landed[channel])
-        stamps = (now + timedelta(microseconds=place) for place in range(len(in_order)))
+        stamps = dict(zip(in_order, load_stamps(), strict=False))
+        for load_id, channel, stamp in announced:
+            if load_id not in skip:
+                stamps[load_id, channel] = stamp
         loads = small_frame(
             self.spark,
-            [
-                (load_id, self.feed, channel, stamp.isoformat(timespec="microseconds"))
-                for (load_id, channel), stamp in zip(in_order, stamps, strict=True)
-            ],
+            [(load_id, self.feed, channel, stamp) for (load_id, channel), stamp in stamps.items()],
             "load_id bigint, feed string, channel string, dv_load_timestamp string",
         )
+        channels = {channel for _, channel in stamps}
         headers = lines = payloads = None
-        if landed[CSV]:
-            headers, lines = assemble_csv(self._physical_lines(landed[CSV]))
+        if CSV in channels:
+            headers, lines = assemble_csv(self._physical_lines(landed[CSV]), _load_id_in)
             headers = headers.join(loads, "load_id")
-        if landed[JSON]:
+        if JSON in channels:
             payloads = self._payloads(landed[JSON])
         return Inbox(loads, headers, lines, payloads)
 
     def _physical_lines(self, load_ids: list[int]) -> DataFrame:
-        return (
-            self.spark.read.schema("value string, load_id bigint")
-            .option("basePath", self._folder(CSV))
-            .text(self._load_folders(CSV, load_ids), lineSep="\n")
-        )
+        folders = self._load_folders(CSV, load_ids)
+        lines = self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
+        return lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
 
     def _payloads(self, load_ids: list[int]) -> DataFrame:
-        def id_in_path(pattern: str) -> Column:
-            return F.regexp_extract("_metadata.file_path", pattern, 1).try_cast("bigint")
-
-        folders = self._load_folders(JSON, load_ids)
-        own_id = id_in_path(r"/payload_id=(-?\d+)/[^/]*\z")
+        folders, path = self._load_folders(JSON, load_ids), F.col("_metadata.file_path")
+        own_id = _id_in(path, r"/payload_id=(-?\d+)/[^/]*\z")
         return self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True).select(
-            id_in_path(r".*/load_id=(-?\d+)/").alias("load_id"),
-            F.coalesce(own_id, F.xxhash64("_metadata.file_path")).alias("payload_id"),
+            _load_id_in(path).alias("load_id"),
+            F.coalesce(own_id, F.xxhash64(path)).alias("payload_id"),
             F.regexp_replace("value", r"\n\z", "").alias("body"),
         )
 
@@ -118,3 +116,11 @@ class Landing:
 
     def _folder(self, channel: str) -> str:
         return posixpath.join(self.root, channel)
+
+
+def _id_in(path: Column, pattern: str) -> Column:
+    return F.regexp_extract(path, pattern, 1).try_cast("bigint")
+
+
+def _load_id_in(path: Column) -> Column:
+    return _id_in(path, r".*/load_id=(-?\d+)/")

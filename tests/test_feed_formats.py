@@ -9,6 +9,8 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from tallyhouse.ingest.feeds import ORDERS, USERS
+from tallyhouse.ingest.loader import FeedLoader
 from tallyhouse.plans.landed import UNREADABLE_FILES, load_landed_feeds, read_landed_json
 from tallyhouse.quality.feed_checks import schema_drift
 from tallyhouse.schema import FEED_LOADS, JSON_PAYLOADS
@@ -152,3 +154,40 @@ def test_landed_files_of_both_channels_reach_staging_once(spark, tmp_path):
     assert counts == [(1, 1, 0, 1), (2, 1, 1, 0)]
     staged = tuples_of(Tables(spark, root).users, "user_name", "customer_city")
     assert staged == [("u1", "North"), ("u2", None)]
+
+
+@pytest.mark.parametrize("strays", [[10], [10, 40_000]])
+def test_stray_quotes_cost_only_their_own_lines(spark, tmp_path, configure, strays):
+    lines = [f"o{number},u{number}" for number in range(50_000)]
+    for number in strays:
+        lines[number] = f'o{number},"u{number}'
+    if len(strays) > 1:
+        lines[45_000] = 'o45000,"two\nlines"'
+    land(tmp_path / "in", "orders/csv/load_id=1/a.csv", "\n".join(["order_id,user_name", *lines]))
+    configure({"spark.sql.files.maxPartitionBytes": "100000"})
+
+    report = load_landed_feeds(spark, str(tmp_path / "in"), str(tmp_path), feeds=["orders"])
+
+    counts = tuples_of(report, "records", "new_rows", "rejected")
+    assert counts == [(50_000, 50_000 - len(strays), len(strays))]
+    loader = FeedLoader(spark, str(tmp_path), ORDERS)
+    quarantined = tuples_of(loader.read(ORDERS.quarantine), "source_id", "original")
+    assert quarantined == [(number + 1, lines[number]) for number in strays]
+    assert loader.read(ORDERS.staging).where("user_name = 'two\nlines'").count() == len(strays) - 1
+
+
+def test_a_failed_load_runs_again_from_a_corrected_file(spark, tmp_path):
+    landing, root = tmp_path / "landing", str(tmp_path / "store")
+    land(landing, "users/json/load_id=1/a.json", '[{"user_name": "u1"}, {"user_name": "u1"}]')
+    land(landing, "users/json/load_id=1/b.json", "cut off")
+    first = load_landed_feeds(spark, str(landing), root, feeds=["users"])
+    assert tuples_of(first, "outcome", "unreadable_files") == [("failed", 1)]
+    land(landing, "users/json/load_id=1/a.json", '[{"user_name": "u1"}, {"user_name": "u2"}]')
+
+    second = load_landed_feeds(spark, str(landing), root, feeds=["users"], corrected=[1])
+
+    assert tuples_of(second, "outcome", "new_rows") == [("loaded", 2)]
+    loader = FeedLoader(spark, root, USERS)
+    logged = tuples_of(loader.read(USERS.record_log), "route")
+    assert logged == [("new",), ("new",), ("unreadable",)]
+    assert loader.read(USERS.quarantine).count() == 1

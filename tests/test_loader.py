@@ -1,17 +1,23 @@
 """What loads leave in the stored tables. All feed text is made up for the tests."""
 
+import json
 import uuid
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from tallyhouse.ingest.feeds import ORDER_ITEMS, ORDERS, PAYMENTS, SESSIONS, USERS, Feed
+from tallyhouse.ingest.history import LOAD_HISTORY, LoadHistory, LoadResult
 from tallyhouse.ingest.loader import FeedLoader
+from tallyhouse.ingest.recovery import retry_loads
 from tallyhouse.operators import narrowing
 from tallyhouse.plans.daily import feeds_to_answers
+from tallyhouse.plans.load_findings import explain_conflicts
 from tallyhouse.plans.loads import load_sessions_csv
 from tallyhouse.schema import AUDIT_FIELDS, CSV_LINES, FEED_LOADS, JSON_PAYLOADS, Field, TableSpec
 from tallyhouse.sources.inbox import Inbox
+from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import Tables
 from tests.support.plain_jobs import PLAIN_JOBS, loaded
 from tests.support.plain_loader import md5_of
@@ -195,3 +201,46 @@ def test_the_whole_flow_resumes_after_a_stop(spark, odd_dir, tmp_path):
     answers = feeds_to_answers(spark, odd_dir, str(tmp_path))
 
     assert_same_rows(answers, PLAIN_JOBS["feeds_to_answers"](odd_dir))
+
+
+def buyers(*cities: str) -> str:
+    """A payload with one buyer per city, who is named by its first letter."""
+    return json.dumps([{"user_name": city[0], "customer_city": city} for city in cities])
+
+
+def test_conflicts_are_compared_with_staging_as_their_load_saw_it(load):
+    loader = load(USERS, buyers("a1", "a1"), buyers("a2"), buyers("a3"))
+
+    explained = tuples_of(explain_conflicts(loader), "load_id", "cause", "changed_columns")
+
+    assert explained == [*[(1, "repeated_key", [])] * 2, (3, "changed_row", ["customer_city"])]
+
+
+def test_a_retry_stages_sound_records_once_and_quarantines_the_rest(load):
+    failing = buyers("a1", "a2", "b1", "c1", "d1"), buyers("e1", "e1", "b1")
+    loader = load(USERS, *failing, buyers("c2", "d1"))
+    with stopped_at_commit(lambda _: True):
+        retry_loads(loader)
+
+    retry_loads(loader, [1], now=datetime(2030, 1, 1))
+    retry_loads(loader)
+    version = loader.store.version
+    retry_loads(loader)
+
+    assert loader.store.version == version
+    staged = tuples_of(loader.read(USERS.staging), "customer_city", "dv_load_timestamp")
+    assert staged == [("b1", "2030-01-01T00:00:00.000000"), ("c2", "stamp 3"), ("d1", "stamp 3")]
+    assert tuples_of(loader.read(USERS.archive), "customer_city") == [("b1",), ("d1",)]
+    quarantined = tuples_of(loader.read(USERS.quarantine).where("load_id = 1"), "route")
+    assert quarantined == [("conflict",), ("conflict",), ("overtaken",)]
+    assert loader.history()[1].retried == {"conflict": 2, "duplicate": 1}
+
+
+def test_a_long_history_lies_in_few_files(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    results = [LoadResult(number, "users", "csv", {"new": number}, 0) for number in range(23)]
+    for result in results:
+        store.commit(replace={LOAD_HISTORY: LoadHistory(store).extended([result])})
+
+    assert LoadHistory(store).results() == results
+    assert len(store.folders(LOAD_HISTORY)) == 4
