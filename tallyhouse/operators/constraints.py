@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.schema import TableSpec
+from tallyhouse.operators.narrowing import narrowed_to
+from tallyhouse.schema import ForeignKey, TableSpec
 from tallyhouse.sources.scratch import materialize
 
 
@@ -33,23 +34,30 @@ def foreign_key_violations(
     """One row per row and foreign key that it breaks: the constraint, its key and the value.
 
     Null values pass. All constraints are checked together on the distinct values, so a hot id is
-    looked up once. Only then are the missing values, usually few, traced back to their rows.
+    looked up once. The missing values, usually few, are then traced back to their rows: only in
+    the columns that have any, and filtering the rows as they are scanned.
     """
 
-    def link(constraint: str, column: str) -> list[Column]:
-        value = F.col(column).cast("string")
-        return [F.lit(constraint).alias("constraint_name"), value.alias("missing_value")]
+    def link(key: ForeignKey) -> list[Column]:
+        value = F.col(key.column).cast("string")
+        return [F.lit(key.name).alias("constraint_name"), value.alias("missing_value")]
 
-    on = ["constraint_name", "missing_value"]
-    links = F.array(*(F.struct(*link(key.name, key.column)) for key in spec.foreign_keys))
-    used = frame.select(*spec.key, F.inline(links)).where(F.col("missing_value").isNotNull())
-    known = union_all(
-        parents[key.parent].select(*link(key.name, key.column)) for key in spec.foreign_keys
-    )
+    def uses(keys: Iterable[ForeignKey]) -> DataFrame:
+        links = F.inline(F.array(*(F.struct(*link(key)) for key in keys)))
+        return frame.select(*spec.key, links).where(F.col("missing_value").isNotNull())
+
+    on, used = ["constraint_name", "missing_value"], uses(spec.foreign_keys)
+    known = union_all(parents[key.parent].select(*link(key)) for key in spec.foreign_keys)
     values = union_all([used.select(*on), known.withColumn("is_known", F.lit(True))])
     tallied = values.groupBy(*on).agg(F.count("is_known").alias("parent_rows"))
     missing = materialize(tallied.where(F.col("parent_rows") == 0).select(*on))
-    broken = lookup(used, missing, on, "left_semi")
+
+    counts = dict(missing.groupBy("constraint_name").count().collect())
+    broken = used.limit(0)
+    if counts:
+        suspects = uses(key for key in spec.foreign_keys if key.name in counts)
+        suspects = narrowed_to(suspects, missing, on, sum(counts.values()))
+        broken = lookup(suspects, missing, on, "left_semi")
     return broken.select("constraint_name", *spec.key, "missing_value")
 
 
