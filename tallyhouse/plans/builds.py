@@ -21,7 +21,8 @@ from tallyhouse.sources.scratch import output_root
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import Tables, staging_store
 from tallyhouse.warehouse.dimensions import CALENDAR_SOURCES, dim_time
-from tallyhouse.warehouse.monthly_sales import MonthlySales, year_month
+from tallyhouse.warehouse.monthly_sales import STAMPED_SALES, MonthlySales, year_month
+from tallyhouse.warehouse.placeholders import COMPLETED_DIMENSIONS, PLACEHOLDERS
 from tallyhouse.warehouse.star import Warehouse
 
 # The load stamp at which a first incremental refresh ends and the second begins.
@@ -95,10 +96,17 @@ def rebuild_warehouse(
     )
 
 
-def query_warehouse(spark: SparkSession, store_dir: str, sql: str) -> DataFrame:
-    """Run Spark SQL on a rebuilt warehouse, whose tables go by their names."""
-    Warehouse(spark, store_dir).register_views()
-    return spark.sql(sql)
+def add_placeholder_members(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the sales star so that its keys hold, with stand-ins for rows yet to arrive.
+
+    Returns the placeholders. Once its real row is staged, the next run leaves a placeholder out.
+    """
+    warehouse = Warehouse(spark, output_root(spark, output_dir))
+    specs = (*COMPLETED_DIMENSIONS, schema.DIM_ORDER, DIM_TIME, schema.FACT_SALES)
+    warehouse.rebuild(Tables(spark, data_dir), specs, publish_orphans=False, placeholders=True)
+    return warehouse.read(PLACEHOLDERS)
 
 
 def build_table(
@@ -200,24 +208,23 @@ def refresh_sales_incremental(
 ) -> DataFrame:
     """Bring the monthly sales fact up to date, and show which months that changed.
 
-    The fact is first completed up to the load stamp ``first_before``. All later items and orders
-    are then merged in, and each month is compared before and after that merge.
+    The fact is first completed up to the load stamp ``first_before``, and all later items and
+    orders are then merged in. Each month's lines are counted as of that stamp and in all, so a
+    repeated run reports the same.
     """
     tables = Tables(spark, data_dir)
     sales = MonthlySales(spark, output_root(spark, output_dir))
     sales.refresh(tables.items, tables.orders, before=first_before)
-    earlier = sales.read()
     sales.refresh(tables.items, tables.orders)
 
     month = F.make_date((year_month() / 100).cast("int"), year_month() % 100, F.lit(1))
-    before = earlier.groupBy(month.alias("order_month")).agg(F.count("*").alias("lines_before"))
-    after = (
-        sales.read()
-        .groupBy(month.alias("order_month"))
-        .agg(F.count("*").alias("lines_after"), F.count_distinct("OrderID").alias("order_count"))
-    )
     return (
-        before.join(after, "order_month", "right")
-        .fillna(0, "lines_before")
+        sales.read(STAMPED_SALES)
+        .groupBy(month.alias("order_month"))
+        .agg(
+            F.count_if(F.col("staged_at") < first_before).alias("lines_before"),
+            F.count("*").alias("lines_after"),
+            F.count_distinct("OrderID").alias("order_count"),
+        )
         .withColumn("rewritten", F.col("lines_after") > F.col("lines_before"))
     )

@@ -1,76 +1,103 @@
 """The sales fact stored by order month, so that late rows rewrite only the months they touch."""
 
-from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import absent_rows
+from tallyhouse.operators.frames import union_all, with_required
+from tallyhouse.operators.joins import absent_rows, lookup
 from tallyhouse.operators.narrowing import narrowed_to
-from tallyhouse.schema import FACT_SALES
+from tallyhouse.schema import FACT_SALES, Field, TableSpec, text
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import TableStore
-from tallyhouse.warehouse.facts import fact_sales
+from tallyhouse.warehouse.facts import as_sales_rows, order_time_key
 
 _STAMP = "dv_load_timestamp"
 
+# A sales row with the later of the load stamps of its item and its order.
+STAMPED_SALES = replace(FACT_SALES, fields=(*FACT_SALES.fields, text("staged_at")))
+MERGED_LOADS = TableSpec(
+    "merged_loads", (text("table"), text(_STAMP), Field("rows", "bigint")), key=("table", _STAMP)
+)
+
 
 def year_month() -> Column:
     """A sales row's month as the integer YYYYMM."""
     return (F.col("TimeKey") / 100).cast("int")
 
 
-def sales_staged_after(items: DataFrame, orders: DataFrame, seen: Mapping[str, str]) -> DataFrame:
-    """The sales rows whose item or order was loaded after the last stamp ``seen`` of its table.
-
-    Both joins have one side cut down to the new loads by a filter that reaches its scan. That side
-    in turn filters the other, so that the whole history is not shuffled for every refresh.
-    """
-    if seen.keys() != {"items", "orders"}:
-        return fact_sales(items, orders)
-    is_new_item, is_new_order = (F.col(_STAMP) > seen[name] for name in ("items", "orders"))
-    new_items, new_orders = items.where(is_new_item), orders.where(is_new_order)
-    their_orders = narrowed_to(orders, new_items, ["order_id"])
-    early_items = narrowed_to(items.where(~is_new_item), new_orders, ["order_id"])
-    return fact_sales(new_items, their_orders).union(fact_sales(early_items, new_orders))
-
-
-def _last_stamps(**tables: DataFrame) -> dict[str, str]:
-    stamps = union_all(rows.withColumn("table", F.lit(name)) for name, rows in tables.items())
-    return dict(stamps.groupBy("table").agg(F.max(_STAMP)).collect())
-
-
 class MonthlySales:
     """The incrementally refreshed sales fact under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = TableStore(spark, root, "monthly_sales")
 
-    def read(self) -> DataFrame:
-        return self.store.read(FACT_SALES)
+    def read(self, spec: TableSpec = FACT_SALES) -> DataFrame:
+        return self.store.read(spec)
 
     def refresh(self, items: DataFrame, orders: DataFrame, before: str | None = None) -> None:
-        """Merge in the loads since the last refresh, or those of them stamped before ``before``.
+        """Merge in all rows that the fact lacks, or those of them stamped before ``before``.
 
-        Each table's last stamp is committed with the rows, so later loads must have later stamps.
+        Each commit records how many rows of every load stamp it has merged. Staging only grows, so
+        a stamp whose count differs has new rows, in whatever order the stamps were loaded.
         """
-        if before is not None:
-            items, orders = (rows.where(F.col(_STAMP) < before) for rows in (items, orders))
-        seen, staged = self.store.last_noted("seen", {}), _last_stamps(items=items, orders=orders)
-        reached = seen | {name: max(last, seen.get(name, last)) for name, last in staged.items()}
-        if reached == seen:
+        is_due = F.lit(True) if before is None else F.col(_STAMP) < before
+        staging = {"items": items.where(is_due), "orders": orders.where(is_due)}
+        stamps = union_all(rows.withColumn("table", F.lit(name)) for name, rows in staging.items())
+        merged = self.read(MERGED_LOADS)
+        counts = stamps.groupBy("table", _STAMP).agg(F.count("*").alias("rows"))
+        reached = [self.store.write(MERGED_LOADS, counts.union(merged.where(~is_due)))]
+        grown = self.store.read(MERGED_LOADS, reached).subtract(merged)
+        earliest = dict(grown.groupBy("table").agg(F.min(_STAMP)).collect())
+        if not earliest:
             return
-        rows = sales_staged_after(items, orders, seen)
-        months = {folder.rpartition("=")[2]: folder for folder in self.store.folders(FACT_SALES)}
+
+        def of_grown_loads(name: str) -> DataFrame:
+            # The range reaches the scan, which can then skip the files of all earlier loads.
+            recent = staging[name].where(F.col(_STAMP) >= earliest.get(name))
+            return recent.join(grown.where(F.col("table") == name), _STAMP, "left_semi")
+
+        if self._months():
+            lines = _lines_touching(*staging.values(), *map(of_grown_loads, staging))
+            months = self._months() | self._merge(lines)
+        else:
+            months = self._write(_stamped_lines(*staging.values()))
+        self.store.commit(replace={STAMPED_SALES: list(months.values()), MERGED_LOADS: reached})
+
+    def _months(self) -> dict[str, str]:
+        return {folder.rpartition("=")[2]: folder for folder in self.store.folders(FACT_SALES)}
+
+    def _stored_beside(self, lines: DataFrame) -> DataFrame:
+        """The stored rows of the months that these lines fall in."""
+        months = {str(month) for (month,) in lines.select(year_month()).distinct().collect()}
+        folders = [folder for month, folder in self._months().items() if month in months]
+        return self.store.read(STAMPED_SALES, folders)
+
+    def _merge(self, lines: DataFrame) -> dict[str, str]:
         with Scratch(self.store.spark) as scratch:
-            if months:
-                rows = scratch.materialize(rows)
-                touched = {str(row[0]) for row in rows.select(year_month()).distinct().collect()}
-                folders = [folder for month, folder in months.items() if month in touched]
-                stored = self.store.read(FACT_SALES, folders)
-                rows = absent_rows(stored, rows, FACT_SALES.key).unionByName(rows)
-            # Rebalancing gathers each month into few files, yet splits a month that is too large.
-            by_month = rows.withColumn("year_month", year_month()).hint("rebalance", "year_month")
-            months |= self.store.write_split(FACT_SALES, by_month, "year_month")
-        self.store.commit(replace={FACT_SALES: list(months.values())}, note={"seen": reached})
+            lines = scratch.materialize(lines)
+            stored = narrowed_to(self._stored_beside(lines), lines, FACT_SALES.key)
+            lines = scratch.materialize(absent_rows(lines, stored, FACT_SALES.key))
+            return self._write(self._stored_beside(lines).unionByName(lines))
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        # Rebalancing gathers each month into few files, yet splits a month that is too large.
+        by_month = rows.withColumn("year_month", year_month()).hint("rebalance", "year_month")
+        return self.store.write_split(STAMPED_SALES, by_month, "year_month")
+
+
+def _lines_touching(
+    items: DataFrame, orders: DataFrame, new_items: DataFrame, new_orders: DataFrame
+) -> DataFrame:
+    """The sales rows with a new item or a new order. The new rows filter the other table's scan."""
+    of_new_items = _stamped_lines(new_items, narrowed_to(orders, new_items, ["order_id"]))
+    of_new_orders = _stamped_lines(narrowed_to(items, new_orders, ["order_id"]), new_orders)
+    return of_new_items.union(of_new_orders).distinct()
+
+
+def _stamped_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
+    headers = with_required(orders, "time_key", order_time_key())
+    headers = headers.select("order_id", "user_name", "time_key", F.col(_STAMP).alias("ordered"))
+    lines = lookup(items, headers, "order_id", "inner")
+    return as_sales_rows(lines, STAMPED_SALES, staged_at=F.greatest(_STAMP, "ordered"))

@@ -15,6 +15,12 @@ from tallyhouse.schema import FACT_SALES, Field, TableSpec, text
 from tallyhouse.sources.store import Folders, TableStore
 from tallyhouse.sources.tables import Tables
 from tallyhouse.warehouse import dimensions, facts
+from tallyhouse.warehouse.placeholders import (
+    COMPLETED_DIMENSIONS,
+    PLACEHOLDERS,
+    missing_members,
+    placeholder_rows,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +34,12 @@ FOREIGN_KEY_VIOLATIONS = TableSpec(
     (text("constraint_name"), *map(FACT_SALES.field, FACT_SALES.key), text("missing_value")),
     key=("constraint_name", "OrderID", "LineItemNumber"),
 )
+STORED_TABLES = (
+    *schema.WAREHOUSE_TABLES,
+    PRIMARY_KEY_VIOLATIONS,
+    FOREIGN_KEY_VIOLATIONS,
+    PLACEHOLDERS,
+)
 
 _BUILDS: dict[str, Callable[[Tables], DataFrame]] = {
     schema.DIM_USER.name: lambda staging: dimensions.dim_user(staging.users),
@@ -75,17 +87,12 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.store.read(spec)
 
-    def register_views(self) -> None:
-        """Let ``spark.sql`` query the stored tables by their names."""
-        for spec in (*schema.WAREHOUSE_TABLES, PRIMARY_KEY_VIOLATIONS, FOREIGN_KEY_VIOLATIONS):
-            if spec in self.store:
-                self.read(spec).createOrReplaceTempView(spec.name)
-
     def rebuild(
         self,
         staging: Tables,
         specs: Sequence[TableSpec] = schema.STAR_TABLES,
         publish_orphans: bool = True,
+        placeholders: bool = False,
     ) -> list[TableCheck]:
         """Build tables side by side, validate what was written, and publish them together.
 
@@ -95,11 +102,15 @@ class Warehouse:
 
         A broken primary key also keeps the previous tables and raises :class:`KeyViolationError`.
         Orphans do so only if ``publish_orphans`` is off, since rows are often staged before those
-        that they refer to.
+        that they refer to. With ``placeholders``, dimensions get stand-ins for those instead.
         """
         built = in_parallel(self.store.spark, lambda spec: self._build(spec, staging), specs)
         folders = {spec: [folder] for spec, (folder, _) in zip(specs, built, strict=True)}
         checks = {spec: check for spec, (_, check) in zip(specs, built, strict=True)}
+        if placeholders:
+            folders |= self._with_placeholders(folders)
+        elif PLACEHOLDERS in self.store and set(COMPLETED_DIMENSIONS) <= set(specs):
+            folders[PLACEHOLDERS] = []
         with_bad_keys = [spec for spec in specs if checks[spec].bad_primary_keys]
         findings = {
             PRIMARY_KEY_VIOLATIONS: [self._list_bad_keys(spec, folders) for spec in with_bad_keys]
@@ -132,6 +143,17 @@ class Warehouse:
         counts = keys.agg(total("rows"), F.count("problem"), total("over_wide_rows")).first()
         return folder, TableCheck(spec.name, *counts)
 
+    def _with_placeholders(self, folders: Folders) -> Folders:
+        store = self.store
+        written = {spec: store.read(spec, paths) for spec, paths in folders.items()}
+        listed = [store.write(PLACEHOLDERS, missing_members(written[FACT_SALES], written))]
+        members = store.read(PLACEHOLDERS, listed)
+        completed = {
+            spec: [*folders[spec], store.write(spec, placeholder_rows(members, spec))]
+            for spec in COMPLETED_DIMENSIONS
+        }
+        return {PLACEHOLDERS: listed, **completed}
+
     def _list_bad_keys(self, spec: TableSpec, folders: Folders) -> str:
         key = F.array(*(F.col(name).cast("string") for name in spec.key))
         bad_keys = key_counts(self.store.read(spec, folders[spec]), spec).dropna(subset="problem")
