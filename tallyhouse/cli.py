@@ -35,6 +35,10 @@ _OPTIONS = {
     "feeds": {"nargs": "+", "choices": list(FEEDS)},
     "feed": {"choices": list(FEEDS)},
     "channels": {"nargs": "+", "choices": CHANNELS},
+    "load_ids": {"nargs": "+", "type": int, "help": "the failed loads to retry; by default all"},
+    "corrected": {"nargs": "+", "type": int, "help": "failed loads whose input was corrected"},
+    "announced_in": {"metavar": "DIR", "help": "a data folder whose feed_loads gives the stamps"},
+    "max_promise_days": {"type": float, "help": "longer promises count as missing"},
     "publish_orphans": {"action": argparse.BooleanOptionalAction},
     "first_before": {"metavar": "STAMP"},
     "by": {"nargs": "+", "metavar": "COLUMN"},

@@ -5,8 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyhouse.models import delivery_time, demand, purchase_intent, recommendations, segments
-from tallyhouse.plans import builds, daily, exports, landed, load_findings, loads, order_changes
-from tallyhouse.quality import feed_checks, screening, staging_checks
+from tallyhouse.plans import (
+    builds,
+    daily,
+    exports,
+    landed,
+    load_findings,
+    loads,
+    order_changes,
+    warehouse_queries,
+)
+from tallyhouse.quality import feed_checks, labels, screening, staging_checks
 from tallyhouse.reports import (
     affinity,
     buyers,
@@ -41,12 +50,15 @@ _ALL = (
     loads.load_all_feeds,
     load_findings.load_conflicts,
     load_findings.load_faults_by_column,
+    load_findings.retry_failed_load,
     landed.load_landed_feeds,
     landed.read_landed_csv,
     landed.read_landed_json,
     builds.create_warehouse_tables,
     builds.rebuild_warehouse,
-    builds.query_warehouse,
+    builds.add_placeholder_members,
+    warehouse_queries.query_warehouse,
+    warehouse_queries.warehouse_sql,
     builds.build_dim_user,
     builds.build_dim_seller,
     builds.build_dim_product,
@@ -69,6 +81,7 @@ _ALL = (
     feed_checks.feed_schema_drift,
     feed_checks.check_primary_keys,
     feed_checks.reconcile_feedback_channels,
+    labels.unify_labels,
     screening.approx_staged_screen,
     screening.review_sample,
     staging_checks.check_foreign_keys,
@@ -82,6 +95,7 @@ _ALL = (
     affinity.products_bought_together,
     affinity.product_families,
     affinity.product_centrality,
+    buyers.buyer_value_segments,
     buyers.cohort_retention,
     buyers.purchase_frequency_by_state,
     categories.category_seasonality,

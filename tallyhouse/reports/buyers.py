@@ -1,6 +1,6 @@
-"""How often buyers come back."""
+"""How often buyers come back, and what they are worth."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_index, month_start
@@ -13,6 +13,13 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Tables
 from tallyhouse.warehouse.views import dated_orders, with_user_state
 
+# Each score of a buyer, and the measure that it grades. More is better in all three.
+_GRADED = {
+    "recency_score": "last_day",
+    "frequency_score": "order_count",
+    "revenue_score": "revenue",
+}
+
 
 def retention_by_cohort(orders: DataFrame) -> DataFrame:
     """For the buyers who first ordered in each month, how many ordered in each later month."""
@@ -64,6 +71,50 @@ def purchase_frequency(orders: DataFrame, users: DataFrame) -> DataFrame:
     return summary.withColumn("median_gap_days", F.col("median_gap_days") / MINUTES_PER_DAY)
 
 
+def value_segments(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each buyer's recency, orders and revenue, each scored 1 to 5 by the share who do worse."""
+    order_values = items.groupBy("order_id").agg(F.sum("price").alias("value"))
+    buyers = materialize(
+        dated_orders(orders.where(has_text("user_name")))
+        .join(order_values, "order_id", "left")
+        .groupBy("user_name")
+        .agg(
+            F.max(F.unix_date(day_of("ordered_at"))).cast("bigint").alias("last_day"),
+            F.count("*").alias("order_count"),
+            total("value").alias("revenue"),
+        )
+    )
+    buyer_count, latest_day = buyers.agg(F.count("*"), F.max("last_day")).first()
+
+    # Buyers are ranked through the distinct values of each measure, so ties cost nothing.
+    values = buyers.unpivot([], list(_GRADED.values()), "measure", "value")
+    histogram = materialize(values.groupBy("measure", "value").count())
+    ranked = scan_in_order(histogram, ["value"], ["measure"], running={"so_far": F.col("count")})
+    fifths = F.call_function("div", 5 * (F.col("so_far") - F.col("count")), F.lit(buyer_count))
+    # The least value that earns each score, which makes at most fifteen rows.
+    steps = ranked.groupBy("measure", (fifths + 1).alias("score")).agg(F.min("value")).collect()
+
+    def score(measure: str) -> Column:
+        value = F.col(measure)
+        earned = (F.when(value >= least, mark) for name, mark, least in steps if name == measure)
+        return F.array_max(F.array(F.lit(1), *earned))
+
+    scored = buyers.select(
+        "user_name",
+        (F.lit(latest_day) - F.col("last_day")).cast("int").alias("recency_days"),
+        "order_count",
+        "revenue",
+        *(score(measure).alias(name) for name, measure in _GRADED.items()),
+    )
+    return scored.withColumn("segment", F.concat_ws("", *_GRADED))
+
+
+def buyer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade every buyer by how recently, how often and how much they buy."""
+    tables = Tables(spark, data_dir)
+    return value_segments(tables.orders, tables.items)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many buyers come back in the months after their first order."""
     return retention_by_cohort(Tables(spark, data_dir).orders)

@@ -15,6 +15,7 @@ from tallyhouse import schema
 from tallyhouse.sql_statements import statements, with_shared_definitions
 from tests.support.plain_loader import (
     CUTTING_FEEDS,
+    LENIENT_FEEDS,
     SPECS,
     WHITE_SPACE,
     PlainLoader,
@@ -76,40 +77,108 @@ def _position(row: dict) -> tuple[int, int]:
     return row.get("line_id", row.get("payload_id")), row.get("record_no", 0)
 
 
-@returns("load_id source_id record_no record_key cause changed_columns")
+_WHEREABOUTS = "load_id feed channel source_id record_no row_id row_sequence"
+
+
+def _key(feed: str, row: dict) -> tuple:
+    return (*map(row.get, SPECS[feed].key), None)[:2]
+
+
+def _whereabouts(load: dict, row: dict) -> tuple:
+    return load["load_id"], load["feed"], load["channel"], *_position(row), *_key(load["feed"], row)
+
+
+@returns(f"{_WHEREABOUTS} cause changed_columns")
 def load_conflicts(folder):
-    spec, loader = SPECS["payments"], loaded(folder, "csv", "json")
-    staged = {tuple(map(row.get, spec.key)): row for row in loader.staged["payments"]}
-    for load, rows in loader.log:
-        keys = [tuple(map(row.get, spec.key)) for row in rows]
-        for key, row in zip(keys, rows, strict=True):
-            if (load["feed"], row["route"]) == ("payments", "conflict"):
-                held = staged.get(key, row)
+    for feed, spec in SPECS.items():
+        staged = {_key(feed, row): row for row in read_rows(folder, spec)}
+        for load, rows in loaded(folder, "csv", "json").log:
+            rows = rows if load["feed"] == feed else []
+            copies = Counter(_key(feed, row) for row in rows)
+            for row in (row for row in rows if row["route"] == "conflict"):
+                held = staged.get(_key(feed, row), row)
                 changed = [name for name in spec.data_columns if held[name] != row[name]]
                 cause = "changed_row" if changed else "stale_hash"
-                cause = "repeated_key" if keys.count(key) > 1 else cause
-                yield load["load_id"], *_position(row), list(map(str, key)), cause, changed
-
-
-@returns("load_id channel column_name rejected cut")
+                cause = "repeated_key" if copies[_key(feed, row)] > 1 else cause
+                yield *_whereabouts(load, row), cause, changed
+            staged |= {_key(feed, row): row for row in rows if row["route"] == "new"}
+
+
+@returns(f"{_WHEREABOUTS} route md5_hash staged_hash")
+def retry_failed_load(folder):
+    loader = loaded(folder, "csv", "json")
+    for feed in SPECS:
+        staged, retried = {_key(feed, row): row["md5_hash"] for row in loader.staged[feed]}, []
+        hashes = set(staged.values())
+        for load, rows in loader.log:
+            for row in rows if load["feed"] == feed else []:
+                key, route = _key(feed, row), row["route"]
+                if route == "rolled_back":
+                    unknown = "overtaken" if key in staged else "new"
+                    route = "duplicate" if row["md5_hash"] in hashes else unknown
+                    if route == "new":
+                        staged[key] = row["md5_hash"]
+                        hashes.add(row["md5_hash"])
+                if row["route"] in ("conflict", "rolled_back"):
+                    retried.append((key, (*_whereabouts(load, row), route, row["md5_hash"])))
+        yield from ((*described, staged.get(key)) for key, described in retried)
+
+
+@returns("domain spelling row_count match_key standard_label")
+def unify_labels(folder):
+    domains = {"_city": "city", "_state": "state", "_category": "category", "_status": "status"}
+    counts = Counter(
+        (domain, value)
+        for spec in schema.KEYED_STAGING
+        for row in read_rows(folder, spec)
+        for name, value in row.items()
+        for ending, domain in (domains | {"payment_type": "payment_type"}).items()
+        if name.endswith(ending) and value is not None
+    )
+    groups = defaultdict(list)
+    for (domain, spelling), rows in counts.items():
+        key = re.sub(f"[_{WHITE_SPACE}]+", " ", spelling.upper()).strip(" ")
+        groups[domain, key].append((-rows, spelling))
+    for (domain, key), spellings in groups.items():
+        label = None if key in ("", "NULL") else min(spellings)[1]
+        yield from ((domain, spelling, -rows, key, label) for rows, spelling in spellings)
+
+
+@returns("question label month_number total percentage")
+def query_warehouse(folder):
+    def answer(name: str) -> list[list]:
+        return [list(row.values()) for row in run_sql(folder, statements()[name])]
+
+    yield from (("season", name, None, orders, None) for name, orders in answer("peak_season"))
+    yield from (("month", name, n, orders, None) for n, name, orders in answer("peak_month"))
+    yield from (("payment_type", name, None, *counts) for name, *counts in answer("payment_mix"))
+    yield from (("table", name, None, rows, None) for name, rows, *_ in answer("rebuild_warehouse"))
+    orphans = {(order, line) for _, order, line, _ in answer("check_foreign_keys")}
+    sales = [row for row in answer("build_fact_sales") if None not in row[:6]]
+    complete = sum((order, line) not in orphans for order, _, line, *_ in sales)
+    yield "star", "Fact_SalesLineItem", None, complete, None
+
+
+@returns("load_id feed channel column_name rejected cut")
 def load_faults_by_column(folder):
-    spec = SPECS["order_items"]
     routed = {load["load_id"]: rows for load, rows in loaded(folder, "csv", "json").log}
-    for channel, style in (("csv", "lenient"), ("json", "rounded")):
-        for load, records in _records(folder, "order_items", channel):
-            paired = zip(records, routed[load["load_id"]], strict=True)
-            examined = [sent["cells"] for sent, row in paired if row["route"] != "batch_duplicate"]
-            for field in spec.data_fields:
-                values = [cells.get(field.name) for cells in examined]
-                if field.width:
-                    faulty = sum(len(value or "") > field.width for value in values)
-                else:
-                    values = [_as_number(value, style) for value in values]
-                    faulty = sum(isinstance(value, str) for value in values)
-                cut = faulty if field.width and channel == "csv" else 0
-                rejected = faulty - cut + (values.count(None) if field.name in spec.key else 0)
-                if rejected or cut:
-                    yield load["load_id"], channel, field.name, rejected, cut
+    for load, records in waiting_loads(folder):
+        feed, channel, spec = load["feed"], load["channel"], SPECS[load["feed"]]
+        style = "rounded" if channel == "json" else "lenient" if feed in LENIENT_FEEDS else "strict"
+        paired = zip(records, routed.get(load["load_id"], []), strict=False)
+        examined = [sent["cells"] for sent, row in paired if row["route"] != "batch_duplicate"]
+        for field in spec.data_fields:
+            faults = Counter()
+            for value in (cells.get(field.name) for cells in examined):
+                try:
+                    value = value if field.width else read_number(value, field.type, style)
+                    faults["rejected"] += value is None and field.name in spec.key
+                except ValueError:
+                    faults["rejected"] += 1
+                if field.width and len(value or "") > field.width:
+                    faults["cut" if channel == "csv" and feed in CUTTING_FEEDS else "rejected"] += 1
+            if faults.total():
+                yield load["load_id"], feed, channel, field.name, faults["rejected"], faults["cut"]
 
 
 @returns("section label total")

@@ -5,7 +5,10 @@ import pytest
 from tallyhouse import schema
 from tallyhouse.plans import builds
 from tallyhouse.plans.order_changes import merge_latest_orders
+from tallyhouse.plans.warehouse_queries import warehouse_sql
+from tallyhouse.quality.labels import unified, unify_labels
 from tallyhouse.schema import DIM_USER, FACT_SALES, STAGE_ORDER_ITEMS, STAGE_ORDERS, STAGE_USERS
+from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sql_statements import statements
 from tallyhouse.warehouse.monthly_sales import MonthlySales
@@ -91,11 +94,11 @@ def test_a_rebuild_is_published_whole_and_answers_sql(spark, odd_dir, tmp_path):
     assert not any(spec in Warehouse(spark, str(tmp_path)).store for spec in schema.STAR_TABLES)
     builds.rebuild_warehouse(spark, odd_dir, str(tmp_path))
 
-    query = "SELECT s.* FROM Fact_SalesLineItem s JOIN Dim_Time t ON s.TimeKey = t.TimeKey"
-    sold = builds.query_warehouse(spark, str(tmp_path), query)
+    query = "SELECT s.* FROM dwh.Fact_SalesLineItem s JOIN dwh.Dim_Time t ON s.TimeKey = t.TimeKey"
+    sold = warehouse_sql(spark, str(tmp_path), query)
 
     assert_same_rows(sold, run_sql(odd_dir, statements()["build_fact_sales"]))
-    violations = spark.sql("SELECT * FROM Foreign_Key_Violations")
+    violations = spark.sql("SELECT * FROM dwh.Foreign_Key_Violations")
     assert_same_rows(violations, run_sql(odd_dir, statements()["check_foreign_keys"]))
 
 
@@ -130,6 +133,60 @@ def test_a_refresh_rewrites_only_the_months_with_late_rows(spark, tmp_path):
     assert_same_rows(sales.read(), run_sql(tmp_path, statements()["build_fact_sales"]))
 
 
+def test_rows_that_come_late_under_old_stamps_are_merged(spark, tmp_path):
+    def stage(spec, stamp: str, **values) -> None:
+        add_rows(tmp_path, spec, [values | {"dv_load_timestamp": stamp}])
+
+    def refresh() -> list[tuple]:
+        months = builds.refresh_sales_incremental(spark, str(tmp_path), str(tmp_path / "out"), "6")
+        return [row[1:] for row in tuples_of(months, "order_month", "lines_before", "lines_after")]
+
+    for order_id, month in (("a", 1), ("b", 2)):
+        stage(STAGE_ORDERS, "5", order_id=order_id, order_date=f"{month}/5/2024 9:00")
+        stage(STAGE_ORDER_ITEMS, "7", order_id=order_id, order_item_id=1)
+    assert refresh() == [(0, 1), (0, 1)]
+    february = MonthlySales(spark, str(tmp_path / "out")).store.folders(FACT_SALES)[1]
+    stage(STAGE_ORDER_ITEMS, "7", order_id="a", order_item_id=2)
+    stage(STAGE_ORDER_ITEMS, "3", order_id="a", order_item_id=3)
+
+    assert refresh() == refresh() == [(1, 3), (0, 1)]
+    sales = MonthlySales(spark, str(tmp_path / "out"))
+    assert february in sales.store.folders(FACT_SALES)
+    assert_same_rows(sales.read(), run_sql(tmp_path, statements()["build_fact_sales"]))
+
+
+def test_a_placeholder_gives_way_to_the_row_it_stood_for(spark, tmp_path):
+    data, root = write_empty_tables(tmp_path / "data"), str(tmp_path / "store")
+    order = {"order_id": "a", "user_name": "", "order_date": "1/5/2024 9:00"}
+    add_rows(data, STAGE_ORDERS, [order])
+    add_rows(data, STAGE_ORDER_ITEMS, [{"order_id": "a", "order_item_id": 1, "product_id": "p"}])
+    members = """
+        SELECT UserID, UserCity FROM dwh.Dim_User
+        UNION ALL SELECT ProductID, ProductCategory FROM dwh.Dim_Product
+    """
+    builds.add_placeholder_members(spark, data, root)
+    assert tuples_of(warehouse_sql(spark, root, members)) == [("", None), ("p", "N/A")]
+    add_rows(data, STAGE_USERS, [{"user_name": "", "customer_city": "north"}])
+
+    listed = builds.add_placeholder_members(spark, data, root)
+
+    assert tuples_of(listed, "member_id") == [("p",)]
+    assert tuples_of(warehouse_sql(spark, root, members)) == [("", "NORTH"), ("p", "N/A")]
+
+
+def test_relabelled_copies_keep_every_row(spark, tmp_path):
+    data = write_empty_tables(tmp_path / "data")
+    cities = ["Oak_Bay", "oak bay ", "oak bay ", "null"]
+    users = [{"user_name": str(n), "customer_city": city} for n, city in enumerate([*cities, None])]
+    add_rows(data, STAGE_USERS, users)
+
+    unify_labels(spark, data, str(tmp_path))
+
+    copy = TableStore(spark, str(tmp_path), "labels").read(unified(STAGE_USERS))
+    labels = [city for _, city in tuples_of(copy, "user_name", "customer_city")]
+    assert labels == ["oak bay "] * 3 + [None] * 2
+
+
 def test_merging_orders_again_changes_nothing(spark, odd_dir, tmp_path):
     first = rows_of(merge_latest_orders(spark, odd_dir, str(tmp_path)))
 
