@@ -23,7 +23,7 @@ ODD_TEXTS = [
     "One two three four",
     "one TWO\tthree\nfour",
     "É é İ ß ǅ",
-    "no break   here  \n and　 there\u0085 x",
+    "no\u00a0break \u00a0 here\u2003 \n and\u3000 there\u0085 x",
     "nul\0inside \0 \x1c \x7f text",
     "東京タワー に 行く 🙂🙂 \U0010ffff 𐍈",
     "▁ literal ▁▁mark▁ x",

@@ -90,7 +90,7 @@ def test_a_language_that_was_never_taught_is_rejected(spark, identifier):
 def test_the_whole_text_decides_and_only_texts_without_letters_are_undetermined(spark, identifier):
     rng = random.Random(3)
     turning = f"{invented_text(rng, 'aa', 100_000)} {invented_text(rng, 'bb', 300_000)}"
-    texts = [turning, *ODD_TEXTS, *LONG_TEXTS, "́", "²Ⅷ"]
+    texts = [turning, *ODD_TEXTS, *LONG_TEXTS, "\u0301", "²Ⅷ"]
 
     found = predictions(spark, identifier, texts)
 

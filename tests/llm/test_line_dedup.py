@@ -10,7 +10,7 @@ from tests.support.tables import assert_same_rows, plan_of, rows_of
 
 LINES = [
     *("All rights reserved", "  ALL RIGHTS RESERVED\t\r", "all rights  reserved", "", "Home"),
-    *("123456789", " 123456789 ", "1234567890", "🙂" * 9, "🙂" * 10, " all rights reserved"),
+    *("123456789", " 123456789 ", "1234567890", "🙂" * 9, "🙂" * 10, "\u00a0all rights reserved"),
     *("École Ouverte", "école ouverte", "École OUVERTE"),
 ]
 

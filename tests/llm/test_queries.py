@@ -6,7 +6,6 @@ from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -48,7 +47,9 @@ def test_job_equals_its_sql(spark, sample_dir, job, statement):
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
-    docs, rows = by_id(sample_dir, "documents"), rows_of(queries.document_languages(spark, sample_dir))
+    docs = by_id(sample_dir, "documents")
+
+    rows = rows_of(queries.document_languages(spark, sample_dir))
 
     held_out = [row for row in rows if row["held_out"]]
     assert {row["doc_id"] for row in held_out} == {n for n in docs if crc32(b"%d" % n) % 4 == 2}
@@ -112,7 +113,8 @@ def test_every_stage_takes_effect_on_odd_rows_and_keeps_their_columns(spark, tmp
     spam = [(5000 + number, f"BUY!! NOW!! {number}$$$ " * 30) for number in range(60)]
     sound = [(n, text and f"{text}\nall rights reserved") for n, text in near_copy_corpus(6)]
     odd = list(enumerate([*ODD_TEXTS, *LONG_TEXTS], 3000))
-    rows = [(n, text, None, ["a", "b", None][len(text or "") % 3]) for n, text in sound + odd + spam]
+    sources = ["a", "b", None]
+    rows = [(n, text, None, sources[len(text or "") % 3]) for n, text in sound + odd + spam]
     labels = [(n, 1) for n, _ in sound + odd] + [(n, 0) for n, _ in spam]
     frame(spark, labels, "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
 

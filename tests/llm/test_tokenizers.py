@@ -121,6 +121,6 @@ def test_broken_bytes_are_replaced_and_no_rows_give_no_rows(spark, codec):
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
     there_and_back = codec.decode(codec.encode("text"))
 
-    assert broken.select(there_and_back).first()[0] == "a�b"
+    assert broken.select(there_and_back).first()[0] == "a\ufffdb"
     count = count_tokens("text", tokenizer_path(MODEL))
     assert documents(spark, []).select(there_and_back, count).collect() == []

@@ -104,7 +104,8 @@ def test_archives_of_other_tools_are_deduplicated_above_a_size(spark, tmp_path):
         block = f"HTTP/1.1 200 OK\r\n\r\n{body}"
         return (
             f"WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID: <urn:test:{number}>\r\n"
-            f"WARC-Date: {year}-01-01T00:00:00Z\r\nWARC-Target-URI: https://example.org/{number}\r\n"
+            f"WARC-Date: {year}-01-01T00:00:00Z\r\n"
+            f"WARC-Target-URI: https://example.org/{number}\r\n"
             f"Content-Type: application/http;\r\n msgtype=response\r\n"
             f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
         )
