@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import season
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import spaced
-from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.tables import Tables
 from tallyhouse.warehouse.views import (
     dated_orders,
@@ -23,6 +22,8 @@ LINE_SLICERS = ("category", "seller_state")
 # An order can be paid in several ways, so this can filter orders but not group them.
 PAYMENT_FILTER = "payment_type"
 
+_LINE_MEASURES = ("line_count", "revenue", "shipping")
+
 Filters = Mapping[str, Collection]
 
 
@@ -41,30 +42,34 @@ def sales_cube(tables: Tables, by: Sequence[str], filters: Filters) -> DataFrame
     per_order = [name for name in by if name in ORDER_SLICERS]
     per_line = [name for name in by if name in LINE_SLICERS]
 
-    def rolled_up(names: Sequence[str]) -> Column:
-        bits = (F.grouping(name) * (1 << (len(by) - 1 - by.index(name))) for name in names)
-        return sum(bits, F.lit(0))
+    def bit(name: str) -> int:
+        return 1 << (len(by) - 1 - by.index(name))
+
+    def line_level(kept: Sequence[str]) -> Column:
+        level = F.lit(sum(bit(name) for name in per_line if name not in kept)).alias("line_level")
+        values = (F.when(F.lit(name in kept), F.col(name)).alias(name) for name in per_line)
+        return F.struct(level, *values)
 
-    # Distinct orders add up across columns that have one value per order. So only the other
-    # columns multiply the lines, and the remaining subtotals are summed from the small result.
+    # An order has few totals however many lines it has. So no order is hot here, and the join and
+    # the count of distinct orders can share one partitioning with the payment filter.
+    needed, sums = {*by, *filters}, [F.sum(name).alias(name) for name in _LINE_MEASURES]
+    totals = _line_totals(tables, needed, filters, per_line)
+    levels = F.inline(F.array(*map(line_level, _subsets(per_line, always=[]))))
     cells = (
-        _filtered_lines(tables, {*by, *filters}, filters)
-        .groupingSets(_subsets(per_line, always=per_order), *by)
-        .agg(
-            rolled_up(per_line).alias("line_level"),
-            F.count("*").alias("line_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            total("price").alias("revenue"),
-            total("shipping_cost").alias("shipping"),
-        )
+        totals.join(_filtered_orders(tables, needed, filters), "order_id")
+        .select("order_id", *per_order, *_LINE_MEASURES, levels)
+        .groupBy("order_id", "line_level", *by)
+        .agg(*sums)
+        .groupBy("line_level", *by)
+        .agg(F.count("*").alias("order_count"), *sums)
     )
+    # Distinct orders add up across columns that have one value per order, so the subtotals over
+    # those are summed from the small result.
+    order_level = sum((F.grouping(name) * bit(name) for name in per_order), F.lit(0))
     measures = ["line_count", "order_count", "revenue", "shipping"]
     return (
         cells.groupingSets(_subsets(per_order, always=[*per_line, "line_level"]), *by, "line_level")
-        .agg(
-            rolled_up(per_order).alias("order_level"),
-            *(F.sum(name).alias(name) for name in measures),
-        )
+        .agg(order_level.alias("order_level"), *(F.sum(name).alias(name) for name in measures))
         .select((F.col("line_level") + F.col("order_level")).alias("rolled_up"), *by, *measures)
     )
 
@@ -76,30 +81,40 @@ def _subsets(names: Sequence[str], always: Sequence[str]) -> list[list[str]]:
     return subsets
 
 
-def _filtered_lines(tables: Tables, needed: set[str], filters: Filters) -> DataFrame:
-    def keep(rows: DataFrame, slicers: Sequence[str]) -> DataFrame:
-        for name in slicers:
-            if name in filters:
-                column, values = F.col(name), list(filters[name])
-                rows = rows.where(column.isin(values) | (column.isNull() & (None in values)))
-        return rows
-
+def _filtered_orders(tables: Tables, needed: set[str], filters: Filters) -> DataFrame:
     month = F.month("ordered_at")
     orders = dated_orders(tables.orders).withColumns(
         {"order_year": F.year("ordered_at"), "season": season(month), "month_number": month}
     )
+    if "user_state" in needed:
+        orders = with_user_state(orders, tables.users)
+    orders = _keep(orders, ORDER_SLICERS, filters)
     if PAYMENT_FILTER in needed:
         payments = tables.payments.withColumn(PAYMENT_FILTER, spaced("payment_type"))
-        paid = keep(payments, [PAYMENT_FILTER]).select("order_id").distinct()
+        paid = _keep(payments, [PAYMENT_FILTER], filters).select("order_id").distinct()
         orders = orders.join(paid, "order_id")
-    if "user_state" in needed:
-        orders = with_user_state(orders, tables.users)
-    lines = lookup(tables.items, keep(orders, ORDER_SLICERS), "order_id", "inner")
+    return orders
+
+
+def _line_totals(
+    tables: Tables, needed: set[str], filters: Filters, per_line: Sequence[str]
+) -> DataFrame:
+    lines = tables.items
     if "category" in needed:
         lines = with_category(lines, tables.products)
     if "seller_state" in needed:
         lines = with_seller_state(lines, tables.sellers)
-    return keep(lines, LINE_SLICERS)
+    totals = _keep(lines, LINE_SLICERS, filters).groupBy("order_id", *per_line)
+    totals = totals.agg(F.count("*"), total("price"), total("shipping_cost"))
+    return totals.toDF("order_id", *per_line, *_LINE_MEASURES)
+
+
+def _keep(rows: DataFrame, slicers: Sequence[str], filters: Filters) -> DataFrame:
+    for name in slicers:
+        if name in filters:
+            column, values = F.col(name), list(filters[name])
+            rows = rows.where(column.isin(values) | (column.isNull() & (None in values)))
+    return rows
 
 
 def slice_sales(
