@@ -73,6 +73,7 @@ _ALL = (
     daily.feeds_to_answers,
     exports.export_payments_to_database,
     exports.export_dashboard_extract,
+    exports.publish_warehouse_to_database,
     order_changes.archive_changed_columns,
     order_changes.merge_latest_orders,
     order_changes.order_version_history,
