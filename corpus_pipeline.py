@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before kept, and the da
 the last return documents with the columns they were given; the last returns their token ids.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tallyhouse.llm.queries import (
     quality_classifier,
     read_table,
 )
+from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import Scratch, materialize
 
 
@@ -87,3 +90,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _beside_document(docs: DataFrame) -> DataFrame:
     """What operators read, beside the whole row, which the columns they add cannot disturb."""
     return docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
