@@ -59,7 +59,8 @@ class MonthlySales:
             return recent.join(grown.where(F.col("table") == name), _STAMP, "left_semi")
 
         if self._months():
-            lines = _lines_touching(*staging.values(), *map(of_grown_loads, staging))
+            # A late row's partner may have any stamp, and may long count as merged.
+            lines = _lines_touching(items, orders, *map(of_grown_loads, staging))
             months = self._months() | self._merge(lines)
         else:
             months = self._write(_stamped_lines(*staging.values()))

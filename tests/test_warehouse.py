@@ -144,12 +144,14 @@ def test_rows_that_come_late_under_old_stamps_are_merged(spark, tmp_path):
     for order_id, month in (("a", 1), ("b", 2)):
         stage(STAGE_ORDERS, "5", order_id=order_id, order_date=f"{month}/5/2024 9:00")
         stage(STAGE_ORDER_ITEMS, "7", order_id=order_id, order_item_id=1)
+    stage(STAGE_ORDERS, "8", order_id="c", order_date="3/5/2024 9:00")
     assert refresh() == [(0, 1), (0, 1)]
     february = MonthlySales(spark, str(tmp_path / "out")).store.folders(FACT_SALES)[1]
     stage(STAGE_ORDER_ITEMS, "7", order_id="a", order_item_id=2)
     stage(STAGE_ORDER_ITEMS, "3", order_id="a", order_item_id=3)
+    stage(STAGE_ORDER_ITEMS, "3", order_id="c", order_item_id=1)
 
-    assert refresh() == refresh() == [(1, 3), (0, 1)]
+    assert refresh() == refresh() == [(1, 3), (0, 1), (0, 1)]
     sales = MonthlySales(spark, str(tmp_path / "out"))
     assert february in sales.store.folders(FACT_SALES)
     assert_same_rows(sales.read(), run_sql(tmp_path, statements()["build_fact_sales"]))
