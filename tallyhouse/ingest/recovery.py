@@ -48,13 +48,13 @@ def reopen_loads(loader: FeedLoader, load_ids: Collection[int]) -> None:
     if not loads:
         return
     is_other = ~F.col("load_id").isin([load.load_id for load in loads])
-    affected = {folder for load in loads for folder in load.folders}
     others = [load for load in loader.history() if load not in loads]
+    unaffected = _folders_of(others) - _folders_of(loads)
     tables = {LOAD_HISTORY: [loader.finished.written(others)]}
     for spec in (feed.record_log, feed.retry_log, feed.quarantine):
-        if stale := affected.intersection(store.folders(spec)):
-            rewritten = store.write(spec, store.read(spec, list(stale)).where(is_other))
-            tables[spec] = [*(name for name in store.folders(spec) if name not in stale), rewritten]
+        if stale := [folder for folder in store.folders(spec) if folder not in unaffected]:
+            kept = [folder for folder in store.folders(spec) if folder in unaffected]
+            tables[spec] = [*kept, store.write(spec, store.read(spec, stale).where(is_other))]
     store.commit(replace=tables, note={"reopened": [load.load_id for load in loads]})
 
 
@@ -63,12 +63,15 @@ def _failed(loader: FeedLoader, load_ids: Collection[int] | None) -> list[LoadRe
     return [load for load in failed if load_ids is None or load.load_id in load_ids]
 
 
+def _folders_of(loads: Sequence[LoadResult]) -> set[str]:
+    return {folder for load in loads for folder in load.folders}
+
+
 def _route_again(
     loader: FeedLoader, loads: Sequence[LoadResult], stamps: Mapping[int, str], scratch: Scratch
 ) -> DataFrame:
     feed, route = loader.feed, F.col("route")
-    folders = {folder for load in loads for folder in load.folders}
-    logged = loader.read(feed.record_log)
+    folders, logged = _folders_of(loads), loader.read(feed.record_log)
     if folders <= set(loader.store.folders(feed.record_log)):
         logged = loader.store.read(feed.record_log, list(folders))
     load_ids = [load.load_id for load in loads]

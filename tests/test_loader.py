@@ -10,7 +10,7 @@ import pytest
 from tallyhouse.ingest.feeds import ORDER_ITEMS, ORDERS, PAYMENTS, SESSIONS, USERS, Feed
 from tallyhouse.ingest.history import LOAD_HISTORY, LoadHistory, LoadResult
 from tallyhouse.ingest.loader import FeedLoader
-from tallyhouse.ingest.recovery import retry_loads
+from tallyhouse.ingest.recovery import reopen_loads, retry_loads
 from tallyhouse.operators import narrowing
 from tallyhouse.plans.daily import feeds_to_answers
 from tallyhouse.plans.load_findings import explain_conflicts
@@ -236,6 +236,16 @@ def test_a_retry_stages_sound_records_once_and_quarantines_the_rest(load):
     assert loader.history()[1].retried == {"conflict": 2, "duplicate": 1}
 
 
+def test_failed_loads_of_one_commit_can_be_reopened_one_by_one(load):
+    loader = load(USERS, buyers("a1", "a2"), buyers("b1"), buyers("c1", "c2"))
+
+    for load_id in (1, 2, 3):
+        reopen_loads(loader, [load_id])
+
+    assert [result.load_id for result in loader.history()] == [2]
+    assert routes(loader) == ["new"]
+
+
 def test_a_long_history_lies_in_few_files(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     results = [LoadResult(number, "users", "csv", {"new": number}, 0) for number in range(23)]
