@@ -7,20 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import blocks, linkage
-from tallyhouse.llm.arrays import Ragged, scramble
-from tallyhouse.llm.batches import map_texts
-from tallyhouse.llm.blocks import Block, member_field
+from tallyhouse.llm import linkage
+from tallyhouse.llm.arrays import Ragged, scramble, slices_by_weight
+from tallyhouse.llm.batches import BATCH_BYTES, map_texts, sound_text, utf8_bytes
 from tallyhouse.llm.frames import Workspace, digest
-from tallyhouse.llm.shingles import (
-    BLOCK_VALUES,
-    SHINGLE_WORDS,
-    SIMILARITY,
-    VALUES_PER_SET,
-    Jaccard,
-    overlaps,
-    shingle_sets,
-)
+from tallyhouse.llm.jaccard_join import jaccard_groups
+from tallyhouse.llm.shingles import SHINGLE_WORDS, SIMILARITY, Jaccard, shingle_sets
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.narrowing import narrowed_to
 from tallyhouse.sources.scratch import materialize
@@ -92,40 +84,38 @@ def minhash_groups(
     minhash: MinHash | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
-    """Group documents that share a band and whose true Jaccard similarity reaches ``threshold``.
+    """Group documents that bands bring together and whose Jaccard similarity reaches ``threshold``.
 
     Returns one row per input row: its id, and the smallest id of its group as ``component_id``.
     A null text, or one without words, is in no group but its own. Repeated rows are in one group,
     and a null id names a group only if it has no other. Other columns are ignored, and no rows
     give no rows.
 
-    No bucket is capped or expanded into pairs. Its members are first verified against one of them,
-    which connects most near copies in linear work. Only members that then still lie outside their
-    bucket's largest group are compared with the whole bucket, in blocks of about ``block_values``.
+    No bucket is capped or expanded into pairs. Its members are verified against one of them, its
+    head, which settles a bucket of near copies in linear work. If any member fails, links may hide
+    among the others, so the members of all such buckets are also joined exactly.
     """
     minhash, jaccard = minhash or MinHash(), Jaccard(threshold)
-    texts = docs.select(F.col(id_column), F.col(text_column), digest(text_column))
-    texts = texts.toDF("id", "text", "digest")
+    rows = docs.select(F.col(id_column), F.col(text_column), digest(text_column))
+    rows = rows.toDF("id", "text", "digest")
     with Workspace(docs.sparkSession) as workspace:
-        rows = texts.select("id", "digest", minhash.fingerprint("text").alias("fingerprint"))
-        bands = minhash.band_keys(F.col("fingerprint")).alias("bands")
-        rows = workspace.materialize(rows.select("id", "digest", bands))
-        nodes = workspace.materialize(linkage.fold_copies(rows.dropna(subset="bands"), "bands"))
+        banded = rows.withColumn("fingerprint", minhash.fingerprint("text"))
+        banded = banded.withColumn("bands", minhash.band_keys(F.col("fingerprint")))
+        nodes = workspace.materialize(linkage.fold_copies(banded, "bands")).dropna(subset="bands")
         entries = workspace.materialize(_shared_buckets(nodes))
 
         candidates = nodes.join(entries.select("node").distinct(), "node").select("node", "digest")
-        sets = _sets_of(workspace.materialize(candidates), texts, minhash.width)
-        sets = workspace.materialize(sets)
+        texts = workspace.materialize(_texts_of(workspace.materialize(candidates), rows))
+        verified = workspace.materialize(_verify(entries, texts, jaccard, minhash.width))
 
-        to_heads = workspace.materialize(_verify_against_heads(entries, sets, jaccard))
-        entries = linkage.with_roots(entries, linkage.roots_of(to_heads))
-        of_strays = _verify_strays(workspace, entries, sets, jaccard, block_values)
-        groups = linkage.groups_of(nodes, workspace.materialize(to_heads.unionByName(of_strays)))
+        doubtful = workspace.materialize(_in_doubtful_buckets(texts, entries, verified))
+        joined = jaccard_groups(doubtful, threshold, minhash.width, id_column="node")
+        links = verified.where("is_linked").select("node", F.col("head").alias("anchor"))
+        links = links.union(joined.select("node", "component_id")).withColumn("links", F.lit(1))
 
-        grouped = lookup(rows, groups.select("digest", "component_id"), "digest")
-        grouped = grouped.select("id", F.coalesce("component_id", "id"))
+        groups = linkage.groups_of(nodes, links).select("digest", "component_id")
+        grouped = lookup(rows, groups, "digest").select("id", F.coalesce("component_id", "id"))
         return materialize(grouped.toDF(id_column, "component_id"))
 
 
@@ -136,53 +126,33 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return lookup(entries, buckets.where(F.col("size") > 1).drop("size"), "bucket", "inner")
 
 
-def _sets_of(candidates: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    def shingle(batch: pa.Array) -> pa.Array:
-        return shingle_sets(batch, width).to_arrow()
+def _texts_of(candidates: DataFrame, rows: DataFrame) -> DataFrame:
+    wanted = narrowed_to(rows.drop("id"), candidates, ["digest"]).dropDuplicates(["digest"])
+    return wanted.join(candidates, "digest").select("node", sound_text("text").alias("text"))
 
-    wanted = narrowed_to(texts.drop("id"), candidates, ["digest"]).dropDuplicates(["digest"])
-    shingles = map_texts("text", lambda: shingle, "array<bigint>").alias("shingles")
-    sets = wanted.join(candidates, "digest").select("node", shingles)
-    return sets.withColumn("size", F.size("shingles").cast("bigint"))
 
+def _verify(entries: DataFrame, texts: DataFrame, jaccard: Jaccard, width: int) -> DataFrame:
+    """Whether each ``node`` ``is_linked`` with each ``head`` of its buckets, by their shingles."""
 
-def _verify_against_heads(entries: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
-    pairs = entries.where(F.col("node") != F.col("head")).select("node", "head").distinct()
-    pairs = lookup(pairs, sets, "node", "inner")
-    pairs = lookup(pairs, sets.toDF("head", "head_shingles", "head_size"), "head", "inner")
-    overlap = F.size(F.array_intersect("shingles", "head_shingles")).cast("bigint")
-    linked = pairs.where(jaccard.links(overlap, F.col("size"), F.col("head_size")))
-    return linked.select("node", F.lit(1).alias("links"), F.col("head").alias("anchor"))
+    @F.arrow_udf("boolean")
+    def are_linked(ones: pa.Array, others: pa.Array) -> pa.Array:
+        linked = np.zeros(len(ones), bool)
+        pair_bytes = utf8_bytes(ones).lengths + utf8_bytes(others).lengths
+        for part in slices_by_weight(pair_bytes, BATCH_BYTES):
+            left, right = shingle_sets(ones[part], width), shingle_sets(others[part], width)
+            owners = np.append(left.owners, right.owners)
+            both = Ragged.from_owners(np.append(left.values, right.values), owners, len(left))
+            overlap = both.lengths - both.distinct().lengths
+            linked[part] = jaccard.links(overlap, left.lengths, right.lengths)
+        return pa.array(linked)
 
+    pairs = entries.where(F.col("node") != F.col("head")).select("node", "head").distinct()
+    pairs = lookup(pairs, texts, "node", "inner")
+    pairs = lookup(pairs, texts.toDF("head", "head_text"), "head", "inner")
+    return pairs.select("node", "head", are_linked("text", "head_text").alias("is_linked"))
 
-def _verify_strays(
-    workspace: Workspace, entries: DataFrame, sets: DataFrame, jaccard: Jaccard, block_values: int
-) -> DataFrame:
-    """Findings in the buckets that span several groups.
 
-    Such a bucket makes two cells: an even one for its largest group, and the next for the strays.
-    Cells are named after the bucket's members, so equal buckets of several bands are done once.
-    """
-    groups = entries.groupBy("bucket", "root").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
-    )
-    buckets = groups.groupBy("bucket").agg(
-        F.count("*").alias("groups"),
-        F.max_by("root", F.struct("size", "root")).alias("largest"),
-        F.shiftleft(F.bit_xor("members"), 1).alias("even"),
-    )
-    entries = lookup(entries, buckets.where(F.col("groups") > 1), "bucket", "inner")
-    cell = F.col("even") + (F.col("root") != F.col("largest")).cast("bigint")
-    members = workspace.materialize(entries.select(cell.alias("cell"), "node").distinct())
-
-    member = F.struct("node", F.lit(1).alias("weight"), "shingles")
-    cost = F.col("size") + VALUES_PER_SET
-    filled = lookup(members, sets, "node", "inner")
-    packed = workspace.materialize(blocks.pack(filled, F.col("cell"), member, cost, block_values))
-    cell_pairs = packed.select("cell", F.col("cell").bitwiseOR(1)).distinct()
-
-    def compare(left: Block, right: Block) -> np.ndarray:
-        ones, others = (Ragged.from_arrow(member_field(side, "shingles")) for side in (left, right))
-        return jaccard.links(overlaps(ones, others), ones.lengths[:, None], others.lengths)
-
-    return linkage.meeting_findings(blocks.meet(packed, cell_pairs), compare)
+def _in_doubtful_buckets(texts: DataFrame, entries: DataFrame, verified: DataFrame) -> DataFrame:
+    failed = entries.join(verified.where(~F.col("is_linked")), ["node", "head"], "left_semi")
+    members = lookup(entries, failed.select("bucket").distinct(), "bucket", "left_semi")
+    return texts.join(members.select("node").distinct(), "node")

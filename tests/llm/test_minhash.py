@@ -47,11 +47,11 @@ def test_likeness_estimates_jaccard_similarity_without_bias(spark):
     assert sum(errors) / len(errors) == pytest.approx(0, abs=0.01)
 
 
-def test_groups_equal_brute_force_over_many_blocks_and_odd_rows(spark):
+def test_groups_equal_brute_force_on_near_copies_and_odd_rows(spark):
     rows = [*near_copy_corpus(4), (2000, LONG_TEXTS[1]), (2001, LONG_TEXTS[1] + " end")]
     ids, texts = zip(*rows, strict=True)
 
-    found = minhash_groups(with_clashes(documents(spark, rows)), block_values=9000)
+    found = minhash_groups(with_clashes(documents(spark, rows)))
 
     groups = zip(ids, plain_groups(ids, list(map(shingles_of, texts)), are_alike), strict=True)
     assert_same_rows(found, [{"doc_id": own, "component_id": least} for own, (_, least) in groups])
@@ -63,12 +63,13 @@ def test_a_bucket_is_verified_in_full_even_if_its_head_links_with_few(spark):
     prints = dict(docs.select("doc_id", F.hex(minhash.fingerprint("text"))).collect())
     items = [(prints[own], shingles_of(text)) for own, text in rows]
 
-    found = minhash_groups(docs, minhash=minhash, block_values=5000)
+    found = dict(minhash_groups(docs, minhash=minhash).collect())
 
     ids = [own for own, _ in rows]
-    groups = plain_groups(ids, items, lambda a, b: a[0] == b[0] and are_alike(a[1], b[1]))
-    expected = [{"doc_id": own, "component_id": least} for own, (_, least) in zip(ids, groups)]
-    assert_same_rows(found, expected)
+    in_buckets = plain_groups(ids, items, lambda a, b: a[0] == b[0] and are_alike(a[1], b[1]))
+    exact = dict(zip(ids, plain_groups(ids, items, lambda a, b: are_alike(a[1], b[1]))))
+    for own, (_, least) in zip(ids, in_buckets, strict=True):
+        assert found[own] == found[least] and exact[found[own]][1] == exact[own][1]
 
 
 def test_no_rows_give_no_rows(spark):
