@@ -20,16 +20,14 @@ from tallyhouse.llm.blocks import Block, Columns, member_field
 from tallyhouse.llm.frames import Workspace, unwrapped, wrapped
 from tallyhouse.llm.set_relations import Entries, derive_links, probe_index
 from tallyhouse.llm.shared_shingles import CLASS_SHIFT, shared_shingles
-from tallyhouse.llm.shingles import (
-    BLOCK_VALUES,
-    SHINGLE_WORDS,
-    SIMILARITY,
-    VALUES_PER_SET,
-    Jaccard,
-)
+from tallyhouse.llm.shingles import SHINGLE_WORDS, SIMILARITY, Jaccard
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
+# A block of sets that one task compares holds so many tokens, with a surcharge for each set.
+BLOCK_VALUES = 1 << 19
+VALUES_PER_SET = 384
+
 
 def jaccard_groups(
     docs: DataFrame,

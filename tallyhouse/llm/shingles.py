@@ -12,26 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from tallyhouse.llm.arrays import (
-    GOLDEN_GAMMA,
-    Ragged,
-    offsets_of,
-    positions,
-    reduce_runs,
-    scramble,
-    walk_ranges,
-)
+from tallyhouse.llm.arrays import GOLDEN_GAMMA, Ragged, offsets_of, positions, reduce_runs, scramble
 from tallyhouse.llm.batches import utf8_bytes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 
-# A block of sets that one task compares holds so many values, with a surcharge for each set.
-BLOCK_VALUES = 1 << 19
-VALUES_PER_SET = 384
-
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_HOLDERS_OF_COMMON_VALUE = 48
 
 Sizes = TypeVar("Sizes", Column, np.ndarray)
 
@@ -98,26 +85,3 @@ def window_hashes(words: Ragged, width: int) -> Ragged:
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Ragged:
     """The distinct shingles of each text. Fewer than ``width`` words make one; no words, none."""
     return window_hashes(Words.of(utf8_bytes(texts)).hashes(texts), width).distinct()
-
-
-def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
-    """How many values each left set shares with each right set.
-
-    Rare values are counted along an inverted list, and common ones by a matrix product.
-    """
-    order = np.argsort(right.values)
-    listed, holders, seekers = right.values[order], right.owners[order], left.owners
-    starts = np.searchsorted(listed, left.values)
-    lengths = np.searchsorted(listed, left.values, "right") - starts
-
-    is_common = lengths >= _HOLDERS_OF_COMMON_VALUE
-    lists, first, columns = np.unique(starts[is_common], return_index=True, return_inverse=True)
-    in_left, in_right = (np.zeros((len(side), len(lists)), np.float32) for side in (left, right))
-    in_left[seekers[is_common], columns] = 1
-    for column, entry in walk_ranges(lists, lengths[is_common][first]):
-        in_right[holders[entry], column] = 1
-    counts = (in_left @ in_right.T).astype(np.int64)
-
-    for value, entry in walk_ranges(starts, np.where(is_common, 0, lengths)):
-        np.add.at(counts.reshape(-1), seekers[value] * len(right) + holders[entry], 1)
-    return counts

@@ -6,8 +6,8 @@ import pytest
 
 from tallyhouse.llm.arrays import Ragged, offsets_of
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_groups
-from tallyhouse.llm.set_relations import Entries, derive_links, probe_index
-from tallyhouse.llm.shingles import Jaccard, overlaps, shingle_sets
+from tallyhouse.llm.set_relations import Entries, derive_links, overlaps, probe_index
+from tallyhouse.llm.shingles import Jaccard, shingle_sets
 from tests.llm.support import (
     LONG_TEXTS,
     ODD_TEXTS,
