@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import linkage
 from tallyhouse.llm.arrays import Ragged, scramble, slices_by_weight
-from tallyhouse.llm.batches import BATCH_BYTES, map_texts, sound_text, utf8_bytes
+from tallyhouse.llm.batches import BATCH_BYTES, slices_by_bytes, sound_text, utf8_bytes
 from tallyhouse.llm.frames import Workspace, digest
 from tallyhouse.llm.jaccard_join import jaccard_groups
 from tallyhouse.llm.shingles import SHINGLE_WORDS, SIMILARITY, Jaccard, shingle_sets
@@ -40,7 +40,15 @@ class MinHash:
 
     def fingerprint(self, text: Column | str) -> Column:
         """The binary fingerprint of a whole text; all bits are set for null or for no words."""
-        return map_texts(text, lambda: self._fingerprints, "binary")
+
+        # Not an iterator function, so that all fingerprints of a row share one Python worker.
+        @F.arrow_udf("binary")
+        def fingerprints(texts: pa.Array) -> pa.Array:
+            parts = slices_by_bytes(texts, BATCH_BYTES)
+            rows = (row for part in parts for row in self._least_values(texts[part]))
+            return pa.array([row.tobytes() for row in rows], pa.binary())
+
+        return fingerprints(sound_text(text))
 
     def likeness(self, fingerprint: Column | str, other: Column | str) -> Column:
         """The share of values that two fingerprints agree in, an estimate of Jaccard similarity."""
@@ -65,7 +73,7 @@ class MinHash:
         last_byte = self.permutations * _VALUE.itemsize
         return F.sequence(F.lit(1), F.lit(last_byte), F.lit(values * _VALUE.itemsize))
 
-    def _fingerprints(self, texts: pa.Array) -> pa.Array:
+    def _least_values(self, texts: pa.Array) -> np.ndarray:
         sets = shingle_sets(texts, self.width)
         shingles, filled = sets.values.astype(np.uint32), np.flatnonzero(sets.lengths)
         starts, permuted = sets.offsets[filled], np.empty_like(shingles)
@@ -75,7 +83,7 @@ class MinHash:
             np.multiply(shingles, factor | np.uint32(1), out=permuted)
             permuted += shift
             least[filled, column] = np.minimum.reduceat(permuted, starts)
-        return pa.array([row.tobytes() for row in least], pa.binary())
+        return least
 
 
 def minhash_groups(
