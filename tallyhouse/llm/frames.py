@@ -43,7 +43,10 @@ def unwrapped(frame: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     replaced = {name.lower(): name for name in results}
     names = frame.schema["row"].dataType.names
     columns = {replaced.get(name.lower(), name): F.col("row")[name] for name in names}
-    return frame.select(*(column.alias(name) for name, column in {**columns, **results}.items()))
+    columns |= {name: F.col(f"result_{name}") for name in results}
+    # In one step, a lambda in a result could bind a working column's name to the caller's column.
+    computed = frame.withColumns({f"result_{name}": value for name, value in results.items()})
+    return computed.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def bounded_sample(frame: DataFrame, max_rows: int, row_count: int | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,25 +54,27 @@ class MinHash:
     def likeness(self, fingerprint: Column | str, other: Column | str) -> Column:
         """The share of values that two fingerprints agree in, an estimate of Jaccard similarity."""
 
-        def agrees(start: Column) -> Column:
-            size = _VALUE.itemsize
-            return F.substring(fingerprint, start, size) == F.substring(other, start, size)
+        @F.arrow_udf("double")
+        def agreement(ones: pa.Array, others: pa.Array) -> pa.Array:
+            is_null = pc.or_(ones.is_null(), others.is_null()).to_numpy(zero_copy_only=False)
+            left, right = (
+                np.frombuffer(b"".join(side.fill_null(self._blank).to_pylist()), _VALUE)
+                for side in (ones, others)
+            )
+            return pa.array((left == right).reshape(-1, self.permutations).mean(1), mask=is_null)
 
-        return F.size(F.filter(self._starts(1), agrees)) / self.permutations
+        return agreement(fingerprint, other)
 
     def band_keys(self, fingerprint: Column) -> Column:
         """A hash of each band; null for the fingerprint of a text without words."""
+        size = self.band_size * _VALUE.itemsize
+        bands = (F.substring(fingerprint, 1 + band * size, size) for band in range(self.bands))
+        keys = (F.xxhash64(F.lit(number), band) for number, band in enumerate(bands))
+        return F.when(fingerprint != F.lit(self._blank), F.array(*keys))
 
-        def key(start: Column) -> Column:
-            band = F.substring(fingerprint, start, self.band_size * _VALUE.itemsize)
-            return F.xxhash64(start, band)
-
-        is_blank = fingerprint == F.lit(b"\xff" * self.permutations * _VALUE.itemsize)
-        return F.when(~is_blank, F.transform(self._starts(self.band_size), key))
-
-    def _starts(self, values: int) -> Column:
-        last_byte = self.permutations * _VALUE.itemsize
-        return F.sequence(F.lit(1), F.lit(last_byte), F.lit(values * _VALUE.itemsize))
+    @property
+    def _blank(self) -> bytes:
+        return b"\xff" * self.permutations * _VALUE.itemsize
 
     def _least_values(self, texts: pa.Array) -> np.ndarray:
         sets = shingle_sets(texts, self.width)

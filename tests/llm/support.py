@@ -54,7 +54,7 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(dict.fromkeys([*CLASHING, "a.b c"], F.lit("mine")))
+    return rows.select(*(F.lit("mine").alias(name) for name in [*CLASHING, "a.b c"]), "*")
 
 
 def tokenizer_path(name: str) -> Path:

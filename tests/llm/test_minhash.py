@@ -47,6 +47,17 @@ def test_likeness_estimates_jaccard_similarity_without_bias(spark):
     assert sum(errors) / len(errors) == pytest.approx(0, abs=0.01)
 
 
+def test_likeness_reads_the_input_even_if_an_output_takes_its_name(spark):
+    minhash = MinHash()
+    text = documents(spark, [(1, "some text")])
+    prints = text.select(minhash.fingerprint("text").alias("one")).withColumn("other", F.col("one"))
+
+    of_nothing = minhash.likeness("one", F.lit(None).cast("binary"))
+    row = prints.select(F.hex("one").alias("one"), minhash.likeness("one", "other"), of_nothing)
+
+    assert row.first()[1:] == (1.0, None)
+
+
 def test_groups_equal_brute_force_on_near_copies_and_odd_rows(spark):
     rows = [*near_copy_corpus(4), (2000, LONG_TEXTS[1]), (2001, LONG_TEXTS[1] + " end")]
     ids, texts = zip(*rows, strict=True)

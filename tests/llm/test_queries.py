@@ -134,7 +134,7 @@ def test_every_stage_takes_effect_on_odd_rows_and_keeps_their_columns(spark, tmp
     groups = {least for _, least in plain_groups(range(len(worded)), sets, are_alike)}
     assert sum(bool(words_of(row["text"])) for row in distinct) == len(groups) < len(worded)
     assert 1 < max(Counter((row["doc_id"], row["text"]) for row in mixed).values()) <= 3
-    assert {value for row in mixed for value in list(row.values())[5:]} == {"mine"}
+    assert {value for row in mixed for value in list(row.values())[:-5]} == {"mine"}
     decoded = (sha256_of(row["text"].replace("▁", " ")) for row in mixed)
     assert Counter(row["decoded_sha256"] for row in encoded) == Counter(decoded)
 
