@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
@@ -50,12 +50,14 @@ def foreign_key_violations(
     known = union_all(parents[key.parent].select(*link(key)) for key in spec.foreign_keys)
     values = union_all([used.select(*on), known.withColumn("is_known", F.lit(True))])
     tallied = values.groupBy(*on).agg(F.count("is_known").alias("parent_rows"))
-    missing = materialize(tallied.where(F.col("parent_rows") == 0).select(*on))
+    written, names = Observation(), [key.name for key in spec.foreign_keys]
+    per_key = (F.count_if(F.col("constraint_name") == name).alias(name) for name in names)
+    missing = tallied.where(F.col("parent_rows") == 0).select(*on)
+    missing = materialize(missing.observe(written, *per_key))
 
-    counts = dict(missing.groupBy("constraint_name").count().collect())
-    broken = used.limit(0)
-    if counts:
-        suspects = uses(key for key in spec.foreign_keys if key.name in counts)
+    counts, broken = written.get, used.limit(0)
+    if any(counts.values()):
+        suspects = uses(key for key in spec.foreign_keys if counts[key.name])
         suspects = narrowed_to(suspects, missing, on, sum(counts.values()))
         broken = lookup(suspects, missing, on, "left_semi")
     return broken.select("constraint_name", *spec.key, "missing_value")
