@@ -35,10 +35,13 @@ def hot_dir(sample_dir, tmp_path_factory) -> str:
     "name",
     [
         "build_fact_payment",
+        "buyer_value_segments",
+        "check_foreign_keys",
         "order_version_history",
         "products_bought_together",
         "purchase_frequency_by_state",
         "seller_scorecard",
+        "slice_sales",
     ],
 )
 def test_hot_keys_change_no_result(spark, hot_dir, configure, name):
