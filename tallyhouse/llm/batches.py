@@ -39,6 +39,8 @@ def map_texts(
             function = function or prepare()
             for part in slices_by_bytes(batch, batch_bytes):
                 yield function(batch[part])
+            # Workers are reused, so memory that Arrow holds on to would add up over operators.
+            pa.default_memory_pool().release_unused()
 
     return over_texts(sound_text(text))
 

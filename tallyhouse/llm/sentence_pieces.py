@@ -1,6 +1,7 @@
 """Encoding texts to the ids of a SentencePiece BPE model, and decoding ids to texts."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from pathlib import Path
 
@@ -11,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.arrays import Ragged, slices_by_weight
+from tallyhouse.llm.arrays import Ragged, reduce_runs, slices_by_weight
 from tallyhouse.llm.batches import distinct_pieces, map_texts, struct_of, utf8_bytes
 from tallyhouse.llm.prefix_table import PrefixTableEncoder
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _IDS_PER_BATCH = 1 << 20
@@ -82,7 +83,8 @@ class PieceModel:
             else:
                 surfaces.append(piece.replace(SPACE_MARK, " ").encode())
                 self._pieces[token] = piece
-        self._encoder = PrefixTableEncoder(self._pieces, library.get_score(ids), self._spell)
+        spell = partial(_spell, self._byte_ids)
+        self._encoder = PrefixTableEncoder(self._pieces, library.get_score(ids), spell)
 
         # Each piece has a second form, for the start of a text, without the space put before it.
         adds_space = library.normalize("a").startswith(SPACE_MARK)
@@ -117,14 +119,15 @@ class PieceModel:
         is_known = (rows.values >= 0) & (rows.values < id_count)
         forms = np.where(is_known, rows.values, self._library.unk_id())
 
-        shown = np.append(np.flatnonzero(~self._is_control[forms]), len(forms))
-        shown_before = np.searchsorted(shown, rows.offsets)
-        firsts = shown[shown_before[:-1]]
-        forms[firsts[firsts < rows.offsets[1:]]] += id_count
+        is_control, firsts = Ragged(self._is_control[forms], rows.offsets), rows.offsets[:-1].copy()
+        with_control = np.flatnonzero(reduce_runs(is_control.values, rows.offsets))
+        for row in with_control:
+            firsts[row] += is_control.row(row).argmin()
+        forms[firsts[rows.lengths > 0]] += id_count
 
         parts = Ragged(self._surfaces.take(forms), rows.offsets).to_arrow()
         texts = list(map(_utf8, pc.binary_join(parts, b"").to_pylist()))
-        for row in np.flatnonzero(np.diff(shown_before) < rows.lengths):
+        for row in with_control:
             # A control id shows nothing, but the bytes on its two sides do not form one character.
             runs = groupby(parts[row].as_py(), key=bool)
             texts[row] = "".join(_utf8(b"".join(run)) for _, run in runs)
@@ -134,8 +137,9 @@ class PieceModel:
         ids = self.encode(texts)
         return struct_of(ids=ids, decoded=self.decode(ids))
 
-    def _spell(self, character: str) -> list[int]:
-        return [self._byte_ids[byte] for byte in character.encode()]
+
+def _spell(byte_ids: dict[int, int], character: str) -> list[int]:
+    return [byte_ids[byte] for byte in character.encode()]
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
