@@ -37,10 +37,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row stays, even if nothing is left of its text. A null text stays null.
     """
-    cleaned = drop_repeated_lines(_beside_document(docs))
-    changed = F.col("document").withField("text", F.col("text"))
-    changed = changed.withField("n_chars", F.length("text").cast("bigint"))
-    return cleaned.select(changed.alias("document")).select("document.*")
+    cleaned = _as_documents(drop_repeated_lines(_shielded(docs)))
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Documents without words are left out. Those without a source form one of their own.
     """
-    return apply_mix(planned_documents(_beside_document(docs))).select("document.*")
+    return _as_documents(apply_mix(planned_documents(_shielded(docs))))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,9 +85,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last_stage(spark, on_all_cores(docs), sf_dir))
 
 
-def _beside_document(docs: DataFrame) -> DataFrame:
-    """What operators read, beside the whole row, which the columns they add cannot disturb."""
-    return docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
+def _shielded(docs: DataFrame) -> DataFrame:
+    """What operators read, beside the rest of the row, where columns they add cannot replace it."""
+    rest = F.struct("*").withField("text", F.lit(None).cast("string"))
+    return docs.select("doc_id", "text", "source", rest.alias("document"))
+
+
+def _as_documents(rows: DataFrame) -> DataFrame:
+    whole = F.col("document").withField("text", F.col("text"))
+    return rows.select(whole.alias("document")).select("document.*")
 
 
 def main() -> None:
