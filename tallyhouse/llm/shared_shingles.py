@@ -64,8 +64,8 @@ def shared_shingles(docs: DataFrame, width: int) -> DataFrame:
     """
     (text_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
     docs = docs.select("doc_id", "text_hash", sound_text("text").alias("text"))
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    buckets = max((text_bytes or 0) // CHUNK_BYTES, cores)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max((text_bytes or 0) // CHUNK_BYTES, partitions)
     # The sort makes a task that is run again cut the same chunks, whatever order its rows come in.
     tallies = docs.sortWithinPartitions("text_hash", "doc_id").mapInArrow(
         partial(_tally_chunks, width=width, buckets=buckets), from_arrow_schema(_MESSAGE)
