@@ -19,15 +19,33 @@ def key_counts(frame: DataFrame, spec: TableSpec) -> DataFrame:
 
     The problem is ``null_key``, ``repeated``, or null for a sound key.
     """
-    has_null = _any(F.col(name).isNull() for name in spec.key)
-    is_over_wide = _any(F.length(field.name) > field.width for field in spec.fields if field.width)
+    problem = F.when(_has_null_key(spec), "null_key").when(F.col("rows") > 1, "repeated")
     return (
         frame.groupBy(*spec.key)
-        .agg(F.count("*").alias("rows"), F.count_if(is_over_wide).alias("over_wide_rows"))
-        .withColumn("problem", F.when(has_null, "null_key").when(F.col("rows") > 1, "repeated"))
+        .agg(F.count("*").alias("rows"), F.count_if(_is_over_wide(spec)).alias("over_wide_rows"))
+        .withColumn("problem", problem)
     )
 
 
+def distinct_by_key(frame: DataFrame, spec: TableSpec, checked: Observation) -> DataFrame:
+    """Remove repeated rows and check the primary key, both in one shuffle by that key.
+
+    ``checked`` gets the ``row_count``, ``bad_primary_keys`` and ``over_wide_rows``. Each key keeps
+    its least row, so the result holds all distinct rows only if no key is bad. Neither aggregate
+    depends on repeats, which lets Spark skip a ``distinct`` that ``frame`` ends in.
+    """
+    values = F.struct(*(name for name in spec.columns if name not in spec.key))
+    ends = frame.groupBy(*spec.key).agg(F.min(values).alias("_least"), F.max(values).alias("_most"))
+    is_bad = _has_null_key(spec) | (F.col("_least") != F.col("_most"))
+    rows = ends.select(*spec.key, "_least.*", is_bad.alias("_is_bad")).observe(
+        checked,
+        F.count("*").alias("row_count"),
+        F.count_if("_is_bad").alias("bad_primary_keys"),
+        F.count_if(_is_over_wide(spec)).alias("over_wide_rows"),
+    )
+    return rows.select(*spec.columns)
+
+
 def foreign_key_violations(
     frame: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
@@ -63,5 +81,13 @@ def foreign_key_violations(
     return broken.select("constraint_name", *spec.key, "missing_value")
 
 
+def _has_null_key(spec: TableSpec) -> Column:
+    return _any(F.col(name).isNull() for name in spec.key)
+
+
+def _is_over_wide(spec: TableSpec) -> Column:
+    return _any(F.length(field.name) > field.width for field in spec.fields if field.width)
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))

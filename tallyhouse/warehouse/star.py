@@ -4,12 +4,12 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schema
 from tallyhouse.functions.numbers import total
-from tallyhouse.operators.constraints import foreign_key_violations, key_counts
+from tallyhouse.operators.constraints import distinct_by_key, foreign_key_violations, key_counts
 from tallyhouse.operators.parallel import in_parallel
 from tallyhouse.schema import FACT_SALES, Field, TableSpec, text
 from tallyhouse.sources.store import Folders, TableStore
@@ -52,6 +52,8 @@ _BUILDS: dict[str, Callable[[Tables], DataFrame]] = {
     schema.FACT_FEEDBACK.name: lambda staging: facts.fact_feedback(staging.feedback),
     schema.FACT_SALES.name: lambda staging: facts.fact_sales(staging.items, staging.orders),
 }
+# These builds remove repeated rows, and the shuffle for that can check their keys as well.
+_DISTINCT_TABLES = (schema.DIM_USER, schema.DIM_SELLER)
 
 
 def derive_table(name: str, staging: Tables) -> DataFrame:
@@ -138,7 +140,14 @@ class Warehouse:
         return list(checks.values())
 
     def _build(self, spec: TableSpec, staging: Tables) -> tuple[str, TableCheck]:
-        folder = self.store.write(spec, derive_table(spec.name, staging))
+        rows = derive_table(spec.name, staging)
+        if spec in _DISTINCT_TABLES:
+            checked = Observation()
+            folder = self.store.write(spec, distinct_by_key(rows, spec, checked))
+            check = TableCheck(spec.name, **checked.get)
+            if check.keys_valid:
+                return folder, check
+        folder = self.store.write(spec, rows)
         keys = key_counts(self.store.read(spec, [folder]), spec)
         counts = keys.agg(total("rows"), F.count("problem"), total("over_wide_rows")).first()
         return folder, TableCheck(spec.name, *counts)

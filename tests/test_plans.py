@@ -44,6 +44,19 @@ def test_a_rebuild_traces_only_the_foreign_keys_that_are_broken(spark, sample_di
     assert plans.count("SinglePartition") == 1
 
 
+@pytest.mark.parametrize("name", ["build_dim_user", "build_dim_seller"])
+def test_one_shuffle_removes_repeats_and_checks_the_key(
+    spark, sample_dir, written, monkeypatch, name
+):
+    monkeypatch.delattr("tallyhouse.warehouse.star.key_counts")
+
+    JOBS[name](spark, sample_dir)
+
+    (plan,) = written
+    (key,) = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert re.fullmatch(r"(User|Seller)ID#\d+", key)
+
+
 @pytest.mark.usefixtures("written")
 def test_slicing_brings_each_table_to_its_orders_once(spark, sample_dir):
     plan = plan_of(JOBS["slice_sales"](spark, sample_dir))
