@@ -21,6 +21,7 @@ from tallyhouse.operators.frames import with_required
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 20
 MAX_SLICES = 50_000
+SLICES_PER_PAGE = 256
 
 
 class SortSlices:
@@ -40,36 +41,60 @@ class SortSlices:
         sample = keys.sample(fraction, seed=0).limit((MAX_SLICES - 1) * SAMPLES_PER_SLICE)
         in_order = F.sort_array(F.collect_list("key"))
         cuts = F.filter(in_order, lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
-        (as_json,) = sample.agg(F.to_json(cuts)).first()
-        self._cut_values = json.loads(as_json)
+        (self._cuts,) = sample.agg(F.transform(cuts, lambda cut: F.to_json(cut))).first()
         # With both sides of one type, down to nullability, no comparison has to copy the key.
-        key_type = keys.schema["key"].dataType.simpleString()
-        self._key = key.cast(key_type)
-        self._cuts = F.from_json(F.lit(as_json), f"array<{key_type}>")
-        self.count = len(self._cut_values) + 1
+        self._key_type = keys.schema["key"].dataType.simpleString()
+        self._key = key.cast(self._key_type)
+        self.count = len(self._cuts) + 1
 
     def has_hot_group(self, group: Sequence[str]) -> bool:
         """Whether rows that are equal in these leading fields of the key fill a whole slice."""
-        groups = ([cut.get(name) for name in group] for cut in self._cut_values)
+        groups = ([cut.get(name) for name in group] for cut in map(json.loads, self._cuts))
         return any(first == second for first, second in pairwise(groups))
 
     def first_key(self, number: Column) -> Column:
         """The key at which a slice begins; null for slice 0 and beyond the last."""
-        return F.get(self._cuts, number - 1)
+        return F.get(self._constant(self._cuts), number - 1)
 
-    def assign(self, frame: DataFrame, name: str) -> DataFrame:
+    def assign(self, frame: DataFrame, name: str, page_size: int = SLICES_PER_PAGE) -> DataFrame:
         """Add each row's slice, counted from 0.
 
-        This is a binary search with one projection per step, which Spark compiles. As a loop in a
-        lambda it would be interpreted, at many times the cost.
+        A constant is repeated in every step of a search. So if the slices fill several pages, only
+        the cuts between pages are constants, and a row is joined to the cuts within its page.
         """
-        found = F.col(name)
-        frame = frame.withColumns({"_key": self._key, name: F.lit(0)})
-        for bit in reversed(range(self.count.bit_length())):
-            further = found + (1 << bit)
-            is_reached = self.first_key(further) <= F.col("_key")
-            frame = frame.withColumn(name, F.when(is_reached, further).otherwise(found))
-        return with_required(frame.drop("_key"), name, found)
+        frame = frame.withColumn("_key", self._key)
+        if self.count <= page_size:
+            frame = _count_reached(frame, name, self._constant(self._cuts), len(self._cuts))
+            return with_required(frame.drop("_key"), name, F.col(name))
+
+        page_cuts, page_start = self._cuts[page_size - 1 :: page_size], F.col("_page") * page_size
+        numbers = frame.sparkSession.range(len(page_cuts) + 1, numPartitions=1)
+        inner_cuts = F.slice(self._constant(self._cuts), page_start + 1, page_size - 1)
+        pages = numbers.select(F.col("id").cast("int").alias("_page"))
+        # All pages together hold fewer than MAX_SLICES keys.
+        pages = F.broadcast(pages.withColumn("_cuts", inner_cuts))
+
+        frame = _count_reached(frame, "_page", self._constant(page_cuts), len(page_cuts))
+        paged = with_required(frame, "_page", F.col("_page")).join(pages, "_page")
+        found = _count_reached(paged, name, F.col("_cuts"), page_size - 1).drop("_key", "_cuts")
+        return with_required(found, name, page_start + F.col(name)).drop("_page")
+
+    def _constant(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{self._key_type}>")
+
+
+def _count_reached(frame: DataFrame, name: str, cuts: Column, most: int) -> DataFrame:
+    """Add how many of at ``most`` so many sorted cuts lie at or before each row's ``_key``.
+
+    This is a binary search with one projection per step, which Spark compiles. As a loop in a
+    lambda it would be interpreted, at many times the cost.
+    """
+    found, frame = F.col(name), frame.withColumn(name, F.lit(0))
+    for bit in reversed(range(most.bit_length())):
+        further = found + (1 << bit)
+        is_reached = F.get(cuts, further - 1) <= F.col("_key")
+        frame = frame.withColumn(name, F.when(is_reached, further).otherwise(found))
+    return frame
 
 
 def number_rows(

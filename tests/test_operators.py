@@ -65,6 +65,26 @@ def test_slices_split_a_hot_group_evenly(skewed):
     assert max(sizes) < 2.5 * statistics.mean(sizes) < 30_000 / 8
 
 
+@pytest.mark.parametrize("page_size", [1, 4, 7])
+def test_paged_cuts_give_the_same_slices(skewed, page_size):
+    slices = SortSlices(skewed, F.struct("group", "label"))
+
+    paged = slices.assign(skewed, "slice", page_size)
+
+    assert tuples_of(paged) == tuples_of(slices.assign(skewed, "slice"))
+    assert paged.columns == [*skewed.columns, "slice"]
+
+
+def test_rows_are_numbered_over_more_slices_than_a_page_holds(skewed, configure):
+    configure({"spark.sql.shuffle.partitions": "100"})
+    expected = skewed.withColumn("place", F.row_number().over(Window.orderBy("label")))
+
+    numbered = scan_in_order(skewed, ["label"], running={"place": F.lit(1)})
+
+    assert tuples_of(numbered) == tuples_of(expected)
+    assert "_page" in plan_of(numbered)
+
+
 def test_a_lookup_is_split_even_between_aggregates_on_its_key(skewed, configure):
     configure(
         {
