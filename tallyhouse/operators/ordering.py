@@ -37,8 +37,10 @@ class SortSlices:
         row_count = keys.count()
         wanted = min(partitions * SLICES_PER_PARTITION, row_count // min_rows, MAX_SLICES // 2)
         fraction = min(1.0, wanted * SAMPLES_PER_SLICE / max(row_count, 1))
+        # PySpark ignores a named seed unless the fraction is named too.
+        sample = keys.sample(fraction=fraction, seed=0)
         # The limit is a hard bound on the sample, at twice the most that is ever aimed for.
-        sample = keys.sample(fraction, seed=0).limit((MAX_SLICES - 1) * SAMPLES_PER_SLICE)
+        sample = sample.limit((MAX_SLICES - 1) * SAMPLES_PER_SLICE)
         in_order = F.sort_array(F.collect_list("key"))
         cuts = F.filter(in_order, lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
         (self._cuts,) = sample.agg(F.transform(cuts, lambda cut: F.to_json(cut))).first()

@@ -65,6 +65,12 @@ def test_slices_split_a_hot_group_evenly(skewed):
     assert max(sizes) < 2.5 * statistics.mean(sizes) < 30_000 / 8
 
 
+def test_slices_are_cut_alike_in_every_run(skewed):
+    first, second = (SortSlices(skewed, F.struct("label")) for _ in range(2))
+
+    assert tuples_of(first.assign(skewed, "slice")) == tuples_of(second.assign(skewed, "slice"))
+
+
 @pytest.mark.parametrize("page_size", [1, 4, 7])
 def test_paged_cuts_give_the_same_slices(skewed, page_size):
     slices = SortSlices(skewed, F.struct("group", "label"))
