@@ -52,18 +52,22 @@ class MinHash:
         return fingerprints(sound_text(text))
 
     def likeness(self, fingerprint: Column | str, other: Column | str) -> Column:
-        """The share of values that two fingerprints agree in, an estimate of Jaccard similarity."""
-
-        @F.arrow_udf("double")
-        def agreement(ones: pa.Array, others: pa.Array) -> pa.Array:
-            is_null = pc.or_(ones.is_null(), others.is_null()).to_numpy(zero_copy_only=False)
-            left, right = (
-                np.frombuffer(b"".join(side.fill_null(self._blank).to_pylist()), _VALUE)
-                for side in (ones, others)
-            )
-            return pa.array((left == right).reshape(-1, self.permutations).mean(1), mask=is_null)
-
-        return agreement(fingerprint, other)
+        """The share of values that two fingerprints agree in, an estimate of Jaccard similarity.
+
+        It is null if either is. Spark compares them itself, so a task needs no second worker.
+        """
+        size = F.lit(_VALUE.itemsize)
+        starts = F.sequence(F.lit(1), F.lit(len(self._blank)), size)
+
+        def agreement(pair: Column) -> Column:
+            def agrees(start: Column) -> Column:
+                return pair[0].substr(start, size) == pair[1].substr(start, size)
+
+            share = F.size(F.filter(starts, agrees)) / self.permutations
+            return F.when(pair[0].isNotNull() & pair[1].isNotNull(), share)
+
+        # As a lambda's argument, each fingerprint is computed once and not for each of its values.
+        return F.transform(F.array(F.array(fingerprint, other)), agreement)[0]
 
     def band_keys(self, fingerprint: Column) -> Column:
         """A hash of each band; null for the fingerprint of a text without words."""

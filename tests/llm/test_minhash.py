@@ -17,7 +17,7 @@ from tests.llm.support import (
     shingles_of,
     with_clashes,
 )
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, plan_of, rows_of
 
 
 def test_fingerprints_are_equal_exactly_for_equal_sets(spark):
@@ -58,6 +58,17 @@ def test_likeness_reads_the_input_even_if_an_output_takes_its_name(spark):
     assert row.first()[1:] == (1.0, None)
 
 
+def test_comparing_fresh_fingerprints_takes_one_python_step(spark):
+    minhash = MinHash()
+    pairs = frame(spark, [("a b", "A  b"), ("a b", "c"), (None, "")], "one string, other string")
+
+    likeness = minhash.likeness(minhash.fingerprint("one"), minhash.fingerprint("other"))
+    compared = pairs.select("other", likeness)
+
+    assert plan_of(compared).count("ArrowEvalPython") == 1
+    assert dict(compared.collect()) == {"A  b": 1.0, "c": 0.0, "": 1.0}
+
+
 def test_groups_equal_brute_force_on_near_copies_and_odd_rows(spark):
     rows = [*near_copy_corpus(4), (2000, LONG_TEXTS[1]), (2001, LONG_TEXTS[1] + " end")]
     ids, texts = zip(*rows, strict=True)
