@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.llm.frames import Workspace, unwrapped, wrapped
 from tallyhouse.llm.warc_files import (
@@ -58,7 +59,7 @@ def response_records(
         "http_head": F.format_string(_HTTP_HEAD, F.length("payload")).cast("binary"),
     }
     unset = set(RECORD.names) - {*records.columns, *derived}
-    derived |= dict.fromkeys(unset, F.lit(None).cast("string"))
+    derived |= {name: F.lit(None).cast(from_arrow_type(RECORD.field(name).type)) for name in unset}
     return records.withColumns(derived).select(*RECORD.names)
 
 
@@ -66,8 +67,10 @@ def deduplicate_records(records: DataFrame, min_payload_bytes: int = 0) -> DataF
     """Turn all but the first of the responses with equal payloads into revisits of that one.
 
     The first is the earliest, then the one with the smallest page id, nulls last, then the one
-    with the smallest record id. Of repeated rows, too, one stays a response. A revisit keeps its
-    page, url, date and HTTP head, and gets a fresh record id. Smaller payloads than
+    with the smallest record id. A revisit keeps its page, url, date, HTTP head, other fields and
+    record id, by which requests and metadata name it. Of repeated rows, too, one stays a response,
+    and all but one get fresh ids. Revisits that were already there are pointed to the first as
+    well, so none is left referring to a record that lost its payload. Smaller payloads than
     ``min_payload_bytes`` and records of other types pass unchanged. Extra columns are dropped, and
     no rows give no rows.
 
@@ -75,20 +78,24 @@ def deduplicate_records(records: DataFrame, min_payload_bytes: int = 0) -> DataF
     """
     records = records.select(*RECORD.names)
     copies = _later_copies(records, min_payload_bytes)
-    revisits = copies.withColumns(
+    heirs = copies.groupBy(*_RECORD_KEY).agg(F.min("serial").alias("heir"))
+    own_id, fresh_id = F.col("record_id"), _record_id("record_id", "serial")
+    repeats_first = own_id == F.col("first.record_id")
+    keeps_id = (F.col("serial") == F.col("heir")) & ~repeats_first
+    revisits = lookup(copies, heirs, _RECORD_KEY).withColumns(
         {
             "record_type": F.lit(REVISIT),
-            "record_id": _record_id("record_id", "serial"),
-            "profile": F.lit(IDENTICAL_PAYLOAD),
+            "record_id": F.when(keeps_id, own_id).otherwise(fresh_id),
+            "profile": F.coalesce("profile", F.lit(IDENTICAL_PAYLOAD)),
             "refers_to_id": F.col("first.record_id"),
             "refers_to_url": F.col("first.url"),
             "refers_to_date": F.col("first.date"),
             "payload": F.lit(b""),
         }
     )
-    kept = lookup(records, copies.select(*_RECORD_KEY).distinct(), _RECORD_KEY, "left_anti")
+    kept = lookup(records, heirs, _RECORD_KEY, "left_anti")
     # A first response that is repeated went with its copies, whose key it shares; put one back.
-    repeated = copies.where(F.col("record_id") == F.col("first.record_id")).select(*_RECORD_KEY)
+    repeated = copies.where(repeats_first).select(*_RECORD_KEY)
     if not repeated.isEmpty():
         restored = lookup(records, repeated.distinct(), _RECORD_KEY, "left_semi")
         kept = kept.unionByName(restored.dropDuplicates(_RECORD_KEY))
@@ -117,25 +124,27 @@ def deduplicate_archives(
 ) -> None:
     """Rewrite the archives under ``source`` into a new folder in which no payload is repeated.
 
-    Of each record's header, the fields that :func:`read_archives` has columns for are carried over.
+    All header fields are carried over, but for those that describe the old files.
     """
     records = read_archives(spark, source).where(~F.col("record_type").eqNullSafe(WARCINFO))
     write_archives(deduplicate_records(records, min_payload_bytes), folder)
 
 
 def _later_copies(records: DataFrame, min_payload_bytes: int) -> DataFrame:
-    """The headers of responses that repeat a payload, each with that of the ``first`` response."""
+    """For payloads stored more than once, the headers of all captures beside the ``first``."""
     size = F.coalesce(F.length("payload"), F.lit(0))
     may_revisit = (F.col("record_type") == RESPONSE) & (size >= min_payload_bytes)
     headers = records.select("*", may_revisit.alias("may_revisit")).drop("payload")
     headers = headers.withColumn("serial", F.monotonically_increasing_id())
     with Workspace(records.sparkSession) as workspace:
-        headers = workspace.materialize(headers).where("may_revisit").dropna(subset=_RECORD_KEY)
+        headers = workspace.materialize(headers).dropna(subset=_RECORD_KEY)
+        responses = headers.where("may_revisit")
+        captures = headers.where(F.col("may_revisit") | (F.col("record_type") == REVISIT))
         first = F.min_by(F.struct("serial", "record_id", "url", "date"), _precedence("serial"))
-        firsts = headers.groupBy("payload_digest").agg(
-            first.alias("first"), F.count("*").alias("captures")
+        firsts = responses.groupBy("payload_digest").agg(
+            first.alias("first"), F.count("*").alias("stored")
         )
-        copies = lookup(headers, firsts.where(F.col("captures") > 1), "payload_digest", "inner")
+        copies = lookup(captures, firsts.where(F.col("stored") > 1), "payload_digest", "inner")
         return materialize(copies.where(F.col("serial") != F.col("first.serial")))
 
 

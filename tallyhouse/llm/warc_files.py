@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyhouse.operators.parallel import in_parallel
 from tallyhouse.sources.files import Location
 
 RESPONSE, REVISIT, WARCINFO = "response", "revisit", "warcinfo"
@@ -39,15 +40,25 @@ _FIELDS = {
     "refers_to_date": "WARC-Refers-To-Date",
     "content_type": "Content-Type",
 }
+# Fields that describe how a record lay in its file, and are wrong once it is written again.
+_LAYOUT_FIELDS = ("Content-Length", "WARC-Block-Digest", "WARC-Warcinfo-ID")
+_KNOWN_FIELDS = {field.lower() for field in (*_FIELDS.values(), *_LAYOUT_FIELDS)}
+
 RECORD = pa.schema(
     dict.fromkeys(_FIELDS, pa.string())
-    | {"page_id": pa.int64(), "http_head": pa.binary(), "payload": pa.binary()}
+    | {
+        "page_id": pa.int64(),
+        "other_fields": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})),
+        "http_head": pa.binary(),
+        "payload": pa.binary(),
+    }
 )
 
 _BLANK_LINE = b"\r\n\r\n"
 _BETWEEN_RECORDS = b"\r\n\r\nWARC/"
 _RECORDS_PER_BATCH = 1024
 _BYTES_PER_BATCH = 8 << 20
+_RENAMES_AT_ONCE = 32
 
 
 def write_archives(
@@ -70,16 +81,21 @@ def write_archives(
     members = records.select(*RECORD.names).mapInArrow(compress, "value binary")
     members.select(F.col("value").cast("string")).write.text(folder, "none", lineSep="\0")
     written = Location(records.sparkSession, folder)
-    for name in written.names():
-        if name.endswith(".txt"):
+    names = [name for name in written.names() if name.endswith(".txt")]
+
+    def rename_share(start: int) -> None:
+        for name in names[start::_RENAMES_AT_ONCE]:
             (written / name).rename(name.removesuffix(".txt") + SUFFIX)
 
+    in_parallel(records.sparkSession, rename_share, range(min(len(names), _RENAMES_AT_ONCE)))
+
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """All records of the ``.warc.gz`` files under a path, with the columns of ``RECORD``.
 
     An archive is streamed through one task and never held whole. The payload digest of a response
-    is computed from what was read. An archive that is cut off or malformed raises an error.
+    is computed from what was read. Header fields without a column of their own are listed in
+    ``other_fields``, in order. An archive that is cut off or malformed raises an error.
     """
     pieces = spark.read.text(
         path,
@@ -98,14 +114,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def _serialise(record: Mapping) -> bytes:
     block = (record.get("http_head") or b"") + (record["payload"] or b"")
-    fields = {field: record.get(column) for column, field in _FIELDS.items()}
-    fields |= {"WARC-Block-Digest": _labelled_digest(block), "Content-Length": len(block)}
-    lines = (f"{name}: {_escaped(value)}" for name, value in fields.items() if value is not None)
+    fields = [(field, record.get(column)) for column, field in _FIELDS.items()]
+    fields += [(field["name"], field["value"]) for field in record.get("other_fields") or ()]
+    fields += [("WARC-Block-Digest", _labelled_digest(block)), ("Content-Length", len(block))]
+    lines = (_escaped(f"{name}: {value}") for name, value in fields if value is not None)
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def _escaped(value: object) -> str:
-    text = str(value)
+def _escaped(text: str) -> str:
     if text.isprintable():
         return text
     return "".join(part if part.isprintable() else quote(part) for part in text)
@@ -142,24 +158,26 @@ def _parse_archive(name: str, pieces: Iterable[bytes]) -> Iterator[dict]:
             header_size = waiting.find(_BLANK_LINE)
             if header_size < 0:
                 break
-            fields = _parse_header(name, waiting[:header_size].decode(errors="replace"))
+            fields, others = _parse_header(name, waiting[:header_size].decode(errors="replace"))
             start = header_size + len(_BLANK_LINE)
             stop = start + int(fields["content-length"])
             if stop > len(waiting):
                 break
-            yield _record(fields, bytes(waiting[start:stop]))
+            yield _record(fields, bytes(waiting[start:stop])) | {"other_fields": others}
             del waiting[:stop]
     if waiting:
         raise ValueError(f"{name} ends inside a record")
 
 
-def _parse_header(name: str, header: str) -> dict[str, str]:
+def _parse_header(name: str, header: str) -> tuple[dict[str, str], list[tuple[str, str]]]:
+    """All values by their field's lower-case name, and the unknown fields as they are spelled."""
     version, *lines = header.replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
-    pairs = (line.partition(":") for line in lines)
-    fields = {field.lower(): value.strip(" \t") for field, _, value in pairs}
+    parts = (line.partition(":") for line in lines)
+    pairs = [(field, value.strip(" \t")) for field, _, value in parts]
+    fields = {field.lower(): value for field, value in pairs}
     if not version.startswith("WARC/") or not fields.get("content-length", "").isdecimal():
         raise ValueError(f"{name} holds a malformed record header: {header[:80]!r}")
-    return fields
+    return fields, [(field, value) for field, value in pairs if field.lower() not in _KNOWN_FIELDS]
 
 
 def _record(fields: Mapping[str, str], block: bytes) -> dict:

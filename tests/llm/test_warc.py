@@ -99,17 +99,61 @@ def test_every_page_is_restored_from_the_first_capture_of_its_payload(spark, fol
     assert restored == Counter((page_id, html, first[html]) for page_id, html in pages)
 
 
-def test_archives_of_other_tools_are_deduplicated_above_a_size(spark, tmp_path):
-    def capture(number: int, year: int, body: str) -> str:
-        block = f"HTTP/1.1 200 OK\r\n\r\n{body}"
-        return (
-            f"WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID: <urn:test:{number}>\r\n"
-            f"WARC-Date: {year}-01-01T00:00:00Z\r\n"
-            f"WARC-Target-URI: https://example.org/{number}\r\n"
-            f"Content-Type: application/http;\r\n msgtype=response\r\n"
-            f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
-        )
+def capture(number: int, year: int, body: str, *fields: str, kind: str = "response") -> str:
+    """A record as another tool might write it, made up for the tests."""
+    block, further = f"HTTP/1.1 200 OK\r\n\r\n{body}", "".join(f"{line}\r\n" for line in fields)
+    return (
+        f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:test:{number}>\r\n"
+        f"WARC-Date: {year}-01-01T00:00:00Z\r\n"
+        f"WARC-Target-URI: https://example.org/{number}\r\n{further}"
+        f"Content-Type: application/http;\r\n msgtype=response\r\n"
+        f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+    )
+
+
+@pytest.fixture(scope="module")
+def merged(spark, tmp_path_factory) -> dict[int, list[str]]:
+    """The header lines of each record, after a crawl is merged with an earlier one."""
+    folder, digest = tmp_path_factory.mktemp("crawls"), f"WARC-Payload-Digest: {labelled(b'same')}"
+    stale = "WARC-Warcinfo-ID: <urn:test:0>", "warc-block-digest: sha1:OLD"
+    later = [
+        capture(2, 2021, "same", "WARC-IP-Address: 192.0.2.2", *stale),
+        capture(3, 2021, "", "WARC-Concurrent-To: <urn:test:2>", kind="request"),
+        capture(4, 2022, "", digest, "WARC-Refers-To: <urn:test:2>", kind="revisit"),
+        capture(5, 2022, "", "WARC-Refers-To: <urn:test:elsewhere>", kind="revisit"),
+    ]
+    earlier = [capture(1, 2020, "same", "WARC-Protocol: h2", "WARC-Protocol: tls/1.3")]
+    for name, records in {"earlier": earlier, "later": later}.items():
+        (folder / f"{name}.warc.gz").write_bytes(gzip.compress("".join(records).encode()))
+
+    target = tmp_path_factory.mktemp("merged") / "archives"
+    deduplicate_archives(spark, str(folder), str(target))
+    headers = [member.partition(b"\r\n\r\n")[0].decode() for member in members_of(target)]
+    return {
+        number: header.split("\r\n")
+        for number in range(1, 6)
+        for header in headers
+        if f"WARC-Target-URI: https://example.org/{number}" in header
+    }
+
+
+def test_further_header_fields_survive_unless_they_describe_the_old_file(merged):
+    assert {"WARC-Protocol: h2", "WARC-Protocol: tls/1.3"} <= set(merged[1])
+    assert {"WARC-Type: revisit", "WARC-IP-Address: 192.0.2.2"} <= set(merged[2])
+    assert not [line for line in merged[2] if "Warcinfo" in line or line.endswith("sha1:OLD")]
+
+
+def test_a_request_still_names_its_response_once_that_is_a_revisit(merged):
+    assert "WARC-Record-ID: <urn:test:2>" in merged[2]
+    assert "WARC-Concurrent-To: <urn:test:2>" in merged[3]
+
+
+def test_earlier_revisits_follow_their_payload_to_the_response_that_keeps_it(merged):
+    assert {"WARC-Record-ID: <urn:test:4>", "WARC-Refers-To: <urn:test:1>"} <= set(merged[4])
+    assert "WARC-Refers-To: <urn:test:elsewhere>" in merged[5]
+
 
+def test_archives_of_other_tools_are_deduplicated_above_a_size(spark, tmp_path):
     crawl = [(1, 2021, "long enough"), (2, 2020, "long enough"), (3, 2020, "no"), (4, 2020, "no")]
     content = "".join(capture(*page) for page in crawl).encode()
     (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(content))
