@@ -3,9 +3,13 @@
 Similarity operators sort their rows into *cells* and name the pairs of cells that may hold links.
 Here each cell is salted into as many *blocks* as its size needs. A *meeting* is a row with two
 blocks whose cells are paired; meetings are spread over the cluster and handled one at a time.
+
+A block travels once per meeting, so larger blocks shuffle less. A task can cut them into *pages*
+and let those meet in turn, which keeps its comparisons small without moving anything again.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +22,7 @@ _ROWS_PER_BATCH = 1 << 16
 
 Block = pa.StructScalar
 Columns = tuple[np.ndarray, ...]
+Paging = Callable[[Block], list[Block]]
 
 
 def pack(rows: DataFrame, cell: Column, member: Column, cost: Column, capacity: int) -> DataFrame:
@@ -62,10 +67,27 @@ def meet(blocks: DataFrame, cell_pairs: DataFrame) -> DataFrame:
     return met.select("left", "right", "is_same")
 
 
+def one_page(block: Block) -> list[Block]:
+    return [block]
+
+
 def map_meetings(
-    meetings: DataFrame, handle: Callable[[Block, Block, bool], Iterator[Columns]], *names: str
+    meetings: DataFrame,
+    handle: Callable[[Block, Block, bool], Iterator[Columns]],
+    *names: str,
+    pages: Paging = one_page,
 ) -> DataFrame:
-    """The rows that ``handle(left, right, is_same)`` yields, as integer columns of these names."""
+    """The rows that ``handle(left, right, is_same)`` yields, as integer columns of these names.
+
+    It is called once for each pair of the ``pages`` of a meeting's blocks.
+    """
+
+    def page_pairs(batch: pa.RecordBatch) -> Iterator[tuple[Block, Block]]:
+        for left, right, is_same in zip(*batch.columns, strict=True):
+            if is_same.as_py():
+                yield from combinations_with_replacement(pages(left), 2)
+            else:
+                yield from product(pages(left), pages(right))
 
     def as_batch(found: list[Columns]) -> pa.RecordBatch:
         columns = [np.concatenate(parts, dtype=np.int64) for parts in zip(*found, strict=True)]
@@ -74,8 +96,8 @@ def map_meetings(
     def handle_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, rows = [], 0
         for batch in batches:
-            for left, right, is_same in zip(*batch.columns, strict=True):
-                for columns in handle(left, right, is_same.as_py()):
+            for left, right in page_pairs(batch):
+                for columns in handle(left, right, left is right):
                     found.append(columns)
                     rows += len(columns[0]) + 1
                     if rows >= _ROWS_PER_BATCH:

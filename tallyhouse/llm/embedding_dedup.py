@@ -2,19 +2,21 @@
 
 The top of the tree, its *crown*, is grown on a bounded sample. Every vector sinks into one of the
 crown's nodes, its cell, and pairs of cells are pruned by their covering radii. A cell so narrow
-that all its vectors link is only counted. The other cells are cut into blocks with a cover tree
+that all its vectors link is only counted. The other cells are cut into blocks of a few cover trees
 each, and tasks traverse those trees in pairs. The sample shapes the work, never the result.
 
 How much is pruned depends on the data. Vectors that spread evenly over many dimensions give the
 bounds nothing to cut, and then every block meets every other: exact, but quadratic.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.llm import blocks, linkage
 from tallyhouse.llm.batches import struct_of
@@ -33,10 +35,15 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 MIN_COSINE = 0.9
-BLOCK_SIZE = 4096
+TREE_SIZE = 4096
 SAMPLE_ROWS = 4096
 
+# A block holds so many components of vectors, with a surcharge for each vector.
+BLOCK_VALUES = 1 << 20
+VALUES_PER_VECTOR = 4
+
 _FEWEST_SAMPLES_PER_CELL = 8
+_TREES = pa.list_(pa.struct({"start": pa.int32(), "order": pa.binary(), "nodes": pa.binary()}))
 
 
 def group_embeddings(
@@ -44,7 +51,8 @@ def group_embeddings(
     threshold: float = MIN_COSINE,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    block_size: int = BLOCK_SIZE,
+    tree_size: int = TREE_SIZE,
+    block_values: int = BLOCK_VALUES,
     sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is at least ``threshold``.
@@ -62,13 +70,16 @@ def group_embeddings(
     get equal results. A null id names a group only if it has no other. No rows give no rows.
 
     Args:
-        block_size: about how many vectors share a tree; a task holds two such trees.
+        tree_size: the most vectors that share a tree; a task compares two such trees at a time.
+        block_values: about how many components make a block; a task holds two blocks, so its
+            memory does not grow with the length of the vectors.
         sample_rows: the most vectors from which the crown is grown.
     """
     rows = _keyed(vectors, id_column, vector_column)
     with Workspace(vectors.sparkSession) as workspace:
-        index = _Index(workspace, rows, threshold, block_size, sample_rows)
-        found = linkage.meeting_findings(index.meetings(in_cliques=False), _comparison(threshold))
+        index = _Index(workspace, rows, threshold, tree_size, block_values, sample_rows)
+        meetings = index.meetings(in_cliques=False)
+        found = linkage.meeting_findings(meetings, _comparison(threshold), _pages)
         counted = linkage.clique_findings(index.nodes.where("is_clique"))
         findings = workspace.materialize(found.unionByName(counted))
         groups = materialize(linkage.groups_of(index.nodes, findings).where(F.col("n_links") > 0))
@@ -88,7 +99,8 @@ def embedding_pairs(
     threshold: float = MIN_COSINE,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    block_size: int = BLOCK_SIZE,
+    tree_size: int = TREE_SIZE,
+    block_values: int = BLOCK_VALUES,
     sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """The links of :func:`group_embeddings` between different vectors: ``low_id``, ``high_id``.
@@ -107,8 +119,9 @@ def embedding_pairs(
 
     rows = _keyed(vectors, id_column, vector_column)
     with Workspace(vectors.sparkSession) as workspace:
-        index = _Index(workspace, rows, threshold, block_size, sample_rows)
-        pairs = blocks.map_meetings(index.meetings(in_cliques=True), list_pairs, "one", "other")
+        index = _Index(workspace, rows, threshold, tree_size, block_values, sample_rows)
+        meetings = index.meetings(in_cliques=True)
+        pairs = blocks.map_meetings(meetings, list_pairs, "one", "other", pages=_pages)
         for end in ("one", "other"):
             pairs = lookup(pairs, index.nodes.select("node", "id").toDF(end, f"{end}_id"), end)
         ids = F.array_sort(F.array("one_id", "other_id"))
@@ -123,21 +136,22 @@ class _Index:
         workspace: Workspace,
         rows: DataFrame,
         threshold: float,
-        block_size: int,
+        tree_size: int,
+        block_values: int,
         sample_rows: int,
     ):
         if not -1 <= threshold <= 1:
             raise ValueError(f"a cosine lies between -1 and 1, not at {threshold}")
         self._reach = distance_at(threshold)
         usable = rows.where(F.col("digest").isNotNull())
-        self._crowns = _grow_crowns(usable, self._reach, block_size, sample_rows)
+        self._crowns = _grow_crowns(usable, self._reach, tree_size, sample_rows)
         nodes = linkage.fold_copies(usable, "vector")
         nodes = nodes.withColumn("home", _home(F.col("vector"), self._crowns, self._reach))
         self.nodes = workspace.materialize(nodes.select("*", "home.*").drop("home"))
-        member = F.struct("node", "weight", "vector")
-        packed = blocks.pack(self.nodes, F.col("cell"), member, F.lit(1), block_size)
-        grow = F.arrow_udf(_grow_trees, "order binary, nodes binary")
-        self._blocks = workspace.materialize(packed.withColumn("tree", grow("members.vector")))
+        member, cost = F.struct("node", "weight", "vector"), F.size("vector") + VALUES_PER_VECTOR
+        packed = blocks.pack(self.nodes, F.col("cell"), member, cost, block_values)
+        trees = _grow_trees(F.col("members.vector"), tree_size)
+        self._blocks = workspace.materialize(packed.withColumn("trees", trees))
 
     def meetings(self, in_cliques: bool) -> DataFrame:
         """The pairs of blocks that the crown cannot rule out, with or without those in a clique."""
@@ -163,13 +177,13 @@ def _keyed(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 
 def _grow_crowns(
-    rows: DataFrame, reach: float, block_size: int, sample_rows: int
+    rows: DataFrame, reach: float, tree_size: int, sample_rows: int
 ) -> dict[int, CoverTree]:
     """A crown per sampled vector length. Its finest cells are just narrow enough to be cliques."""
     row_count = rows.count()
     sample = bounded_sample(rows.select("vector"), sample_rows, row_count).toArrow()["vector"]
-    quarter_block = len(sample) * block_size // max(4 * row_count, 1)
-    leaf_size = max(quarter_block, _FEWEST_SAMPLES_PER_CELL)
+    quarter_tree = len(sample) * tree_size // max(4 * row_count, 1)
+    leaf_size = max(quarter_tree, _FEWEST_SAMPLES_PER_CELL)
     return {
         length: CoverTree.build(points, leaf_size, max(reach / 2 - MARGIN, MARGIN))
         for length, _, points in _by_length(sample.combine_chunks())
@@ -213,16 +227,32 @@ def _points(vectors: pa.ListArray) -> Points:
     return Points(vectors.flatten().to_numpy().reshape(len(vectors), -1))
 
 
-def _grow_trees(block_vectors: pa.Array) -> pa.Array:
-    trees = (CoverTree.build(_points(vectors.values)) for vectors in block_vectors)
-    stored = [{"order": tree.order.tobytes(), "nodes": tree.nodes.tobytes()} for tree in trees]
-    return pa.array(stored, pa.struct({"order": pa.binary(), "nodes": pa.binary()}))
+def _grow_trees(block_vectors: Column, tree_size: int) -> Column:
+    """The stored trees of a block, over runs of its vectors of about equal length."""
+
+    def trees_of(vectors: pa.ListArray) -> Iterator[tuple[int, bytes, bytes]]:
+        for run in np.array_split(np.arange(len(vectors)), math.ceil(len(vectors) / tree_size)):
+            tree = CoverTree.build(_points(vectors.take(run)))
+            yield run[0], tree.order.tobytes(), tree.nodes.tobytes()
+
+    @F.arrow_udf(from_arrow_type(_TREES))
+    def grow(batch: pa.Array) -> pa.Array:
+        return pa.array([list(trees_of(vectors.values)) for vectors in batch], _TREES)
+
+    return grow(block_vectors)
+
+
+def _pages(block: Block) -> list[Block]:
+    """Each ``tree`` of a block with its ``members``."""
+    members, trees = block["members"].values, block["trees"].values
+    edges = [*trees.field("start").to_pylist(), len(members)]
+    return list(struct_of(members=pa.ListArray.from_arrays(edges, members), tree=trees))
 
 
-def _tree(block: Block) -> CoverTree:
-    stored = block["tree"].as_py()
+def _tree(page: Block) -> CoverTree:
+    stored = page["tree"].as_py()
     order, nodes = np.frombuffer(stored["order"], "<i4"), np.frombuffer(stored["nodes"], NODE)
-    return CoverTree(_points(member_field(block, "vector")), order, nodes)
+    return CoverTree(_points(member_field(page, "vector")), order, nodes)
 
 
 def _comparison(threshold: float) -> linkage.Comparison:

@@ -2,7 +2,7 @@
 
 Exact copies are first folded into one *node*, whose ``weight`` is their number. A *finding*
 (``node``, ``links``, ``anchor``) says that a node has so many more links, and is connected to the
-anchor. A meeting of two blocks gives at most one finding per member, however many links it holds.
+anchor. A meeting of two pages gives at most one finding per member, however many links it holds.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import component_labels
-from tallyhouse.llm.blocks import Block, Columns, map_meetings, member_field
+from tallyhouse.llm.blocks import Block, Columns, Paging, map_meetings, member_field, one_page
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import lookup
 
@@ -36,7 +36,9 @@ def fold_copies(rows: DataFrame, *content: str) -> DataFrame:
     return copies.withColumn("node", F.monotonically_increasing_id())
 
 
-def meeting_findings(meetings: DataFrame, compare: Comparison) -> DataFrame:
+def meeting_findings(
+    meetings: DataFrame, compare: Comparison, pages: Paging = one_page
+) -> DataFrame:
     """The findings of meetings whose members have a ``node`` and a ``weight``."""
 
     def summarise(left: Block, right: Block, is_same: bool) -> Iterator[Columns]:
@@ -57,7 +59,7 @@ def meeting_findings(meetings: DataFrame, compare: Comparison) -> DataFrame:
         nodes = np.append(left_nodes, right_nodes)
         yield nodes, links, nodes[_connect(linked)]
 
-    return map_meetings(meetings, summarise, "node", "links", "anchor")
+    return map_meetings(meetings, summarise, "node", "links", "anchor", pages=pages)
 
 
 def clique_findings(members: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def test_groups_equal_brute_force_over_many_blocks_and_odd_rows(spark):
     rows = [*enumerate(vectors, -3), (5, vectors[8]), (5, vectors[9]), (None, vectors[1])]
     ids, vectors = zip(*rows, strict=True)
 
-    found = group_embeddings(with_clashes(frame(spark, rows, VECTORS)), block_size=50)
+    table = with_clashes(frame(spark, rows, VECTORS))
+    found = group_embeddings(table, tree_size=20, block_values=500)
 
     expected = [
         {"vec_id": own, "n_links": links, "component_id": least, "kept": own == least, "id": "mine"}
@@ -83,7 +84,19 @@ def test_pairs_are_listed_once_between_different_vectors(spark):
 
     pairs = combinations(enumerate(vectors), 2)
     expected = [(low, high) for (low, one), (high, other) in pairs if are_close(one, other)]
-    assert tuples_of(embedding_pairs(rows, block_size=30)) == expected
+    assert tuples_of(embedding_pairs(rows, tree_size=12, block_values=270)) == expected
+
+
+def test_scattered_vectors_find_their_partners_in_any_tree_of_any_block(spark):
+    rng = np.random.default_rng(5)
+    originals = rng.normal(size=(400, 64))
+    vectors = np.vstack([originals, originals + rng.normal(size=originals.shape) * 0.48])
+    rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = list(map(tuple, np.argwhere(np.triu(units @ units.T >= 0.9, 1)).tolist()))
+    assert 100 < len(expected) < 300
+    assert tuples_of(embedding_pairs(rows, tree_size=60, block_values=200 * 68)) == expected
 
 
 def test_no_rows_give_no_rows(spark):
