@@ -1,20 +1,24 @@
 """Products to suggest to each buyer, from association rules.
 
-Every purchase votes for the *leaders* of its order: the few products in it that sell most often. A
-rule says how strongly owning one product points to another, as the share of the first one's orders
-in which it voted so. A product keeps its strongest rules, which makes both learning and suggesting
-linear in the purchases. Popularity is a rule too, with an empty antecedent that every buyer owns.
-A product scores as its strongest rule for the buyer.
+A rule says how strongly owning one product points to another that shared at least two orders with
+it: the share of the first one's orders that held both. Popularity is a rule too, with an empty
+antecedent that every buyer owns. A product scores as its strongest rule for the buyer.
+
+Every order counts in full, but only pairs that meet in an ordinary order are listed. Products with
+the same bulk orders are *twins*, and one rule between two groups of twins stands for all their
+pairs. Where that rule understates a pair, the pair is listed too, and its stronger rule wins.
 """
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import has_text
 from tallyhouse.functions.times import day_of
+from tallyhouse.operators.baskets import memberships, repeated_pairs
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import join_leading, lookup
 from tallyhouse.operators.ordering import number_rows
@@ -33,8 +37,8 @@ logger = logging.getLogger(__name__)
 TEST_FROM = date(2024, 7, 1)
 # Orders added to the denominator of every rule, so that rarely sold products make weak rules.
 SHRINKAGE = 10
-LEADERS_PER_ORDER = 8
-RULES_PER_PRODUCT = 20
+# An order of more products is a bulk order. This decides the work, and never the result.
+ORDINARY_SIZE = 256
 # The antecedent of the popularity rules. No product has an empty id.
 ANYTHING = ""
 # This many popularity rules are broadcast. Buyers who need more get them by a shuffle.
@@ -48,51 +52,72 @@ SUGGESTIONS = TableSpec(
 _PURCHASE = ["user_name", "product_id"]
 
 
-def learn_rules(lines: DataFrame, owned: DataFrame) -> DataFrame:
-    """Rules from ``antecedent`` to ``product_id``, with ``strength`` and ``rank`` by antecedent."""
+@dataclass(frozen=True)
+class TwinRules:
+    """What bulk orders say about groups of twins. A group goes by its smallest product id.
+
+    Attributes:
+        members: each ``product_id`` with its number of ``baskets``, ``group`` and ``rank`` by id.
+        links: the bulk orders ``shared`` by a ``group`` and a ``partner``, with ``rank`` by group.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+@dataclass(frozen=True)
+class Rules:
+    """All rules of the model.
+
+    Attributes:
+        listed: from ``antecedent`` to ``product_id``, with ``strength`` and ``rank`` by antecedent.
+        of_twins: the rules of bulk orders, if there are any.
+    """
+
+    listed: DataFrame
+    of_twins: TwinRules | None = None
+
+    @property
+    def popular(self) -> DataFrame:
+        return self.listed.where(F.col("antecedent") == ANYTHING)
+
+
+def learn_rules(lines: DataFrame, owned: DataFrame) -> Rules:
+    """The rules of all products that were bought together repeatedly, and those of popularity."""
     members = order_baskets(lines).where((F.col("size") > 1) & (F.col("baskets") > 1))
-    leaders = top_per_group(members, ["basket"], [F.desc("baskets"), "item"], LEADERS_PER_ORDER)
-    leaders = leaders.select("basket", F.col("item").alias("product_id"))
-    together = (
-        lookup(members.withColumnRenamed("item", "antecedent"), leaders, "basket", "inner")
-        .where(F.col("antecedent") != F.col("product_id"))
-        .groupBy("antecedent", "product_id", "baskets")
-        .count()
-        .where(F.col("count") > 1)
-        .withColumn("strength", F.col("count") / (F.col("baskets") + SHRINKAGE))
-    )
-    strongest_first = [F.desc("strength"), "product_id"]
-    strongest = top_per_group(together, ["antecedent"], strongest_first, RULES_PER_PRODUCT)
+    is_bulk = F.col("size") > ORDINARY_SIZE
+    bulk = members.where(is_bulk)
+    together = _both_ways(_ordinary_pairs(members.where(~is_bulk), bulk))
+    together = together.select("item", "partner", _strength())
 
     all_buyers = owned.agg(F.count_distinct("user_name")).scalar()
-    popular = owned.groupBy("product_id").agg((-F.count("*")).alias("descending"))
-    popular = materialize(popular.withColumn("strength", -F.col("descending") / all_buyers))
-    popular = number_rows(popular, "rank", ["descending", "product_id"])
-    rules = [
-        strongest.withColumnRenamed("place", "rank"),
-        popular.withColumn("antecedent", F.lit(ANYTHING)),
-    ]
-    return materialize(union_all(rules).select("antecedent", "product_id", "strength", "rank"))
+    buyers = owned.groupBy("product_id").count()
+    popular = buyers.select(F.lit(ANYTHING), "product_id", F.col("count") / all_buyers)
+    listed = together.union(popular).toDF("antecedent", "product_id", "strength")
+    listed = _ranked(listed, "antecedent", "strength", "product_id")
+    return Rules(listed, None if bulk.isEmpty() else _twin_rules(bulk))
 
 
-def suggest(owned: DataFrame, rules: DataFrame, count: int = 5) -> DataFrame:
+def suggest(owned: DataFrame, rules: Rules, count: int = 5) -> DataFrame:
     """Each buyer's ``count`` best products among those that they do not own.
 
-    A buyer who owns n products finds ``count`` others among the n + ``count`` most popular ones.
-    Less popular ones cannot change the result, so they are not read.
+    A buyer who owns n products finds ``count`` others in the first n + ``count`` rules of any
+    antecedent. Weaker rules cannot change the result, so they are not read.
     """
     depths = owned.groupBy("user_name").agg((F.count("*") + count).alias("depth"))
-    depths = depths.withColumn("antecedent", F.lit(ANYTHING))
-    popular = rules.where(F.col("antecedent") == ANYTHING)
+    from_owned = lookup(owned, depths, "user_name").withColumnRenamed("product_id", "antecedent")
+    from_anything = depths.withColumn("antecedent", F.lit(ANYTHING))
 
     # Every buyer reads the head of the popularity rules, so it goes to them and not they to it.
-    head = F.broadcast(popular.where(F.col("rank") <= POPULAR_HEAD))
+    head = F.broadcast(rules.popular.where(F.col("rank") <= POPULAR_HEAD))
     within_head = F.col("depth") <= POPULAR_HEAD
+    other_starts = from_owned.unionByName(from_anything.where(~within_head))
     met = [
-        join_leading(depths.where(within_head), head, "antecedent"),
-        join_leading(depths.where(~within_head), popular, "antecedent"),
-        lookup(owned.withColumnRenamed("product_id", "antecedent"), rules, "antecedent", "inner"),
+        join_leading(from_anything.where(within_head), head, "antecedent"),
+        _read_lists(other_starts, rules.listed, "antecedent"),
     ]
+    if rules.of_twins:
+        met.append(_through_twins(owned, rules.of_twins, count))
 
     unowned = (
         union_all([*met, owned.withColumn("is_owned", F.lit(True))])
@@ -131,7 +156,7 @@ def product_recommendations(
     store = TableStore(spark, output_root(spark, output_dir), SUGGESTIONS.name)
     written = [store.write(SUGGESTIONS, suggest(owned, rules))]
     of_returning = lookup(owned, later.select("user_name").distinct(), "user_name", "left_semi")
-    by_popularity = suggest(of_returning, rules.where(F.col("antecedent") == ANYTHING))
+    by_popularity = suggest(of_returning, Rules(rules.popular))
     hits, popularity_hits = in_parallel(
         spark,
         lambda suggestions: count_hits(suggestions, later),
@@ -141,3 +166,95 @@ def product_recommendations(
     store.commit(replace={SUGGESTIONS: written}, note=quality)
     logger.info("saved %s: %s", SUGGESTIONS.name, quality)
     return store.read(SUGGESTIONS)
+
+
+def _ordinary_pairs(ordinary: DataFrame, bulk: DataFrame) -> DataFrame:
+    """The repeated pairs that meet in an ordinary order, and their ``shared`` orders of any size.
+
+    The rarer product of a pair is its ``item``, whose bulk orders are searched for the partner.
+    """
+    as_partner = {"item": "partner", "baskets": "partner_baskets"}
+    pair = [*as_partner, *as_partner.values()]
+    ordinary, bulk = ordinary.select("basket", *as_partner), bulk.select("basket", "item")
+    is_rarer = (F.col("baskets") < F.col("partner_baskets")) | (
+        (F.col("baskets") == F.col("partner_baskets")) & (F.col("item") < F.col("partner"))
+    )
+    met = lookup(ordinary, ordinary.withColumnsRenamed(as_partner), "basket", "inner")
+    met = met.where(is_rarer).select(*pair)
+    in_bulk = lookup(met, bulk.select("item").distinct(), "item", "left_semi").distinct()
+    visits = lookup(in_bulk, bulk, "item", "inner")
+    again = lookup(visits, bulk.withColumnsRenamed(as_partner), ["basket", "partner"], "left_semi")
+    return (
+        met.union(again.select(*pair))
+        .groupBy(*pair)
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") > 1)
+    )
+
+
+def _twin_rules(bulk: DataFrame) -> TwinRules:
+    """Fold the products that have the same bulk orders, and pair one delegate of each group."""
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2))
+    products = bulk.groupBy(F.col("item").alias("product_id"), "baskets").agg(
+        F.array(*hashes).alias("basket_set"), F.count("*").alias("shared")
+    )
+    products = products.where(F.col("shared") > 1)
+    groups = products.groupBy("basket_set").agg(F.min("product_id").alias("group"))
+    products = materialize(lookup(products, groups, "basket_set", "inner"))
+
+    delegates = products.where(F.col("product_id") == F.col("group"))
+    folded = lookup(bulk, delegates.select(F.col("group").alias("item")), "item", "left_semi")
+    across = _both_ways(repeated_pairs(memberships(folded))).select("item", "partner", "shared")
+    within = delegates.select("group", F.col("group").alias("partner"), "shared")
+    members = products.select("product_id", "baskets", "group")
+    return TwinRules(
+        materialize(number_rows(members, "rank", ["product_id"], ["group"])),
+        _ranked(within.union(across), "group", "shared", "partner"),
+    )
+
+
+def _through_twins(owned: DataFrame, rules: TwinRules, count: int) -> DataFrame:
+    """Products with their ``strength``, among them each buyer's best ``count`` unowned ones.
+
+    Of the first n + ``count`` links of a group, ``count`` lead to groups that are wholly new to a
+    buyer who owns from n groups. Twins score alike, so only a group's first unowned ones can win.
+    """
+    held = materialize(
+        lookup(owned, rules.members, "product_id", "inner")
+        .groupBy("user_name", "group")
+        .agg(F.min("baskets").alias("baskets"), F.count("*").alias("held"))
+    )
+    depths = held.groupBy("user_name").agg((F.count("*") + count).alias("depth"))
+    reached = (
+        _read_lists(lookup(held, depths, "user_name"), rules.links, "group")
+        .groupBy("user_name", F.col("partner").alias("group"))
+        .agg(F.max(_strength()).alias("strength"))
+    )
+    reached = lookup(reached, held.drop("baskets"), ["user_name", "group"])
+    reached = reached.withColumn("depth", F.coalesce("held", F.lit(0)) + count)
+    return _read_lists(reached, rules.members, "group").select(*_PURCHASE, "strength")
+
+
+def _strength() -> Column:
+    return F.col("shared") / (F.col("baskets") + SHRINKAGE)
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair from either end: ``shared``, ``item``, ``partner`` and the item's ``baskets``."""
+    turned = {"item": "partner", "partner": "item", "baskets": "partner_baskets"}
+    backward = F.struct(*(F.col(source).alias(name) for name, source in turned.items()))
+    return pairs.select("shared", F.inline(F.array(F.struct(*turned), backward)))
+
+
+def _ranked(rows: DataFrame, group: str, measure: str, tie_break: str) -> DataFrame:
+    """The rows with their ``rank`` in their group, from the highest measure down."""
+    rows = materialize(rows).withColumn("descending", -F.col(measure))
+    ranked = number_rows(rows, "rank", ["descending", tie_break], [group])
+    return materialize(ranked.drop("descending"))
+
+
+def _read_lists(rows: DataFrame, lists: DataFrame, on: str) -> DataFrame:
+    """Join rows to their lists as deep as they ask, without asking past the end of a list."""
+    lengths = lists.groupBy(on).agg(F.max("rank").alias("length"))
+    rows = lookup(rows, lengths, on, "inner").withColumn("depth", F.least("depth", "length"))
+    return join_leading(rows, lists, on)

@@ -1,6 +1,7 @@
 """Models are judged on rows that they did not learn from."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -149,32 +150,89 @@ class Purchases:
         self.buyers = Counter(product for products in self.owned.values() for product in products)
 
 
-def test_suggestions_equal_scoring_every_product(spark, odd_dir, monkeypatch):
-    # A short head, so that some buyers stay within it and some read past it.
-    monkeypatch.setattr(recommendations, "POPULAR_HEAD", 10)
-    monkeypatch.setattr(recommendations, "LEADERS_PER_ORDER", 3)
-    monkeypatch.setattr(recommendations, "RULES_PER_PRODUCT", 2)
-    past = Purchases(odd_dir)
-    orders = Counter(product for basket in past.baskets.values() for product in basket)
-    votes = defaultdict(Counter)
-    for basket in past.baskets.values():
-        leaders = sorted(basket, key=lambda product: (-orders[product], product))[:3]
+def best_of_every_product(owned: dict[str, set], baskets: list[set]) -> list[tuple]:
+    """Five suggestions for each buyer, from every pair of every order."""
+    buyers = Counter(product for products in owned.values() for product in products)
+    shared = defaultdict(Counter)
+    for basket in baskets:
         for product in basket:
-            votes[product].update(set(leaders) - {product})
+            shared[product].update(basket)
     expected = []
-    for user, owned in sorted(past.owned.items()):
-        strength = {product: count / len(past.owned) for product, count in past.buyers.items()}
-        for antecedent in owned:
-            ranked = sorted(votes[antecedent].items(), key=lambda vote: (-vote[1], vote[0]))
-            for product, count in ranked[:2]:
-                rule = count / (orders[antecedent] + recommendations.SHRINKAGE)
+    for user, products in sorted(owned.items()):
+        strength = {product: count / len(owned) for product, count in buyers.items()}
+        for antecedent in products:
+            for product, count in shared[antecedent].items():
+                rule = count / (shared[antecedent][antecedent] + recommendations.SHRINKAGE)
                 strength[product] = max(strength[product], rule if count > 1 else 0)
-        best = sorted((-value, name) for name, value in strength.items() if name not in owned)
+        best = sorted((-value, name) for name, value in strength.items() if name not in products)
         expected += [(user, place, name) for place, (_, name) in enumerate(best[:5], start=1)]
+    return expected
+
+
+def checked_suggestions(spark, orders: list[tuple[str, set]]) -> list[tuple]:
+    """The suggestions for these orders, among enough other buyers to make popularity weak."""
+    orders = orders + [(f"passer{number}", {f"common{number % 100}"}) for number in range(200)]
+    rows = [(str(n), user, name) for n, (user, basket) in enumerate(orders) for name in basket]
+    lines = spark.createDataFrame(rows, "order_id string, user_name string, product_id string")
+    owned = lines.select("user_name", "product_id").distinct()
+    suggested = tuples_of(recommendations.suggest(owned, recommendations.learn_rules(lines, owned)))
+
+    products = defaultdict(set)
+    for user, basket in orders:
+        products[user] |= basket
+    assert suggested == best_of_every_product(products, [basket for _, basket in orders])
+    return suggested
+
+
+def test_suggestions_equal_scoring_every_product(spark, odd_dir, monkeypatch):
+    # A short head, so that some buyers stay within it and some read past it.
+    monkeypatch.setattr(recommendations, "POPULAR_HEAD", 10)
+    past = Purchases(odd_dir)
+    expected = best_of_every_product(past.owned, list(past.baskets.values()))
 
     assert tuples_of(recommendations.product_recommendations(spark, odd_dir)) == expected
 
 
+def test_niche_products_of_large_orders_point_to_each_other(spark):
+    staples = {f"staple{number}" for number in range(10)}
+    orders = [("shop", staples | {"needle", "thread"})] * 2 + [("shop", staples)] * 3
+    orders += [("shop", {"needle", "thread"}), ("tailor", {"needle"})]
+
+    assert ("tailor", 1, "thread") in checked_suggestions(spark, orders)
+
+
+def test_a_buyer_who_owns_the_strongest_partners_gets_the_next_one(spark):
+    lenses = [f"lens{number}" for number in range(30)]
+    orders = [("shop", {"camera", name}) for name in lenses * 3 + ["strap"] * 2]
+    orders += [("collector", {name}) for name in ["camera", *lenses]]
+
+    assert ("collector", 1, "strap") in checked_suggestions(spark, orders)
+
+
+@pytest.mark.parametrize("ordinary_size", [1, 6])
+def test_folding_bulk_orders_changes_no_suggestion(spark, monkeypatch, ordinary_size):
+    monkeypatch.setattr(recommendations, "ORDINARY_SIZE", ordinary_size)
+    rng, names = random.Random(0), [f"product{number}" for number in range(80)]
+    baskets = [names[:50], names[:60], names[20:70], names[::2]]
+    baskets += [rng.sample(names, rng.randint(1, 6)) for _ in range(90)]
+
+    checked_suggestions(spark, [(f"buyer{rng.randrange(60)}", set(basket)) for basket in baskets])
+
+
+def test_giant_orders_are_not_paired_though_their_products_also_sell_elsewhere(spark):
+    giants = spark.range(100_000).selectExpr("id % 2", "'giant'", "id div 2")
+    couples = spark.range(50_000).selectExpr("2 + id div 2", "string(id div 2)", "id")
+    single = spark.range(1).selectExpr("-1", "'single'", "776")
+    lines = giants.union(couples).union(single).toDF("order_id", "user_name", "product_id")
+    lines = lines.withColumn("product_id", lines.product_id.cast("string"))
+    owned = lines.select("user_name", "product_id").distinct()
+
+    suggested = recommendations.suggest(owned, recommendations.learn_rules(lines, owned))
+
+    to_single = tuples_of(suggested.where("user_name = 'single'"), "place", "product_id")
+    assert to_single == [(1, "777"), (2, "0"), (3, "1"), (4, "10"), (5, "100")]
+
+
 def test_a_buyer_with_two_giant_orders_gets_suggestions(spark):
     giants = spark.range(400_000).selectExpr("id % 2", "'giant'", "id div 2")
     others = spark.range(20).selectExpr("id + 2", "'other'", "-1 - id")
