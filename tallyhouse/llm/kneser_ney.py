@@ -37,7 +37,7 @@ class CharacterGrams:
         padded = np.append(np.insert(symbols.values, starts, _START), np.zeros(order, np.uint32))
         windows = np.lib.stride_tricks.sliding_window_view(padded, order)
         places = np.flatnonzero(windows[:, -1] > _START)
-        encoded = pa.array(_hashes(windows)[places]).dictionary_encode()
+        encoded = pa.array(gram_hashes(windows)[places]).dictionary_encode()
         numbers = encoded.indices.to_numpy().astype(np.int64)
         examples = np.empty(len(encoded.dictionary), np.int64)
         examples[numbers] = places
@@ -72,14 +72,14 @@ class CharacterModel:
         while grams.shape[1]:
             once, twice = np.count_nonzero(counts == 1) + 1, np.count_nonzero(counts == 2) + 1
             discount = once / (once + 2 * twice)
-            contexts, context_of = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
+            contexts, context_of = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
             totals = np.bincount(context_of, counts)
             mass = (counts - discount) / totals[context_of]
             backoff = discount * np.bincount(context_of) / totals
-            masses.insert(0, _table(_hashes(grams), mass, default=0))
+            masses.insert(0, _table(gram_hashes(grams), mass, default=0))
             backoffs.insert(0, _table(contexts, backoff, default=1))
             # A shorter n-gram counts once for each distinct symbol that it has followed.
-            shorter = _hashes(grams[:, 1:])
+            shorter = gram_hashes(grams[:, 1:])
             _, rows, counts = np.unique(shorter, return_index=True, return_counts=True)
             grams = grams[rows, 1:]
         return cls(masses, backoffs)
@@ -90,8 +90,8 @@ def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> np.nda
     result = np.full((len(models), len(grams)), 1 / ALPHABET_SIZE)
     for level in range(grams.shape[1]):
         suffixes = grams[:, -level - 1 :]
-        wholes, whole_of = np.unique(_hashes(suffixes), return_inverse=True)
-        contexts, context_of = np.unique(_hashes(suffixes[:, :-1]), return_inverse=True)
+        wholes, whole_of = np.unique(gram_hashes(suffixes), return_inverse=True)
+        contexts, context_of = np.unique(gram_hashes(suffixes[:, :-1]), return_inverse=True)
         for row, model in zip(result, models, strict=True):
             row *= model.backoffs[level].get(contexts)[context_of]
             row += model.masses[level].get(wholes)[whole_of]
@@ -123,7 +123,7 @@ def _symbols(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     return Ragged(symbols, offsets).keep(in_word | np.roll(in_word, 1)), has_letter
 
 
-def _hashes(grams: np.ndarray) -> np.ndarray:
+def gram_hashes(grams: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(grams), np.uint64)
     for column in grams.T:
         hashes *= GOLDEN_GAMMA

@@ -7,14 +7,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.batches import map_texts, slices_by_bytes, sound_text, struct_of
 from tallyhouse.llm.frames import Workspace, bounded_sample
 from tallyhouse.llm.kneser_ney import CharacterGrams, CharacterModel, cross_entropies
-from tallyhouse.operators.joins import lookup
+from tallyhouse.llm.spilled_models import estimate_spilled
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -23,6 +23,7 @@ CALIBRATION_ROWS = 5_000
 REJECTION_RATE = 0.01
 
 _BATCH_BYTES = 2 << 20
+_COUNTS = ("count", "unless_aside")
 _MOST_SET_ASIDE = 0.2
 # Beyond about so many symbols, cross-entropy varies more with a text's topic than with its length.
 _SETTLED_SYMBOLS = 500
@@ -125,8 +126,9 @@ def fit_language_identifier(
 
     Args:
         order: the length of the n-grams.
-        max_grams: the most n-grams in all models together, which bounds what is collected and
-            sent to tasks. A language with more than its equal share keeps its commonest ones.
+        max_grams: the most n-grams of one length that all models together hold in memory. It never
+            changes a result. Larger models are estimated in Spark and keep the rest in files, so
+            that identifier works only as long as the Spark application runs.
         calibration_rows: the most texts that calibrate scores and rejection. They are set aside
             by hash, with all their copies, and judged by models estimated without them.
     """
@@ -139,13 +141,16 @@ def fit_language_identifier(
 
     with Workspace(docs.sparkSession) as workspace:
         counts = workspace.materialize(_count_grams(labelled, order))
-        counts = _commonest(counts, max_grams).toArrow()
-        languages = sorted(counts["language"].unique().to_pylist())
-        by_language = [counts.filter(pc.field("language") == name) for name in languages]
-        trial_models = [_estimate(table, "unless_aside", order) for table in by_language]
+        sizes = dict(counts.groupBy("language").count().collect())
+        languages = sorted(sizes)
+        if sum(sizes.values()) <= max_grams:
+            both = _estimate_collected(counts.toArrow(), languages, order)
+        else:
+            numbered, in_memory = _by_model(counts, languages), max_grams // len(languages)
+            both = estimate_spilled(workspace, numbered, 2 * len(languages), order, in_memory)
+        models, trial_models = both[::2], both[1::2]
         aside = labelled.where(F.col("is_aside") & F.col("language").isin(languages))
         calibration = _calibrate(workspace, aside, languages, trial_models, calibration_rows)
-    models = [_estimate(table, "count", order) for table in by_language]
     return LanguageIdentifier(languages, models, calibration)
 
 
@@ -174,21 +179,23 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's share of n-grams, cut off by a histogram of counts instead of a sort."""
-    languages = counts.select("language").distinct().count()
-    tier = F.floor(F.log2("count") * 8) * 256 + F.pmod(F.xxhash64("gram"), F.lit(256))
-    counts = counts.withColumn("tier", tier)
-    from_top = Window.partitionBy("language").orderBy(F.desc("tier"))
-    lowest = (
-        counts.groupBy("language", "tier")
-        .agg(F.sum(F.count("*")).over(from_top).alias("grams"))
-        .where(F.col("grams") * languages <= max_grams)
-        .groupBy("language")
-        .agg(F.min("tier").alias("lowest"))
+def _by_model(counts: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """The positive counts by ``model``: for each language in turn, one for each of its counts."""
+    first = 2 * (F.array_position(F.lit(list(languages)), F.col("language")) - 1)
+    both = F.posexplode(F.array(*_COUNTS)).alias("variant", "count")
+    return (
+        counts.select(first.alias("first"), "gram", both)
+        .where(F.col("count") > 0)
+        .select((F.col("first") + F.col("variant")).alias("model"), "gram", "count")
     )
-    kept = lookup(counts, lowest, "language", "inner").where(F.col("tier") >= F.col("lowest"))
-    return kept.drop("tier", "lowest")
+
+
+def _estimate_collected(
+    counts: pa.Table, languages: Sequence[str], order: int
+) -> list[CharacterModel]:
+    """For each language in turn, a model for each of its counts."""
+    by_language = (counts.filter(pc.field("language") == name) for name in languages)
+    return [_estimate(table, column, order) for table in by_language for column in _COUNTS]
 
 
 def _estimate(counts: pa.Table, column: str, order: int) -> CharacterModel:

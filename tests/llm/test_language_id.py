@@ -108,6 +108,30 @@ def test_models_keep_within_their_bound(spark, lessons):
     assert predictions(spark, small, [invented_text(random.Random(4), "bb")])[0]["best"] == "bb"
 
 
+@pytest.mark.parametrize("max_grams", [2, 150])
+def test_the_bound_on_memory_changes_no_prediction(spark, lessons, identifier, max_grams):
+    rng = random.Random(5)
+    texts = [*(invented_text(rng, name) for name in [*SYLLABLES] * 5), *ODD_TEXTS]
+
+    small = fit_language_identifier(lessons, max_grams=max_grams)
+
+    assert predictions(spark, small, texts) == predictions(spark, identifier, texts)
+
+
+def test_models_of_many_shards_keep_their_rarest_grams(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.spilled_models.SHARD_ENTRIES", 50)
+    texts = ["The cat, the hat; THAT cat!", "a tattered hat", "東京タワー に 行く"]
+    docs = documents(spark, [(1, text, "xx") for text in texts])
+
+    models = fit_language_identifier(docs, max_grams=10).models
+
+    taught = CharacterGrams.of(pa.array(texts), 4)
+    plain = Counter(map(tuple, taught.distinct[taught.per_text.values]))
+    asked = CharacterGrams.of(pa.array([*texts, "that chat, zebra"]), 4).distinct
+    expected = [plain_kneser_ney(plain, tuple(gram)) for gram in asked]
+    assert probabilities(models, asked)[0] == pytest.approx(expected, rel=1e-5)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fit_language_identifier(documents(spark, [(1, "same", "y"), (2, "same", "x")]))
 
