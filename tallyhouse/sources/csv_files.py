@@ -77,9 +77,11 @@ def _physical_lines(text_scan: DataFrame) -> DataFrame:
 def _place(lines: DataFrame, load_id_in: Callable[[Column], Column]) -> DataFrame:
     """Each line with its record, whether it is only a piece of that, and whether it ends open."""
     lines = materialize(_lines_within_blocks(lines))
+    # Once Spark knows how few the blocks are, it joins them without shuffling the lines.
+    blocks = materialize(_blocks_within_files(lines, load_id_in))
     block_is_open = F.col("block_is_open")
     starts_open = _starts_open(block_is_open) & F.col("continues")
-    return lines.join(_blocks_within_files(lines, load_id_in), ["file", "block"]).select(
+    return lines.join(blocks, ["file", "block"]).select(
         *(*_LINE, "load_id", "records_before_file"),
         (F.col("records_before_block") + _by_start(block_is_open, "records")).alias("record_no"),
         (starts_open | F.col("open_if_closed")).alias("is_piece"),

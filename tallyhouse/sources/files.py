@@ -22,6 +22,11 @@ class Location:
         """The absolute path with its file system's scheme."""
         return self._system.makeQualified(self._hadoop_path).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path by which any program can open this; none if only Spark's connectors reach it."""
+        uri = self._system.makeQualified(self._hadoop_path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 

@@ -1,10 +1,11 @@
 """The landing folder, where file transfers and API calls leave their results::
 
     <landing>/<feed>/csv/load_id=<n>/<files in name order, each with its own header>
+    <landing>/<feed>/json/load_id=<n>/payload_id=<m>.json
     <landing>/<feed>/json/load_id=<n>/payload_id=<m>/<one file>
 
 Load ids give the order of loading. A load's folder must be moved into place once it is complete.
-Payloads may also lie directly in that folder, and are then known by a hash of their path.
+A payload may lie in either place. Under any other name it is known by a hash of its path.
 """
 
 import posixpath
@@ -18,6 +19,8 @@ from tallyhouse.operators.ordering import SortSlices
 from tallyhouse.sources.csv_files import assemble_csv
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.inbox import CHANNELS, CSV, JSON, Inbox, load_stamps
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.small_files import read_whole_files, write_named_files
 
 # A load as its sender announces it: its id, its channel and its stamp.
 Announcement = tuple[int, str, str]
@@ -53,8 +56,16 @@ class Landing:
         )
 
     def write_json(self, inbox: Inbox) -> None:
-        """Land each non-null payload of the feed's JSON loads as one file."""
+        """Land each non-null payload of the feed's JSON loads as one file.
+
+        On a file system that is not mounted, each gets a folder of its own, which is far slower.
+        """
         payloads = inbox.of_feeds(self.feed).json_payloads().where(F.col("body").isNotNull())
+        if Location(self.spark, self._folder(JSON)).mounted_path():
+            name = F.format_string("load_id=%s/payload_id=%s.json", "load_id", "payload_id")
+            files = payloads.select(name.alias("name"), F.col("body").alias("text"))
+            write_named_files(files, self._folder(JSON))
+            return
         (
             payloads.select("load_id", "payload_id", "body")
             .repartition(self.spark.sparkContext.defaultParallelism, "payload_id")
@@ -92,7 +103,7 @@ class Landing:
         headers = lines = payloads = None
         if CSV in channels:
             headers, lines = assemble_csv(self._physical_lines(landed[CSV]), _load_id_in)
-            headers = headers.join(loads, "load_id")
+            headers = materialize(headers.join(loads, "load_id"))
         if JSON in channels:
             payloads = self._payloads(landed[JSON])
         return Inbox(loads, headers, lines, payloads)
@@ -103,12 +114,12 @@ class Landing:
         return lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
 
     def _payloads(self, load_ids: list[int]) -> DataFrame:
-        folders, path = self._load_folders(JSON, load_ids), F.col("_metadata.file_path")
-        own_id = _id_in(path, r"/payload_id=(-?\d+)/[^/]*\z")
-        return self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True).select(
+        folders, path = self._load_folders(JSON, load_ids), F.col("file_path")
+        own_id = _id_in(path, r"/payload_id=(-?\d+)(?:\.json|/[^/]*)\z")
+        return read_whole_files(self.spark, folders).select(
             _load_id_in(path).alias("load_id"),
             F.coalesce(own_id, F.xxhash64(path)).alias("payload_id"),
-            F.regexp_replace("value", r"\n\z", "").alias("body"),
+            F.regexp_replace("text", r"\n\z", "").alias("body"),
         )
 
     def _load_folders(self, channel: str, load_ids: list[int]) -> list[str]:

@@ -1,6 +1,7 @@
 """CSV and JSON reading, against Python's own parsers. All feed text is made up for the tests."""
 
 import csv
+import gzip
 import io
 import json
 import random
@@ -8,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.ingest.feeds import ORDERS, USERS
 from tallyhouse.ingest.loader import FeedLoader
@@ -15,6 +17,7 @@ from tallyhouse.plans.landed import UNREADABLE_FILES, load_landed_feeds, read_la
 from tallyhouse.quality.feed_checks import schema_drift
 from tallyhouse.schema import FEED_LOADS, JSON_PAYLOADS
 from tallyhouse.sources.csv_text import csv_records
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.inbox import CSV, Inbox
 from tallyhouse.sources.json_text import with_objects
 from tallyhouse.sources.landing import Landing
@@ -125,6 +128,55 @@ def test_landed_csv_files_hold_the_lines_in_order(spark, sample_dir, tmp_path):
             assert landed == [split_line(record["text"]) for record in records]
 
 
+def payload_inbox(spark, bodies: dict[int, str | None]) -> Inbox:
+    loads = spark.sql("SELECT 7L load_id, 'users' feed, 'json' channel, '' dv_load_timestamp")
+    payloads = pa.table({"payload_id": [*bodies], "body": [*bodies.values()]})
+    return Inbox(loads, payloads=spark.createDataFrame(payloads).withColumn("load_id", F.lit(7)))
+
+
+def test_payloads_land_as_one_file_each_and_nothing_else(spark, tmp_path):
+    bodies = {number: f'[{{"user_name": "u{number}"}}]' for number in range(40)}
+
+    Landing(spark, str(tmp_path), "users").write_json(payload_inbox(spark, bodies))
+
+    landed = {path.name: path for path in tmp_path.rglob("*")}
+    expected = {f"payload_id={number}.json": f"{body}\n" for number, body in bodies.items()}
+    assert set(landed) == {"users", "json", "load_id=7", *expected}
+    assert {name: landed[name].read_text() for name in expected} == expected
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_landed_payloads_keep_their_ids_and_bodies(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(Location, "mounted_path", lambda _: None)
+    bodies = {-1: "", 2: '[{"a": "São 📦"}]\r\n', 3: "\ufeff[]", 2**40: "[\n]\n\n"}
+    landing = Landing(spark, f"file:{tmp_path}/two words", "users")
+
+    landing.write_json(payload_inbox(spark, bodies | {4: None}))
+
+    assert dict(tuples_of(landing.inbox().payloads, "payload_id", "body")) == bodies
+
+
+def test_small_payloads_are_read_by_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        land(tmp_path, f"users/json/load_id=1/{number}.json", "[]")
+
+    payloads = Landing(spark, str(tmp_path), "users").inbox().payloads
+
+    assert payloads.rdd.getNumPartitions() <= cores
+    assert tuples_of(payloads.groupBy("body").count()) == [("[]", 100 * cores)]
+
+
+def test_compressed_payloads_are_read_beside_plain_ones(spark, tmp_path):
+    land(tmp_path, "users/json/load_id=1/a.json", "[]")
+    (tmp_path / "users/json/load_id=1/b.json.gz").write_bytes(gzip.compress(b"[{}]"))
+
+    payloads = Landing(spark, str(tmp_path), "users").inbox().payloads
+
+    assert tuples_of(payloads, "body") == [("[]",), ("[{}]",)]
+
+
 def test_unreadable_landed_files_are_reported(spark, odd_dir, tmp_path):
     read_landed_json(spark, odd_dir, str(tmp_path), feed="orders")
 
