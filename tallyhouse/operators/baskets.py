@@ -9,16 +9,21 @@ result. The larger a basket, the fewer larger ones there are, and the less of it
 Only :func:`repeated_pairs` lists such pairs; the measures per item do without them.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 
 # A basket's possible partners are spread over tasks in chunks of about this many.
 PARTNERS_PER_CHUNK = 256
-# Iterations between two cuts of the lineage.
-ITERATIONS_PER_STEP = 4
+# Memberships that are joined again and again lie in partitions of at most about this many.
+SPOKES_PER_PARTITION = 1_000_000
+# Those of one item or basket are spread over the partitions in chunks of about this many.
+SPOKES_PER_CHUNK = 1024
 
 
 def memberships(contents: DataFrame) -> DataFrame:
@@ -37,6 +42,28 @@ def memberships(contents: DataFrame) -> DataFrame:
     return materialize(described.withColumn("row_id", F.monotonically_increasing_id()))
 
 
+def numbered(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The memberships of baskets with several items, with numbers in place of both kinds of id.
+
+    Also returns each ``item`` with the ``name`` that it had. Items and baskets go by the id of
+    their first row, which is far cheaper to shuffle than text and, unlike a hash, never collides.
+    """
+    shared = members.where(F.col("size") > 1)
+    numbers = shared.groupBy("basket").agg(F.min("row_id").alias("number"))
+    named = lookup(shared, numbers, "basket", "inner").select(
+        F.col("item").alias("name"), F.col("number").alias("basket"), "size", "row_id"
+    )
+    items = materialize(
+        named.groupBy("name").agg(
+            F.min("row_id").alias("item"),
+            F.count("*").alias("baskets"),
+            F.max(F.struct("size", "basket")).alias("largest"),
+        )
+    )
+    described = lookup(named, items, "name", "inner").drop("name")
+    return materialize(described), items.select("item", "name")
+
+
 def repeated_pairs(members: DataFrame) -> DataFrame:
     """The pairs ``item < partner`` that are in at least two baskets together.
 
@@ -111,15 +138,19 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
     twins = items.groupBy("basket_set").agg(
         F.min("item").alias("item"), F.count("*").alias("twins")
     )
-    delegates = materialize(lookup(shared, twins, "item", "inner"))
+    delegates = materialize(lookup(shared, twins.drop("basket_set"), "item", "inner"))
 
-    elsewhere = _meet_across_groups(delegates)
-    elsewhere = elsewhere.select("basket_set", "partner", "partner_twins", "largest.basket")
+    is_small = F.col("size") <= PARTNERS_PER_CHUNK
+    pair = ["item", "partner", "partner_twins", "largest.basket"]
+    in_small = _meet_in_place(delegates.where(is_small)).select(*pair)
+    in_large = _meet_across_groups(delegates.where(~is_small)).select(*pair)
     in_largest = delegates.select("basket", F.col("item").alias("partner"))
     added = (
-        lookup(elsewhere.distinct(), in_largest, ["basket", "partner"], "left_anti")
-        .groupBy("basket_set")
+        lookup(in_small.union(in_large).distinct(), in_largest, ["basket", "partner"], "left_anti")
+        .groupBy("item")
         .agg(F.sum("partner_twins").alias("added"))
+        .join(items, "item")
+        .select("basket_set", "added")
     )
     neighbours = F.col("largest.size") - 1 + F.coalesce("added", F.lit(0))
     return lookup(items, added, "basket_set").select("item", neighbours.alias("neighbours"))
@@ -129,42 +160,61 @@ def page_rank(members: DataFrame, iterations: int, damping: float = 0.85) -> Dat
     """Each item's ``score`` in the graph whose edges are weighted by shared baskets.
 
     Score flows through the baskets rather than along edges: a basket adds up what its items send,
-    and each item receives that less its own part. An iteration is linear in the memberships.
+    and each item receives that less its own part. An iteration is linear in the memberships, and
+    shuffles only scores and their sums.
     """
-    # Items and baskets go by the id of their first row, which is far cheaper to shuffle than text.
     shared = members.where(F.col("size") > 1)
-    hubs = shared.groupBy("basket").agg(F.min("row_id").alias("hub"))
-    nodes = materialize(
-        shared.groupBy("item").agg(
-            F.min("row_id").alias("node"),
-            F.count("*").alias("degree"),
-            F.sum(F.col("size") - 1).alias("strength"),
-        )
-    )
-    to_baskets = lookup(lookup(shared, hubs, "basket", "inner"), nodes, "item", "inner")
-    # A private hub per item takes its own part back, so an iteration reads the scores only once.
-    to_self = nodes.select("node", "strength", -1 - F.col("node"), -F.col("degree"))
-    spokes = materialize(
-        to_baskets.select("node", "strength", "hub", F.lit(1).alias("gain")).union(to_self)
+    nodes = shared.groupBy("item", "baskets").agg(
+        F.count("*").alias("degree"), F.sum(F.col("size") - 1).alias("strength")
     )
+    sent = F.col("score") / F.col("strength")
+    received = F.col("pooled") - F.col("degree") * sent
+    with (
+        Scratch(members.sparkSession) as scratch,
+        _spokes(shared, "item", "baskets") as from_items,
+        _spokes(shared, "basket", "size") as from_baskets,
+    ):
+        nodes = scratch.materialize(nodes)
+        even_share = 1 / max(nodes.count(), 1)
+        scores = nodes.withColumn("score", F.lit(even_share))
+        for _ in range(iterations):
+            pools = (
+                from_items(scores.select("item", "baskets", sent.alias("sent")))
+                .groupBy("basket", "size")
+                .agg(F.sum("sent").alias("pooled"))
+            )
+            totals = from_baskets(pools).groupBy("item").agg(F.sum("pooled").alias("pooled"))
+            scores = scratch.materialize(
+                scores.join(totals.hint("merge"), "item")
+                .withColumn("score", (1 - damping) * even_share + damping * received)
+                .drop("pooled")
+            )
+        return materialize(scores.select("item", "score"))
 
-    even_share = 1 / max(nodes.count(), 1)
-    scores = nodes.select("node", F.lit(even_share).alias("score"))
-    for iteration in range(1, iterations + 1):
-        pooled = (
-            lookup(spokes, scores, "node", "inner")
-            .groupBy("hub")
-            .agg(F.sum(F.col("score") / F.col("strength")).alias("pooled"))
-        )
-        received = F.sum(F.col("pooled") * F.col("gain"))
-        scores = (
-            lookup(spokes, pooled, "hub", "inner")
-            .groupBy("node")
-            .agg(((1 - damping) * even_share + damping * received).alias("score"))
-        )
-        if iteration % ITERATIONS_PER_STEP == 0:
-            scores = materialize(scores)
-    return nodes.join(scores, "node").select("item", "score")
+
+@contextmanager
+def _spokes(members: DataFrame, key: str, count: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins rows to their memberships, which are shuffled once for all its calls.
+
+    The rows have a ``key`` and its ``count`` of memberships, which tells how many chunks it has.
+    """
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, members.count() // SPOKES_PER_PARTITION + 1)
+    chunks, on = F.ceil(F.col(count) / SPOKES_PER_CHUNK), [key, "chunk"]
+    chunk = F.pmod(F.xxhash64("row_id"), chunks).alias("chunk")
+    spokes = members.select("item", "baskets", "basket", "size", chunk).drop(count)
+    spokes = spokes.repartition(partitions, *on).sortWithinPartitions(*on).persist()
+
+    def join(rows: DataFrame) -> DataFrame:
+        in_every_chunk = rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        return spokes.join(in_every_chunk.drop(count).hint("merge"), on)
+
+    try:
+        # Joins can rely on the partitioning of a cache only once it is filled.
+        spokes.count()
+        yield join
+    finally:
+        spokes.unpersist()
 
 
 def _outside_largest(members: DataFrame) -> DataFrame:
@@ -185,6 +235,20 @@ def _meet(items: DataFrame, partners: DataFrame) -> DataFrame:
     return in_every_chunk.join(in_one_chunk, ["basket", "chunk"])
 
 
+def _meet_in_place(members: DataFrame) -> DataFrame:
+    """The pairs of :func:`_meet_across_groups` in one shuffle, for baskets that fit in a row."""
+    contents = F.collect_list(F.struct("item", "largest", "twins")).alias("contents")
+    return (
+        members.groupBy("basket")
+        .agg(contents)
+        .select("basket", "contents", F.inline("contents"))
+        .where(F.col("basket") != F.col("largest.basket"))
+        .select("item", "largest", F.inline("contents"))
+        .toDF("item", "largest", "partner", "partner_largest", "partner_twins")
+        .where(F.col("largest") != F.col("partner_largest"))
+    )
+
+
 def _meet_across_groups(members: DataFrame) -> DataFrame:
     """Pair each item outside its largest basket with the items there that have another largest.
 

@@ -7,6 +7,7 @@ from tallyhouse.functions.text import has_text
 from tallyhouse.operators.baskets import (
     memberships,
     neighbour_counts,
+    numbered,
     page_rank,
     repeat_links,
     repeated_pairs,
@@ -55,9 +56,9 @@ def families(items: DataFrame) -> DataFrame:
 
 def centrality(items: DataFrame, iterations: int = 10) -> DataFrame:
     """Each product that shares a basket, with its number of neighbours and its PageRank."""
-    members = order_baskets(items)
+    members, names = numbered(order_baskets(items))
     ranked = neighbour_counts(members).join(page_rank(members, iterations), "item")
-    return ranked.withColumnRenamed("item", "product_id")
+    return names.join(ranked, "item").drop("item").withColumnRenamed("name", "product_id")
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 import statistics
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pyarrow as pa
 import pytest
@@ -171,6 +171,47 @@ def test_basket_measures_on_large_overlapping_baskets(spark, monkeypatch):
     assert families[0] == families[1]
 
 
+def test_numbered_baskets_in_many_chunks_give_the_plain_measures(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "PARTNERS_PER_CHUNK", 7)
+    monkeypatch.setattr(baskets, "SPOKES_PER_CHUNK", 5)
+    source, names = random.Random(6), [f"p{number}" for number in range(60)]
+    contents = [["hot", *source.sample(names, size)] for size in (40, 20, 7, 6, *[2] * 30, 0, 0)]
+    contents += [["alone"], ["twin", "other twin", "p1"], ["twin", "other twin", "p2"]]
+    rows = [{"basket": str(n), "item": item} for n, items in enumerate(contents) for item in items]
+    edges = [pair for items in contents for pair in permutations(items, 2)]
+    strength = Counter(item for item, _ in edges)
+    scores = dict.fromkeys(strength, 1 / len(strength))
+    for _ in range(3):
+        before, scores = scores, dict.fromkeys(strength, 0.15 / len(strength))
+        for item, partner in edges:
+            scores[partner] += 0.85 * before[item] / strength[item]
+
+    frame = spark.createDataFrame(pa.Table.from_pylist(rows))
+    members, named = baskets.numbered(baskets.memberships(frame))
+
+    ranked = named.join(baskets.page_rank(members, 3), "item")
+    assert dict(tuples_of(ranked, "name", "score")) == pytest.approx(scores, rel=1e-12)
+    counted = named.join(baskets.neighbour_counts(members), "item")
+    assert dict(tuples_of(counted, "name", "neighbours")) == Counter(item for item, _ in set(edges))
+
+
+def test_an_iteration_of_page_rank_does_not_shuffle_the_memberships(spark, configure):
+    """Every item is in every basket, so the memberships far outnumber the scores and sums."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = 500 * 500
+    contents = spark.range(rows).selectExpr("id div 500 basket", "id % 500 item")
+    members, context = baskets.memberships(contents), spark.sparkContext._jsc.sc()
+
+    def bytes_shuffled_after(iterations: int) -> int:
+        baskets.page_rank(members, iterations).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    start, after_one, after_two = (bytes_shuffled_after(iterations) for iterations in (0, 1, 2))
+
+    assert 0 < (after_two - after_one) - (after_one - start) < 2 * rows
+
+
 def test_a_giant_basket_is_never_expanded(spark):
     """Listing its 20 billion pairs would not end."""
     items = spark.range(200_000).toDF("item")
